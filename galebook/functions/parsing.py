@@ -78,9 +78,10 @@ def flag(text: Column | str) -> Column:
 
 def feed_time(text: Column | str) -> Column:
     """A time written exactly as ``dd/MM/yyyy HH:mm``."""
-    day, month, year = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4)
-    reordered = F.concat(F.concat_ws("-", year, month, day), F.substring(text, 11, 6))
-    return F.when(as_column(text).rlike(FEED_TIME), reordered.try_cast("timestamp_ntz"))
+    places = ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2))
+    year, month, day, hour, minute = (F.substring(text, *place).try_cast("int") for place in places)
+    time = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    return F.when(as_column(text).rlike(FEED_TIME), time)
 
 
 def iso_time(text: Column | str) -> Column:

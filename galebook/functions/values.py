@@ -1,4 +1,4 @@
-"""Expressions that reduce several values of one row to a single one."""
+"""Small helpers for the values of a single row."""
 
 from __future__ import annotations
 
@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that later filters read instead of computing it again.
+
+    Spark moves a filter below a projection by copying the projected expression into it, which doubles
+    the cost of parsing. It cannot move one below a generator, even one that gives a single row.
+    """
+    return F.explode(F.array(value))
+
+
 def median_of_sorted(values: Column | str) -> Column:
     """The median of a sorted array without nulls; null if it is empty."""
     size = F.size(values)

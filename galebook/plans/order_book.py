@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galebook.functions.calendar import week_start
+from galebook.functions.values import computed_once
 from galebook.operators.components import connected_components
 from galebook.operators.joins import join_lookup
 from galebook.operators.series import ChunkedSeries
@@ -70,7 +71,7 @@ def search_order_text(spark: SparkSession, data_dir: str, words: Sequence[str] =
     upper, lower = string.ascii_uppercase, string.ascii_lowercase
     wanted = F.lit(sorted({word.translate(str.maketrans(upper, lower)) for word in words}))
     tokens = F.regexp_extract_all(F.translate("full_text", upper, lower), F.lit(TOKEN), 0)
-    found = F.explode(F.array(F.filter(tokens, lambda token: F.array_contains(wanted, token))))
+    found = computed_once(F.filter(tokens, lambda token: F.array_contains(wanted, token)))
     candidates = records.select("record_id", "OrderID", found.alias("found"))
     matches = candidates.where(F.size(F.array_except(wanted, "found")) == 0)
     return matches.select("record_id", "OrderID", F.size("found").alias("hits")).distinct()

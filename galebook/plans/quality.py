@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galebook.functions.calendar import on_half_hour
+from galebook.functions.values import computed_once
 from galebook.operators.series import ChunkedSeries
 from galebook.schemas import INITIAL, LATEST, ORDER_FIELDS
 from galebook.sinks.targets import store
@@ -20,7 +21,7 @@ DISTORTING_MARK = r"[.-][0-9]|[0-9][eE][0-9]"
 
 def with_reasons(records: DataFrame) -> DataFrame:
     """The raw order records with ``reasons``, the list of all that is wrong with each."""
-    typed = {name: order_column(name) for name in ("entered_at", "delivery_start", "delivery_end", "volume")}
+    typed = {name: computed_once(order_column(name)) for name in ("entered_at", "delivery_start", "delivery_end", "volume")}
     faults = {
         "no_start": F.expr("delivery_start IS NULL"),
         "off_grid": ~on_half_hour("delivery_start"),
@@ -29,9 +30,8 @@ def with_reasons(records: DataFrame) -> DataFrame:
         "no_volume": F.expr("volume IS NULL"),
         "negative_volume": F.expr("volume < 0"),
     }
-    reasons = F.array_compact(F.array(*(F.when(fault, reason) for reason, fault in faults.items())))
-    # A filter cannot move below a generator. Otherwise it would parse the times again for each fault.
-    return records.withColumns(typed).select(*ORDER_FIELDS, F.explode(F.array(reasons)).alias("reasons"))
+    reasons = F.array_remove(F.array(*(F.when(fault, reason).otherwise("") for reason, fault in faults.items())), "")
+    return records.withColumns(typed).select(*ORDER_FIELDS, computed_once(reasons).alias("reasons"))
 
 
 def quarantine_bad_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galebook.functions.parsing import digits_only, feed_time, whole_number
+from galebook.functions.values import computed_once
 from galebook.operators.latest import latest_per_key
 from galebook.schemas import INITIAL, LATEST, OUTTURN, SLOT
 from galebook.sources.datasets import read_dataset
@@ -22,7 +23,7 @@ ROW_ORDER = ("received_at", "row_id")
 ISSUE_ORDER = ("received_at", "update_id")
 
 _READERS = {
-    "slot": lambda: feed_time(SLOT),
+    "slot": lambda: computed_once(feed_time(SLOT)),
     "initial": lambda: digits_only(INITIAL),
     "latest": lambda: digits_only(LATEST),
     "outturn": lambda: whole_number(OUTTURN).cast("double"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galebook.functions.parsing import decimal_number, finite, iso_time
+from galebook.functions.values import computed_once
 from galebook.schemas import BID_COLUMNS
 from galebook.sources.datasets import read_dataset
 
@@ -21,6 +22,7 @@ _READERS = {
     "volume": (decimal_number, "ExecutedVolume"),
     **{name: (finite, name) for name in ("EFA", *BID_COLUMNS)},
 }
+_PARSED = {name for name, (read, _) in _READERS.items() if read in (iso_time, decimal_number)}
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -43,7 +45,8 @@ def order_column(name: str) -> Column:
 
 def typed_orders(records: DataFrame, *columns: str) -> DataFrame:
     """The typed ``columns`` of every record, repeats included."""
-    return records.select(*(order_column(name).alias(name) for name in columns))
+    typed = {name: order_column(name) for name in columns}
+    return records.select(*((computed_once(value) if name in _PARSED else value).alias(name) for name, value in typed.items()))
 
 
 def distinct_orders(records: DataFrame, *columns: str) -> DataFrame:
