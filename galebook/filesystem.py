@@ -25,6 +25,10 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in self._hadoop.listStatus(path)]
 
+    def size_of(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))

@@ -1,33 +1,50 @@
 """Connected components of a graph, by repeated contraction.
 
-In each pass every node merges into whichever of itself and its neighbours has the least hash. With a
-new hash per pass, the graph shrinks by a constant factor whatever its shape, so even a single long
-chain takes only a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020).
+In each pass every task finds the components of the edges that it holds, and each node merges into the
+node with the least hash that any task connects it with. With a new hash per pass, the graph shrinks
+by a constant factor whatever its shape, so even a single long chain takes only a logarithmic number
+of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galebook.operators.joins import join_lookup
+from galebook.operators.joins import Lookup
 from galebook.workspace import checkpoint
 
+# Tasks receive this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+EDGES_PER_BLOCK = 1_000_000
+
+
+def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """``node`` and ``component``, one of its members, for every node linked by the edges ``(a, b)``.
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, one of its members, for every node linked by the edges ``(a, b)``."""
+    A task works on about ``edges_per_block`` edges at a time, however many links one node has.
+    """
     edges = checkpoint(_simple(edges))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        merge = checkpoint(_merge_targets(edges, seed=len(merges)))
-        merges.append(merge)
+        merge = Lookup(_merge_targets(edges, len(merges), edges_per_block), ["node"])
+        merges.append(merge.table)
         edges = checkpoint(_simple(_follow(_follow(edges, "a", merge), "b", merge)))
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        components = _follow(merge, "component", components)
-    return components
+    final = merges.pop() if merges else edges
+    for earlier in reversed(merges):
+        later = Lookup(final.toDF("node", "target"), ["node"])
+        final = _follow(earlier.toDF("node", "component"), "component", later)
+    return final.toDF("node", "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -35,14 +52,37 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    rank = {end: F.xxhash64(F.lit(seed), end) for end in ("a", "b", "candidate")}
-    candidate = F.when(rank["a"] < rank["b"], F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), candidate.alias("candidate"))
-    return offers.groupBy("node").agg(F.min_by("candidate", rank["candidate"]).alias("component"))
+def _merge_targets(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
+    """The ``target`` that each ``node`` merges into."""
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    offers = ranked.mapInArrow(partial(_offers_by_block, size=edges_per_block), edges.toDF("node", "target").schema)
+    return offers.groupBy("node").agg(F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("target"))
 
 
-def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:
     """Replace each node in ``column`` by the one it merged into, if any."""
-    moved = join_lookup(rows, merge.toDF(column, "_target"), [column], "left")
-    return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    return merge.join(rows, "left", on=[column]).withColumn(column, F.coalesce("target", column)).drop("target")
+
+
+def _offers_by_block(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    block: list[pa.RecordBatch] = []
+    for batch in batches:
+        block.append(batch)
+        if sum(map(len, block)) >= size:
+            yield _offers(pa.Table.from_batches(block))
+            block = []
+    if block:
+        yield _offers(pa.Table.from_batches(block))
+
+
+def _offers(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of ``edges``, with the least-ranked node that they connect it with."""
+    ends = pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks])
+    nodes = ends.take(np.argsort(np.concatenate([edges["rank_a"], edges["rank_b"]]))).unique()
+    a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    leader = np.arange(len(nodes))
+    while not np.array_equal(leader[a], leader[b]):
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while not np.array_equal(leader, leader[leader]):
+            leader = leader[leader]
+    return pa.record_batch({"node": nodes, "target": nodes.take(leader)})

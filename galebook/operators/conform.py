@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType
 
@@ -39,6 +39,11 @@ def conform(rows: DataFrame, declared: StructType, special: Mapping[str, Column]
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def without_rows(spark: SparkSession, declared: StructType) -> DataFrame:
+    """An empty DataFrame of the declared columns."""
+    return spark.range(0).select(F.lit(None).cast(declared).alias("row")).select("row.*")
+
+
 def _convert(name: str, actual: DataType, wanted: DataType) -> Column:
     if actual == wanted:
         return F.col(name)

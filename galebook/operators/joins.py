@@ -13,49 +13,59 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_SHARD = 2_000_000
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    *,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_shard: int = ROWS_PER_SHARD,
-) -> DataFrame:
-    """Join ``rows`` to the flat table ``lookup``. Null is a key like any other.
-
-    The lookup is computed and measured first. Up to ``broadcast_bytes`` it is broadcast and ``rows``
-    do not move. Beyond that both sides are shuffled, and every key with more than ``rows_per_shard``
-    rows is spread over several tasks.
+class Lookup:
+    """A flat table with few rows per ``key``, computed and measured once for any number of joins.
+
+    Up to ``broadcast_bytes`` it is broadcast, and the rows that are joined to it do not move. Beyond
+    that both sides are shuffled, and every key with more than ``rows_per_shard`` rows is spread over
+    several tasks. Null is a key like any other.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be joined as {how!r}")
-    lookup = checkpoint(lookup)
-    key = F.struct(*on)
-    left, right = rows.withColumn("_key", key), lookup.withColumn("_key", key).drop(*on)
-    if size_in_bytes(lookup) <= broadcast_bytes:
-        return left.join(F.broadcast(right), "_key", how).drop("_key")
-    return _join_in_shards(left, right, how, rows_per_shard).drop("_key")
+
+    def __init__(
+        self,
+        table: DataFrame,
+        key: Sequence[str],
+        *,
+        broadcast_bytes: int = BROADCAST_BYTES,
+        rows_per_shard: int = ROWS_PER_SHARD,
+    ) -> None:
+        self.table = checkpoint(table)
+        self._key = key
+        self._broadcast_bytes = broadcast_bytes
+        self._rows_per_shard = rows_per_shard
+        self._fits_in_memory = size_in_bytes(self.table) <= broadcast_bytes
+
+    def join(self, rows: DataFrame, how: str = "inner", on: Sequence[str] = ()) -> DataFrame:
+        """``rows`` with the lookup's other columns. ``on`` names their key, if it is spelled differently."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A lookup cannot be joined as {how!r}")
+        left = rows.withColumn("_key", F.struct(*(on or self._key)))
+        right = self.table.withColumn("_key", F.struct(*self._key)).drop(*self._key)
+        if self._fits_in_memory:
+            return left.join(F.broadcast(right), "_key", how).drop("_key")
+        return self._join_in_shards(left, right, how).drop("_key")
+
+    def _join_in_shards(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        """Salt the hot keys of ``left``, and repeat only their rows of ``right`` once per salt."""
+        hot = left.groupBy("_key").count().where(F.col("count") > self._rows_per_shard)
+        hot = checkpoint(hot.select("_key", F.ceil(F.col("count") / self._rows_per_shard).alias("_shards")))
+        if size_in_bytes(hot.select("_key.*", "_shards")) <= self._broadcast_bytes:
+            hot = F.broadcast(hot)
+        shards = F.coalesce("_shards", F.lit(1))
+        # The partition number separates exact copies. Unlike a random salt, a retried task repeats it.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), shards)
+        salted = left.join(hot, "_key", "left").withColumn("_shard", salt)
+        repeated = right.join(hot, "_key", "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        return salted.join(repeated.hint("merge"), ["_key", "_shard"], how).drop("_shard", "_shards")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup, on).join(rows, how)
 
 
 def size_in_bytes(rows: DataFrame) -> int:
     """The memory that a flat table takes as Spark rows: a word per column, and all of its text."""
-    lengths = [
-        f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")
-    ]
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_size = " + ".join([f"{8 * (len(rows.columns) + 2)}L", *lengths])
     return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
-
-
-def _join_in_shards(left: DataFrame, right: DataFrame, how: str, rows_per_shard: int) -> DataFrame:
-    """Salt the hot keys of ``left``, and repeat only their rows of ``right`` once per salt."""
-    hot = left.groupBy("_key").count().where(F.col("count") > rows_per_shard)
-    hot = checkpoint(hot.select("_key", F.ceil(F.col("count") / rows_per_shard).alias("_shards")))
-    if size_in_bytes(hot.select("_key.*", "_shards")) <= BROADCAST_BYTES:
-        hot = F.broadcast(hot)
-    shards = F.coalesce("_shards", F.lit(1))
-    # The partition number separates exact copies. Unlike a random salt, a retried task repeats it.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), shards)
-    salted = left.join(hot, "_key", "left").withColumn("_shard", salt)
-    repeated = right.join(hot, "_key", "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return salted.join(repeated.hint("merge"), ["_key", "_shard"], how).drop("_shard", "_shards")

@@ -1,8 +1,8 @@
 """Positions, running sums and nearest known values in series that are too long for one task.
 
 A window over a whole series sends the series to one task. Here it is cut into chunks instead.
-Windows run inside each chunk, and what a chunk needs to know about the others (how many rows came
-before, the last value before it, and so on) is worked out from one summary row per chunk.
+Windows run inside each chunk. What a chunk needs to know about the others (how many rows came before,
+the last value before it, and so on) is its *carry*, and is worked out from one summary row per chunk.
 """
 
 from __future__ import annotations
@@ -17,45 +17,58 @@ from pyspark.sql import functions as F
 from galebook.functions.calendar import WEEK, period_number
 from galebook.workspace import checkpoint
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
+# monotonically_increasing_id() counts the rows of each task in its lower 33 bits.
+_IDS_PER_TASK = 1 << 33
 
-def series_id(keys: Sequence[str]) -> Column:
-    """One never-null value per series, also when a key is null or there are no keys."""
-    return F.struct(*keys) if keys else F.lit(0)
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
 class ChunkedSeries:
-    """Rows with their ``_series``, their ``_chunk`` and a ``_row`` that counts up inside the chunk."""
+    """Ordered series, cut into chunks by :meth:`by_rank` or :meth:`by_calendar`.
+
+    Attributes:
+        rows: all rows, with their ``_series``, their ``_chunk`` and a ``_row`` that counts up inside it.
+        order: the column that orders the rows of a chunk.
+        crossing: at least the rows of every series that has several chunks; none if there is one chunk.
+        few_carries: whether there are at most two carries per task, so that they can be broadcast.
+    """
 
     rows: DataFrame
     order: str
-    one_chunk_per_task: bool
+    crossing: DataFrame
+    few_carries: bool
 
     @classmethod
     def by_rank(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> ChunkedSeries:
-        """Cut chunks of about equal size, however the rows crowd on one key or one time."""
+        """Cut one chunk per task, of about equal size however the rows crowd on one key or one time."""
         ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         labels = {
-            "_series": series_id(keys),
+            "_series": _series_id(keys),
             "_chunk": F.spark_partition_id(),
-            "_row": F.monotonically_increasing_id(),
+            "_row": F.monotonically_increasing_id() % _IDS_PER_TASK,
         }
         # Range borders come from a sample. The checkpoint fixes them for the rows and their summaries.
-        return cls(checkpoint(ranged.withColumns(labels)), "_row", one_chunk_per_task=True)
+        chunked = checkpoint(ranged.withColumns(labels))
+        chunk_count = chunked.rdd.getNumPartitions()
+        crossing = chunked
+        if chunk_count <= 1:
+            crossing = chunked.limit(0)
+        elif keys:
+            # Only the series that opens a chunk can have begun in the one before: one row per task.
+            openers = chunked.where("_row = 0").select("_series")
+            crossing = chunked.join(F.broadcast(openers), "_series", "left_semi")
+        return cls(chunked.repartitionById(max(chunk_count, 1), "_chunk"), "_row", crossing, few_carries=True)
 
     @classmethod
-    def by_calendar(
-        cls, rows: DataFrame, keys: Sequence[str], time: str, span: timedelta = 4 * WEEK
-    ) -> ChunkedSeries:
+    def by_calendar(cls, rows: DataFrame, keys: Sequence[str], time: str, span: timedelta = 4 * WEEK) -> ChunkedSeries:
         """Cut chunks of equal duration, which saves a shuffle and a checkpoint.
 
         This suits series that the clock bounds, such as those with at most one row per minute.
         """
-        chunked = rows.withColumns({"_series": series_id(keys), "_chunk": period_number(time, span)})
-        row = F.row_number().over(Window.partitionBy("_chunk", "_series").orderBy(time))
-        return cls(chunked.withColumn("_row", row), time, one_chunk_per_task=False)
+        chunked = rows.withColumns({"_series": _series_id(keys), "_chunk": period_number(time, span)})
+        chunked = chunked.withColumn("_row", F.row_number().over(Window.partitionBy("_chunk", "_series").orderBy(time)))
+        return cls(chunked, time, chunked, few_carries=False)
 
     def scan(self, neighbours: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
         """The rows with their ``position`` in the series, counted from 1, and more.
@@ -65,30 +78,28 @@ class ChunkedSeries:
         positions. For a column ``x`` in ``sums``, ``running_x`` is its sum up to and including the
         row and ``total_x`` its sum over the series. Spark skips the work for unused columns.
         """
-        rows, carries = self.rows, self._carries(neighbours, sums)
-        if self.one_chunk_per_task:
-            # Only the first and last series of a task can cross its borders: two carries per task.
-            carries = F.broadcast(carries)
-            rows = rows.repartitionById(rows.rdd.getNumPartitions(), F.col("_chunk"))
-
-        results = ["_position + coalesce(_offset, 0) AS position"]
+        position = "_position + coalesce(_offset, 0)"
+        results = [f"{position} AS position"]
         for name in neighbours:
             for side in (f"previous_{name}", f"next_{name}"):
                 results += [
                     f"coalesce(_{side}, _carried_{side}) AS {side}",
-                    f"coalesce(_{side}_step + _position + coalesce(_offset, 0), _carried_{side}_at) AS {side}_at",
+                    f"coalesce({position} + _{side}_step, _carried_{side}_at) AS {side}_at",
                 ]
         for name in sums:
             results += [
                 f"coalesce(_running_{name}, 0) + coalesce(_carried_running_{name}, 0) AS running_{name}",
                 f"coalesce(_carried_total_{name}, _total_{name}, 0) AS total_{name}",
             ]
-        own = [f"`{name}`" for name in rows.columns if name not in ("_series", "_chunk", "_row")]
-        inside = self._inside_chunks(rows, neighbours, sums)
-        return inside.join(carries, ["_chunk", "_series"], "left").selectExpr(*own, *results)
+        carries = self._carries(neighbours, sums)
+        if self.few_carries:
+            carries = F.broadcast(carries)
+        own = [f"`{name}`" for name in self.rows.columns if name not in ("_series", "_chunk", "_row")]
+        carried = self._inside_chunks(neighbours, sums).join(carries, ["_chunk", "_series"], "left")
+        return carried.selectExpr(*own, *results)
 
-    def _inside_chunks(self, rows: DataFrame, neighbours: Sequence[str], sums: Sequence[str]) -> DataFrame:
-        """What each row can tell from its own chunk."""
+    def _inside_chunks(self, neighbours: Sequence[str], sums: Sequence[str]) -> DataFrame:
+        """What each row can tell from its own chunk. A ``step`` is a neighbour's distance in rows."""
         chunk = f"PARTITION BY _chunk, _series ORDER BY {self.order}"
         columns = [f"row_number() OVER ({chunk}) AS _position"]
         for name in sums:
@@ -103,41 +114,43 @@ class ChunkedSeries:
                     f"last({name}, true) OVER ({frame}) AS _{side}_{name}",
                     f"last({_known_row(name)}, true) OVER ({frame}) - _row AS _{side}_{name}_step",
                 ]
-        return rows.selectExpr("*", *columns)
+        return self.rows.selectExpr("*", *columns)
+
+    def _summaries(self, neighbours: Sequence[str], sums: Sequence[str]) -> DataFrame:
+        """Each chunk's size and sums, and its first and last known values with their places in it."""
+        columns = ["count(*) AS _size", *(f"sum({name}) AS _sum_{name}" for name in sums)]
+        for name in neighbours:
+            for end, extreme in (("first", "min"), ("last", "max")):
+                columns += [
+                    f"{extreme}_by({name}, {_known_row(name)}) AS _{end}_{name}",
+                    f"{extreme}({_known_row(name)}) - min(_row) + 1 AS _{end}_{name}_at",
+                ]
+        return self.crossing.groupBy("_chunk", "_series").agg(*map(F.expr, columns))
 
     def _carries(self, neighbours: Sequence[str], sums: Sequence[str]) -> DataFrame:
-        """What each chunk has to be told about the rest of its series, for series of several chunks."""
+        """What each chunk has to be told about the rest of its series. These windows see one row per chunk."""
         series = "PARTITION BY _series"
         earlier, later = f"{series} ORDER BY _chunk {_BEFORE}", f"{series} ORDER BY _chunk DESC {_BEFORE}"
-        summary, carries = ["count(*) AS _size", "min(_row) AS _first_row"], []
-        for side, end, frame in (("previous", "max", earlier), ("next", "min", later)):
+        columns = []
+        for side, end, frame in (("previous", "last", earlier), ("next", "first", later)):
             for name in neighbours:
-                value, row = f"_{end}_{name}", f"_{end}_{name}_row"
-                summary += [
-                    f"{end}_by({name}, {_known_row(name)}) AS {value}",
-                    f"{end}({_known_row(name)}) AS {row}",
-                ]
-                carries += [
-                    f"last({value}, true) OVER ({frame}) AS _carried_{side}_{name}",
-                    f"last({row} - _first_row + 1 + _offset, true) OVER ({frame}) AS _carried_{side}_{name}_at",
+                columns += [
+                    f"last(_{end}_{name}, true) OVER ({frame}) AS _carried_{side}_{name}",
+                    f"last(_{end}_{name}_at + _offset, true) OVER ({frame}) AS _carried_{side}_{name}_at",
                 ]
         for name in sums:
-            summary.append(f"sum({name}) AS _sum_{name}")
-            carries += [
+            columns += [
                 f"sum(_sum_{name}) OVER ({earlier}) AS _carried_running_{name}",
                 f"sum(_sum_{name}) OVER ({series}) AS _carried_total_{name}",
             ]
-        return (
-            self.rows.groupBy("_chunk", "_series")
-            .agg(*map(F.expr, summary))
-            .selectExpr(
-                "*",
-                f"coalesce(sum(_size) OVER ({earlier}), 0) AS _offset",
-                f"count(*) OVER ({series}) AS _chunks",
-            )
-            .where("_chunks > 1")
-            .selectExpr("_chunk", "_series", "_offset", *carries)
-        )
+        offset = f"coalesce(sum(_size) OVER ({earlier}), 0) AS _offset"
+        placed = self._summaries(neighbours, sums).selectExpr("*", offset)
+        return placed.selectExpr("_chunk", "_series", "_offset", *columns)
+
+
+def _series_id(keys: Sequence[str]) -> Column:
+    """One never-null value per series, also when a key is null or there are no keys."""
+    return F.struct(*keys) if keys else F.lit(0)
 
 
 def _known_row(name: str) -> str:

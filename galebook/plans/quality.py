@@ -21,7 +21,8 @@ DISTORTING_MARK = r"[.-][0-9]|[0-9][eE][0-9]"
 
 def with_reasons(records: DataFrame) -> DataFrame:
     """The raw order records with ``reasons``, the list of all that is wrong with each."""
-    typed = {name: computed_once(order_column(name)) for name in ("entered_at", "delivery_start", "delivery_end", "volume")}
+    checked = ("entered_at", "delivery_start", "delivery_end", "volume")
+    typed = {name: computed_once(order_column(name)) for name in checked}
     faults = {
         "no_start": F.expr("delivery_start IS NULL"),
         "off_grid": ~on_half_hour("delivery_start"),

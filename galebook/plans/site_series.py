@@ -90,12 +90,16 @@ def forecast_feature_table(spark: SparkSession, data_dir: str, out_dir: str | No
         "lag_30m": (F.max("outturn"), Frame.lagged(HALF_HOUR)),
         "lag_1d": (F.max("outturn"), Frame.lagged(DAY)),
         "median_6h": (F.collect_list("outturn"), Frame.preceding(SIX_HOURS)),
-        "mean_7d": (F.avg("outturn"), Frame.preceding(WEEK)),
+    }
+    week_before = {
+        "sum_7d": (F.col("outturn"), Frame.preceding(WEEK)),
+        "count_7d": (F.col("outturn").isNotNull(), Frame.preceding(WEEK)),
     }
     series = read_site_series(spark, data_dir, "latest", "outturn")
     keyed = series.withColumns({"EFA": trading_block("slot"), "week": F.weekofyear("slot")})
-    features = with_frame_aggregates(keyed, "slot", history, keys=["site_id"], chunk=8 * WEEK)
-    return store(with_medians(features, ["median_6h"]), out_dir, "forecast_features")
+    framed = with_frame_aggregates(keyed, "slot", history, whole_sums=week_before, keys=["site_id"], chunk=12 * WEEK)
+    features = with_medians(framed, ["median_6h"]).withColumn("mean_7d", F.try_divide("sum_7d", "count_7d"))
+    return store(features.drop("sum_7d", "count_7d"), out_dir, "forecast_features")
 
 
 def outturn_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:

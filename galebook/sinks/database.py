@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -11,10 +12,10 @@ from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from galebook.operators.conform import without_rows
 from galebook.workspace import checkpoint, output_folder, runs_in_one_process
 
 SESSION_PREFIX = "spark.galebook.jdbc."
@@ -25,9 +26,9 @@ TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 
 @dataclass(frozen=True)
 class DatabaseSettings:
-    """A JDBC URL and further options, such as ``user`` and ``password``, which are never printed."""
+    """A JDBC URL and further options, such as ``user`` and ``password``. Neither is ever printed."""
 
-    url: str
+    url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -89,37 +90,41 @@ class DatabaseTarget:
 
     def create(self, name: str, schema: StructType) -> None:
         """Make an empty table, unless it exists."""
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        self._write(self.spark.range(0).select(*nulls), name, "ignore")
+        self._write(without_rows(self.spark, schema), name, "ignore")
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace all rows of an existing table at once, keeping its types, indexes and grants.
 
-        Tasks commit one by one, so they load a staging table. A single transaction then moves its
-        rows over, and readers never see a part of them.
+        Tasks commit one by one, so they load a staging table that is made for this call. A single
+        transaction then moves its rows over, and readers never see a part of them.
         """
-        staging = f"{_checked(name)}_staging"
-        self._load(checkpoint(rows), staging)
-        columns = ", ".join('"' + column.replace('"', '""') + '"' for column in rows.columns)
-        with self._transaction() as statement:
-            statement.execute(f"DELETE FROM {name}")
-            statement.execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
-            statement.execute(f"DROP TABLE {staging}")
+        staging = f"{_checked(name)}_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(map(_quoted, rows.columns))
+        self._write(without_rows(self.spark, rows.schema), staging, "errorifexists")
+        try:
+            self._load(checkpoint(rows), staging)
+            with self._transaction() as statement:
+                statement.execute(f"DELETE FROM {name}")
+                statement.execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
+        finally:
+            with self._transaction() as statement:
+                statement.execute(f"DROP TABLE {staging}")
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """The rows of a table, fetched in parallel if ``split_by`` names a whole-number column."""
-        reader = self.spark.read.format("jdbc").options(**self._options, dbtable=_checked(name))
+        reader = self._reader().option("dbtable", _checked(name))
         if split_by:
-            low, high = self._numbers(f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {name}')
-            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
+            column = _quoted(split_by)
+            low, high = self._ask(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}")
+            reader = reader.options(partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0)
         return reader.load()
 
     def _load(self, rows: DataFrame, staging: str) -> None:
         """Fill the staging table. A task that is lost just after its commit runs twice, so count."""
         expected = rows.count()
-        for _ in range(LOAD_ATTEMPTS):
-            self._write(rows, staging, "overwrite")
-            (loaded,) = self._numbers(f"SELECT COUNT(*) FROM {staging}")
+        for attempt in range(LOAD_ATTEMPTS):
+            self._write(rows, staging, "overwrite" if attempt else "append")
+            (loaded,) = self._ask(f"SELECT COUNT(*) AS loaded FROM {staging}")
             if loaded == expected:
                 return
         raise RuntimeError(f"{staging} received {loaded} rows instead of {expected}")
@@ -127,11 +132,11 @@ class DatabaseTarget:
     def _write(self, rows: DataFrame, name: str, mode: str) -> None:
         rows.write.format("jdbc").options(**self._options, dbtable=_checked(name)).mode(mode).save()
 
-    def _numbers(self, query: str) -> list[int]:
-        with self._transaction() as statement:
-            result = statement.executeQuery(query)
-            result.next()
-            return [result.getLong(index + 1) for index in range(result.getMetaData().getColumnCount())]
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self._options)
+
+    def _ask(self, query: str) -> Row:
+        return self._reader().option("query", query).load().first()
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
@@ -154,3 +159,7 @@ def _checked(name: str) -> str:
     if not TABLE_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a plain table name")
     return name
+
+
+def _quoted(column: str) -> str:
+    return '"' + column.replace('"', '""') + '"'

@@ -1,15 +1,16 @@
-"""Parquet tables whose changes are all or nothing.
+"""Parquet tables that a stopped job cannot leave half written.
 
 Spark's ``overwrite`` mode deletes the old rows before the new ones exist, and cannot write to a path
-that the same query reads. So here each change is written to a new folder, ``commit=<n>``, and takes
-effect when its entry appears in ``_log``. A stopped job leaves at most a folder that nobody reads.
-Nothing is ever deleted. A table has one writer at a time.
+that the same query reads. So each change is written, by Spark's own writer, to a new folder, and
+takes effect when a small marker file for it appears. A stopped job leaves at most a folder that nobody
+reads. Nothing is ever deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import itertools
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -18,19 +19,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galebook.filesystem import FileSystem
+from galebook.operators.conform import without_rows
 from galebook.operators.joins import join_lookup
 from galebook.operators.latest import latest_per_key
 
+log = logging.getLogger(__name__)
+
+CHANGES_BEFORE_REWRITE = 16
+
 
 @dataclass(frozen=True)
 class Commit:
-    """A log entry: how the rows in one folder change the table."""
+    """The content of a marker: how the rows in one folder change the table."""
 
     number: int
     action: str
     schema: dict
-    batch: int | None = None
-    condition: str | None = None
+    size: int
+    batch: int | None
+    condition: str | None
 
 
 class Table:
@@ -48,16 +55,16 @@ class Table:
         self.key = list(key)
         self._partition_by = list(partition_by)
         self._files = FileSystem(spark, path)
-        self._known_entries: dict[str, Commit] = {}
+        self._markers: dict[str, Commit] = {}
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._log())
+        return bool(self._commits())
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
         if not self.exists():
-            self._publish(Commit(self._next_number(), "create", schema.jsonValue()))
+            self.replace(without_rows(self.spark, schema))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -85,53 +92,44 @@ class Table:
         """The current rows."""
         return self._read(F.lit(True))
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """At least those current rows that could match one of ``rows``."""
+        return self.read()
+
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The current rows that agree with one of ``rows`` in ``on``, by default in the key."""
         on = on or self.key
         return join_lookup(self.read_around(rows), rows.select(*on).distinct(), on, "left_semi")
 
-    def compact(self) -> None:
-        """Rewrite the table as one commit, which makes reading it a plain scan again."""
-        self.replace(self.read())
-
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and unfinished commits. They may be expired while no job runs."""
+        """The folders of replaced and unfinished commits. They may be expired after a job has ended well."""
         live = {commit.number for commit in self._live_commits()}
         return [self._folder(number) for number in self._folder_numbers() if number not in live]
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least those current rows that could match one of ``rows``."""
-        return self.read()
-
     def _read(self, wanted: Column) -> DataFrame:
         """Apply the commits in order, reading neighbours of one kind in a single scan."""
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        if commits[-1].action == "create":
-            return self.spark.createDataFrame([], StructType.fromJson(commits[-1].schema))
         current = None
-        written = (commit for commit in commits if commit.action != "create")
-        for (action, condition), run in itertools.groupby(written, lambda c: (c.action, c.condition)):
-            run = list(run)
-            rows = self._scan(run, wanted)
+        for (action, condition), neighbours in itertools.groupby(commits, lambda c: (c.action, c.condition)):
+            run = list(neighbours)
+            rows = self._scan(run[-1:] if condition else run, wanted)
+            if current is not None and action == "upsert":
+                changed = rows.select(F.struct(*self.key).alias("_changed"))
+                current = current.join(changed, F.struct(*self.key) == F.col("_changed"), "left_anti")
+            elif current is not None and condition:
+                current = current.where(f"({condition}) IS NOT TRUE")
             if action == "upsert":
-                if current is not None:
-                    changed = rows.select(F.struct(*self.key).alias("_changed"))
-                    current = current.join(changed, F.struct(*self.key) == F.col("_changed"), "left_anti")
                 rows = _kept(latest_per_key(rows, self.key, ["commit"]) if len(run) > 1 else rows)
-            elif action == "replace_where":
-                if current is not None:
-                    current = current.where(f"({condition}) IS NOT TRUE")
-                rows = rows.where(F.col("commit") == run[-1].number)
             current = rows.drop("commit") if current is None else current.unionByName(rows.drop("commit"))
         return current
 
     def _scan(self, commits: Sequence[Commit], wanted: Column) -> DataFrame:
         schema = StructType.fromJson(commits[-1].schema).add("commit", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_data")
         folders = [self._folder(commit.number) for commit in commits]
-        return reader.parquet(*folders).where(wanted).select(*schema.names)
+        return reader.parquet(*folders).where(wanted).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """The rows as they go to disk."""
@@ -140,37 +138,40 @@ class Table:
     def _commit(
         self, action: str, rows: DataFrame, batch: int | None = None, condition: str | None = None
     ) -> DataFrame:
-        commit = next((done for done in self._log() if batch is not None and done.batch == batch), None)
+        commit = next((done for done in self._commits() if batch is not None and done.batch == batch), None)
         if commit is None:
-            rows = self._lay_out(rows)
-            commit = Commit(self._next_number(), action, rows.schema.jsonValue(), batch, condition)
-            rows.write.parquet(self._folder(commit.number), partitionBy=self._partition_by)
-            self._publish(commit)
+            number = max([0, *self._folder_numbers(), *(done.number for done in self._commits())]) + 1
+            rows, folder = self._lay_out(rows), self._folder(number)
+            rows.write.parquet(folder, partitionBy=self._partition_by)
+            commit = Commit(number, action, rows.schema.jsonValue(), self._files.size_of(folder), batch, condition)
+            self._files.publish_text(f"{self.path}/_markers/{number}.json", json.dumps(asdict(commit)))
+            log.info("%s: commit %d (%s, %d bytes)", self.path, number, action, commit.size)
+            self._rewrite_if_scattered()
         return self._scan([commit], F.lit(True)).drop("commit")
 
-    def _publish(self, commit: Commit) -> None:
-        self._files.publish_text(f"{self.path}/_log/{commit.number}.json", json.dumps(asdict(commit)))
+    def _rewrite_if_scattered(self) -> None:
+        """Keep reads cheap. Waiting until the changes outweigh the rest keeps the cost per written row constant."""
+        base, *changes = self._live_commits()
+        if len(changes) >= CHANGES_BEFORE_REWRITE and sum(change.size for change in changes) >= base.size:
+            self.replace(self.read())
 
-    def _log(self) -> list[Commit]:
-        for name in self._files.names_in(f"{self.path}/_log"):
-            if name.endswith(".json") and name not in self._known_entries:
-                entry = self._files.read_text(f"{self.path}/_log/{name}")
-                self._known_entries[name] = Commit(**json.loads(entry))
-        return sorted(self._known_entries.values(), key=lambda commit: commit.number)
+    def _commits(self) -> list[Commit]:
+        for name in self._files.names_in(f"{self.path}/_markers"):
+            if name.endswith(".json") and name not in self._markers:
+                self._markers[name] = Commit(**json.loads(self._files.read_text(f"{self.path}/_markers/{name}")))
+        return sorted(self._markers.values(), key=lambda commit: commit.number)
 
     def _live_commits(self) -> list[Commit]:
-        log = self._log()
-        return log[max((index for index, c in enumerate(log) if c.action == "replace"), default=0) :]
-
-    def _next_number(self) -> int:
-        return max([0, *self._folder_numbers(), *(commit.number for commit in self._log())]) + 1
+        commits = self._commits()
+        return commits[max((index for index, c in enumerate(commits) if c.action == "replace"), default=0) :]
 
     def _folder_numbers(self) -> list[int]:
-        names = self._files.names_in(self.path)
+        names = self._files.names_in(f"{self.path}/_data")
         return sorted(int(name.removeprefix("commit=")) for name in names if name.startswith("commit="))
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/commit={number}"
+        # The underscore makes a plain Parquet read of the table's path fail, rather than mix old and new rows.
+        return f"{self.path}/_data/commit={number}"
 
 
 class DatedTable(Table):
@@ -182,27 +183,25 @@ class DatedTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], time: str) -> None:
         super().__init__(spark, path, key, partition_by=["_month"])
-        self.time = time
+        # Days are numbers such as 20210131, and 0 for rows without a time.
+        self._day = F.expr(f"coalesce(year({time}) * 10000 + month({time}) * 100 + day({time}), 0)")
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the days on which ``rows`` lie."""
+        # The calendar bounds this list, however many rows there are.
+        days = {day for (day,) in rows.select(self._day).distinct().collect()}
+        return self._read(_among("_month", {day // 100 for day in days}) & _among("_day", days))
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        day = F.to_date(self.time)
-        dated = rows.withColumns({"_day": day, "_month": F.trunc(day, "month")})
+        dated = rows.withColumn("_day", self._day).withColumn("_month", F.expr("int(_day div 100)"))
         return dated.sortWithinPartitions("_month", "_day")
 
     def _scan(self, commits: Sequence[Commit], wanted: Column) -> DataFrame:
         return super()._scan(commits, wanted).drop("_day", "_month")
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the days on which ``rows`` lie."""
-        # The calendar bounds this list, however many rows there are.
-        days = {day for (day,) in rows.select(F.to_date(self.time)).distinct().collect()}
-        months = {day and day.replace(day=1) for day in days}
-        return self._read(_among("_month", months) & _among("_day", days))
-
 
-def _among(column: str, dates: set) -> Column:
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(dates - {None})) or "NULL"
-    return F.expr(f"{column} IN ({listed})" + (f" OR {column} IS NULL" if None in dates else ""))
+def _among(column: str, numbers: set[int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
 
 
 def _kept(changes: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ def order_column(name: str) -> Column:
 
 def typed_orders(records: DataFrame, *columns: str) -> DataFrame:
     """The typed ``columns`` of every record, repeats included."""
-    typed = {name: order_column(name) for name in columns}
-    return records.select(*((computed_once(value) if name in _PARSED else value).alias(name) for name, value in typed.items()))
+    typed = {name: computed_once(order_column(name)) if name in _PARSED else order_column(name) for name in columns}
+    return records.select(*(value.alias(name) for name, value in typed.items()))
 
 
 def distinct_orders(records: DataFrame, *columns: str) -> DataFrame:
