@@ -78,10 +78,9 @@ def flag(text: Column | str) -> Column:
 
 def feed_time(text: Column | str) -> Column:
     """A time written exactly as ``dd/MM/yyyy HH:mm``."""
-    places = ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2))
-    year, month, day, hour, minute = (F.substring(text, *place).try_cast("int") for place in places)
-    time = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-    return F.when(as_column(text).rlike(FEED_TIME), time)
+    text = as_column(text)
+    date = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(text.rlike(FEED_TIME), F.concat(date, text.substr(11, 6)).try_cast("timestamp_ntz"))
 
 
 def iso_time(text: Column | str) -> Column:

@@ -25,14 +25,14 @@ def median_of_sorted(values: Column | str) -> Column:
     return lower / 2 + upper / 2
 
 
-def digest(fields: Mapping[str, DataType]) -> Column:
-    """A SHA-256 digest of the columns in ``fields``, to compare wide rows without moving them.
+def digest(fields: Mapping[str, DataType], within: str | None = None) -> Column:
+    """A SHA-256 digest of ``fields``, of the row or of the struct ``within``, to compare wide rows cheaply.
 
     Rows get the same digest when ``distinct`` would take them for the same: nulls are equal, NaNs are
     equal, and adding zero makes ``-0.0`` equal to ``0.0``.
     """
-    columns = [
-        (F.col(name) + 0.0).alias(name) if isinstance(kind, DoubleType) else name
-        for name, kind in fields.items()
-    ]
+    columns = []
+    for name, kind in fields.items():
+        value = F.col(f"{within}.{name}" if within else name)
+        columns.append((value + 0.0 if isinstance(kind, DoubleType) else value).alias(name))
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

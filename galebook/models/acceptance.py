@@ -98,7 +98,8 @@ def _trained(labelled: DataFrame, path: str) -> AcceptanceModel:
 
 
 def _orders_with_wind(spark: SparkSession, data_dir: str) -> DataFrame:
-    wind = forecast_by_slot(read_forecast(spark, data_dir)).selectExpr("slot AS delivery_start", "forecast_mean AS wind")
+    forecast = forecast_by_slot(read_forecast(spark, data_dir))
+    wind = forecast.selectExpr("slot AS delivery_start", "forecast_mean AS wind")
     orders = read_timed_orders(spark, data_dir, "product", "volume", *BID_COLUMNS)
     return checkpoint(join_lookup(orders, wind, ["delivery_start"], "left"))
 
@@ -111,7 +112,8 @@ def _bid_points(orders: DataFrame) -> DataFrame:
         for index, (price, _) in enumerate(BID_POINTS)
     )
     stacked = f"stack({len(BID_POINTS)}, {points}) AS (point, price, offered_mw, offered_before)"
-    return orders.selectExpr("product", "delivery_start", "wind", "volume", stacked).where("point = 0 OR offered_mw != 0")
+    bids = orders.selectExpr("product", "delivery_start", "wind", "volume", stacked)
+    return bids.where("point = 0 OR offered_mw != 0")
 
 
 def _with_features(bids: DataFrame, price_levels: DataFrame, overall_levels: dict[str, float]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from galebook.functions.calendar import MINUTE, WEEK, period_number
 from galebook.models.huber import huber_lines
 from galebook.sources.feed import read_site_series
+from galebook.workspace import checkpoint
 
 # The share of its previous value that the smoothed bias keeps at each row.
 RETENTION = 15 / 16
@@ -33,7 +34,7 @@ def smoothed_bias(points: DataFrame) -> DataFrame:
     # Weights relative to the last row that a week can have are at most 1 and cannot overflow.
     weighted = numbered.withColumn("weight", F.pow(RETENTION, WEEK // MINUTE - F.col("row")))
     own_part = (1 - RETENTION) * F.sum(F.col("error") * F.col("weight")).over(in_week) / F.col("weight")
-    rows = weighted.withColumn("own_part", own_part)
+    rows = checkpoint(weighted.withColumn("own_part", own_part).drop("weight"))
 
     by_week = Window.partitionBy("site_id").orderBy("week")
     weeks = (

@@ -23,6 +23,7 @@ from galebook.workspace import checkpoint
 
 SIGNALS = ("meter", "latest", "initial", "peers")
 MIN_EXAMPLES = 24
+QUANTILE_ACCURACY = 1000
 
 # Until a site has enough examples, a signal in MW is taken at face value with this relative scatter.
 ASSUMED_SCATTER = {"meter": 0.1, "latest": 0.3, "initial": 0.6}
@@ -41,7 +42,8 @@ def grid_with_signals(series: DataFrame, readings: DataFrame) -> DataFrame:
     own = grid.join(series.drop("outturn"), list(SITE_SLOT), "left").join(
         metered_half_hours(readings).withColumnRenamed("metered_mw", "meter"), list(SITE_SLOT), "left"
     )
-    capacities = series.groupBy("site_id").agg(F.expr("nullif(greatest(percentile_approx(outturn, 0.99), 0), 0) AS capacity"))
+    near_peak = F.percentile_approx("outturn", 0.99, QUANTILE_ACCURACY)
+    capacities = series.groupBy("site_id").agg(F.when(near_peak > 0, near_peak).alias("capacity"))
     load = F.expr("if(reported >= 0, least(reported, capacity) / capacity, NULL)")
     loaded = checkpoint(join_lookup(own, capacities, ["site_id"]).withColumn("load", load))
 
@@ -52,14 +54,13 @@ def grid_with_signals(series: DataFrame, readings: DataFrame) -> DataFrame:
 
 def fit_signals(grid: DataFrame) -> DataFrame:
     """One row per site with ``<signal>_ratio`` and ``<signal>_scatter``, null where examples are too few."""
-    learned, columns = [], []
+    learned = []
     for name in SIGNALS:
-        ratio = f"if({name} > 0 AND reported > 0, reported / {name}, NULL)"
-        learned.append(
-            F.expr(f"if(count({ratio}) >= {MIN_EXAMPLES}, percentile_approx({ratio}, array(0.25, 0.5, 0.75), 1000), NULL) AS {name}")
-        )
-        columns += [f"{name}[1] AS {name}_ratio", f"({name}[2] - {name}[0]) / {name}[1] + {LEAST_SCATTER} AS {name}_scatter"]
-    return grid.groupBy("site_id").agg(*learned).selectExpr("site_id", *columns)
+        ratio = F.expr(f"if({name} > 0 AND reported > 0, reported / {name}, NULL)")
+        quartiles = F.percentile_approx(ratio, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+        lower, median, upper = (F.when(F.count(ratio) >= MIN_EXAMPLES, quartiles[index]) for index in range(3))
+        learned += [median.alias(f"{name}_ratio"), ((upper - lower) / median + LEAST_SCATTER).alias(f"{name}_scatter")]
+    return grid.groupBy("site_id").agg(*learned)
 
 
 def fill_gaps(grid: DataFrame, signals: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def fill_gaps(grid: DataFrame, signals: DataFrame) -> DataFrame:
     weight = F.aggregate("votes", F.lit(0.0), lambda total, vote: total + vote["weight"])
     learned = F.when(F.size("votes") > 0, F.greatest(weighted_sum / weight, F.lit(0.0)))
     method = F.coalesce(F.array_max("votes")["signal"], F.expr("if(line IS NULL, 'unfilled', 'line')"))
-    return voted.select(*SITE_SLOT, F.coalesce(learned, "line").alias("outturn"), method.alias("method"), F.col("line").alias("line_mw"))
+    outturn = F.coalesce(learned, "line")
+    return voted.select(*SITE_SLOT, outturn.alias("outturn"), method.alias("method"), F.col("line").alias("line_mw"))
 
 
 def learned_gap_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

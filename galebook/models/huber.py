@@ -47,7 +47,10 @@ def huber_lines(
     points = checkpoint(rows.groupBy(key, F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count("*").alias("n")))
     groups = (
         points.groupBy(key)
-        .agg(F.expr(f"ceil(count(*) / {points_per_shard}) AS shards"), F.expr(f"sum(n) >= {min_points} AND min(x) < max(x) AS fit"))
+        .agg(
+            F.expr(f"ceil(count(*) / {points_per_shard}) AS shards"),
+            F.expr(f"sum(n) >= {min_points} AND min(x) < max(x) AS fit"),
+        )
         .where("fit")
     )
     dealt = join_lookup(points, groups, [key]).withColumn("shard", F.expr("pmod(xxhash64(x, y), shards)"))

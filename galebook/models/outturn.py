@@ -53,9 +53,8 @@ def outturn_features(series: DataFrame) -> DataFrame:
         for value in ("outturn", "forecast"):
             past[f"{name}_{value}"] = (F.sum(F.when(F.col("normal"), F.col(value))), Frame(-span, -REPORTING_DELAY))
     framed = with_frame_aggregates(rows, "slot", past, keys=["site_id"], chunk=28 * DAY)
-    return framed.select(
-        "site_id", "slot", "forecast", "outturn", "yield", "normal", "was_down", feature_vector(_features()).alias("features")
-    )
+    features = feature_vector(_features()).alias("features")
+    return framed.select("site_id", "slot", "forecast", "outturn", "yield", "normal", "was_down", features)
 
 
 def _features() -> list[Column]:
@@ -84,7 +83,7 @@ class OutturnModel:
     def fit(cls, rows: DataFrame) -> OutturnModel:
         """Learn from :func:`outturn_features`. Outages count only where the hour before foretold them."""
         foreseeable = F.col("normal") | (F.col("was_down") & (F.col("yield") < NORMAL_YIELDS[0]))
-        examples = rows.where(foreseeable).selectExpr("features", "greatest(yield, 0) AS label", "sqrt(forecast) AS weight")
+        examples = rows.where(foreseeable).selectExpr("*", "greatest(yield, 0) AS label", "sqrt(forecast) AS weight")
         learner = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
         regression = learner.fit(with_prior(examples, len(_features()), labels=[1.0]))
         error = (F.col("outturn") - F.col("predicted_mw")) / (F.col("forecast") + NOISE_FLOOR_MW)

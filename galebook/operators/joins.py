@@ -64,6 +64,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return Lookup(lookup, on).join(rows, how)
 
 
+def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` does not occur in ``others``. Null is a key like any other."""
+    taken = others.select(F.struct(*key).alias("_taken"))
+    return rows.join(taken, F.struct(*key) == F.col("_taken"), "left_anti")
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """The memory that a flat table takes as Spark rows: a word per column, and all of its text."""
     lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]

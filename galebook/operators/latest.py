@@ -1,20 +1,26 @@
-"""Keep the newest version of every key."""
+"""Keep one row of every key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
-    """The row with the greatest ``order`` of each ``key``, and any further aggregates in ``totals``.
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``order`` of each ``key``, where null counts as least.
 
-    This is an aggregation and not a window, so each task passes on one candidate per key however
-    many versions the key has.
+    Spark applies the limit on the rank in every task before the shuffle. So each task passes on one
+    candidate per key, however many versions the key has.
     """
-    others = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
-    grouped = rows.groupBy(*key).agg(winner, *(total.alias(name) for name, total in totals.items()))
-    return grouped.select(*(name if name in key else f"_winner.{name}" for name in rows.columns), *totals)
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+
+
+def without_copies(rows: DataFrame, *identity: str) -> DataFrame:
+    """Each row once, given that rows with the same ``identity`` are copies.
+
+    Sorting by an id is cheaper than ``distinct``, which hashes and compares every column.
+    """
+    return latest_per_key(rows, identity, identity)

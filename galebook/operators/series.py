@@ -8,7 +8,7 @@ the last value before it, and so on) is its *carry*, and is worked out from one
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,10 +66,21 @@ class ChunkedSeries:
 
         This suits series that the clock bounds, such as those with at most one row per minute.
         """
-        chunked = rows.withColumns({"_series": _series_id(keys), "_chunk": period_number(time, span)})
-        chunked = chunked.withColumn("_row", F.row_number().over(Window.partitionBy("_chunk", "_series").orderBy(time)))
+        labels = {"_series": _series_id(keys), "_chunk": F.coalesce(period_number(time, span), F.lit(-1))}
+        # With the keys taken back out of the series id, the rows and their summaries share one shuffle.
+        chunked = _numbered(rows.withColumns(labels), time).withColumns({key: F.col(f"_series.{key}") for key in keys})
         return cls(chunked, time, chunked, few_carries=False)
 
+    def changes_in(self, name: str) -> ChunkedSeries:
+        """The rows whose never-null column ``name`` differs from the row before, in the same chunks."""
+
+        def changes(rows: DataFrame) -> DataFrame:
+            scanned = replace(self, rows=rows)._scan([name], [])
+            changed = scanned.where(f"previous_{name} IS DISTINCT FROM {name}")
+            return _numbered(changed.select(*rows.columns), self.order)
+
+        return replace(self, rows=changes(self.rows), crossing=changes(self.crossing))
+
     def scan(self, neighbours: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
         """The rows with their ``position`` in the series, counted from 1, and more.
 
@@ -78,6 +89,9 @@ class ChunkedSeries:
         positions. For a column ``x`` in ``sums``, ``running_x`` is its sum up to and including the
         row and ``total_x`` its sum over the series. Spark skips the work for unused columns.
         """
+        return self._scan(neighbours, sums).drop("_series", "_chunk", "_row")
+
+    def _scan(self, neighbours: Sequence[str], sums: Sequence[str]) -> DataFrame:
         position = "_position + coalesce(_offset, 0)"
         results = [f"{position} AS position"]
         for name in neighbours:
@@ -94,7 +108,7 @@ class ChunkedSeries:
         carries = self._carries(neighbours, sums)
         if self.few_carries:
             carries = F.broadcast(carries)
-        own = [f"`{name}`" for name in self.rows.columns if name not in ("_series", "_chunk", "_row")]
+        own = [f"`{name}`" for name in self.rows.columns]
         carried = self._inside_chunks(neighbours, sums).join(carries, ["_chunk", "_series"], "left")
         return carried.selectExpr(*own, *results)
 
@@ -153,5 +167,9 @@ def _series_id(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
 
+def _numbered(rows: DataFrame, order: str) -> DataFrame:
+    return rows.withColumn("_row", F.row_number().over(Window.partitionBy("_chunk", "_series").orderBy(order)))
+
+
 def _known_row(name: str) -> str:
     return f"if({name} IS NULL, NULL, _row)"

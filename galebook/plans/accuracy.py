@@ -16,6 +16,7 @@ from galebook.functions.calendar import (
 from galebook.functions.parsing import feed_time
 from galebook.operators.frames import Frame, with_frame_aggregates
 from galebook.operators.joins import join_lookup
+from galebook.operators.latest import without_copies
 from galebook.operators.medians import ranked_counts, ranked_median
 from galebook.operators.series import ChunkedSeries
 from galebook.schemas import LATEST_PUBLISHED
@@ -46,9 +47,9 @@ def forecast_error_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_error_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the national forecast's error grows with the time from its publication to delivery."""
     updates = read_dataset(spark, data_dir, "forecast_updates")
-    issues = timed_feed(updates, "update_id", "latest", feed_time(LATEST_PUBLISHED).alias("published")).distinct()
+    issues = timed_feed(updates, "update_id", "latest", feed_time(LATEST_PUBLISHED).alias("published"))
     lead_steps = F.floor((clock_seconds("slot") - clock_seconds("published")) / (LEAD_STEP_HOURS * 3600))
-    ahead = issues.where("latest IS NOT NULL AND published < slot").select(
+    ahead = without_copies(issues.where("latest IS NOT NULL AND published < slot"), "update_id").select(
         "slot", "latest", (lead_steps * LEAD_STEP_HOURS).cast("int").alias("lead_hours")
     )
     actuals = greatest_by_slot(read_dataset(spark, data_dir, "forecast_raw"), "outturn").dropna()

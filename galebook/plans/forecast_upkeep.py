@@ -15,7 +15,7 @@ from galebook.operators.batches import BACKLOG_BATCHES, in_arrival_batches
 from galebook.operators.frames import with_rolling_medians
 from galebook.operators.latest import latest_per_key
 from galebook.schemas import SLOT
-from galebook.sinks.merging import FramesReaching, append_unseen
+from galebook.sinks.merging import FramesReaching, append_unseen, extend_groups
 from galebook.sinks.table import DatedTable, Table
 from galebook.sources.datasets import read_dataset
 from galebook.sources.feed import ISSUE_ORDER, MEASURES, ROW_ORDER, SITE_SLOT, greatest_by_slot, timed_feed
@@ -33,11 +33,11 @@ class SiteSeries:
     def merge(self, raw: DataFrame) -> None:
         """Record a batch of feed rows, and pick the winner again for each slot that it concerns."""
         append_unseen(self.rejected, raw.where(feed_time(SLOT).isNull()))
-        arrivals = checkpoint(timed_feed(raw, "site_id", *MEASURES, "row_id", "received_at"))
-        had_versions = self.versions.exists()
-        added = append_unseen(self.versions, arrivals)
-        rivals = self.versions.matching(arrivals, SITE_SLOT) if had_versions else added
-        self.current.upsert(latest_per_key(rivals, SITE_SLOT, ROW_ORDER, version_count=F.count("*")))
+        rivals = extend_groups(self.versions, timed_feed(raw, "site_id", *ROW_ORDER, *MEASURES), SITE_SLOT)
+        slots = rivals.groupBy("slot", "site_id").agg(
+            F.max(F.struct(*ROW_ORDER, *MEASURES)).alias("winner"), F.count("*").alias("version_count")
+        )
+        self.current.upsert(slots.select(*SITE_SLOT, "winner.*", "version_count"))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -69,10 +69,7 @@ class NationalSeries:
 
     def merge(self, updates: DataFrame) -> None:
         """Record a batch of issues, and revise or insert the slots that it concerns."""
-        arrivals = checkpoint(timed_feed(updates, *ISSUE_ORDER, *MEASURES))
-        had_issues = self.issues.exists()
-        added = append_unseen(self.issues, arrivals)
-        issues = self.issues.matching(arrivals, ["slot"]) if had_issues else added
+        issues = extend_groups(self.issues, timed_feed(updates, *ISSUE_ORDER, *MEASURES), ["slot"])
         newest = (
             F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*ISSUE_ORDER))).alias(f"issued_{name}")
             for name in MEASURES

@@ -44,9 +44,9 @@ def merit_order_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_members_by_week(spark: SparkSession, data_dir: str, top: int = TOP_MEMBERS) -> DataFrame:
     """The largest members by executed volume in each product and week, with their market shares."""
     market = F.struct("product", week_start("delivery_start").alias("week_start")).alias("market")
+    executed_by_a_member = "volume > 0 AND trim(MemberName) != ''"
     members = (
-        read_timed_orders(spark, data_dir, "product", "MemberName", "volume")
-        .where("volume > 0 AND trim(MemberName) != ''")
+        read_timed_orders(spark, data_dir, "product", "MemberName", "volume", where=executed_by_a_member)
         .groupBy(market, F.lower(F.trim("MemberName")).alias("member"))
         .agg(F.sum("volume").alias("volume_sum"))
     )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from galebook.functions.values import digest
 from galebook.operators.batches import BACKLOG_BATCHES, in_arrival_batches
 from galebook.operators.joins import join_lookup
+from galebook.operators.latest import without_copies
 from galebook.operators.series import ChunkedSeries
 from galebook.schemas import ORDER_FIELDS, RAW_ORDER_TYPES
-from galebook.sinks.merging import append_unseen, newer_than_stored
+from galebook.sinks.merging import extend_groups, newer_than_stored
 from galebook.sinks.table import Table
 from galebook.sources.datasets import read_dataset
 from galebook.sources.orders import SIGHTING_ORDER, order_column, page_sightings
@@ -34,7 +35,10 @@ def _archived_sightings(records: DataFrame) -> DataFrame:
 
 
 class CurrentOrders:
-    """The latest version of every record, with the ``outcome`` of comparing it to the archived one."""
+    """The latest version of every record, with the ``outcome`` of comparing it to the archived one.
+
+    When an archived version is replaced, its digest stays behind for all later comparisons.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = Table(spark, f"{folder}/current_orders", key=["record_id"])
@@ -42,16 +46,18 @@ class CurrentOrders:
     def start_from(self, records: DataFrame) -> None:
         """Store the archive as the starting table, unless there is one."""
         if not self.table.exists():
-            marks = {"archived_digest": digest(RAW_ORDER_TYPES), "outcome": F.lit("unchanged")}
-            self.table.replace(_archived_sightings(records.distinct()).withColumns(marks))
+            marks = {"archived_digest": F.lit(None).cast("binary"), "outcome": F.lit("unchanged")}
+            self.table.replace(_archived_sightings(without_copies(records, "record_id")).withColumns(marks))
 
     def merge(self, pages: DataFrame) -> None:
         """Insert the unknown records of ``pages`` and replace those of which they hold a later version."""
         newer = newer_than_stored(self.table, page_sightings(pages), SIGHTING_ORDER)
-        archived = F.col("stored.archived_digest")
+        replaces_archived = F.expr("stored IS NOT NULL AND stored.page_id IS NULL")
+        remembered = F.when(replaces_archived, digest(RAW_ORDER_TYPES, within="stored"))
+        newer = newer.withColumn("archived_digest", remembered.otherwise(F.col("stored.archived_digest")))
+        archived = F.col("archived_digest")
         outcome = F.when(archived.isNull(), "inserted").when(archived == digest(RAW_ORDER_TYPES), "unchanged")
-        marks = {"archived_digest": archived, "outcome": outcome.otherwise("updated")}
-        self.table.upsert(newer.withColumns(marks).drop("stored"))
+        self.table.upsert(newer.withColumn("outcome", outcome.otherwise("updated")).drop("stored"))
 
     def read(self) -> DataFrame:
         """One row per record."""
@@ -71,10 +77,8 @@ def upsert_linear_orders(
 
 def versions_of(sightings: DataFrame) -> DataFrame:
     """One row for each sighting that differs from the one before, with the time for which it held."""
-    scanned = ChunkedSeries.by_rank(sightings, ["record_id"], SIGHTING_ORDER).scan(neighbours=["digest"])
-    openings = scanned.where("previous_digest IS DISTINCT FROM digest").select(*sightings.columns).drop("digest")
-    numbered = ChunkedSeries.by_rank(openings, ["record_id"], SIGHTING_ORDER).scan(neighbours=["fetched_at"])
-    return numbered.selectExpr(
+    openings = ChunkedSeries.by_rank(sightings, ["record_id"], SIGHTING_ORDER).changes_in("digest")
+    return openings.scan(neighbours=["fetched_at"]).selectExpr(
         "record_id",
         "int(position) AS version_no",
         "fetched_at AS valid_from",
@@ -101,9 +105,8 @@ class OrderHistory:
         if archive is not None:
             seen = seen.unionByName(_archived_sightings(archive))
         fields = ("record_id", *SIGHTING_ORDER, "ExecutedVolume", "TradeID")
-        had_sightings = self.sightings.exists()
-        added = append_unseen(self.sightings, seen.select(*fields, digest(RAW_ORDER_TYPES).alias("digest")))
-        concerned = self.sightings.matching(seen, ["record_id"]) if had_sightings else added
+        arrivals = seen.select(*fields, digest(RAW_ORDER_TYPES).alias("digest"))
+        concerned = extend_groups(self.sightings, arrivals, ["record_id"])
         # A further sighting never lowers the number of versions, so no stored version is left over.
         self.versions.upsert(versions_of(concerned))
 
@@ -131,7 +134,7 @@ class DailyVolume:
     def start_from(self, records: DataFrame) -> None:
         """Store the totals of the archive, unless there are totals."""
         if not self.totals.exists():
-            ledger = self.ledger.replace(self._entries(_archived_sightings(records)).distinct())
+            ledger = self.ledger.replace(without_copies(self._entries(_archived_sightings(records)), "record_id"))
             self.totals.replace(self.baseline.replace(self._per_day(ledger)))
 
     def refresh(self, pages: DataFrame) -> None:
@@ -197,9 +200,10 @@ class OrderArchive:
 
     @staticmethod
     def _by_day(records: DataFrame) -> DataFrame:
-        dated = records.distinct().withColumn("delivery_date", F.to_date(order_column("delivery_start")))
+        dated = records.withColumn("delivery_date", F.to_date(order_column("delivery_start")))
+        # With the date in the identity, a backfill shuffles only its own days.
         # Rebalancing gives a small day one file, and splits a crowded day over many tasks.
-        return dated.hint("rebalance", "delivery_date")
+        return without_copies(dated, "record_id", "delivery_date").hint("rebalance", "delivery_date")
 
 
 def archive_orders_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from galebook.functions.calendar import on_half_hour
 from galebook.functions.values import computed_once
+from galebook.operators.latest import without_copies
 from galebook.operators.series import ChunkedSeries
 from galebook.schemas import INITIAL, LATEST, ORDER_FIELDS
 from galebook.sinks.targets import store
@@ -39,8 +40,8 @@ def quarantine_bad_orders(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Split the archive into ``accepted_orders`` and ``quarantined_orders``, and list every reason."""
     judged = with_reasons(read_dataset(spark, data_dir, "order_records"))
     out_dir = output_folder(spark, out_dir)
-    store(judged.where("size(reasons) = 0").drop("reasons").distinct(), out_dir, "accepted_orders")
-    quarantined = store(judged.where("size(reasons) > 0").distinct(), out_dir, "quarantined_orders")
+    store(without_copies(judged.where("size(reasons) = 0"), "record_id").drop("reasons"), out_dir, "accepted_orders")
+    quarantined = store(without_copies(judged.where("size(reasons) > 0"), "record_id"), out_dir, "quarantined_orders")
     return quarantined.select("record_id", F.explode("reasons").alias("reason"))
 
 
@@ -65,8 +66,8 @@ def resubmitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, per site and forecast, keeping only the digits repairs, loses or distorts a value."""
     raw = read_dataset(spark, data_dir, "site_forecast_raw")
-    rows = raw.selectExpr("row_id", "site_id", f"{INITIAL} AS initial", f"{LATEST} AS latest").distinct()
-    values = rows.unpivot("site_id", ["initial", "latest"], "measure", "text")
+    rows = raw.selectExpr("row_id", "site_id", f"{INITIAL} AS initial", f"{LATEST} AS latest")
+    values = without_copies(rows, "row_id").unpivot("site_id", ["initial", "latest"], "measure", "text")
     text = F.col("text")
     kind = (
         F.when(text.isNull(), "absent")

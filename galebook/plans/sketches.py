@@ -28,8 +28,7 @@ def approx_rolling_median(spark: SparkSession, data_dir: str) -> DataFrame:
     the block before. Both are running merges, so a frame costs the same however many starts it holds.
     """
     per_start = (
-        read_timed_orders(spark, data_dir, "volume")
-        .where("volume > 0")
+        read_timed_orders(spark, data_dir, "volume", where="volume > 0")
         .groupBy("delivery_start")
         .agg(F.kll_sketch_agg_double("volume", KLL_K).alias("sketch"))
     )

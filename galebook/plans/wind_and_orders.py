@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from galebook.functions.calendar import HALF_HOUR, MINUTE, first_period_from, period_number, period_start
 from galebook.operators.as_of import join_as_of
 from galebook.operators.joins import join_lookup
+from galebook.operators.latest import without_copies
 from galebook.operators.medians import ranked_counts, ranked_median
 from galebook.operators.ranges import enclosing_blocks, points_of_blocks, split_into_blocks
 from galebook.plans.forecast_orders import forecast_by_slot, read_forecast
@@ -26,7 +27,7 @@ ROUNDING_NOISE = 1e-13
 def forecast_known_at_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order, the newest forecast of its delivery time that had arrived when it was entered."""
     orders = read_orders(spark, data_dir, "delivery_start", "entered_at")
-    issues = forecast_issues(read_dataset(spark, data_dir, "forecast_updates")).distinct()
+    issues = without_copies(forecast_issues(read_dataset(spark, data_dir, "forecast_updates")), "update_id")
     issues = issues.selectExpr(
         "slot AS delivery_start", "update_id", "received_at AS known_at", "latest AS forecast_mw"
     )
@@ -36,7 +37,7 @@ def forecast_known_at_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wind_over_delivery_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order, the mean, least and greatest forecast over its whole delivery window."""
-    orders = read_orders(spark, data_dir, "delivery_start", "delivery_end").where("delivery_end > delivery_start")
+    orders = read_orders(spark, data_dir, "delivery_start", "delivery_end", where="delivery_end > delivery_start")
     # Forecast times are whole minutes, so a window is the range of the minutes that start in it.
     windows = checkpoint(
         orders.select(
@@ -78,8 +79,8 @@ def committed_volume_by_half_hour(spark: SparkSession, data_dir: str) -> DataFra
         first_period_from(F.min("slot"), HALF_HOUR), period_number(F.max("slot"), HALF_HOUR) + 1
     )
     grid_start, grid_stop = (F.lit(border or 0) for border in span.first())
-    executed = read_orders(spark, data_dir, "product", "delivery_start", "delivery_end", "volume").where(
-        "volume > 0 AND delivery_end > delivery_start"
+    executed = read_timed_orders(
+        spark, data_dir, "product", "delivery_end", "volume", where="volume > 0 AND delivery_end > delivery_start"
     )
     windows = executed.select(
         "product",
@@ -124,10 +125,10 @@ def wind_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_by_wind_band(spark: SparkSession, data_dir: str, band_mw: int = WIND_BAND_MW) -> DataFrame:
     """How often orders are executed, and at what first bid price, under low and high wind forecasts."""
-    orders = read_orders(spark, data_dir, "delivery_start", "product", "volume", "P1")
+    orders = read_timed_orders(spark, data_dir, "product", "volume", "P1", where="P1 IS NOT NULL AND volume >= 0")
     band = F.try_multiply(F.floor(F.col("wind") / band_mw), F.lit(band_mw)).alias("band_mw")
     bands = _wind_by_start(spark, data_dir).select("delivery_start", band)
-    banded = join_lookup(orders.where("P1 IS NOT NULL AND volume >= 0"), bands, ["delivery_start"])
+    banded = join_lookup(orders, bands, ["delivery_start"])
     prices = ranked_counts(
         banded.withColumn("executed_price", F.expr("if(volume > 0, P1, NULL)")),
         ["product", "band_mw"],

@@ -9,22 +9,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galebook.functions.calendar import period_number, period_start
-from galebook.operators.joins import join_lookup
-from galebook.operators.latest import latest_per_key
+from galebook.operators.joins import join_lookup, without_keys_of
+from galebook.operators.latest import latest_per_key, without_copies
 from galebook.sinks.table import Table
 from galebook.workspace import checkpoint
 
 
 def append_unseen(table: Table, rows: DataFrame, batch: int | None = None) -> DataFrame:
     """Add, once each, the rows whose key is not stored yet. Rows with one key have to be copies."""
-    unseen = rows.distinct()
+    unseen = without_copies(rows, *table.key)
     if table.exists():
         unseen = checkpoint(unseen)
-        seen = table.matching(unseen).select(F.struct(*table.key).alias("_seen"))
-        unseen = unseen.join(seen, F.struct(*table.key) == F.col("_seen"), "left_anti")
+        unseen = without_keys_of(unseen, table.matching(unseen), table.key)
     return table.append(unseen, batch)
 
 
+def extend_groups(table: Table, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Do :func:`append_unseen`, and return all that is now stored for each ``group`` among ``rows``."""
+    arrivals = without_copies(rows, *table.key)
+    if not table.exists():
+        return table.append(arrivals)
+    arrivals = checkpoint(arrivals)
+    # A copy belongs to the group of its original, so one look into the table finds both.
+    known = checkpoint(table.matching(arrivals, group))
+    return known.unionByName(table.append(without_keys_of(arrivals, known, table.key)))
+
+
 def newer_than_stored(table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The latest of ``rows`` for each key, where it beats the stored row in ``order``.
 

@@ -20,12 +20,13 @@ from pyspark.sql.types import StructType
 
 from galebook.filesystem import FileSystem
 from galebook.operators.conform import without_rows
-from galebook.operators.joins import join_lookup
+from galebook.operators.joins import join_lookup, without_keys_of
 from galebook.operators.latest import latest_per_key
 
 log = logging.getLogger(__name__)
 
 CHANGES_BEFORE_REWRITE = 16
+LAYOUT_COLUMNS = ("_month", "_day")
 
 
 @dataclass(frozen=True)
@@ -35,13 +36,14 @@ class Commit:
     number: int
     action: str
     schema: dict
+    key: list[str]
     size: int
     batch: int | None
     condition: str | None
 
 
 class Table:
-    """The table stored under ``path``, in which ``key`` identifies a row.
+    """The table stored under ``path``, in which ``key`` identifies a row. A reader needs only the path.
 
     Every write returns the rows that it stored, read back. A write that names a ``batch`` happens
     once: repeated, it only returns the rows of the first time.
@@ -114,22 +116,21 @@ class Table:
         current = None
         for (action, condition), neighbours in itertools.groupby(commits, lambda c: (c.action, c.condition)):
             run = list(neighbours)
-            rows = self._scan(run[-1:] if condition else run, wanted)
+            rows, key = self._scan(run[-1:] if condition else run, wanted), run[-1].key
             if current is not None and action == "upsert":
-                changed = rows.select(F.struct(*self.key).alias("_changed"))
-                current = current.join(changed, F.struct(*self.key) == F.col("_changed"), "left_anti")
+                current = without_keys_of(current, rows, key)
             elif current is not None and condition:
                 current = current.where(f"({condition}) IS NOT TRUE")
             if action == "upsert":
-                rows = _kept(latest_per_key(rows, self.key, ["commit"]) if len(run) > 1 else rows)
+                rows = _kept(latest_per_key(rows, key, ["commit"]) if len(run) > 1 else rows)
             current = rows.drop("commit") if current is None else current.unionByName(rows.drop("commit"))
         return current
 
     def _scan(self, commits: Sequence[Commit], wanted: Column) -> DataFrame:
         schema = StructType.fromJson(commits[-1].schema).add("commit", "long")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_data")
-        folders = [self._folder(commit.number) for commit in commits]
-        return reader.parquet(*folders).where(wanted).selectExpr(*(f"`{name}`" for name in schema.names))
+        rows = reader.parquet(*(self._folder(commit.number) for commit in commits)).where(wanted)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names if name not in LAYOUT_COLUMNS))
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """The rows as they go to disk."""
@@ -143,7 +144,8 @@ class Table:
             number = max([0, *self._folder_numbers(), *(done.number for done in self._commits())]) + 1
             rows, folder = self._lay_out(rows), self._folder(number)
             rows.write.parquet(folder, partitionBy=self._partition_by)
-            commit = Commit(number, action, rows.schema.jsonValue(), self._files.size_of(folder), batch, condition)
+            size = self._files.size_of(folder)
+            commit = Commit(number, action, rows.schema.jsonValue(), self.key, size, batch, condition)
             self._files.publish_text(f"{self.path}/_markers/{number}.json", json.dumps(asdict(commit)))
             log.info("%s: commit %d (%s, %d bytes)", self.path, number, action, commit.size)
             self._rewrite_if_scattered()
@@ -196,9 +198,6 @@ class DatedTable(Table):
         dated = rows.withColumn("_day", self._day).withColumn("_month", F.expr("int(_day div 100)"))
         return dated.sortWithinPartitions("_month", "_day")
 
-    def _scan(self, commits: Sequence[Commit], wanted: Column) -> DataFrame:
-        return super()._scan(commits, wanted).drop("_day", "_month")
-
 
 def _among(column: str, numbers: set[int]) -> Column:
     return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")

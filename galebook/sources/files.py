@@ -29,6 +29,13 @@ FORMATS = ("csv", "json")
 # In a quoted CSV value two quotes stand for one, and a backslash is ordinary text.
 CSV_DIALECT = {"escape": '"'}
 
+_READER_OPTIONS = {
+    "csv": {"multiLine": "true", "header": "true", **CSV_DIALECT},
+    # A cut-off document stops the job instead of losing its records unnoticed. Unless the encoding is
+    # named, Spark opens the file again for every number that it reads as text.
+    "json": {"multiLine": "true", "mode": "FAILFAST", "encoding": "UTF-8"},
+}
+
 
 @dataclass(frozen=True)
 class RawInput:
@@ -54,8 +61,7 @@ def read_raw(spark: SparkSession, source: RawInput, schema: StructType | None =
     """
     if not FileSystem(spark, source.path).matches(source.path):
         raise FileNotFoundError(f"There is no input at {source.path}")
-    dialect = {"header": "true", **CSV_DIALECT} if source.file_format == "csv" else {}
-    options = {"multiLine": "true", **dialect, **source.options}
+    options = {**_READER_OPTIONS[source.file_format], **source.options}
     return spark.read.load(source.path, source.file_format, schema, **options)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from galebook.functions.parsing import finite
+from galebook.operators.latest import without_copies
 from galebook.sources.datasets import read_dataset
 
 READING_ORDER = ("read_at", "reading_id")
@@ -18,4 +19,4 @@ def timed_readings(raw: DataFrame, *columns: str) -> DataFrame:
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the :func:`timed_readings` in ``data_dir`` once."""
-    return timed_readings(read_dataset(spark, data_dir, "meter_readings")).distinct()
+    return without_copies(timed_readings(read_dataset(spark, data_dir, "meter_readings")), "reading_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from galebook.functions.parsing import decimal_number, finite, iso_time
 from galebook.functions.values import computed_once
+from galebook.operators.latest import without_copies
 from galebook.schemas import BID_COLUMNS
 from galebook.sources.datasets import read_dataset
 
@@ -49,20 +50,16 @@ def typed_orders(records: DataFrame, *columns: str) -> DataFrame:
     return records.select(*(value.alias(name) for name, value in typed.items()))
 
 
-def distinct_orders(records: DataFrame, *columns: str) -> DataFrame:
-    """``record_id`` and the typed ``columns``, once per archived record.
+def read_orders(spark: SparkSession, data_dir: str, *columns: str, where: str = "true") -> DataFrame:
+    """``record_id`` and the typed ``columns``, once per archived record that fits the condition ``where``.
 
-    In the archive, rows with one ``record_id`` are copies. So only the wanted columns have to be
-    shuffled to drop the repeats.
+    In the archive, rows with one ``record_id`` are copies. So only the wanted rows and columns have to
+    be shuffled to drop the repeats.
     """
-    return typed_orders(records, "record_id", *columns).distinct()
+    typed = typed_orders(read_dataset(spark, data_dir, "order_records"), "record_id", *columns)
+    return without_copies(typed.where(where), "record_id")
 
 
-def read_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """:func:`distinct_orders` of the archive in ``data_dir``."""
-    return distinct_orders(read_dataset(spark, data_dir, "order_records"), *columns)
-
-
-def read_timed_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def read_timed_orders(spark: SparkSession, data_dir: str, *columns: str, where: str = "true") -> DataFrame:
     """:func:`read_orders` with ``delivery_start``, for the orders in which it is readable."""
-    return read_orders(spark, data_dir, "delivery_start", *columns).where("delivery_start IS NOT NULL")
+    return read_orders(spark, data_dir, "delivery_start", *columns, where=f"delivery_start IS NOT NULL AND ({where})")

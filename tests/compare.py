@@ -47,8 +47,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
-    floats = [(math.isnan(value), 0 if math.isnan(value) else round(value, 6)) for value in row if isinstance(value, float)]
-    return exact, floats
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [(math.isnan(value), 0 if math.isnan(value) else round(value, 6)) for value in floats]
 
 
 def _same(a: object, b: object) -> bool:
