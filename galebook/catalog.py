@@ -19,7 +19,8 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, models):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            jobs.update(inspect.getmembers(import_module(module.name), _is_job))
+            members = inspect.getmembers(import_module(module.name), _is_job)
+            jobs |= {name: job for name, job in members if job.__module__ == module.name}
     return dict(sorted(jobs.items()))
 
 

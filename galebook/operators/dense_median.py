@@ -145,8 +145,7 @@ def _medians_by_tile(copies: DataFrame, span: int, block_size: int) -> DataFrame
     parts = frames.unionByName(outer, allowMissingColumns=True).unionByName(
         _core_middles(values, tiles, block_size), allowMissingColumns=True
     )
-    result = StructType([copies.schema["_piece"], copies.schema["_micros"]])
-    result = result.add("value_count", "long").add("median", "double").toNullable()
+    result = parts.select("_piece", "_micros").schema.add("value_count", "long").add("median", "double")
     return parts.groupBy("_piece", "_tile").applyInArrow(lambda tile: _slide_over_tile(tile), result)
 
 

@@ -41,7 +41,7 @@ def points_of_blocks(blocks: DataFrame, name: str) -> DataFrame:
 
 def expand_range(rows: DataFrame, start: Column, stop: Column, name: str) -> DataFrame:
     """One row for each whole number in ``[start, stop)``. Long ranges unfold in pieces to bound memory."""
-    ranges = rows.withColumns({"_start": start, "_end": stop - 1}).where("_start <= _end")
-    pieces = ranges.selectExpr("*", f"explode(sequence(_start, _end, {PIECE_SIZE})) AS _piece")
-    numbers = f"explode(sequence(_piece, least(_piece + {PIECE_SIZE - 1}, _end))) AS {name}"
-    return pieces.selectExpr("*", numbers).drop("_start", "_end", "_piece")
+    ranges = rows.withColumns({"_range_first": start, "_range_last": stop - 1}).where("_range_first <= _range_last")
+    pieces = ranges.selectExpr("*", f"explode(sequence(_range_first, _range_last, {PIECE_SIZE})) AS _piece_first")
+    numbers = f"explode(sequence(_piece_first, least(_piece_first + {PIECE_SIZE - 1}, _range_last))) AS {name}"
+    return pieces.selectExpr("*", numbers).drop("_range_first", "_range_last", "_piece_first")

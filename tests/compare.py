@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -45,6 +47,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
     floats = [value for value in row if isinstance(value, float)]
