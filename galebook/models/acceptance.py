@@ -16,14 +16,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galebook.functions.calendar import trading_block
+from galebook.functions.parsing import finite
 from galebook.models.registry import latest_version, save_version
 from galebook.models.training import DEFAULT_CUTOFF, feature_vector, split_at, with_prior
 from galebook.operators.joins import join_lookup
 from galebook.plans.forecast_orders import forecast_by_slot, read_forecast
 from galebook.schemas import BID_COLUMNS, BID_POINTS
-from galebook.sources.orders import read_timed_orders
+from galebook.sources.orders import bid_points, read_timed_orders, with_fills
 from galebook.workspace import checkpoint, output_folder
 
+CONDITIONS = ("relative_price", "is_free", "relative_wind", "is_weekend", "block")
+
+# Bids whose conditions are equal after rounding to these steps form one weighted example. So the
+# iterations of the fit run over a bounded number of rows, however many orders there are.
+PRICE_STEP = 0.02
+WIND_STEP = 0.05
+
 
 @dataclass(frozen=True)
 class AcceptanceModel:
@@ -36,17 +44,26 @@ class AcceptanceModel:
     @classmethod
     def fit(cls, bids: DataFrame) -> AcceptanceModel:
         """Learn from bids with a ``label``, 1 if accepted and else 0, and a ``weight``."""
-        price_levels = checkpoint(bids.groupBy("product").agg(F.avg(F.ln("price")).alias("price_level")))
-        overall = bids.agg(*(F.expr(f"coalesce(avg(ln({name})), 0) AS {name}") for name in ("price", "wind")))
-        overall_levels = overall.first().asDict()
-        examples = _with_features(bids, price_levels, overall_levels)
+        logarithms = {"price": F.ln("price"), "wind": F.ln("wind")}
+        levels = checkpoint(
+            bids.rollup("product").agg(
+                F.grouping("product").alias("overall"), *(F.avg(log).alias(name) for name, log in logarithms.items())
+            )
+        )
+        price_levels = levels.where("overall = 0").selectExpr("product", "price AS price_level")
+        overall = levels.where("overall = 1").first()
+        overall_levels = {name: (overall and overall[name]) or 0.0 for name in logarithms}
+
+        cells = _with_conditions(bids, price_levels, overall_levels).groupBy(*CONDITIONS, "label")
+        examples = cells.agg(F.sum("weight").alias("weight")).withColumn("features", feature_vector(_features()))
         learner = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4, family="binomial")
-        regression = learner.fit(with_prior(examples, len(_features(overall_levels)), labels=[0.0, 1.0]))
+        regression = learner.fit(with_prior(examples, len(_features()), labels=[0.0, 1.0]))
         return cls(regression, price_levels, overall_levels)
 
     def predict(self, bids: DataFrame) -> DataFrame:
         """The bids with the ``probability`` that they are accepted."""
-        scored = self.regression.transform(_with_features(bids, self.price_levels, self.overall_levels))
+        described = _with_conditions(bids, self.price_levels, self.overall_levels)
+        scored = self.regression.transform(described.withColumn("features", feature_vector(_features())))
         return scored.select(*bids.columns, vector_to_array("probability")[1].alias("probability"))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -78,12 +95,12 @@ def executed_volume_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Predict the volume of each delivery time from the cutoff on, as the expected MW of its bid points."""
-    history, future = split_at(_bid_points(_orders_with_wind(spark, data_dir)), "delivery_start", cutoff)
-    # An order fills its points in turn. Each point is two examples, weighted by its filled and unfilled MW.
-    filled = history.where("volume IS NOT NULL").selectExpr(
-        "*", "least(greatest(volume - offered_before, 0), offered_mw) AS filled_mw"
-    )
-    labelled = filled.selectExpr("*", "stack(2, 1D, filled_mw, 0D, offered_mw - filled_mw) AS (label, weight)")
+    # The first point is kept even if it offers nothing, so that every delivery time has a row.
+    points = bid_points(_orders_with_wind(spark, data_dir)).where("point = 1 OR offered_mw != 0")
+    history, future = split_at(points, "delivery_start", cutoff)
+    # Each point is two examples, weighted by its filled and its unfilled MW.
+    outcomes = "stack(2, 1D, filled_mw, 0D, offered_mw - filled_mw) AS (label, weight)"
+    labelled = with_fills(history).selectExpr("*", outcomes)
     model = _trained(labelled.where("weight > 0"), f"{output_folder(spark, out_dir)}/executed_volume_model")
     return (
         model.predict(future.drop("volume"))
@@ -99,38 +116,34 @@ def _trained(labelled: DataFrame, path: str) -> AcceptanceModel:
 
 def _orders_with_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     forecast = forecast_by_slot(read_forecast(spark, data_dir))
-    wind = forecast.selectExpr("slot AS delivery_start", "forecast_mean AS wind")
+    wind = forecast.select("slot", finite("forecast_mean")).toDF("delivery_start", "wind")
     orders = read_timed_orders(spark, data_dir, "product", "volume", *BID_COLUMNS)
     return checkpoint(join_lookup(orders, wind, ["delivery_start"], "left"))
 
 
-def _bid_points(orders: DataFrame) -> DataFrame:
-    """One row per offered point. The first is always kept, so that every delivery time has a row."""
-    offers = [f"coalesce({volume}, 0)" for _, volume in BID_POINTS]
-    points = ", ".join(
-        f"{index}, {price}, {offers[index]}, {' + '.join(['0D', *offers[:index]])}"
-        for index, (price, _) in enumerate(BID_POINTS)
+def _with_conditions(bids: DataFrame, price_levels: DataFrame, overall_levels: dict[str, float]) -> DataFrame:
+    """The bids with the ``CONDITIONS``, which are all that the regression knows about them."""
+    relative_price = F.ln("price") - F.coalesce("price_level", F.lit(overall_levels["price"]))
+    # This is bounded, so that a distorted forecast cannot decide alone.
+    relative_wind = F.tanh(F.ln("wind") - overall_levels["wind"])
+    return join_lookup(bids, price_levels, ["product"], "left").withColumns(
+        {
+            "relative_price": F.rint(relative_price / PRICE_STEP) * PRICE_STEP,
+            "is_free": F.col("price") <= 0,
+            "relative_wind": F.rint(relative_wind / WIND_STEP) * WIND_STEP,
+            "is_weekend": F.weekday("delivery_start") >= 5,
+            "block": trading_block("delivery_start"),
+        }
     )
-    stacked = f"stack({len(BID_POINTS)}, {points}) AS (point, price, offered_mw, offered_before)"
-    bids = orders.selectExpr("product", "delivery_start", "wind", "volume", stacked)
-    return bids.where("point = 0 OR offered_mw != 0")
-
-
-def _with_features(bids: DataFrame, price_levels: DataFrame, overall_levels: dict[str, float]) -> DataFrame:
-    levelled = join_lookup(bids, price_levels, ["product"], "left")
-    return levelled.withColumn("features", feature_vector(_features(overall_levels)))
 
 
-def _features(overall_levels: dict[str, float]) -> list[Column]:
-    relative_wind = F.ln("wind") - overall_levels["wind"]
-    block = trading_block("delivery_start")
+def _features() -> list[Column]:
     return [
-        F.ln("price") - F.coalesce("price_level", F.lit(overall_levels["price"])),
-        F.col("price") <= 0,
-        F.col("price").isNull(),
-        # Bounded terms, so that a distorted forecast cannot decide alone.
-        F.tanh(relative_wind),
-        F.pow(F.tanh(relative_wind), 2),
-        F.weekday("delivery_start") >= 5,
-        *(block == number for number in range(2, 7)),
+        F.col("relative_price"),
+        F.col("is_free"),
+        F.col("is_free").isNull(),
+        F.col("relative_wind"),
+        F.pow("relative_wind", 2),
+        F.col("is_weekend"),
+        *(F.col("block") == number for number in range(2, 7)),
     ]

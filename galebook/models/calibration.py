@@ -72,9 +72,8 @@ def walk_forward_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A line needs only sums. They are taken once per day and then added up for each of the days after.
     """
-    points = _read_points(spark, data_dir).selectExpr(
-        "site_id", "to_date(slot) AS test_date", "latest AS x", "outturn AS y"
-    )
+    columns = ("site_id", "to_date(slot) AS test_date", "latest AS x", "outturn AS y")
+    points = checkpoint(_read_points(spark, data_dir).selectExpr(*columns))
     terms = {"n": "1", "sx": "x", "sy": "y", "sxx": "x * x", "sxy": "x * y"}
     days = points.groupBy("site_id", F.col("test_date").alias("day")).agg(
         *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()),

@@ -8,11 +8,13 @@ Medians and quartiles keep spikes and outages out of what is learned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galebook.functions.calendar import HALF_HOUR
-from galebook.operators.frames import Frame, with_frame_aggregates
+from galebook.functions.calendar import HOUR
+from galebook.functions.parsing import finite
 from galebook.operators.joins import join_lookup
 from galebook.plans.metering import metered_half_hours
 from galebook.plans.site_series import regular_grid
@@ -34,18 +36,13 @@ CEILING_FACTOR = 1.5
 
 
 def grid_with_signals(series: DataFrame, readings: DataFrame) -> DataFrame:
-    """Every half hour of each site's span, with the ``reported`` outturn, the straight ``line`` and the signals."""
-    series = checkpoint(series)
-    grid = regular_grid(series.select(*SITE_SLOT, "outturn")).selectExpr(
-        *SITE_SLOT, "if(origin = 'reported', outturn, NULL) AS reported", "outturn AS line"
-    )
-    own = grid.join(series.drop("outturn"), list(SITE_SLOT), "left").join(
-        metered_half_hours(readings).withColumnRenamed("metered_mw", "meter"), list(SITE_SLOT), "left"
-    )
+    """The sites' :func:`regular_grid` with the signals, and the ``capacity`` that each site has shown."""
+    meters = metered_half_hours(readings).withColumnRenamed("metered_mw", "meter")
+    grid = checkpoint(regular_grid(series).join(meters, list(SITE_SLOT), "left"))
     near_peak = F.percentile_approx("outturn", 0.99, QUANTILE_ACCURACY)
-    capacities = series.groupBy("site_id").agg(F.when(near_peak > 0, near_peak).alias("capacity"))
-    load = F.expr("if(reported >= 0, least(reported, capacity) / capacity, NULL)")
-    loaded = checkpoint(join_lookup(own, capacities, ["site_id"]).withColumn("load", load))
+    capacities = grid.groupBy("site_id").agg(F.when(near_peak > 0, near_peak).alias("capacity"))
+    load = F.when(F.col("outturn") >= 0, F.least("outturn", "capacity") / F.col("capacity"))
+    loaded = join_lookup(grid, capacities, ["site_id"]).withColumn("load", load)
 
     fleet = loaded.groupBy("slot").agg(F.sum("load").alias("fleet_load"), F.count("load").alias("fleet_size"))
     peers = F.expr("try_divide(fleet_load - coalesce(load, 0), fleet_size - int(load IS NOT NULL))")
@@ -56,7 +53,7 @@ def fit_signals(grid: DataFrame) -> DataFrame:
     """One row per site with ``<signal>_ratio`` and ``<signal>_scatter``, null where examples are too few."""
     learned = []
     for name in SIGNALS:
-        ratio = F.expr(f"if({name} > 0 AND reported > 0, reported / {name}, NULL)")
+        ratio = F.when((finite(name) > 0) & (F.col("outturn") > 0), F.col("outturn") / F.col(name))
         quartiles = F.percentile_approx(ratio, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
         lower, median, upper = (F.when(F.count(ratio) >= MIN_EXAMPLES, quartiles[index]) for index in range(3))
         learned += [median.alias(f"{name}_ratio"), ((upper - lower) / median + LEAST_SCATTER).alias(f"{name}_scatter")]
@@ -64,27 +61,33 @@ def fit_signals(grid: DataFrame) -> DataFrame:
 
 
 def fill_gaps(grid: DataFrame, signals: DataFrame) -> DataFrame:
-    """One row per unreported half hour: its ``outturn`` and the ``method`` that weighed most in it.
+    """One row per unreported half hour: its ``outturn``, the ``method`` that weighed most, and ``line_mw``.
 
     A single half hour between two reported ones keeps the straight line, as does one without signals.
     """
-    around = {"reported_around": (F.count("reported"), Frame.centred(HALF_HOUR))}
-    gaps = with_frame_aggregates(grid, "slot", around, keys=["site_id"]).where("reported IS NULL")
-    votes = []
-    for name in SIGNALS:
-        estimate = f"{name} * coalesce({name}_ratio, 1)"
-        scatter = f"coalesce({name}_scatter, {ASSUMED_SCATTER.get(name, 'NULL')})"
-        usable = f"{estimate} < coalesce({CEILING_FACTOR} * capacity, double('inf'))"
-        votes.append(f"struct(if({usable}, pow({scatter}, -2), NULL) AS weight, '{name}' AS signal, {estimate} AS mw)")
-    voted = join_lookup(gaps, signals, ["site_id"], "left").withColumn(
-        "votes", F.expr(f"filter(array({', '.join(votes)}), vote -> vote.weight IS NOT NULL AND reported_around < 2)")
-    )
+    gaps = join_lookup(grid.where("outturn IS NULL"), signals, ["site_id"], "left")
+    is_long = F.col("line").isNull() | (F.col("bridged_seconds") > HOUR.total_seconds())
+    votes = F.filter(F.array(*map(_vote, SIGNALS)), lambda vote: is_long & vote["weight"].isNotNull())
+
     weighted_sum = F.aggregate("votes", F.lit(0.0), lambda total, vote: total + vote["weight"] * vote["mw"])
     weight = F.aggregate("votes", F.lit(0.0), lambda total, vote: total + vote["weight"])
     learned = F.when(F.size("votes") > 0, F.greatest(weighted_sum / weight, F.lit(0.0)))
-    method = F.coalesce(F.array_max("votes")["signal"], F.expr("if(line IS NULL, 'unfilled', 'line')"))
-    outturn = F.coalesce(learned, "line")
-    return voted.select(*SITE_SLOT, outturn.alias("outturn"), method.alias("method"), F.col("line").alias("line_mw"))
+    fallback = F.when(F.col("line").isNull(), "unfilled").otherwise("line")
+    return gaps.withColumn("votes", votes).select(
+        *SITE_SLOT,
+        F.coalesce(learned, "line").alias("outturn"),
+        F.coalesce(F.array_max("votes")["signal"], fallback).alias("method"),
+        F.col("line").alias("line_mw"),
+    )
+
+
+def _vote(signal: str) -> Column:
+    """One signal's estimate in ``mw`` with its ``weight``, which is null if the signal is of no use."""
+    estimate = F.col(signal) * F.coalesce(f"{signal}_ratio", F.lit(1.0))
+    scatter = F.coalesce(f"{signal}_scatter", F.lit(ASSUMED_SCATTER.get(signal)))
+    plausible = estimate < F.coalesce(CEILING_FACTOR * F.col("capacity"), F.lit(math.inf))
+    weight = F.when(plausible, F.pow(scatter, -2))
+    return F.struct(weight.alias("weight"), F.lit(signal).alias("signal"), estimate.alias("mw"))
 
 
 def learned_gap_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

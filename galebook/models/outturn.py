@@ -48,11 +48,13 @@ def outturn_features(series: DataFrame) -> DataFrame:
     rows = rows.withColumn("normal", F.col("yield").between(*NORMAL_YIELDS))
 
     spans = {"last": REPORTING_DELAY, "recent": 3 * HOUR, "usual": 2 * DAY}
-    past = {"was_down": (F.max(F.col("yield") < NORMAL_YIELDS[0]), Frame.lagged(REPORTING_DELAY))}
-    for name, span in spans.items():
-        for value in ("outturn", "forecast"):
-            past[f"{name}_{value}"] = (F.sum(F.when(F.col("normal"), F.col(value))), Frame(-span, -REPORTING_DELAY))
-    framed = with_frame_aggregates(rows, "slot", past, keys=["site_id"], chunk=28 * DAY)
+    outage = {"was_down": (F.max(F.col("yield") < NORMAL_YIELDS[0]), Frame.lagged(REPORTING_DELAY))}
+    sums = {
+        f"{name}_{value}": (F.when(F.col("normal"), F.col(value)), Frame(-span, -REPORTING_DELAY))
+        for name, span in spans.items()
+        for value in ("outturn", "forecast")
+    }
+    framed = with_frame_aggregates(rows, "slot", outage, whole_sums=sums, keys=["site_id"], chunk=28 * DAY)
     features = feature_vector(_features()).alias("features")
     return framed.select("site_id", "slot", "forecast", "outturn", "yield", "normal", "was_down", features)
 

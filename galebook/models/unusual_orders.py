@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galebook.operators.joins import join_lookup
@@ -32,6 +32,7 @@ PRIOR_ORDERS = 20
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 QUARTILE_DISTANCE = 1.349
+QUANTILE_ACCURACY = 1000
 
 
 def order_scores(orders: DataFrame) -> DataFrame:
@@ -43,20 +44,12 @@ def order_scores(orders: DataFrame) -> DataFrame:
     for level, keys in (("unit", ["Portfolio", "product"]), ("market", ["product"])):
         compared = join_lookup(compared, _habits(traits, keys, level), keys)
 
-    deviations = []
-    for name in TRAITS:
-        centre, spread = (
-            f"(coalesce(unit_{name}_{part}, 0) * unit_{name}_count + market_{name}_{part} * {PRIOR_ORDERS})"
-            f" / (unit_{name}_count + {PRIOR_ORDERS})"
-            for part in ("centre", "spread")
-        )
-        deviations.append(f"({name} - {centre}) / greatest({spread}, {LEAST_DEVIATION[name]}) AS {name}_z")
-    squares = " + ".join(f"coalesce(pow({name}_z, 2), 0)" for name in TRAITS)
-    sizes = ", ".join(f"abs({name}_z)" for name in TRAITS)
-    largest = " ".join(f"WHEN abs({name}_z) THEN '{name}'" for name in TRAITS)
-    return compared.selectExpr("record_id", "Portfolio", "product", *deviations).selectExpr(
-        "*", f"sqrt({squares}) AS score", f"CASE greatest({sizes}) {largest} END AS main_trait"
-    )
+    deviations = [_deviation(name).alias(f"{name}_z") for name in TRAITS]
+    sizes = {name: F.abs(f"{name}_z") for name in TRAITS}
+    score = F.sqrt(sum(F.zeroifnull(size * size) for size in sizes.values()))
+    main_trait = F.coalesce(*(F.when(size == F.greatest(*sizes.values()), name) for name, size in sizes.items()))
+    scored = compared.select("record_id", "Portfolio", "product", *deviations)
+    return scored.withColumns({"score": score, "main_trait": main_trait})
 
 
 def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +62,21 @@ def _habits(traits: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
     """Count, median and robust deviation of every trait per group, from sketches of bounded size."""
     statistics = []
     for name in TRAITS:
-        quartiles = f"percentile_approx({name}, array(0.25, 0.5, 0.75), 1000)"
+        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
         statistics += [
-            f"count({name}) AS {level}_{name}_count",
-            f"{quartiles}[1] AS {level}_{name}_centre",
-            f"({quartiles}[2] - {quartiles}[0]) / {QUARTILE_DISTANCE} AS {level}_{name}_spread",
+            F.count(name).alias(f"{level}_{name}_count"),
+            quartiles[1].alias(f"{level}_{name}_centre"),
+            ((quartiles[2] - quartiles[0]) / QUARTILE_DISTANCE).alias(f"{level}_{name}_spread"),
         ]
-    return traits.groupBy(*keys).agg(*map(F.expr, statistics))
+    return traits.groupBy(*keys).agg(*statistics)
+
+
+def _deviation(trait: str) -> Column:
+    """How many robust deviations a trait lies from the unit's habit, blended with the product's."""
+    orders = F.col(f"unit_{trait}_count")
+    own_share = orders / (orders + PRIOR_ORDERS)
+    centre, spread = (
+        own_share * F.zeroifnull(f"unit_{trait}_{part}") + (1 - own_share) * F.col(f"market_{trait}_{part}")
+        for part in ("centre", "spread")
+    )
+    return (F.col(trait) - centre) / F.greatest(spread, F.lit(LEAST_DEVIATION[trait]))

@@ -18,7 +18,8 @@ class Lookup:
 
     Up to ``broadcast_bytes`` it is broadcast, and the rows that are joined to it do not move. Beyond
     that both sides are shuffled, and every key with more than ``rows_per_shard`` rows is spread over
-    several tasks. Null is a key like any other.
+    several tasks. ``None`` saves the search for such keys where there cannot be any. Null is a key like
+    any other.
     """
 
     def __init__(
@@ -27,7 +28,7 @@ class Lookup:
         key: Sequence[str],
         *,
         broadcast_bytes: int = BROADCAST_BYTES,
-        rows_per_shard: int = ROWS_PER_SHARD,
+        rows_per_shard: int | None = ROWS_PER_SHARD,
     ) -> None:
         self.table = checkpoint(table)
         self._key = key
@@ -39,24 +40,24 @@ class Lookup:
         """``rows`` with the lookup's other columns. ``on`` names their key, if it is spelled differently."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be joined as {how!r}")
-        left = rows.withColumn("_key", F.struct(*(on or self._key)))
-        right = self.table.withColumn("_key", F.struct(*self._key)).drop(*self._key)
+        on = on or self._key
+        entries = self.table.withColumnsRenamed(dict(zip(self._key, on, strict=True)))
         if self._fits_in_memory:
-            return left.join(F.broadcast(right), "_key", how).drop("_key")
-        return self._join_in_shards(left, right, how).drop("_key")
-
-    def _join_in_shards(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        """Salt the hot keys of ``left``, and repeat only their rows of ``right`` once per salt."""
-        hot = left.groupBy("_key").count().where(F.col("count") > self._rows_per_shard)
-        hot = checkpoint(hot.select("_key", F.ceil(F.col("count") / self._rows_per_shard).alias("_shards")))
-        if size_in_bytes(hot.select("_key.*", "_shards")) <= self._broadcast_bytes:
-            hot = F.broadcast(hot)
+            return join_null_safe(rows, F.broadcast(entries), on, how)
+        if self._rows_per_shard is None:
+            return join_null_safe(rows, entries.hint("merge"), on, how)
+        return self._join_in_shards(rows, entries, on, how)
+
+    def _join_in_shards(self, rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        """Salt the hot keys of ``rows``, and repeat only their ``entries`` once per salt."""
+        counts = rows.groupBy(*on).agg(F.ceil(F.count("*") / self._rows_per_shard).alias("_shards"))
+        hot = Lookup(counts.where("_shards > 1"), on, broadcast_bytes=self._broadcast_bytes, rows_per_shard=None)
         shards = F.coalesce("_shards", F.lit(1))
         # The partition number separates exact copies. Unlike a random salt, a retried task repeats it.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), shards)
-        salted = left.join(hot, "_key", "left").withColumn("_shard", salt)
-        repeated = right.join(hot, "_key", "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        return salted.join(repeated.hint("merge"), ["_key", "_shard"], how).drop("_shard", "_shards")
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shards)
+        salted = hot.join(rows, "left").withColumn("_shard", salt)
+        repeated = hot.join(entries, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        return join_null_safe(salted, repeated.hint("merge"), [*on, "_shard"], how).drop("_shard", "_shards")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,10 +65,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return Lookup(lookup, on).join(rows, how)
 
 
-def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``key`` does not occur in ``others``. Null is a key like any other."""
-    taken = others.select(F.struct(*key).alias("_taken"))
-    return rows.join(taken, F.struct(*key) == F.col("_taken"), "left_anti")
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A join on the columns ``on`` in which null matches null. It keeps the key of ``left``."""
+    aliases = {name: f"_right_{name}" for name in on}
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def size_in_bytes(rows: DataFrame) -> int:

@@ -21,7 +21,7 @@ from galebook.operators.medians import ranked_counts, ranked_median
 from galebook.operators.series import ChunkedSeries
 from galebook.schemas import LATEST_PUBLISHED
 from galebook.sources.datasets import read_dataset
-from galebook.sources.feed import MEASURES, greatest_by_slot, read_site_series, timed_feed
+from galebook.sources.feed import ISSUE_ORDER, MEASURES, forecast_issues, greatest_by_slot, read_site_series, timed_feed
 from galebook.workspace import checkpoint
 
 LEAD_STEP_HOURS = 6
@@ -68,6 +68,24 @@ def forecast_error_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each slot's national forecast was revised, and how often it turned around.
+
+    A forecast that swings back and forth makes traders undo their trades, even if it ends up right.
+    ``path_mw`` adds up the sizes of all revisions. An issue that repeats the value before it is none.
+    """
+    issues = without_copies(forecast_issues(read_dataset(spark, data_dir, "forecast_updates")), "update_id")
+    values = ChunkedSeries.by_rank(issues, ["slot"], ISSUE_ORDER).changes_in("latest").scan(neighbours=["latest"])
+    step_in, step_out = F.expr("latest - previous_latest"), F.expr("next_latest - latest")
+    return values.groupBy("slot").agg(
+        F.count(step_in).alias("revision_count"),
+        F.count_if(step_in * step_out < 0).alias("reversal_count"),
+        F.min_by("latest", "position").alias("first_mw"),
+        F.max_by("latest", "position").alias("last_mw"),
+        F.sum(F.zeroifnull(F.abs(step_in))).alias("path_mw"),
+    )
+
+
 def largest_wind_ramps(spark: SparkSession, data_dir: str, top: int = RAMPS_PER_DIRECTION) -> DataFrame:
     """Each site's steepest one-hour rises and falls in output, beside the change that was forecast."""
     known = read_site_series(spark, data_dir, "latest", "outturn").where("outturn IS NOT NULL")

@@ -47,3 +47,15 @@ SELECT site_id, min(slot) AS first_slot, max(slot) AS last_slot, count(*) AS slo
 FROM (SELECT *, epoch(slot) / 1800 - row_number() OVER (PARTITION BY site_id ORDER BY slot) AS spell FROM low)
 GROUP BY site_id, spell HAVING count(*) >= 12
 """
+
+FORECAST_REVISIONS_SQL = f"""
+WITH {UPDATES},
+changes AS (
+    SELECT slot, latest, row_number() OVER issues AS turn, latest - lag(latest) OVER issues AS step
+    FROM updates WHERE latest IS NOT NULL
+    WINDOW issues AS (PARTITION BY slot ORDER BY received_at, update_id)
+    QUALIFY step IS DISTINCT FROM 0)
+SELECT slot, count(step) AS revision_count, count(*) FILTER (sign(step) != sign(step_before)) AS reversal_count,
+    arg_min(latest, turn) AS first_mw, arg_max(latest, turn) AS last_mw, coalesce(sum(abs(step)), 0) AS path_mw
+FROM (SELECT *, lag(step) OVER (PARTITION BY slot ORDER BY turn) AS step_before FROM changes) GROUP BY slot
+"""

@@ -1,4 +1,4 @@
-"""Reports on the order book itself: supply curves, market shares, text search and linked orders."""
+"""Reports on the order book itself: supply curves and prices, commitments, market shares, search and links."""
 
 from __future__ import annotations
 
@@ -13,34 +13,76 @@ from galebook.functions.values import computed_once
 from galebook.operators.components import connected_components
 from galebook.operators.joins import join_lookup
 from galebook.operators.series import ChunkedSeries
-from galebook.schemas import BID_COLUMNS, BID_POINTS
+from galebook.schemas import BID_COLUMNS, NUMERIC
 from galebook.sources.datasets import read_dataset
-from galebook.sources.orders import read_timed_orders
+from galebook.sources.orders import bid_points, read_timed_orders, with_fills
 from galebook.workspace import checkpoint
 
+AUCTION = ("product", "delivery_start")
 TOP_MEMBERS = 5
 SEARCH_WORDS = ("storm", "curtailment")
 TOKEN = r"[\p{L}\p{Nd}]+"
 
 
-def bid_points(orders: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` with ``price`` and ``offered_mw``, for each bid point that offers something."""
-    points = f"stack({len(BID_POINTS)}, {', '.join(BID_COLUMNS)}) AS (price, offered_mw)"
-    return orders.selectExpr(*columns, points).where("price IS NOT NULL AND offered_mw > 0")
-
-
 def merit_order_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply curve of each product and delivery time: volume offered up to every price."""
-    auction = ["product", "delivery_start"]
     steps = (
-        bid_points(read_timed_orders(spark, data_dir, "product", *BID_COLUMNS), *auction)
-        .groupBy(*auction, "price")
+        bid_points(read_timed_orders(spark, data_dir, "product", *BID_COLUMNS))
+        .where("price IS NOT NULL AND offered_mw > 0")
+        .groupBy(*AUCTION, "price")
         .agg(F.count("*").alias("point_count"), F.sum("offered_mw").alias("offered_mw"))
     )
-    curves = ChunkedSeries.by_rank(steps, auction, ["price"]).scan(sums=["offered_mw"])
+    curves = ChunkedSeries.by_rank(steps, ["delivery_start", "product"], ["price"]).scan(sums=["offered_mw"])
     return curves.select(*steps.columns, F.col("running_offered_mw").alias("cumulative_mw"))
 
 
+def marginal_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bracket each auction's clearing price, which the export lacks, from the bids that were filled.
+
+    It is at least ``marginal_price``, that of the dearest point filled even in part, and usually below
+    ``next_price``, that of the cheapest point not filled at all. ``bid_value`` is what the filled MW
+    cost per hour at their own prices.
+    """
+    orders = read_timed_orders(spark, data_dir, "product", "volume", *BID_COLUMNS)
+    price, filled = F.col("price"), F.col("filled_mw")
+    return (
+        with_fills(bid_points(orders))
+        .where(price.isNotNull())
+        .groupBy(*AUCTION)
+        .agg(
+            F.sum("offered_mw").alias("offered_mw"),
+            F.sum(filled).alias("filled_mw"),
+            F.sum(filled * price).alias("bid_value"),
+            F.max(F.when(filled > 0, price)).alias("marginal_price"),
+            F.min(F.when(filled == 0, price)).alias("next_price"),
+        )
+    )
+
+
+def peak_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most power that each trading unit had sold for one moment, over all products, and when it first had.
+
+    Overlapping orders can commit a unit beyond its capacity although none of them does alone. A running
+    sum over their starts and ends finds the overlaps without pairing the orders.
+    """
+    sold = "volume > 0 AND delivery_end > delivery_start"
+    orders = read_timed_orders(spark, data_dir, "Portfolio", "delivery_end", "volume", where=sold)
+    # Decimals cancel exactly, so a delivery that has ended leaves no rounding error behind.
+    steps = (
+        orders.withColumn("mw", F.col("volume").try_cast(NUMERIC))
+        .selectExpr("Portfolio", "stack(2, delivery_start, mw, 1, delivery_end, -mw, -1) AS (at, mw, orders)")
+        .groupBy("Portfolio", "at")
+        .agg(F.sum("mw").alias("mw"), F.sum("orders").alias("orders"))
+    )
+    levels = ChunkedSeries.by_rank(steps, ["Portfolio"], ["at"]).scan(sums=["mw", "orders"])
+    highest_first = Window.partitionBy("Portfolio").orderBy(F.desc("running_mw"), "at")
+    return (
+        levels.withColumn("rank", F.row_number().over(highest_first))
+        .where("rank = 1")
+        .selectExpr("Portfolio", "at AS peak_at", "double(running_mw) AS peak_mw", "running_orders AS order_count")
+    )
+
+
 def top_members_by_week(spark: SparkSession, data_dir: str, top: int = TOP_MEMBERS) -> DataFrame:
     """The largest members by executed volume in each product and week, with their market shares."""
     market = F.struct("product", week_start("delivery_start").alias("week_start")).alias("market")

@@ -45,3 +45,29 @@ reachable AS (
     UNION SELECT OrderID, target FROM reachable JOIN links ON source = reached)
 SELECT OrderID, min(reached) AS group_id, count(*) AS group_size FROM reachable GROUP BY OrderID
 """
+
+MARGINAL_PRICES_SQL = f"""
+WITH {ORDERS},
+points AS (
+    SELECT product, delivery_start, [P1, P2, P3, P4][point] AS price, [V1, V2, V3, V4][point] AS offered,
+        volume - list_sum([0, V1, V2, V3][:point]) AS remaining
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS point FROM archived)
+    WHERE delivery_start IS NOT NULL AND volume IS NOT NULL)
+SELECT product, delivery_start, sum(offered) AS offered_mw, sum(filled) AS filled_mw, sum(filled * price) AS bid_value,
+    max(price) FILTER (remaining > 0) AS marginal_price, min(price) FILTER (remaining <= 0) AS next_price
+FROM (SELECT *, greatest(least(remaining, offered), 0) AS filled FROM points WHERE offered > 0 AND price IS NOT NULL)
+GROUP BY ALL
+"""
+
+PEAK_COMMITMENTS_SQL = f"""
+WITH {ORDERS},
+sold AS (SELECT * FROM archived WHERE volume > 0 AND delivery_end > delivery_start),
+levels AS (
+    SELECT moments.Portfolio, peak_at, sum(volume::DECIMAL(20, 6)) AS mw, count(*) AS order_count
+    FROM (SELECT DISTINCT Portfolio, delivery_start AS peak_at FROM sold) moments
+    JOIN sold ON sold.Portfolio IS NOT DISTINCT FROM moments.Portfolio
+        AND delivery_start <= peak_at AND peak_at < delivery_end
+    GROUP BY ALL)
+SELECT Portfolio, peak_at, mw::DOUBLE AS peak_mw, order_count
+FROM levels QUALIFY row_number() OVER (PARTITION BY Portfolio ORDER BY mw DESC, peak_at) = 1
+"""

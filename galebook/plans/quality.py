@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from galebook.workspace import output_folder
 # A sign, a decimal point or an exponent: stripping it changes the number.
 DISTORTING_MARK = r"[.-][0-9]|[0-9][eE][0-9]"
 
+OUTTURN_DEADLINE = timedelta(hours=2)
+
 
 def with_reasons(records: DataFrame) -> DataFrame:
     """The raw order records with ``reasons``, the list of all that is wrong with each."""
@@ -116,6 +120,31 @@ def forecast_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_punctuality(spark: SparkSession, data_dir: str, deadline: timedelta = OUTTURN_DEADLINE) -> DataFrame:
+    """How long after their slots a site's outturn values first arrived, per day, and how many were corrected.
+
+    This tells how long a job has to wait before a day is complete, and which sites hold it up.
+    """
+    raw = read_dataset(spark, data_dir, "site_forecast_raw")
+    slots = (
+        timed_feed(raw, "site_id", "received_at", "outturn")
+        .where("outturn IS NOT NULL")
+        .groupBy("site_id", "slot")
+        .agg(
+            (F.min("received_at") - F.col("slot")).cast("long").alias("delay"),
+            (F.min("outturn") < F.max("outturn")).alias("corrected"),
+        )
+    )
+    # A day has at most 1440 slots, so its exact median is cheap.
+    return slots.groupBy("site_id", F.to_date("slot").alias("slot_date")).agg(
+        F.count("*").alias("slot_count"),
+        F.count_if(F.col("delay") > deadline.total_seconds()).alias("late_count"),
+        F.count_if("corrected").alias("corrected_count"),
+        F.median("delay").alias("median_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+
+
 def join_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the join on delivery time drops on either side, and how much it multiplies orders, per day."""
     forecast = timed_feed(read_dataset(spark, data_dir, "forecast_raw").distinct())

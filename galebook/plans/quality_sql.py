@@ -1,7 +1,7 @@
 """The data quality reports in DuckDB SQL."""
 
 from galebook.schemas import INITIAL, LATEST
-from galebook.sources.views_sql import NATIONAL, ORDERS, SERIES, decimal_number
+from galebook.sources.views_sql import NATIONAL, ORDERS, SERIES, decimal_number, typed_feed
 
 QUARANTINE_REASONS_SQL = f"""
 WITH {ORDERS}
@@ -61,3 +61,13 @@ SELECT coalesce(slot, delivery_start)::DATE AS delivery_date,
     coalesce(sum(row_count) FILTER (record_id IS NOT NULL), 0)::BIGINT AS joined_rows
 FROM national FULL JOIN archived ON slot = delivery_start GROUP BY ALL
 """
+
+FEED_PUNCTUALITY_SQL = f"""
+WITH slots AS (
+    SELECT site_id, slot, date_sub('second', slot, min(received_at)) AS delay, count(DISTINCT outturn) AS variants
+    FROM {typed_feed("site_forecast_raw")} WHERE slot IS NOT NULL AND outturn IS NOT NULL GROUP BY site_id, slot)
+SELECT site_id, slot::DATE AS slot_date, count(*) AS slot_count, count(*) FILTER (delay > 7200) AS late_count,
+    count(*) FILTER (variants > 1) AS corrected_count, median(delay) AS median_delay_seconds,
+    max(delay) AS max_delay_seconds
+FROM slots GROUP BY ALL
+"""

@@ -42,31 +42,35 @@ def clean_site_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def regular_grid(series: DataFrame) -> DataFrame:
-    """Each site's ``outturn`` at every half hour of its span, interpolated by elapsed time.
+    """Every half hour of each site's span, with the series' measures where it has a row for that time.
 
-    Every series row supplies the half hours from its own slot up to the next row's.
+    Where there is no ``outturn``, ``line`` interpolates one by elapsed time between the nearest known
+    values, which lie ``bridged_seconds`` apart.
     """
     scanned = _scan_outturn(series, "second")
+    # Every series row supplies the half hours from its own slot up to the next row's.
     step = HALF_HOUR.total_seconds()
     until = F.coalesce("next_second", F.col("second") + 1)
     grid = expand_range(scanned, F.ceil(F.col("second") / step), F.ceil(until / step), "half_hour")
 
     at = F.col("half_hour") * step
-    reported = F.when(at == F.col("second"), F.col("outturn"))
-    before = (F.coalesce("known_second", "previous_known_second"), F.coalesce("outturn", "previous_outturn"))
-    interpolated = on_line(at, before, ("next_known_second", "next_outturn"))
-    origin = F.when(reported.isNotNull(), "reported").when(interpolated.isNotNull(), "interpolated")
+    known_since = F.coalesce("known_second", "previous_known_second")
+    before, after = (known_since, F.coalesce("outturn", "previous_outturn")), ("next_known_second", "next_outturn")
     return grid.select(
         "site_id",
         period_start("half_hour", HALF_HOUR).alias("slot"),
-        F.coalesce(reported, interpolated).alias("outturn"),
-        origin.otherwise("unknown").alias("origin"),
+        *(F.when(at == F.col("second"), F.col(name)).alias(name) for name in series.columns if name in MEASURES),
+        on_line(at, before, after).alias("line"),
+        (F.col("next_known_second") - known_since).alias("bridged_seconds"),
     )
 
 
 def regular_site_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every site a gapless half-hourly outturn series."""
-    return regular_grid(read_site_series(spark, data_dir, "outturn"))
+    """Give every site a gapless half-hourly outturn series, and say where each value comes from."""
+    origin = F.when(F.col("outturn").isNotNull(), "reported").when(F.col("line").isNotNull(), "interpolated")
+    return regular_grid(read_site_series(spark, data_dir, "outturn")).select(
+        "site_id", "slot", F.coalesce("outturn", "line").alias("outturn"), origin.otherwise("unknown").alias("origin")
+    )
 
 
 def interpolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

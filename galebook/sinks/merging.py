@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galebook.functions.calendar import period_number, period_start
-from galebook.operators.joins import join_lookup, without_keys_of
+from galebook.operators.joins import join_lookup, join_null_safe
 from galebook.operators.latest import latest_per_key, without_copies
 from galebook.sinks.table import Table
 from galebook.workspace import checkpoint
@@ -20,7 +20,7 @@ def append_unseen(table: Table, rows: DataFrame, batch: int | None = None) -> Da
     unseen = without_copies(rows, *table.key)
     if table.exists():
         unseen = checkpoint(unseen)
-        unseen = without_keys_of(unseen, table.matching(unseen), table.key)
+        unseen = join_null_safe(unseen, table.matching(unseen), table.key, "left_anti")
     return table.append(unseen, batch)
 
 
@@ -32,7 +32,7 @@ def extend_groups(table: Table, rows: DataFrame, group: Sequence[str]) -> DataFr
     arrivals = checkpoint(arrivals)
     # A copy belongs to the group of its original, so one look into the table finds both.
     known = checkpoint(table.matching(arrivals, group))
-    return known.unionByName(table.append(without_keys_of(arrivals, known, table.key)))
+    return known.unionByName(table.append(join_null_safe(arrivals, known, table.key, "left_anti")))
 
 
 def newer_than_stored(table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from galebook.filesystem import FileSystem
 from galebook.operators.conform import without_rows
-from galebook.operators.joins import join_lookup, without_keys_of
+from galebook.operators.joins import Lookup, join_lookup, join_null_safe
 from galebook.operators.latest import latest_per_key
 
 log = logging.getLogger(__name__)
@@ -100,8 +100,9 @@ class Table:
 
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The current rows that agree with one of ``rows`` in ``on``, by default in the key."""
-        on = on or self.key
-        return join_lookup(self.read_around(rows), rows.select(*on).distinct(), on, "left_semi")
+        if on:
+            return join_lookup(self.read_around(rows), rows.select(*on).distinct(), on, "left_semi")
+        return Lookup(rows.select(*self.key), self.key, rows_per_shard=None).join(self.read_around(rows), "left_semi")
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished commits. They may be expired after a job has ended well."""
@@ -118,7 +119,7 @@ class Table:
             run = list(neighbours)
             rows, key = self._scan(run[-1:] if condition else run, wanted), run[-1].key
             if current is not None and action == "upsert":
-                current = without_keys_of(current, rows, key)
+                current = join_null_safe(current, rows, key, "left_anti")
             elif current is not None and condition:
                 current = current.where(f"({condition}) IS NOT TRUE")
             if action == "upsert":

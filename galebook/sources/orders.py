@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galebook.functions.parsing import decimal_number, finite, iso_time
 from galebook.functions.values import computed_once
 from galebook.operators.latest import without_copies
-from galebook.schemas import BID_COLUMNS
+from galebook.schemas import BID_COLUMNS, BID_POINTS
 from galebook.sources.datasets import read_dataset
 
 # Of several sightings of one record in the pages, the one that is greatest in these columns is newest.
@@ -50,6 +50,29 @@ def typed_orders(records: DataFrame, *columns: str) -> DataFrame:
     return records.select(*(value.alias(name) for name, value in typed.items()))
 
 
+def bid_points(orders: DataFrame) -> DataFrame:
+    """Typed ``orders`` with one row per bid point, counted from 1, instead of the eight bid columns.
+
+    A point offers ``offered_mw`` at its ``price``, on top of the ``offered_before`` of the earlier points.
+    """
+    offers = [f"coalesce({volume}, 0)" for _, volume in BID_POINTS]
+    points = [
+        f"{index + 1}, {price}, {offers[index]}, {' + '.join(['0D', *offers[:index]])}"
+        for index, (price, _) in enumerate(BID_POINTS)
+    ]
+    stacked = f"stack({len(points)}, {', '.join(points)}) AS (point, price, offered_mw, offered_before)"
+    return orders.selectExpr("*", stacked).drop(*BID_COLUMNS)
+
+
+def with_fills(points: DataFrame) -> DataFrame:
+    """The :func:`bid_points` that offer something, with the ``filled_mw`` of their order's known ``volume``.
+
+    An order fills its points in turn.
+    """
+    offers = points.where("offered_mw > 0 AND volume IS NOT NULL")
+    return offers.withColumn("filled_mw", F.expr("least(greatest(volume - offered_before, 0), offered_mw)"))
+
+
 def read_orders(spark: SparkSession, data_dir: str, *columns: str, where: str = "true") -> DataFrame:
     """``record_id`` and the typed ``columns``, once per archived record that fits the condition ``where``.
 

@@ -83,8 +83,8 @@ class _Maker(random.Random):
         wind = capacity * (0.55 + 0.45 * math.sin((slot - SLOTS[0]) / timedelta(hours=6)))
         published = slot - timedelta(hours=self.choice([-1, 0, 2, 6, 30]))
         return {
-            "Column1": self.mostly(str(self.randrange(30)), [None, ""]),
-            "recordType": self.mostly("WIND", [None, 'note, "quoted"\nZürich \\', " WIND "]),
+            "Column1": self.mostly(str(self.randrange(30)), [None, "", "#1", " "]),
+            "recordType": self.mostly("WIND", [None, 'note, "quoted"\nZürich \\', " WIND ", "a\r\nb\r\n", '"']),
             "startTimeOfHalfHrPeriod": self.mostly(f"{slot:%d/%m/%Y %H:%M}", BAD_FEED_TIMES),
             "settlementPeriod": self.mostly(str(slot.hour * 2 + 1), ODD_DECIMALS),
             INITIAL: self.mostly(str(round(wind * self.uniform(0.7, 1.3))), ODD_FORECASTS, 0.2),

@@ -45,6 +45,7 @@ SQL_OF_JOB = {
     "resubmitted_orders": quality_sql.RESUBMITTED_ORDERS_SQL,
     "forecast_value_audit": quality_sql.FORECAST_VALUE_AUDIT_SQL,
     "forecast_gap_runs": quality_sql.FORECAST_GAP_RUNS_SQL,
+    "feed_punctuality": quality_sql.FEED_PUNCTUALITY_SQL,
     "join_coverage_by_day": quality_sql.JOIN_COVERAGE_SQL,
     "upsert_linear_orders": order_upkeep_sql.CURRENT_ORDERS_SQL,
     "order_version_history": order_upkeep_sql.ORDER_VERSIONS_SQL,
@@ -69,6 +70,7 @@ SQL_OF_JOB = {
     "order_volume_cube": totals_sql.ORDER_VOLUME_CUBE_SQL,
     "forecast_error_by_block": accuracy_sql.ERROR_BY_BLOCK_SQL,
     "forecast_error_by_lead_time": accuracy_sql.ERROR_BY_LEAD_TIME_SQL,
+    "forecast_revisions": accuracy_sql.FORECAST_REVISIONS_SQL,
     "largest_wind_ramps": accuracy_sql.LARGEST_WIND_RAMPS_SQL,
     "low_wind_spells": accuracy_sql.LOW_WIND_SPELLS_SQL,
     "forecast_known_at_entry": wind_and_orders_sql.FORECAST_KNOWN_AT_ENTRY_SQL,
@@ -77,6 +79,8 @@ SQL_OF_JOB = {
     "wind_volume_correlation": wind_and_orders_sql.WIND_VOLUME_CORRELATION_SQL,
     "price_by_wind_band": wind_and_orders_sql.PRICE_BY_WIND_BAND_SQL,
     "merit_order_curve": order_book_sql.MERIT_ORDER_CURVE_SQL,
+    "marginal_prices": order_book_sql.MARGINAL_PRICES_SQL,
+    "peak_commitments": order_book_sql.PEAK_COMMITMENTS_SQL,
     "top_members_by_week": order_book_sql.TOP_MEMBERS_SQL,
     "search_order_text": order_book_sql.ORDER_TEXT_SEARCH_SQL,
     "linked_order_groups": order_book_sql.LINKED_ORDER_GROUPS_SQL,
