@@ -43,6 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--database", metavar="FILE", help="store the tables in the database that this JSON file names")
     run.add_argument("--dedupe-orders", action="store_true", help="drop repeated orders before the join")
     run.add_argument("--declared-types", action="store_true", help="convert all columns to their declared types")
+    run.add_argument("--exchange-names", action="store_true", help="keep column names such as _id and 1P")
+    run.add_argument("--preview", action="store_true", help="also print twenty of the delivered orders")
     run.set_defaults(command=_run)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -71,8 +73,16 @@ def _run(arguments: argparse.Namespace) -> None:
     spark = build_session()
     target = DatabaseTarget(spark, settings) if settings else FolderTarget(spark, arguments.out)
     report = run_batch_job(
-        spark, forecast, orders, target, dedupe_orders=arguments.dedupe_orders, declared_types=arguments.declared_types
+        spark,
+        forecast,
+        orders,
+        target,
+        dedupe_orders=arguments.dedupe_orders,
+        declared_types=arguments.declared_types,
+        exchange_names=arguments.exchange_names,
     )
+    if arguments.preview:
+        target.read("delivered_orders").show()
     report.show(truncate=False)
 
 

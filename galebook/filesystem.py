@@ -14,6 +14,10 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._hadoop.exists(self._path(path))
+
     def matches(self, pattern: str) -> bool:
         """Whether any file or folder fits the path or glob ``pattern``."""
         return bool(self._hadoop.globStatus(self._path(pattern)))

@@ -38,7 +38,7 @@ CEILING_FACTOR = 1.5
 def grid_with_signals(series: DataFrame, readings: DataFrame) -> DataFrame:
     """The sites' :func:`regular_grid` with the signals, and the ``capacity`` that each site has shown."""
     meters = metered_half_hours(readings).withColumnRenamed("metered_mw", "meter")
-    grid = checkpoint(regular_grid(series).join(meters, list(SITE_SLOT), "left"))
+    grid = checkpoint(regular_grid(checkpoint(series)).join(meters, list(SITE_SLOT), "left"))
     near_peak = F.percentile_approx("outturn", 0.99, QUANTILE_ACCURACY)
     capacities = grid.groupBy("site_id").agg(F.when(near_peak > 0, near_peak).alias("capacity"))
     load = F.when(F.col("outturn") >= 0, F.least("outturn", "capacity") / F.col("capacity"))

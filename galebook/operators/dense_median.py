@@ -177,17 +177,32 @@ def _core_middles(values: DataFrame, tiles: DataFrame, block_size: int) -> DataF
     at most ``block_size`` ranks from the middle of the core, so bands further away are only counted:
     ``_below`` and ``_above`` are the numbers of core values in lower and in higher bands.
     """
-    core_blocks = expand_range(tiles, F.col("_tile.head") + 1, F.col("_tile.tail"), "_block")
-    cells = core_blocks.join(values.groupBy("_piece", "_block", "_band").count(), ["_piece", "_block"])
-    bands = cells.groupBy("_piece", "_tile", "_band").agg(F.sum("count").alias("size"))
     tile = Window.partitionBy("_piece", "_tile")
     up_to_band, core = F.sum("size").over(tile.orderBy("_band")), F.sum("size").over(tile)
-    placed = bands.withColumns({"_below": up_to_band - F.col("size"), "_above": core - up_to_band, "core": core})
-    middle = placed.where(f"greatest(_below, _above) <= core / 2 + {block_size}")
+    places = {"_below": up_to_band - F.col("size"), "_above": core - up_to_band, "core": core}
+    bands = _core_band_sizes(values, tiles).withColumns(places)
+    middle = bands.where(f"greatest(_below, _above) <= core / 2 + {block_size}")
+    # Most tiles want the same few bands. Shuffling by block as well spreads those over all tasks.
+    cells = expand_range(middle, F.col("_tile.head") + 1, F.col("_tile.tail"), "_block").hint("merge")
+    return values.join(cells, ["_block", "_band", "_piece"]).select("_piece", "_tile", "_value", "_below", "_above")
+
+
+def _core_band_sizes(values: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The ``size`` of each band in each core: its values after the head block, less those from the tail block on."""
+    backwards = Window.partitionBy("_piece", "_band").orderBy(F.desc("_block"))
+    counts = values.groupBy("_piece", "_band", "_block").count()
+    counts = counts.withColumns(
+        {"remaining": F.sum("count").over(backwards), "block_before": F.lead("_block", default=-1).over(backwards)}
+    )
+    remaining = expand_range(counts, F.col("block_before") + 1, F.col("_block") + 1, "border")
+    borders = tiles.where("_tile.head + 1 < _tile.tail").selectExpr(
+        "*", "stack(2, _tile.head + 1, 1, _tile.tail, -1) AS (border, sign)"
+    )
     return (
-        values.join(middle, ["_piece", "_band"])
-        .where("_block > _tile.head AND _block < _tile.tail")
-        .select("_piece", "_tile", "_value", "_below", "_above")
+        borders.join(remaining.hint("merge"), ["border", "_piece"])
+        .groupBy("_piece", "_tile", "_band")
+        .agg(F.expr("sum(sign * remaining) AS size"))
+        .where("size > 0")
     )
 
 

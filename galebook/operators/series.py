@@ -51,14 +51,14 @@ class ChunkedSeries:
         # Range borders come from a sample. The checkpoint fixes them for the rows and their summaries.
         chunked = checkpoint(ranged.withColumns(labels))
         chunk_count = chunked.rdd.getNumPartitions()
-        crossing = chunked
         if chunk_count <= 1:
-            crossing = chunked.limit(0)
-        elif keys:
+            return cls(chunked, "_row", chunked.limit(0), few_carries=True)
+        crossing = chunked
+        if keys:
             # Only the series that opens a chunk can have begun in the one before: one row per task.
             openers = chunked.where("_row = 0").select("_series")
             crossing = chunked.join(F.broadcast(openers), "_series", "left_semi")
-        return cls(chunked.repartitionById(max(chunk_count, 1), "_chunk"), "_row", crossing, few_carries=True)
+        return cls(chunked.repartitionById(chunk_count, "_chunk"), "_row", crossing, few_carries=True)
 
     @classmethod
     def by_calendar(cls, rows: DataFrame, keys: Sequence[str], time: str, span: timedelta = 4 * WEEK) -> ChunkedSeries:

@@ -20,7 +20,7 @@ from galebook.schemas import ORDER_FIELDS, RAW_ORDER_TYPES
 from galebook.sinks.merging import extend_groups, newer_than_stored
 from galebook.sinks.table import Table
 from galebook.sources.datasets import read_dataset
-from galebook.sources.orders import SIGHTING_ORDER, order_column, page_sightings
+from galebook.sources.orders import SIGHTING_ORDER, order_column, page_sightings, with_record_fields
 from galebook.workspace import checkpoint, output_folder
 
 
@@ -139,7 +139,8 @@ class DailyVolume:
 
     def refresh(self, pages: DataFrame) -> None:
         """Recount the days that records of ``pages`` enter or leave. No other day is written."""
-        entries = checkpoint(self._entries(page_sightings(pages)))
+        sightings = page_sightings(with_record_fields(pages, "record_id", "DeliveryStart", "ExecutedVolume"))
+        entries = checkpoint(self._entries(sightings))
         newer = checkpoint(newer_than_stored(self.ledger, entries, SIGHTING_ORDER))
         days = checkpoint(
             entries.select("delivery_date").union(newer.select("stored.delivery_date")).dropna().distinct()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galebook.functions.calendar import SIX_HOURS, interval, period_number, week_start
+from galebook.functions.calendar import SIX_HOURS, week_start
+from galebook.operators.rolling_sketch import rolling_sketches
 from galebook.sinks.targets import store
 from galebook.sources.datasets import read_dataset
 from galebook.sources.feed import read_site_series
@@ -22,25 +23,9 @@ FREQUENT_PERCENT = 1
 
 
 def approx_rolling_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median size of the executed orders of the six hours up to every delivery start.
-
-    Time is cut into six-hour blocks. A frame is then the beginning of its own block and the end of
-    the block before. Both are running merges, so a frame costs the same however many starts it holds.
-    """
-    per_start = (
-        read_timed_orders(spark, data_dir, "volume", where="volume > 0")
-        .groupBy("delivery_start")
-        .agg(F.kll_sketch_agg_double("volume", KLL_K).alias("sketch"))
-    )
-    expiry = F.col("delivery_start") + interval(SIX_HOURS)
-    events = per_start.withColumn("at", F.explode(F.array("delivery_start", expiry)))
-    enters = F.col("at") == F.col("delivery_start")
-    block = Window.partitionBy(period_number("at", SIX_HOURS))
-    up_to_now = block.orderBy("at")
-    after_now = block.orderBy(F.desc("at"), enters.desc()).rowsBetween(Window.unboundedPreceding, 0)
-    entered = F.kll_merge_agg_double(F.when(enters, F.col("sketch")), KLL_K).over(up_to_now)
-    unexpired = F.kll_merge_agg_double(F.when(~enters, F.col("sketch")), KLL_K).over(after_now)
-    frames = events.withColumn("sketch", F.kll_sketch_merge_double(entered, unexpired)).where(enters)
+    """Estimate the median size of the executed orders of the six hours up to every delivery start."""
+    executed = read_timed_orders(spark, data_dir, "volume", where="volume > 0")
+    frames = rolling_sketches(executed, "delivery_start", "volume", SIX_HOURS, KLL_K)
     return frames.select("delivery_start", *_read_sketch("value_count", {"median_volume": 0.5}))
 
 

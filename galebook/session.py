@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Windows and parsing cost far more per byte than a scan, so even small shuffles should use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streams and iterations repeat their plans, which together hold more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.

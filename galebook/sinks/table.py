@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import json
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -33,7 +34,7 @@ LAYOUT_COLUMNS = ("_month", "_day")
 class Commit:
     """The content of a marker: how the rows in one folder change the table."""
 
-    number: int
+    folder: str
     action: str
     schema: dict
     key: list[str]
@@ -57,7 +58,9 @@ class Table:
         self.key = list(key)
         self._partition_by = list(partition_by)
         self._files = FileSystem(spark, path)
-        self._markers: dict[str, Commit] = {}
+        # The underscore makes a plain Parquet read of the table's path fail, rather than mix old and new rows.
+        self._data = f"{path}/_data"
+        self._known_commits: list[Commit] = []
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -104,10 +107,19 @@ class Table:
             return join_lookup(self.read_around(rows), rows.select(*on).distinct(), on, "left_semi")
         return Lookup(rows.select(*self.key), self.key, rows_per_shard=None).join(self.read_around(rows), "left_semi")
 
+    def compact(self) -> None:
+        """Fold all changes into one folder, which makes reading cheaper."""
+        self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished commits. They may be expired after a job has ended well."""
-        live = {commit.number for commit in self._live_commits()}
-        return [self._folder(number) for number in self._folder_numbers() if number not in live]
+        live = {commit.folder for commit in self._live_commits()}
+        folders = [
+            f"{commit}/{attempt}"
+            for commit in self._files.names_in(self._data)
+            for attempt in self._files.names_in(f"{self._data}/{commit}")
+        ]
+        return [f"{self._data}/{folder}" for folder in sorted(folders) if folder not in live]
 
     def _read(self, wanted: Column) -> DataFrame:
         """Apply the commits in order, reading neighbours of one kind in a single scan."""
@@ -129,8 +141,8 @@ class Table:
 
     def _scan(self, commits: Sequence[Commit], wanted: Column) -> DataFrame:
         schema = StructType.fromJson(commits[-1].schema).add("commit", "long")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_data")
-        rows = reader.parquet(*(self._folder(commit.number) for commit in commits)).where(wanted)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{commit.folder}" for commit in commits)).where(wanted)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names if name not in LAYOUT_COLUMNS))
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
@@ -140,41 +152,36 @@ class Table:
     def _commit(
         self, action: str, rows: DataFrame, batch: int | None = None, condition: str | None = None
     ) -> DataFrame:
-        commit = next((done for done in self._commits() if batch is not None and done.batch == batch), None)
+        earlier = self._commits()
+        commit = next((done for done in earlier if batch is not None and done.batch == batch), None)
         if commit is None:
-            number = max([0, *self._folder_numbers(), *(done.number for done in self._commits())]) + 1
-            rows, folder = self._lay_out(rows), self._folder(number)
-            rows.write.parquet(folder, partitionBy=self._partition_by)
-            size = self._files.size_of(folder)
-            commit = Commit(number, action, rows.schema.jsonValue(), self.key, size, batch, condition)
-            self._files.publish_text(f"{self.path}/_markers/{number}.json", json.dumps(asdict(commit)))
-            log.info("%s: commit %d (%s, %d bytes)", self.path, number, action, commit.size)
-            self._rewrite_if_scattered()
+            number = len(earlier) + 1
+            rows, folder = self._lay_out(rows), f"commit={number}/attempt={uuid.uuid4()}"
+            rows.write.parquet(f"{self._data}/{folder}", partitionBy=self._partition_by)
+            size = self._files.size_of(f"{self._data}/{folder}")
+            commit = Commit(folder, action, rows.schema.jsonValue(), self.key, size, batch, condition)
+            self._files.publish_text(self._marker(number), json.dumps(asdict(commit)))
+            log.info("%s: commit %d (%s, %d bytes)", self.path, number, action, size)
+            self._compact_if_scattered()
         return self._scan([commit], F.lit(True)).drop("commit")
 
-    def _rewrite_if_scattered(self) -> None:
-        """Keep reads cheap. Waiting until the changes outweigh the rest keeps the cost per written row constant."""
+    def _compact_if_scattered(self) -> None:
+        """Waiting until the changes outweigh the rest keeps the cost per written row constant."""
         base, *changes = self._live_commits()
         if len(changes) >= CHANGES_BEFORE_REWRITE and sum(change.size for change in changes) >= base.size:
-            self.replace(self.read())
+            self.compact()
 
     def _commits(self) -> list[Commit]:
-        for name in self._files.names_in(f"{self.path}/_markers"):
-            if name.endswith(".json") and name not in self._markers:
-                self._markers[name] = Commit(**json.loads(self._files.read_text(f"{self.path}/_markers/{name}")))
-        return sorted(self._markers.values(), key=lambda commit: commit.number)
+        while self._files.exists(marker := self._marker(len(self._known_commits) + 1)):
+            self._known_commits.append(Commit(**json.loads(self._files.read_text(marker))))
+        return self._known_commits
 
     def _live_commits(self) -> list[Commit]:
         commits = self._commits()
         return commits[max((index for index, c in enumerate(commits) if c.action == "replace"), default=0) :]
 
-    def _folder_numbers(self) -> list[int]:
-        names = self._files.names_in(f"{self.path}/_data")
-        return sorted(int(name.removeprefix("commit=")) for name in names if name.startswith("commit="))
-
-    def _folder(self, number: int) -> str:
-        # The underscore makes a plain Parquet read of the table's path fail, rather than mix old and new rows.
-        return f"{self.path}/_data/commit={number}"
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_markers/{number}.json"
 
 
 class DatedTable(Table):

@@ -26,6 +26,15 @@ _READERS = {
 _PARSED = {name for name, (read, _) in _READERS.items() if read in (iso_time, decimal_number)}
 
 
+def with_record_fields(pages: DataFrame, *fields: str) -> DataFrame:
+    """The pages with only these ``fields`` in their records.
+
+    Spark narrows a scan to several nested fields only if they are picked before the list is unfolded.
+    """
+    records = F.arrays_zip(*(F.col(f"result.records.{name}").alias(name) for name in fields))
+    return pages.withColumn("result", F.struct(records.alias("records")))
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per element of ``result.records``. A page without records gives nothing."""
     return pages.select(F.explode("result.records").alias("record")).select("record.*")

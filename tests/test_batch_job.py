@@ -118,6 +118,14 @@ def test_the_command_fills_a_database_with_declared_types(spark, forecast, order
     assert_same_rows(database.read("daily_agg"), [(date(2021, 1, 3), 200, 2.5), (date(2021, 1, 4), 1300, 20)])
 
 
+def test_the_command_previews_the_join_under_the_names_of_the_exchange(spark, forecast, orders, out_dir, capsys):
+    inputs = ["--forecast", forecast.path, "--orders", orders.path]
+    assert main(["run", *inputs, "--out", out_dir, "--exchange-names", "--preview"]) == 0
+    assert "_full_text" in capsys.readouterr().out
+    stored = FolderTarget(spark, out_dir).read("linear_orders")
+    assert_same_rows(stored.select("_id", "1P"), [(1, 9.5), (2, 3.0), (3, None)])
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
