@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from galebook.functions.parsing import as_column
 
 MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HALF_HOUR = timedelta(minutes=30)
 HOUR = timedelta(hours=1)
@@ -55,25 +56,24 @@ def iso_year(time: Column | str) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), F.to_date(time))
 
 
+def period_number(time: Column | str, span: timedelta, shift: timedelta = timedelta(0)) -> Column:
+    """The number of the period that holds ``time + shift``, when periods of ``span`` follow from the origin."""
+    return F.call_function("div", as_column(time) - F.expr(ORIGIN) + interval(shift), interval(span))
+
+
 def clock_seconds(time: Column | str) -> Column:
     """Whole seconds since the origin."""
-    return (as_column(time) - F.expr(ORIGIN)).cast("long")
+    return period_number(time, SECOND)
 
 
 def clock_micros(time: Column | str) -> Column:
     """Microseconds since the origin."""
-    within_second = (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long") % 1_000_000
-    return clock_seconds(time) * 1_000_000 + within_second
-
-
-def period_number(time: Column | str, span: timedelta) -> Column:
-    """The number of the period that holds ``time``, when periods of ``span`` follow from the origin."""
-    return F.floor(clock_seconds(time) / span.total_seconds())
+    return period_number(time, MICROSECOND)
 
 
 def first_period_from(time: Column | str, span: timedelta) -> Column:
     """The number of the first period that starts at or after ``time``."""
-    return period_number(as_column(time) + interval(span - MICROSECOND), span)
+    return period_number(time, span, shift=span - MICROSECOND)
 
 
 def period_start(number: Column | str, span: timedelta) -> Column:
@@ -88,4 +88,4 @@ def half_hour_start(time: Column | str) -> Column:
 
 def on_half_hour(time: Column | str) -> Column:
     """Whether ``time`` is exactly a full or half hour."""
-    return as_column(time) == half_hour_start(time)
+    return clock_micros(time) % (HALF_HOUR // MICROSECOND) == 0

@@ -1,7 +1,7 @@
 """The exact rolling median of series whose frames may hold any number of rows.
 
 A Spark window evaluates every frame from scratch, which is quadratic for dense series. Here Spark
-cuts and sorts the work, and pandas slides over each piece at logarithmic cost per row.
+cuts and sorts the work, and NumPy answers all frames of a piece at logarithmic cost per row.
 
 Normally a piece is one chunk of time with the rows that reach into it. A chunk with more than
 ``max_rows`` rows is *crowded* and is cut further by position, so that no task ever holds more than
@@ -16,9 +16,7 @@ from datetime import timedelta
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pandas.api.indexers import BaseIndexer
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,18 +68,35 @@ def with_dense_median(
     return by_chunk.unionByName(by_tile.select(*by_chunk.columns))
 
 
-class _GivenFrames(BaseIndexer):
-    def get_window_bounds(self, num_values, min_periods, center, closed, step):
-        return self.starts, self.stops
+def _kth_smallest(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The value with the given rank, from 0, in each range ``values[start:stop]``. NaN ranks last.
 
-
-def _sliding_medians(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The medians of ``values[start:stop]``, skipping NaN, for frames that only move forward."""
-    size = max(len(values), len(starts))
-    padded = np.pad(values, (0, size - len(values)))
-    first, last = (np.pad(bound, (0, size - len(bound)), "edge").astype("int64") for bound in (starts, stops))
-    frames = pd.Series(padded).rolling(_GivenFrames(starts=first, stops=last), min_periods=1)
-    return frames.median().to_numpy()[: len(starts)]
+    Each step splits the values into a lower and an upper half, keeping their order, and every range
+    follows its rank into one of the halves. This is the search in a wavelet matrix.
+    """
+    distinct, codes = np.unique(values, return_inverse=True)
+    starts, stops, ranks = np.broadcast_arrays(starts, stops, ranks)
+    for bit in reversed(range((len(distinct) - 1).bit_length())):
+        lower = codes & (1 << bit) == 0
+        lower_before = np.concatenate([[0], np.cumsum(lower)])
+        first, last = lower_before[starts], lower_before[stops]
+        in_lower = ranks < last - first
+        ranks = np.where(in_lower, ranks, ranks - (last - first))
+        starts = np.where(in_lower, first, lower_before[-1] + starts - first)
+        stops = np.where(in_lower, last, lower_before[-1] + stops - last)
+        codes = np.concatenate([codes[lower], codes[~lower]])
+    return distinct[codes[starts]]
+
+
+def _with_medians(
+    frames: pa.Table, values: np.ndarray, starts: np.ndarray, stops: np.ndarray, counts: np.ndarray, below: int = 0
+) -> pa.Table:
+    """Add the result to ``frames`` of ``counts`` values, of which the ``below`` least ones are not in ``values``."""
+    filled = counts > 0
+    middles = np.stack([counts[filled] - 1, counts[filled]]) // 2 - below
+    medians = np.zeros(len(counts))
+    medians[filled] = np.sum(_kth_smallest(values, starts[filled], stops[filled], middles) / 2, axis=0)
+    return frames.append_column("value_count", [counts]).append_column("median", pa.array(medians, mask=~filled))
 
 
 def _medians_by_chunk(copies: DataFrame, schema: StructType, keys: Sequence[str], span: int) -> DataFrame:
@@ -110,15 +125,12 @@ def _slide_over_chunks(batches: list[pa.RecordBatch], span: int) -> list[pa.Reco
     table = pa.Table.from_batches(batches)
     # A whole span between chunks puts them on one clock without letting their frames meet.
     clock = np.cumsum(table["_step"].fill_null(span).to_numpy())
-    starts, stops = np.searchsorted(clock, clock - span, "right"), np.searchsorted(clock, clock, "right")
+    now = clock[table["_own"].to_numpy()]
+    starts, stops = np.searchsorted(clock, now - span, "right"), np.searchsorted(clock, now, "right")
     values = table["_value"].to_numpy()
     known_before = np.concatenate([[0], np.cumsum(~np.isnan(values))])
-    result = (
-        table.drop_columns(["_value", "_own", "_step"])
-        .append_column("value_count", pa.array(known_before[stops] - known_before[starts]))
-        .append_column("median", pa.array(_sliding_medians(values, starts, stops), from_pandas=True))
-    )
-    return result.filter(table["_own"]).to_batches()
+    own = table.filter(table["_own"]).drop_columns(["_value", "_own", "_step"])
+    return _with_medians(own, values, starts, stops, known_before[stops] - known_before[starts]).to_batches()
 
 
 def _medians_by_tile(copies: DataFrame, span: int, block_size: int) -> DataFrame:
@@ -213,13 +225,9 @@ def _slide_over_tile(tile: pa.Table) -> pa.Table:
     index, values = outer["_index"].to_numpy(), outer["_value"].to_numpy()
     bounds = frames["_start"].to_numpy(), frames["_stop"].to_numpy()
     starts, stops = (np.searchsorted(index, bound) for bound in bounds)
+    below = 0
     if len(middle):
-        # Left-out low and high values cancel in pairs. Extreme numbers stand in for the unpaired rest.
-        surplus = middle["_above"].to_numpy().min() - middle["_below"].to_numpy().min()
-        stand_ins = np.full(abs(surplus), np.sign(surplus) * sys.float_info.max)
-        core = np.concatenate([middle["_value"].to_numpy(), stand_ins])
         head_size = np.count_nonzero(index - index[0] == np.arange(len(index)))
-        values, stops = np.insert(values, head_size, core), stops + len(core)
-    medians = pa.array(_sliding_medians(values, starts, stops), from_pandas=True)
-    result = frames.select(["_piece", "_micros"])
-    return result.append_column("value_count", pa.array(bounds[1] - bounds[0])).append_column("median", medians)
+        values, stops = np.insert(values, head_size, middle["_value"].to_numpy()), stops + len(middle)
+        below = middle["_below"].to_numpy().min()
+    return _with_medians(frames.select(["_piece", "_micros"]), values, starts, stops, bounds[1] - bounds[0], below)
