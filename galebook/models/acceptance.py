@@ -83,7 +83,11 @@ class AcceptanceModel:
 def order_execution_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn from the orders delivered before the cutoff whether each later one will be executed."""
+    """Give each order that starts from ``cutoff`` on the probability of being executed.
+
+    This tells a trader what a price is likely to achieve. The model learns from the earlier orders, is
+    saved as ``order_execution_model``, and never sees what a later order executed.
+    """
     orders = _orders_with_wind(spark, data_dir).withColumn("price", F.least(*(price for price, _ in BID_POINTS)))
     history, future = split_at(orders, "delivery_start", cutoff)
     labelled = history.where("volume IS NOT NULL").selectExpr("*", "double(volume > 0) AS label", "1D AS weight")
@@ -94,7 +98,11 @@ def order_execution_model(
 def executed_volume_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Predict the volume of each delivery time from the cutoff on, as the expected MW of its bid points."""
+    """Predict the executed volume of each delivery start from ``cutoff`` on, beside the volume offered.
+
+    The prediction adds up the bid points, each weighted by its chance of being filled. The model learns
+    that chance from the earlier orders and is saved as ``executed_volume_model``.
+    """
     # The first point is kept even if it offers nothing, so that every delivery time has a row.
     points = bid_points(_orders_with_wind(spark, data_dir)).where("point = 1 OR offered_mw != 0")
     history, future = split_at(points, "delivery_start", cutoff)

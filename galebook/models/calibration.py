@@ -56,12 +56,20 @@ def smoothed_bias(points: DataFrame) -> DataFrame:
 
 
 def smoothed_forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each site's drifting forecast bias, and correct the next forecast with it."""
+    """Follow each site's forecast error with an exponential average, which adapts as the site drifts.
+
+    Each slot with a forecast and an outturn moves ``bias`` a sixteenth of the way to its own error.
+    ``corrected_mw`` is the latest forecast less the bias that was known before the slot.
+    """
     return smoothed_bias(_read_points(spark, data_dir))
 
 
 def robust_site_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line from forecast to outturn for each site that distorted numbers and outages cannot pull far."""
+    """Fit each site's outturn as a straight line of its latest forecast, by Huber regression.
+
+    Errors beyond 5 MW weigh only linearly, so outages and misread numbers barely move the line. A site
+    needs 48 points and two different forecasts.
+    """
     points = _read_points(spark, data_dir)
     lines = huber_lines(points, "site_id", "latest", "outturn", HUBER_THRESHOLD_MW, min_points=MIN_POINTS)
     return lines.select("site_id", "point_count", "intercept", "slope", "mean_loss")
@@ -70,7 +78,9 @@ def robust_site_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each site's least-squares correction every day on the week before, and score it on that day.
 
-    A line needs only sums. They are taken once per day and then added up for each of the days after.
+    ``model_mae`` beside ``raw_mae`` shows whether recalibrating would have paid off. A day needs 48
+    training points with two different forecasts. A line needs only sums, which are taken once per day
+    and then added up for each of the days after.
     """
     columns = ("site_id", "to_date(slot) AS test_date", "latest AS x", "outturn AS y")
     points = checkpoint(_read_points(spark, data_dir).selectExpr(*columns))

@@ -91,6 +91,11 @@ def _vote(signal: str) -> Column:
 
 
 def learned_gap_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate the outturn of every half hour that a site did not report, and store what was learned."""
+    """Estimate the outturn of every half hour that a site did not report.
+
+    A straight line is a poor guess over hours or days; it is returned as ``line_mw`` for comparison.
+    ``method`` names the signal that weighed most, and what was learned is stored as
+    ``gap_fill_signals``.
+    """
     grid = grid_with_signals(read_site_series(spark, data_dir, *MEASURES), read_readings(spark, data_dir))
     return fill_gaps(grid, store(fit_signals(grid), out_dir, "gap_fill_signals"))

@@ -34,6 +34,8 @@ NORMAL_YIELDS = (0.3, 2.0)
 # Added to a forecast to get the scale of its error, because outturn is reported in whole MW.
 NOISE_FLOOR_MW = 5.0
 INTERVAL_QUANTILES = (0.1, 0.9)
+ERROR_STEP = 0.001
+ERRORS_WITHOUT_HISTORY = (-0.25, 0.25)
 
 
 def outturn_features(series: DataFrame) -> DataFrame:
@@ -89,8 +91,10 @@ class OutturnModel:
         learner = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
         regression = learner.fit(with_prior(examples, len(_features()), labels=[1.0]))
         error = (F.col("outturn") - F.col("predicted_mw")) / (F.col("forecast") + NOISE_FLOOR_MW)
-        (quantiles,) = cls(regression).predict(rows).agg(F.percentile_approx(error, INTERVAL_QUANTILES)).first()
-        return cls(regression, *(quantiles or (-0.25, 0.25)))
+        # Clipped and rounded, the error has few distinct values, so its exact quantiles are cheap and repeatable.
+        error = F.rint(F.when(F.abs(error) > 1, F.signum(error)).otherwise(error) / ERROR_STEP) * ERROR_STEP
+        (quantiles,) = cls(regression).predict(rows).agg(F.percentile(error, INTERVAL_QUANTILES)).first()
+        return cls(regression, *(quantiles or ERRORS_WITHOUT_HISTORY))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """:func:`outturn_features` with ``predicted_mw``, ``low_mw`` and ``high_mw``, none negative."""
@@ -118,14 +122,22 @@ class OutturnModel:
 def outturn_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn from the slots before the cutoff, save the model, and predict the outturn of the later ones."""
+    """Predict each site's outturn from ``cutoff`` on, with a model that is trained on the slots before it.
+
+    The model is saved as ``outturn_model`` and loaded again to score every slot that has a latest
+    forecast. It uses no outturn of the last hour, which would not have been reported yet.
+    """
     return _train_and_predict(spark, data_dir, out_dir, cutoff).select("site_id", "slot", "predicted_mw")
 
 
 def outturn_interval_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn from the slots before the cutoff, save the model, and give the later ones an 80% interval."""
+    """Give each site's slots from ``cutoff`` on a range that should hold four outturns in five.
+
+    The lower end is what a site can promise with some safety. The model is that of
+    :func:`outturn_model`, and the range comes from its errors before the cutoff.
+    """
     return _train_and_predict(spark, data_dir, out_dir, cutoff).select("site_id", "slot", "low_mw", "high_mw")
 
 

@@ -39,7 +39,11 @@ def with_clusters(shapes: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
 
 def cluster_daily_wind_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group the sites' trading days into four typical shapes, and store those as ``mean_wind_shapes``."""
+    """Sort the sites' complete trading days into four clusters by the course of their output.
+
+    Days are scaled to their best block, so that large and small farms compare. The mean shape of each
+    cluster is stored in ``mean_wind_shapes``, as a scenario for block bids.
+    """
     clustered = with_clusters(daily_shapes(read_site_series(spark, data_dir, "outturn")))
     means = (F.avg(F.element_at("shape", block)).alias(f"block_{block}") for block in BLOCKS)
     store(clustered.groupBy("cluster_id").agg(F.count("*").alias("day_count"), *means), out_dir, "mean_wind_shapes")

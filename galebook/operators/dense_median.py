@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from galebook.functions.calendar import DAY, MICROSECOND, SIX_HOURS
 from galebook.functions.parsing import finite
 from galebook.operators.frames import Frame, overlapping_chunks
-from galebook.operators.joins import join_lookup
+from galebook.operators.joins import Lookup, join_lookup
 from galebook.operators.ranges import expand_range
 from galebook.operators.series import ChunkedSeries
 from galebook.workspace import checkpoint
@@ -58,9 +58,8 @@ def with_dense_median(
     crowded = checkpoint(copies.groupBy(*keys, "_chunk").count().where(F.col("count") > max_rows).drop("count"))
     if crowded.isEmpty():
         return _medians_by_chunk(copies, rows.schema, keys, span_micros)
-    roomy_copies, crowded_copies = (
-        join_lookup(copies, crowded, crowded.columns, how) for how in ("left_anti", "left_semi")
-    )
+    crowded_chunks = Lookup(crowded, crowded.columns)
+    roomy_copies, crowded_copies = crowded_chunks.join(copies, "left_anti"), crowded_chunks.join(copies, "left_semi")
     by_time = _medians_by_tile(crowded_copies, span_micros, block_size=max(1, max_rows // 8))
     by_time = by_time.select("_piece.*", "_micros", "value_count", "median")
     by_tile = join_lookup(crowded_copies.where("_own"), by_time, [*keys, "_chunk", "_micros"])
@@ -158,7 +157,7 @@ def _medians_by_tile(copies: DataFrame, span: int, block_size: int) -> DataFrame
         _core_middles(values, tiles, block_size), allowMissingColumns=True
     )
     result = parts.select("_piece", "_micros").schema.add("value_count", "long").add("median", "double")
-    return parts.groupBy("_piece", "_tile").applyInArrow(lambda tile: _slide_over_tile(tile), result)
+    return parts.groupBy("_piece", "_tile").applyInArrow(_slide_over_tile, result)
 
 
 def _frames_in_tiles(copies: DataFrame, span: int, block_size: int) -> DataFrame:

@@ -30,7 +30,11 @@ MIN_SPELL_SLOTS = 12
 
 
 def forecast_error_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bias, mean absolute and root mean squared error of both forecasts, per site and trading block."""
+    """Score the initial and the latest forecast per site and trading block, to show what an update gains.
+
+    An error is forecast minus outturn. Bias, mean absolute and root mean squared error are taken over
+    the slots that have all three values, so both forecasts face the same slots.
+    """
     scores = []
     for forecast in ("initial", "latest"):
         error = F.col(forecast) - F.col("outturn")
@@ -45,7 +49,12 @@ def forecast_error_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_error_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the national forecast's error grows with the time from its publication to delivery."""
+    """Score the national forecast's issues by how long before their slot they were published.
+
+    This tells how early a forecast can be traded on. ``lead_hours`` is rounded down to six hours. An
+    error is the issued forecast minus the slot's greatest outturn in the raw forecast; the median is
+    exact.
+    """
     updates = read_dataset(spark, data_dir, "forecast_updates")
     issues = timed_feed(updates, "update_id", "latest", feed_time(LATEST_PUBLISHED).alias("published"))
     lead_steps = F.floor((clock_seconds("slot") - clock_seconds("published")) / (LEAD_STEP_HOURS * 3600))
@@ -87,7 +96,11 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_wind_ramps(spark: SparkSession, data_dir: str, top: int = RAMPS_PER_DIRECTION) -> DataFrame:
-    """Each site's steepest one-hour rises and falls in output, beside the change that was forecast."""
+    """Rank each site's ``top`` rises and falls of outturn within one hour, which are what calls on reserves.
+
+    ``slot`` is the end of the hour, and ``forecast_change_mw`` shows how much of the ramp was foreseen.
+    Ties go to the earlier slot.
+    """
     known = read_site_series(spark, data_dir, "latest", "outturn").where("outturn IS NOT NULL")
     hour_before = {f"{name}_before": (F.max(name), Frame.lagged(HOUR)) for name in ("latest", "outturn")}
     ramps = (
@@ -108,7 +121,11 @@ def largest_wind_ramps(spark: SparkSession, data_dir: str, top: int = RAMPS_PER_
 
 
 def low_wind_spells(spark: SparkSession, data_dir: str, min_slots: int = MIN_SPELL_SLOTS) -> DataFrame:
-    """Unbroken spells of six hours or more in which a site produces under half its mean output."""
+    """List each site's lulls, which other plant has to cover.
+
+    A lull is a run of at least ``min_slots`` consecutive half hours below half the site's mean outturn.
+    A half hour without an outturn ends it.
+    """
     used = checkpoint(read_site_series(spark, data_dir, "outturn").where(on_half_hour("slot")).dropna())
     usual = used.groupBy("site_id").agg(F.avg("outturn").alias("usual_mw"))
     low = join_lookup(used, usual, ["site_id"]).where("outturn < usual_mw / 2").drop("usual_mw")

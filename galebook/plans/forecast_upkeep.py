@@ -47,7 +47,12 @@ class SiteSeries:
 def upsert_site_series(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKLOG_BATCHES
 ) -> DataFrame:
-    """Maintain one current, typed row per site and half hour."""
+    """Keep ``site_series`` at the row that arrived last for each site and slot.
+
+    Rows are merged in ``batches`` by their time of arrival. The winner replaces a slot whole, even
+    where it lacks values, and ``version_count`` counts the rows that competed. Rows without a readable
+    slot go to ``rows_without_slot``.
+    """
     series = SiteSeries(spark, output_folder(spark, out_dir))
     for raw in in_arrival_batches(read_dataset(spark, data_dir, "site_forecast_raw"), "received_at", batches):
         series.merge(raw)
@@ -87,7 +92,11 @@ class NationalSeries:
 
 
 def merge_forecast_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge partial forecast issues into the national series without erasing what an issue leaves out."""
+    """Apply the later issues to ``national_series``, which starts as the raw forecast.
+
+    An issue brings only some values, so each measure comes from the newest issue that has it, and else
+    is the greatest in the raw forecast. Unknown slots are inserted. Nothing is interpolated.
+    """
     national = NationalSeries(spark, output_folder(spark, out_dir))
     national.start_from(read_dataset(spark, data_dir, "forecast_raw"))
     national.merge(read_dataset(spark, data_dir, "forecast_updates"))
@@ -143,7 +152,11 @@ class OutturnMedians:
 
 
 def restate_rolling_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find and restate the rolling six-hour outturn medians that late corrections change."""
+    """Apply corrected outturn to the stored ``outturn_medians``, and list the medians that change.
+
+    One correction reaches the medians of the following six hours. Whoever has used those gets each
+    changed slot with its ``old_median`` and ``new_median``.
+    """
     medians = OutturnMedians(spark, output_folder(spark, out_dir))
     medians.start_from(read_dataset(spark, data_dir, "forecast_raw"))
     medians.correct(read_dataset(spark, data_dir, "forecast_updates"))

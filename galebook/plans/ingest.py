@@ -79,12 +79,21 @@ def field_census(files: DataFrame) -> DataFrame:
 
 
 def ingest_forecast_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the records of the landed CSV files, all as text, as ``raw_forecast``."""
+    """Store the records of the landed CSV files, all as text, as ``raw_forecast``.
+
+    Each row names its ``file_id``, so that a bad value can be traced to its file. Fields are taken by
+    position. Empty and lacking ones are null, surplus ones are ignored and repeats are kept.
+    """
     return store(forecast_rows(read_dataset(spark, data_dir, "landing_files")), out_dir, "raw_forecast")
 
 
 def ingest_order_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the records of the landed JSON files as ``raw_orders``, and set malformed documents aside."""
+    """Store the records of the landed JSON files as ``raw_orders``.
+
+    Each row has its ``file_id``, its ``record_no`` and the 24 order fields, with the volume as a
+    number. A broken document gives no records at all and is kept in ``malformed_documents`` to be
+    fetched again.
+    """
     files, out_dir = read_dataset(spark, data_dir, "landing_files"), output_folder(spark, out_dir)
     malformed = files.where("file_format = 'json'").where(~is_json_object(F.col("body")))
     store(malformed, out_dir, "malformed_documents")
@@ -92,14 +101,23 @@ def ingest_order_json(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def audit_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check every landed file before it is loaded, and store the refused ones as ``quarantined_files``."""
+    """Give every landed file a status, so that only sound files are loaded.
+
+    The status is the first that fits of ``bad_format``, ``missing``, ``empty``, ``malformed`` and
+    ``ok``. A sound file gets its ``record_count``, and as ``copy_of`` the least ``file_id`` with the
+    same body if that is another. The rest are stored as ``quarantined_files``.
+    """
     audit = audited_files(read_dataset(spark, data_dir, "landing_files"))
     store(audit.where("status != 'ok'").drop("record_count", "copy_of"), out_dir, "quarantined_files")
     return audit.select("file_id", "status", "record_count", "copy_of")
 
 
 def order_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields and types that the order documents really hold, declared or not."""
+    """List every field name and JSON type that occurs in the landed order records.
+
+    Reading with a fixed schema hides new fields and changed types. Each row says in how many records
+    and files the pair occurs, when it was first and last seen, and whether the field is ``declared``.
+    """
     return field_census(read_dataset(spark, data_dir, "landing_files"))
 
 

@@ -13,7 +13,11 @@ from galebook.sources.meters import read_readings
 
 
 def interpolate_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each site's missing power values linearly by row position."""
+    """Fill each site's missing power values on a straight line by row position.
+
+    Every reading that has a time is returned once, and ``was_filled`` marks the estimates. Gaps of any
+    length are filled. At the end the last value repeats, and before the first value nothing is filled.
+    """
     readings = read_readings(spark, data_dir).withColumn("missing", F.col("power_mw").isNull())
     filled = interpolate_by_position(
         readings, ["power_mw"], "read_at", keys=["site_id"], tie_break=["reading_id"]
@@ -22,7 +26,11 @@ def interpolate_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_median_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median of the site's power over the six hours up to every reading."""
+    """Give every reading the exact median of its site's power over the six hours up to it.
+
+    This smooths a meter without following its spikes. Readings at one time share a frame, and one that
+    is exactly six hours old is out. ``value_count`` counts the known values in the frame.
+    """
     medians = with_dense_median(read_readings(spark, data_dir), "read_at", "power_mw", keys=["site_id"])
     return medians.selectExpr("reading_id", "site_id", "read_at", "value_count", "median AS median_mw")
 
@@ -37,7 +45,11 @@ def metered_half_hours(readings: DataFrame) -> DataFrame:
 
 
 def reconcile_meters_with_outturn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each site's metered energy with the outturn that its feed reports, day by day."""
+    """Check each site's reported outturn against its meter, per UTC day.
+
+    Half hours are counted by which of the two sources cover them. The energies add up only the half
+    hours that both cover, so that a gap in one source does not look like a difference.
+    """
     metered = metered_half_hours(read_readings(spark, data_dir))
     reported = read_site_series(spark, data_dir, "outturn").where(on_half_hour("slot")).dropna()
     both = "metered_mw IS NOT NULL AND outturn IS NOT NULL"

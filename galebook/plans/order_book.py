@@ -25,7 +25,11 @@ TOKEN = r"[\p{L}\p{Nd}]+"
 
 
 def merit_order_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The supply curve of each product and delivery time: volume offered up to every price."""
+    """Build the supply curve of each product and delivery start, which tells what any demand would cost.
+
+    There is one row per distinct bid price, with the volume offered at it and, as ``cumulative_mw``,
+    the volume offered at that price or less.
+    """
     steps = (
         bid_points(read_timed_orders(spark, data_dir, "product", *BID_COLUMNS))
         .where("price IS NOT NULL AND offered_mw > 0")
@@ -84,7 +88,11 @@ def peak_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_members_by_week(spark: SparkSession, data_dir: str, top: int = TOP_MEMBERS) -> DataFrame:
-    """The largest members by executed volume in each product and week, with their market shares."""
+    """Rank the ``top`` members by executed volume per product and week, to watch market concentration.
+
+    Names count as one whatever their case and outer blanks. ``share`` is of all members' volume, and
+    ties go to the lesser name.
+    """
     market = F.struct("product", week_start("delivery_start").alias("week_start")).alias("market")
     executed_by_a_member = "volume > 0 AND trim(MemberName) != ''"
     members = (
@@ -102,7 +110,11 @@ def top_members_by_week(spark: SparkSession, data_dir: str, top: int = TOP_MEMBE
 
 
 def search_order_text(spark: SparkSession, data_dir: str, words: Sequence[str] = SEARCH_WORDS) -> DataFrame:
-    """The orders whose search text holds all ``words`` as whole tokens, whatever the case of A to Z."""
+    """List the orders whose ``full_text`` holds every one of ``words``, with the number of ``hits``.
+
+    Only whole runs of letters and digits match, whatever the case of A to Z: ``pre-storm`` holds
+    ``storm``, but ``storms`` does not.
+    """
     if not words or not all(word.isalnum() for word in words):
         raise ValueError("Give one or more search words, of letters and digits only")
     records = read_dataset(spark, data_dir, "order_records")
@@ -120,7 +132,11 @@ def search_order_text(spark: SparkSession, data_dir: str, words: Sequence[str] =
 
 
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the orders that chains of shared trades connect, so that each group can be reconciled alone."""
+    """Give every order the group that chains of shared trades connect it with.
+
+    No trade crosses a group's border, so groups can be settled independently. ``group_id`` is the least
+    ``OrderID`` in the group, and an order without a shared trade is a group of one.
+    """
     records = read_dataset(spark, data_dir, "order_records").where("OrderID != ''")
     traded = records.where("TradeID != ''").select("OrderID", "TradeID")
     # Linking each order to the trade's least one connects the same orders as linking all pairs would.

@@ -67,7 +67,12 @@ class CurrentOrders:
 def upsert_linear_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKLOG_BATCHES
 ) -> DataFrame:
-    """Merge the order pages into the stored archive by record number, so that the latest version wins."""
+    """Keep ``current_orders`` at the latest version of every record, starting from the archive.
+
+    Pages are merged in ``batches`` by their time of fetching. A later version replaces a record whole,
+    and nothing is deleted. ``outcome`` is ``inserted``, ``updated`` or ``unchanged``, relative to the
+    archive.
+    """
     orders = CurrentOrders(spark, output_folder(spark, out_dir))
     orders.start_from(read_dataset(spark, data_dir, "order_records"))
     for pages in in_arrival_batches(read_dataset(spark, data_dir, "order_pages"), "fetched_at", batches):
@@ -116,7 +121,11 @@ class OrderHistory:
 
 
 def order_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every version of each order record with the time span in which it was current."""
+    """Keep ``order_versions``, from which the order book of any past moment can be rebuilt.
+
+    A record gets a new version whenever a page shows it differently from the sighting before. A version
+    holds from that page's ``fetched_at``, null for the archived one, until the next version begins.
+    """
     history = OrderHistory(spark, output_folder(spark, out_dir))
     archive = None if history.versions.exists() else read_dataset(spark, data_dir, "order_records")
     history.extend(read_dataset(spark, data_dir, "order_pages"), archive)
@@ -173,7 +182,11 @@ class DailyVolume:
 
 
 def refresh_daily_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring stored daily order totals up to date after new and amended orders."""
+    """Apply the order pages to the stored ``daily_volume``, and show each day before and after.
+
+    An amended order counts in its last version only, and may move to another day. Only the days that
+    the pages concern are written, and the result equals a rebuild.
+    """
     daily = DailyVolume(spark, output_folder(spark, out_dir))
     daily.start_from(read_dataset(spark, data_dir, "order_records"))
     daily.refresh(read_dataset(spark, data_dir, "order_pages"))
@@ -208,7 +221,11 @@ class OrderArchive:
 
 
 def archive_orders_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the orders in one folder per delivery day, and describe each day as it is read back."""
+    """Store each raw order once in ``orders_by_day``, which has a folder per UTC delivery date.
+
+    Orders without a readable start go under the null date. The result describes each day as it is read
+    back, to check the archive. :meth:`OrderArchive.backfill` rewrites a range of days.
+    """
     archive = OrderArchive(spark, output_folder(spark, out_dir))
     return (
         archive.write(read_dataset(spark, data_dir, "order_records"))

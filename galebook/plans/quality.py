@@ -41,7 +41,12 @@ def with_reasons(records: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the archive into ``accepted_orders`` and ``quarantined_orders``, and list every reason."""
+    """Split the archive into the tables ``accepted_orders`` and ``quarantined_orders``.
+
+    An order is held back if its start is unreadable or off the half hour, its end does not follow its
+    start, it was entered after its start, or its volume is unreadable or negative. Such orders would
+    drop out of the join or skew its sums unnoticed. The result has one row per order and reason.
+    """
     judged = with_reasons(read_dataset(spark, data_dir, "order_records"))
     out_dir = output_folder(spark, out_dir)
     store(without_copies(judged.where("size(reasons) = 0"), "record_id").drop("reasons"), out_dir, "accepted_orders")
@@ -50,7 +55,11 @@ def quarantine_bad_orders(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def resubmitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order periods that occur more than once. Several record numbers mean a resubmission."""
+    """List the order periods that the archive holds more than once.
+
+    With an ``id_count`` of 1 the rows are plain copies. More record numbers mean a resubmission, which
+    survives deduplication and doubles the volume. ``volume_conflict`` says whether the volumes differ.
+    """
     period = ["OrderID", "OrderPeriodID"]
     orders = typed_orders(read_dataset(spark, data_dir, "order_records"), *period, "record_id", "volume")
     return (
@@ -68,7 +77,11 @@ def resubmitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, per site and forecast, keeping only the digits repairs, loses or distorts a value."""
+    """Count, per site and forecast, what keeping only the digits does to the raw values.
+
+    A value is ``absent``, has ``no_digits``, is ``plain``, is ``decorated`` like ``1,250 MW`` and thus
+    repaired, or is ``distorted`` like ``12.5``. Each kind comes with its share and an example.
+    """
     raw = read_dataset(spark, data_dir, "site_forecast_raw")
     rows = raw.selectExpr("row_id", "site_id", f"{INITIAL} AS initial", f"{LATEST} AS latest")
     values = without_copies(rows, "row_id").unpivot("site_id", ["initial", "latest"], "measure", "text")
@@ -92,7 +105,11 @@ def forecast_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run of missing values that interpolation would have to fill, per site and measure."""
+    """List the runs of consecutive missing values in each site's current series, per measure.
+
+    Length and ``kind`` tell how far a filled value can be trusted: an ``inner`` run is interpolated, a
+    ``trailing`` one repeats the last value, and a ``leading`` one or one over ``all`` rows stays empty.
+    """
     series = read_site_series(spark, data_dir, *MEASURES)
     scanned = ChunkedSeries.by_calendar(series, ["site_id"], "slot").scan(neighbours=MEASURES)
     # The rows of one run are those that have the same known neighbours.
@@ -146,7 +163,12 @@ def feed_punctuality(spark: SparkSession, data_dir: str, deadline: timedelta = O
 
 
 def join_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the join on delivery time drops on either side, and how much it multiplies orders, per day."""
+    """Account, per day, for the rows that the join on delivery time drops or multiplies.
+
+    ``idle_times`` are forecast times without an order and ``unmatched_orders`` orders without a
+    forecast. ``joined_rows`` counts the pairs. Orders without a readable start share a row with a null
+    date.
+    """
     forecast = timed_feed(read_dataset(spark, data_dir, "forecast_raw").distinct())
     forecasts = forecast.groupBy("slot").agg(F.count("*").alias("forecasts"))
     orders = (

@@ -32,7 +32,11 @@ SPIKE_MIN_DEVIATION_MW = 1
 
 
 def clean_site_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean and interpolate every site's feed on its own. Resends go; corrections of a slot all stay."""
+    """Store every site's feed, cleaned like the national forecast, as ``cleaned_site_forecast``.
+
+    Of unchanged resends the least ``row_id`` is kept; corrections of a slot all stay. Gaps are filled
+    by position in the order of slot and ``row_id``, and never from another site.
+    """
     raw = with_slot_text(read_dataset(spark, data_dir, "site_forecast_raw"))
     first_sent = raw.groupBy("site_id", *FEED_COLUMNS).agg(F.min("row_id").alias("row_id"))
     typed = typed_feed(first_sent, "row_id", "site_id", "slot", *MEASURES)
@@ -66,7 +70,11 @@ def regular_grid(series: DataFrame) -> DataFrame:
 
 
 def regular_site_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every site a gapless half-hourly outturn series, and say where each value comes from."""
+    """Put each site's outturn on an unbroken half-hourly grid, for methods that need even steps.
+
+    The grid runs from the site's first slot to its last. ``origin`` says whether a value was
+    ``reported``, is ``interpolated`` by elapsed time, or is ``unknown`` because one side has no value.
+    """
     origin = F.when(F.col("outturn").isNotNull(), "reported").when(F.col("line").isNotNull(), "interpolated")
     return regular_grid(read_site_series(spark, data_dir, "outturn")).select(
         "site_id", "slot", F.coalesce("outturn", "line").alias("outturn"), origin.otherwise("unknown").alias("origin")
@@ -74,7 +82,11 @@ def regular_site_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave out each known outturn in turn, and score three ways of recovering it from its neighbours."""
+    """Leave out each known outturn in turn, and score three ways of recovering it, per site.
+
+    The mean absolute errors are those of a line by row position, a line by elapsed time and the last
+    value. They show what the cleaning's choice of position over time costs.
+    """
     scanned = _scan_outturn(read_site_series(spark, data_dir, "outturn"))
     estimates = {
         "mae_position": between_neighbours("outturn"),
@@ -89,7 +101,12 @@ def interpolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a forecast model's inputs: calendar keys, and lags and statistics of earlier outturn only."""
+    """Store the inputs of a forecast model as ``forecast_features``, one row per site and slot.
+
+    Beside the trading block and the week there are the outturn of 30 minutes and of a day before, its
+    median over six hours and its mean over seven days. None of these sees the row's own outturn or a
+    later one, so a model cannot learn from its target.
+    """
     history = {
         "lag_30m": (F.max("outturn"), Frame.lagged(HALF_HOUR)),
         "lag_1d": (F.max("outturn"), Frame.lagged(DAY)),
@@ -107,7 +124,12 @@ def forecast_feature_table(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def outturn_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outturn values far from the median of the hours around them (a Hampel filter)."""
+    """List the outturn values that a Hampel filter takes for spikes, before they get into fills and sums.
+
+    A value is compared with those up to three hours around it, if there are at least five. It is a
+    spike if it lies more than five times their median absolute deviation, taken as at least 1 MW, from
+    their median.
+    """
     known = read_site_series(spark, data_dir, "outturn").where("outturn IS NOT NULL")
     frame = {"nearby": (F.collect_list("outturn"), Frame.centred(SPIKE_REACH))}
     framed = with_frame_aggregates(known, "slot", frame, keys=["site_id"])

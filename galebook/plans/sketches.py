@@ -23,7 +23,11 @@ FREQUENT_PERCENT = 1
 
 
 def approx_rolling_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median size of the executed orders of the six hours up to every delivery start."""
+    """Estimate the median volume of the executed orders that start in the six hours up to each start.
+
+    This shows the size of a typical trade, where the core table shows that of the sums. ``value_count``
+    is exact, and the estimate's rank is within 1% of the middle.
+    """
     executed = read_timed_orders(spark, data_dir, "volume", where="volume > 0")
     frames = rolling_sketches(executed, "delivery_start", "volume", SIX_HOURS, KLL_K)
     return frames.select("delivery_start", *_read_sketch("value_count", {"median_volume": 0.5}))
@@ -43,7 +47,11 @@ def error_quantiles(daily_sketches: DataFrame) -> DataFrame:
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store daily sketches of the latest forecast's error, and estimate its spread per week and overall."""
+    """Estimate the 5%, 50% and 95% quantiles of the sites' latest forecast minus outturn, per week.
+
+    The row without a ``week_start`` covers all weeks. ``daily_error_sketches`` is stored, from which
+    :func:`error_quantiles` answers any range of days without reading the feed again.
+    """
     sketches = daily_error_sketches(read_site_series(spark, data_dir, "latest", "outturn"))
     return error_quantiles(store(sketches, out_dir, "daily_error_sketches"))
 
@@ -69,15 +77,20 @@ def distinct_estimates(daily_sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store daily sketches of order and trade ids, and estimate their numbers per day, week and overall."""
+    """Estimate the numbers of distinct orders and trades per delivery day, per week and in all.
+
+    An order may span days, so daily counts cannot be added. ``daily_id_sketches`` is stored instead,
+    from which :func:`distinct_estimates` answers any range of days.
+    """
     sketches = daily_id_sketches(read_dataset(spark, data_dir, "order_records"))
     return distinct_estimates(store(sketches, out_dir, "daily_id_sketches"))
 
 
 def frequent_portfolios(spark: SparkSession, data_dir: str, percent: float = FREQUENT_PERCENT) -> DataFrame:
-    """The trading units that send at least one percent of all order records.
+    """List the trading units that send at least ``percent`` of all order records, repeats included.
 
-    Each task passes on one count per unit, which is about as cheap as a sketch and exact.
+    These are the keys that skew a job. Each task passes on one count per unit, which is about as cheap
+    as a sketch and makes ``row_estimate`` exact.
     """
     records = read_dataset(spark, data_dir, "order_records").where("Portfolio IS NOT NULL")
     counts = records.groupBy("Portfolio").agg(F.count("*").alias("row_estimate"))

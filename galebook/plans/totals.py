@@ -15,7 +15,11 @@ EXCHANGE_ZONE = "Europe/London"
 
 
 def trading_block_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and volume of the archive's delivered orders per trading day and four-hour block."""
+    """Sum forecast and volume per trading day and four-hour block, the periods that the market trades.
+
+    Like the daily table this sums over the pairs of the join, but for the archived orders, each taken
+    once.
+    """
     block = (trading_day("delivery_start").alias("trading_day"), trading_block("delivery_start").alias("EFA"))
     return (
         _matched_times(spark, data_dir)
@@ -29,7 +33,11 @@ def trading_block_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_totals_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals in which each delivery time and each order counts once, free of the join's inflation."""
+    """Sum forecast and volume per UTC day without the join's repetitions.
+
+    Only times with both a forecast and an order count. Each adds the mean of its forecasts once, and
+    each of its archived orders once, so that days with few and with many orders can be compared.
+    """
     return (
         _matched_times(spark, data_dir)
         .groupBy(F.to_date("delivery_start").alias("delivery_date"))
@@ -43,7 +51,12 @@ def daily_totals_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_clock_block_totals(spark: SparkSession, data_dir: str, zone: str = EXCHANGE_ZONE) -> DataFrame:
-    """Totals per trading block on the exchange's clock, counting where other blocks disagree with it."""
+    """Count orders and sum their volume per trading day and block on the clock of ``zone``.
+
+    In summer the exchange's blocks lie an hour off the UTC blocks of the core tables. ``utc_differs``
+    counts the orders that this moves, and ``given_differs`` those whose own ``EFA`` names another
+    block.
+    """
     orders = read_timed_orders(spark, data_dir, "volume", "EFA").withColumn(
         "local_start", F.convert_timezone(F.lit("UTC"), F.lit(zone), "delivery_start")
     )
@@ -65,7 +78,11 @@ def local_clock_block_totals(spark: SparkSession, data_dir: str, zone: str = EXC
 
 
 def week_over_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's volume per ISO year and week, beside the week before and the year so far."""
+    """Follow each product's executed volume from week to week, keeping the ISO years apart.
+
+    ``previous_volume`` is that of the calendar week before, null if it had no orders. ``year_to_date``
+    adds up the ISO year through this week.
+    """
     weeks = (
         read_timed_orders(spark, data_dir, "product", "volume")
         .groupBy("product", week_start("delivery_start").alias("monday"))
@@ -87,7 +104,11 @@ def week_over_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order totals for every combination of month, product and trading block, subtotals included."""
+    """Precompute order totals by any subset of month, product and trading block.
+
+    Distinct trading units cannot be added up afterwards, so all subtotals are included. ``rolled_up``
+    adds 4, 2 and 1 for an omitted month, product and block, which tells a subtotal from a null product.
+    """
     month = F.substring(day_key("delivery_start"), 1, 7).alias("delivery_month")
     # The cube repeats its input eight times, so it gets one row per cell and unit instead of per order.
     cells = (
@@ -106,7 +127,11 @@ def order_volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_median_by_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trading unit's volume per delivery time, in whole MW, and its rolling six-hour median."""
+    """Give each trading unit's volume per delivery time, with its median over the six hours up to it.
+
+    This is the core rolling median for single units, without the forecast. Each order's volume is cut
+    to whole MW first, and times at which the unit has no order are not in the frame.
+    """
     sums = (
         read_timed_orders(spark, data_dir, "Portfolio", "volume")
         .groupBy("Portfolio", "delivery_start")

@@ -25,7 +25,11 @@ ROUNDING_NOISE = 1e-13
 
 
 def forecast_known_at_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every order, the newest forecast of its delivery time that had arrived when it was entered."""
+    """Give every order the newest forecast of its delivery start that had arrived when it was entered.
+
+    Judging a bid by a later forecast would be hindsight. ``update_id`` and ``known_at`` name the issue.
+    An order for which none had arrived keeps its row, with nulls.
+    """
     orders = read_orders(spark, data_dir, "delivery_start", "entered_at")
     issues = without_copies(forecast_issues(read_dataset(spark, data_dir, "forecast_updates")), "update_id")
     issues = issues.selectExpr(
@@ -36,7 +40,11 @@ def forecast_known_at_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wind_over_delivery_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every order, the mean, least and greatest forecast over its whole delivery window."""
+    """Give every order the mean, least and greatest cleaned forecast from its start up to its end.
+
+    The start alone says little about an order of many hours. ``time_count`` counts the forecast times
+    in the window. Orders whose end does not follow their start are left out.
+    """
     orders = read_orders(spark, data_dir, "delivery_start", "delivery_end", where="delivery_end > delivery_start")
     # Forecast times are whole minutes, so a window is the range of the minutes that start in it.
     windows = checkpoint(
@@ -72,6 +80,8 @@ def wind_over_delivery_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def committed_volume_by_half_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power that executed orders commit, per product, at every half hour that the forecast spans.
 
+    An order is active from its start up to its end. Half hours without an active order have no row.
+
     Volumes are added up per block of half hours before the blocks are unfolded. So an order costs a
     few rows however long it runs, and no volume is ever subtracted, which would leave rounding errors.
     """
@@ -103,7 +113,11 @@ def committed_volume_by_half_hour(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def wind_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each product's mean executed volume per order moves with the wind forecast."""
+    """Relate each product's mean executed volume per order to the initial wind forecast.
+
+    Every delivery start with both is one point, so that a crowded start does not outweigh the rest.
+    ``pearson`` and ``slope`` are null with fewer than three points, or if either side is constant.
+    """
     points = (
         read_timed_orders(spark, data_dir, "product", "volume")
         .groupBy("product", "delivery_start")
@@ -124,7 +138,11 @@ def wind_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_by_wind_band(spark: SparkSession, data_dir: str, band_mw: int = WIND_BAND_MW) -> DataFrame:
-    """How often orders are executed, and at what first bid price, under low and high wind forecasts."""
+    """Show per product and band of forecast wind which share of the orders is executed, and at what price.
+
+    The prices are the first bid prices of the executed orders: their mean, weighted by volume, and
+    their exact median. ``band_mw`` in the result is the lower edge of the band.
+    """
     orders = read_timed_orders(spark, data_dir, "product", "volume", "P1", where="P1 IS NOT NULL AND volume >= 0")
     band = F.try_multiply(F.floor(F.col("wind") / band_mw), F.lit(band_mw)).alias("band_mw")
     bands = _wind_by_start(spark, data_dir).select("delivery_start", band)

@@ -31,7 +31,11 @@ class CleanForecasts(StreamJob):
 
 
 def stream_clean_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Filter, deduplicate and type the sites' forecast rows as they arrive."""
+    """Append the sites' feed rows to ``clean_forecasts`` as they arrive, typed and without repeats.
+
+    A repeat is recognised however late it comes. Rows that name no slot are dropped, and nothing is
+    filled, so a stored row never has to change.
+    """
     return CleanForecasts(spark, out_dir).catch_up(stream_dataset(spark, data_dir, "site_forecast_raw"))
 
 
@@ -63,5 +67,9 @@ class RollingMedians(StreamJob):
 
 
 def stream_rolling_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every site's rolling six-hour medians current while late rows and corrections arrive."""
+    """Follow the sites' feed, and keep the six-hour medians of forecast and outturn in ``site_medians``.
+
+    There is one row per site and slot. A late row or a correction revises all frames that hold its
+    slot, so the table always equals a rebuild from the rows so far.
+    """
     return RollingMedians(spark, out_dir).catch_up(stream_dataset(spark, data_dir, "site_forecast_raw"))

@@ -36,7 +36,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow ``stream`` from where the last run stopped. ``trigger`` is passed on to Spark."""
-        writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self.apply).trigger(**(trigger or {"processingTime": "0 seconds"}))
         return writer.option("checkpointLocation", f"{self.folder}/_progress/{type(self).__name__}").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -81,7 +81,11 @@ class GapFills(StreamJob):
 
 
 def stream_gap_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill missing meter values once the next known value has arrived, and revise them after late readings."""
+    """Follow the meters, and keep an estimate for every missing value between two known ones in ``gap_fills``.
+
+    ``before_id`` and ``after_id`` name those two readings. A gap gives no rows until it is closed, and
+    a late reading inside it revises them.
+    """
     return GapFills(spark, out_dir).catch_up(stream_dataset(spark, data_dir, "meter_readings"))
 
 
@@ -117,7 +121,12 @@ class HalfHourPower(StreamJob):
 
 
 def stream_half_hour_power(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reduce the meter stream to half-hourly power per site."""
+    """Follow the meters, and keep mean and peak power per site and half hour in ``half_hour_power``.
+
+    A reading received more than two hours after it was taken does not alter them. It is counted in
+    ``late_count`` and kept in ``late_readings``. So lateness is a property of the reading, not of the
+    batch.
+    """
     return HalfHourPower(spark, out_dir).catch_up(stream_dataset(spark, data_dir, "meter_readings"))
 
 
@@ -183,5 +192,9 @@ class MeterSilences(StreamJob):
 
 
 def stream_meter_silences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track each meter's silences, which late readings may shorten, split or remove."""
+    """Follow the meters, and list the pauses of more than half an hour between two usable values.
+
+    These point to a failing meter or link. A late reading shortens, splits or removes the silence that
+    it falls in.
+    """
     return MeterSilences(spark, out_dir).catch_up(stream_dataset(spark, data_dir, "meter_readings"))

@@ -41,7 +41,11 @@ class DailyTotals(StreamJob):
 
 
 def stream_daily_agg(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the delivered orders and their daily totals current while order documents arrive."""
+    """Follow the order pages, join them to the fixed national forecast and keep daily totals.
+
+    The pairs are appended to ``streamed_delivered_orders``. ``streamed_daily_agg`` holds their number
+    and the same sums as the batch job's daily table, without waiting for its next run.
+    """
     job = DailyTotals(spark, read_forecast(spark, data_dir), out_dir)
     return job.catch_up(stream_dataset(spark, data_dir, "order_pages"))
 
@@ -75,6 +79,10 @@ class SlotPositions(StreamJob):
 
 
 def stream_slot_position(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Combine the order stream and the forecast stream into one live view per delivery time."""
+    """Follow orders and forecast issues together, and keep one row per time in ``slot_positions``.
+
+    A row sets the volume executed so far beside the newest forecast. Either stream may be first to
+    bring a time, and a repeated order counts once.
+    """
     records, updates = (stream_dataset(spark, data_dir, name) for name in ("order_records", "forecast_updates"))
     return SlotPositions(spark, out_dir).catch_up(position_events(records, updates))

@@ -32,6 +32,7 @@ def test_refused_and_malformed_files_are_kept(spark, awkward_dir, out_dir):
 
 def test_csv_bodies_are_read_as_the_standard_library_reads_them(make):
     files = awkward_datasets(seed=1)["landing_files"]
+    files.append({"file_id": -1, "file_format": "csv", "body": 'header\r\n""\r\n \r\n,\r\n\r\n"a\r\n\r\nb",NULL'})
     expected = []
     for file in files:
         if file["file_format"] == "csv":
