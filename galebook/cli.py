@@ -87,8 +87,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name}: {summary_of(job)}")
+    sys.stdout.write("".join(f"{name}: {summary_of(job)}\n" for name, job in all_jobs().items()))
 
 
 def _run_job(arguments: argparse.Namespace) -> None:

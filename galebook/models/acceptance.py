@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from galebook.functions.calendar import trading_block
@@ -44,16 +44,7 @@ class AcceptanceModel:
     @classmethod
     def fit(cls, bids: DataFrame) -> AcceptanceModel:
         """Learn from bids with a ``label``, 1 if accepted and else 0, and a ``weight``."""
-        logarithms = {"price": F.ln("price"), "wind": F.ln("wind")}
-        levels = checkpoint(
-            bids.rollup("product").agg(
-                F.grouping("product").alias("overall"), *(F.avg(log).alias(name) for name, log in logarithms.items())
-            )
-        )
-        price_levels = levels.where("overall = 0").selectExpr("product", "price AS price_level")
-        overall = levels.where("overall = 1").first()
-        overall_levels = {name: (overall and overall[name]) or 0.0 for name in logarithms}
-
+        price_levels, overall_levels = _usual_levels(bids)
         cells = _with_conditions(bids, price_levels, overall_levels).groupBy(*CONDITIONS, "label")
         examples = cells.agg(F.sum("weight").alias("weight")).withColumn("features", feature_vector(_features()))
         learner = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4, family="binomial")
@@ -129,6 +120,14 @@ def _orders_with_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(join_lookup(orders, wind, ["delivery_start"], "left"))
 
 
+def _usual_levels(bids: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The mean logarithm of the price per product, and those of the price and the wind over all bids."""
+    means = (F.avg(F.ln(name)).alias(name) for name in ("price", "wind"))
+    levels = checkpoint(bids.rollup("product").agg(F.grouping("product").alias("overall"), *means))
+    overall = levels.where("overall = 1").select("price", "wind").fillna(0).first() or Row(price=0.0, wind=0.0)
+    return levels.where("overall = 0").selectExpr("product", "price AS price_level"), overall.asDict()
+
+
 def _with_conditions(bids: DataFrame, price_levels: DataFrame, overall_levels: dict[str, float]) -> DataFrame:
     """The bids with the ``CONDITIONS``, which are all that the regression knows about them."""
     relative_price = F.ln("price") - F.coalesce("price_level", F.lit(overall_levels["price"]))

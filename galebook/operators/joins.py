@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from galebook.workspace import checkpoint
 
 BROADCAST_BYTES = 64 << 20
+HASH_ENTRY_BYTES = 80
 ROWS_PER_SHARD = 2_000_000
 
 
@@ -72,8 +73,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure flat rows that are cheap to read twice, and mark them to be either broadcast or shuffled."""
+    return F.broadcast(stored) if size_in_bytes(stored) <= BROADCAST_BYTES else stored.hint("merge")
+
+
 def size_in_bytes(rows: DataFrame) -> int:
-    """The memory that a flat table takes as Spark rows: a word per column, and all of its text."""
+    """The memory that a flat table takes when it is broadcast: its entries, a word per value and all its text."""
     lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_size = " + ".join([f"{8 * (len(rows.columns) + 2)}L", *lengths])
+    row_size = " + ".join([f"{HASH_ENTRY_BYTES + 8 * len(rows.columns)}L", *lengths])
     return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]

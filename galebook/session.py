@@ -10,6 +10,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Estimates from compressed or nested files can be far too low, so only measured sizes allow a broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Windows and parsing cost far more per byte than a scan, so even small shuffles should use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams and iterations repeat their plans, which together hold more than the default 100 classes.

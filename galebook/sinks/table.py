@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from galebook.filesystem import FileSystem
 from galebook.operators.conform import without_rows
-from galebook.operators.joins import Lookup, join_lookup, join_null_safe
+from galebook.operators.joins import Lookup, broadcast_if_small, join_lookup, join_null_safe
 from galebook.operators.latest import latest_per_key
 
 log = logging.getLogger(__name__)
@@ -131,7 +131,7 @@ class Table:
             run = list(neighbours)
             rows, key = self._scan(run[-1:] if condition else run, wanted), run[-1].key
             if current is not None and action == "upsert":
-                current = join_null_safe(current, rows, key, "left_anti")
+                current = join_null_safe(current, broadcast_if_small(rows.select(*key)), key, "left_anti")
             elif current is not None and condition:
                 current = current.where(f"({condition}) IS NOT TRUE")
             if action == "upsert":

@@ -68,7 +68,9 @@ class SlotPositions(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         orders = append_unseen(self.orders, rows.where("issue IS NULL").drop("issue"), batch)
         issues = rows.where("issue IS NOT NULL").selectExpr("slot", "0 AS order_count", "0D AS volume_sum", "issue")
-        amounts = orders.selectExpr("slot", "1 AS order_count", "coalesce(volume, 0) AS volume_sum")
+        amounts = orders.groupBy("slot").agg(
+            F.count("*").alias("order_count"), F.zeroifnull(F.sum("volume")).alias("volume_sum")
+        )
         both = amounts.unionByName(issues, allowMissingColumns=True)
         accumulate(self.positions, both, {"order_count": F.sum, "volume_sum": F.sum, "issue": F.max}, batch)
 
