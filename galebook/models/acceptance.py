@@ -46,7 +46,8 @@ class AcceptanceModel:
         """Learn from bids with a ``label``, 1 if accepted and else 0, and a ``weight``."""
         price_levels, overall_levels = _usual_levels(bids)
         cells = _with_conditions(bids, price_levels, overall_levels).groupBy(*CONDITIONS, "label")
-        examples = cells.agg(F.sum("weight").alias("weight")).withColumn("features", feature_vector(_features()))
+        weights = checkpoint(cells.agg(F.sum("weight").alias("weight")))
+        examples = weights.withColumn("features", feature_vector(_features()))
         learner = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4, family="binomial")
         regression = learner.fit(with_prior(examples, len(_features()), labels=[0.0, 1.0]))
         return cls(regression, price_levels, overall_levels)

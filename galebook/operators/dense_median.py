@@ -74,16 +74,17 @@ def _kth_smallest(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, ran
     follows its rank into one of the halves. This is the search in a wavelet matrix.
     """
     distinct, codes = np.unique(values, return_inverse=True)
-    starts, stops, ranks = np.broadcast_arrays(starts, stops, ranks)
+    codes, starts, stops, ranks = (a.astype(np.int32) for a in (codes, *np.broadcast_arrays(starts, stops, ranks)))
+    lower_before = np.zeros(len(codes) + 1, np.int32)
     for bit in reversed(range((len(distinct) - 1).bit_length())):
         lower = codes & (1 << bit) == 0
-        lower_before = np.concatenate([[0], np.cumsum(lower)])
+        np.cumsum(lower, out=lower_before[1:])
         first, last = lower_before[starts], lower_before[stops]
         in_lower = ranks < last - first
         ranks = np.where(in_lower, ranks, ranks - (last - first))
         starts = np.where(in_lower, first, lower_before[-1] + starts - first)
         stops = np.where(in_lower, last, lower_before[-1] + stops - last)
-        codes = np.concatenate([codes[lower], codes[~lower]])
+        codes = np.concatenate([codes.compress(lower), codes.compress(~lower)])
     return distinct[codes[starts]]
 
 
@@ -137,31 +138,37 @@ def _medians_by_tile(copies: DataFrame, span: int, block_size: int) -> DataFrame
 
     The values of a chunk are numbered in time order and cut into blocks. A *tile* is a run of frames
     that start in one block and end in one block. They all hold the blocks between those two, the
-    *core*, so a task needs the two outer blocks and only the middle of the core.
+    *core*, so a task needs the two outer blocks and only the middle of the core. Values and frames
+    travel in lists of bounded length, which is far cheaper than one row each.
     """
-    known = copies.where("_value IS NOT NULL").select("_piece", "_micros", "_value", F.xxhash64("*").alias("_tie"))
-    numbered = ChunkedSeries.by_rank(known, ["_piece"], ["_micros", "_tie"]).scan()
-    numbered = numbered.selectExpr("_piece", "_value", "position - 1 AS _index")
-    ranked = ChunkedSeries.by_rank(numbered, ["_piece"], ["_value", "_index"]).scan()
-    values = checkpoint(
-        ranked.selectExpr(
-            "_piece", "_value", "_index", f"_index div {block_size} AS _block", f"position div {block_size} AS _band"
-        )
-    )
+    cells = checkpoint(_values_in_cells(copies, block_size))
     frames = checkpoint(_frames_in_tiles(copies, span, block_size))
-    tiles = checkpoint(frames.select("_piece", "_tile").distinct())
+    tiles = checkpoint(frames.drop("_frames"))
 
     outer_blocks = tiles.withColumn("_block", F.explode(F.array_distinct(F.array("_tile.head", "_tile.tail"))))
-    outer = values.join(outer_blocks, ["_piece", "_block"]).select("_piece", "_tile", "_index", "_value")
+    outer = cells.join(outer_blocks, ["_block", "_piece"]).select("_piece", "_tile", "_values")
     parts = frames.unionByName(outer, allowMissingColumns=True).unionByName(
-        _core_middles(values, tiles, block_size), allowMissingColumns=True
+        _core_middles(cells, tiles, block_size), allowMissingColumns=True
     )
-    result = parts.select("_piece", "_micros").schema.add("value_count", "long").add("median", "double")
+    result = parts.select("_piece").schema.add("_micros", "long").add("value_count", "long").add("median", "double")
     return parts.groupBy("_piece", "_tile").applyInArrow(_slide_over_tile, result)
 
 
+def _values_in_cells(copies: DataFrame, block_size: int) -> DataFrame:
+    """The known ``_values``, each with its number in time order, packed into one row per block and band.
+
+    A ``_block`` is a stretch of ``block_size`` values in time order, and a ``_band`` one in value order.
+    """
+    known = copies.where("_value IS NOT NULL").select("_piece", "_micros", "_value", F.xxhash64("*").alias("_tie"))
+    numbered = ChunkedSeries.by_rank(known, ["_piece"], ["_micros", "_tie"]).scan()
+    numbered = numbered.selectExpr("_piece", "_value AS value", "position - 1 AS index")
+    ranked = ChunkedSeries.by_rank(numbered, ["_piece"], ["value", "index"]).scan()
+    block, band = F.expr(f"index div {block_size} AS _block"), F.expr(f"position div {block_size} AS _band")
+    return ranked.groupBy(block, band, "_piece").agg(F.collect_list(F.struct("index", "value")).alias("_values"))
+
+
 def _frames_in_tiles(copies: DataFrame, span: int, block_size: int) -> DataFrame:
-    """Each distinct time's frame as the range ``[_start, _stop)`` of value numbers, and its ``_tile``."""
+    """One row per ``_tile`` with its ``_frames``: each a time and the range ``[start, stop)`` of value numbers."""
     events = copies.selectExpr(
         "_piece",
         f"stack(2, _micros, _own, _value, NULL, _micros + {span}, false, NULL, _value)"
@@ -174,35 +181,33 @@ def _frames_in_tiles(copies: DataFrame, span: int, block_size: int) -> DataFrame
     # Times without a value add frames but no values. The third part keeps those from piling up in a tile.
     tile = (
         f"struct(running_expired div {block_size} AS head, running_entered div {block_size} AS tail,"
-        f" position div {4 * block_size} AS part)"
-    )
-    return scanned.where("_own").selectExpr(
-        "_piece", f"{tile} AS _tile", "_micros", "running_expired AS _start", "running_entered AS _stop"
+        f" position div {2 * block_size} AS part)"
     )
+    frame = F.expr("struct(_micros, running_expired AS start, running_entered AS stop)")
+    tiles = scanned.where("_own").groupBy("_piece", F.expr(tile).alias("_tile"))
+    return tiles.agg(F.collect_list(frame).alias("_frames"))
 
 
-def _core_middles(values: DataFrame, tiles: DataFrame, block_size: int) -> DataFrame:
-    """The values of each tile's core that can be the median of one of its frames.
+def _core_middles(cells: DataFrame, tiles: DataFrame, block_size: int) -> DataFrame:
+    """The cells of each tile's core that can hold the median of one of its frames.
 
-    A *band* is a stretch of ``block_size`` values in value order. The outer blocks can move the median
-    at most ``block_size`` ranks from the middle of the core, so bands further away are only counted:
-    ``_below`` and ``_above`` are the numbers of core values in lower and in higher bands.
+    The outer blocks can move the median at most ``block_size`` ranks from the middle of the core, so
+    bands further away are only counted: ``_below`` is the number of core values in lower bands.
     """
     tile = Window.partitionBy("_piece", "_tile")
     up_to_band, core = F.sum("size").over(tile.orderBy("_band")), F.sum("size").over(tile)
     places = {"_below": up_to_band - F.col("size"), "_above": core - up_to_band, "core": core}
-    bands = _core_band_sizes(values, tiles).withColumns(places)
+    bands = _core_band_sizes(cells, tiles).withColumns(places)
     middle = bands.where(f"greatest(_below, _above) <= core / 2 + {block_size}")
     # Most tiles want the same few bands. Shuffling by block as well spreads those over all tasks.
-    cells = expand_range(middle, F.col("_tile.head") + 1, F.col("_tile.tail"), "_block").hint("merge")
-    return values.join(cells, ["_block", "_band", "_piece"]).select("_piece", "_tile", "_value", "_below", "_above")
+    wanted = expand_range(middle, F.col("_tile.head") + 1, F.col("_tile.tail"), "_block").hint("merge")
+    return cells.join(wanted, ["_block", "_band", "_piece"]).select("_piece", "_tile", "_values", "_below")
 
 
-def _core_band_sizes(values: DataFrame, tiles: DataFrame) -> DataFrame:
+def _core_band_sizes(cells: DataFrame, tiles: DataFrame) -> DataFrame:
     """The ``size`` of each band in each core: its values after the head block, less those from the tail block on."""
     backwards = Window.partitionBy("_piece", "_band").orderBy(F.desc("_block"))
-    counts = values.groupBy("_piece", "_band", "_block").count()
-    counts = counts.withColumns(
+    counts = cells.selectExpr("_piece", "_band", "_block", "size(_values) AS count").withColumns(
         {"remaining": F.sum("count").over(backwards), "block_before": F.lead("_block", default=-1).over(backwards)}
     )
     remaining = expand_range(counts, F.col("block_before") + 1, F.col("_block") + 1, "border")
@@ -218,15 +223,21 @@ def _core_band_sizes(values: DataFrame, tiles: DataFrame) -> DataFrame:
 
 
 def _slide_over_tile(tile: pa.Table) -> pa.Table:
-    frames = tile.filter(tile["_start"].is_valid()).sort_by("_micros")
-    outer = tile.filter(tile["_index"].is_valid()).sort_by("_index")
-    middle = tile.filter(tile["_below"].is_valid())
-    index, values = outer["_index"].to_numpy(), outer["_value"].to_numpy()
-    bounds = frames["_start"].to_numpy(), frames["_stop"].to_numpy()
+    frames = _unpacked(tile["_frames"]).sort_by("_micros")
+    outer = _unpacked(tile["_values"].filter(tile["_below"].is_null())).sort_by("index")
+    middle = _unpacked(tile["_values"].filter(tile["_below"].is_valid()))
+    index, values = outer["index"].to_numpy(), outer["value"].to_numpy()
+    bounds = frames["start"].to_numpy(), frames["stop"].to_numpy()
     starts, stops = (np.searchsorted(index, bound) for bound in bounds)
     below = 0
     if len(middle):
+        # The core goes between the two outer blocks, where it lies inside every frame.
         head_size = np.count_nonzero(index - index[0] == np.arange(len(index)))
-        values, stops = np.insert(values, head_size, middle["_value"].to_numpy()), stops + len(middle)
-        below = middle["_below"].to_numpy().min()
-    return _with_medians(frames.select(["_piece", "_micros"]), values, starts, stops, bounds[1] - bounds[0], below)
+        values, stops = np.insert(values, head_size, middle["value"].to_numpy()), stops + len(middle)
+        below = tile["_below"].drop_null().to_numpy().min()
+    times = pa.table({"_piece": pa.repeat(tile["_piece"][0], len(frames)), "_micros": frames["_micros"]})
+    return _with_medians(times, values, starts, stops, bounds[1] - bounds[0], below)
+
+
+def _unpacked(lists: pa.ChunkedArray) -> pa.Table:
+    return pa.Table.from_struct_array(lists.combine_chunks().flatten())
