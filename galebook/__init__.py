@@ -1 +1,8 @@
 """Spark jobs for half-hourly wind forecasts, wind farm meters and reserve-market orders."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run in Python tasks travel by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

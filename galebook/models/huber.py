@@ -8,11 +8,8 @@ finished by reweighted least squares over all its points, as Spark aggregations.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,9 +17,6 @@ from pyspark.sql.types import StructType
 from galebook.operators.joins import join_lookup
 from galebook.workspace import checkpoint
 
-# Tasks receive this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 POINTS_PER_SHARD = 500_000
 
 # A fit ends when a step lowers the loss by less than this share of it.

@@ -56,7 +56,7 @@ def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every archived order by how far it departs from the habits of its unit and product.
 
     The ``*_z`` columns are robust z-scores of price, volume, lead time and duration. ``score`` is their
-    Euclidean length and ``main_trait`` the largest, so that a review can start at the top.
+    Euclidean length and ``main_trait`` the largest, so that an analyst can start at the top.
     """
     times = ("entered_at", "delivery_start", "delivery_end")
     return order_scores(read_orders(spark, data_dir, "Portfolio", "product", *times, *BID_COLUMNS))

@@ -8,23 +8,18 @@ of passes (Bögeholz, Brand and Todor, "In-database connected component analysis
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galebook.operators.joins import Lookup
 from galebook.workspace import checkpoint
 
-# Tasks receive this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 EDGES_PER_BLOCK = 1_000_000
 
 
