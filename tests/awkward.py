@@ -42,12 +42,14 @@ SEARCH_TEXTS = [None, "", "calm", "STORM\ncurtailment storm", "pre-storm, Curtai
 
 
 def write_datasets(folder: Path, datasets: Mapping[str, Sequence[dict]], files: int = 1) -> str:
-    """Write each dataset, dealt over ``files`` files, and return the folder as text."""
+    """Add the rows to each dataset, dealt over ``files`` new files, and return the folder as text."""
     for name, rows in datasets.items():
-        (folder / f"{name}.parquet").mkdir(parents=True)
+        dataset = folder / f"{name}.parquet"
+        dataset.mkdir(parents=True, exist_ok=True)
+        earlier = len(list(dataset.iterdir()))
         for part in range(files):
             table = pa.Table.from_pylist(list(rows[part::files]), to_arrow_schema(DATASETS[name]))
-            pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
+            pq.write_table(table, dataset / f"part-{earlier + part}.parquet")
     return str(folder)
 
 

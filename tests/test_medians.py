@@ -53,6 +53,14 @@ def test_dense_median_for_any_chunk(make, seed, chunk):
     assert_same_rows(medians, counts_and_medians(rows))
 
 
+def test_dense_median_of_chunks_that_span_arrow_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = random_series(5, [timedelta(0), HOUR])
+    medians = with_dense_median(session.createDataFrame(rows, SERIES_SCHEMA), "time", "value", keys=["key"])
+    assert_same_rows(medians, counts_and_medians(rows))
+
+
 @pytest.mark.parametrize(("max_rows", "seconds"), [(8, [0, 60, 900]), (24, [0, 0, 0, 0, 1, 3600]), (40, [400])])
 def test_dense_median_of_frames_that_exceed_a_task(make, max_rows, seconds):
     rows = random_series(max_rows, [timedelta(seconds=step) for step in seconds])

@@ -12,9 +12,10 @@ from galebook.schemas import DATASETS
 from galebook.sources.datasets import stream_dataset
 from galebook.sources.views_sql import READINGS
 from galebook.streaming import forecasts_sql, meters_sql, orders_sql
-from galebook.streaming.forecasts import CleanForecasts, RollingMedians
+from galebook.streaming.forecasts import CleanForecasts, RollingMedians, stream_rolling_median
 from galebook.streaming.meters import GapFills, HalfHourPower, MeterSilences
 from galebook.streaming.orders import DailyTotals, SlotPositions, position_events
+from tests.awkward import awkward_datasets, write_datasets
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.series import at
 from tests.stops import stopped_at_commit
@@ -74,6 +75,13 @@ def test_slot_positions_follow_two_streams(spark, awkward_dir, out_dir, stream):
     assert_matches_sql(job.catch_up(events), orders_sql.SLOT_POSITIONS_SQL, awkward_dir)
 
 
+def test_a_job_continues_with_the_files_that_have_arrived_since(spark, tmp_path, out_dir):
+    rows = sorted(awkward_datasets()["site_forecast_raw"], key=lambda row: row["received_at"])
+    for arrived in (rows[:400], rows[400:]):
+        data_dir = write_datasets(tmp_path / "data", {"site_forecast_raw": arrived})
+        assert_matches_sql(stream_rolling_median(spark, data_dir, out_dir), forecasts_sql.SITE_MEDIANS_SQL, data_dir)
+
+
 def test_a_gap_waits_for_its_end_and_is_revised_by_a_late_reading(spark, out_dir, readings):
     def fills_after(batch, *rows):
         job = GapFills(spark, out_dir)

@@ -69,6 +69,16 @@ def test_changes_that_pile_up_are_folded(table, make, monkeypatch):
     assert_same_rows(table.read(), [(1, "z"), (2, "b"), (None, "c")])
 
 
+def test_a_folded_dated_table_keeps_its_rows_and_remembers_its_batches(spark, out_dir, make):
+    rows = make("key int, time timestamp_ntz", [(1, datetime(2021, 1, 5)), (2, datetime(2021, 2, 5)), (3, None)])
+    table = DatedTable(spark, out_dir, ["key"], "time")
+    table.upsert(rows, batch=0)
+    table.upsert(rows.limit(0), batch=1, remove=rows.where("key = 2"))
+    table.compact()
+    table.upsert(rows, batch=0)
+    assert_same_rows(table.matching(rows), rows.where("key != 2"))
+
+
 def test_a_dated_table_reads_only_the_days_concerned(spark, out_dir, make):
     times = [datetime(2021, 1, 5, 1), datetime(2021, 1, 5, 23), datetime(2021, 1, 6), datetime(2021, 2, 5), None]
     rows = make("key int, time timestamp_ntz", enumerate(times))
