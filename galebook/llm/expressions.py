@@ -1,0 +1,39 @@
+"""Building blocks for operators that are written with Spark's array functions alone."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once even where ``body`` uses it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it, in logarithmically many passes of doubling reach."""
+
+    def extend(combined: Column, reach: Column) -> Column:
+        return F.transform(
+            combined, lambda value, at: F.when(at >= reach, combine(combined[at - reach], value)).otherwise(value)
+        )
+
+    return let(values, lambda array: F.aggregate(_powers_of_two(F.size(array)), array, extend))
+
+
+def count_below(ascending: Column, limit: Column) -> Column:
+    """How many elements of a sorted array are less than ``limit``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < limit, count + step).otherwise(count)
+
+    return F.aggregate(F.reverse(_powers_of_two(F.size(ascending))), F.lit(0), advance)
+
+
+def _powers_of_two(limit: Column) -> Column:
+    """1, 2, 4 and so on, at least up to ``limit``."""
+    powers = F.array(*(F.lit(1 << exponent) for exponent in range(31)))
+    return F.slice(powers, 1, F.log2(limit + 1.5).cast("int") + 1)
