@@ -54,7 +54,8 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return checkpoint(rows)
+        # A query reads the setting when it is made.
+        return checkpoint(rows.select("*"))
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
