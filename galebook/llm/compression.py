@@ -27,7 +27,9 @@ def train_dictionary(windows: Sequence[bytes], size: int = DICTIONARY_BYTES) ->
     if not windows:
         return b""
     samples = [b" " + window + b" " for window in windows] * (2 + _FEWEST_SAMPLES // len(windows))
-    return zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=MIN_MATCH, split_point=1.0).as_bytes()
+    trained = zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=MIN_MATCH, split_point=1.0)
+    # No match starts in the last bytes of a dictionary, which is where the trainer puts the best ones.
+    return trained.as_bytes() + b"\xff" * 8
 
 
 def compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
