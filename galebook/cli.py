@@ -60,6 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table")
     show.set_defaults(command=_show)
 
+    folders = commands.add_parser("folders", help="list the Parquet folders of a stored table, for other tools")
+    folders.add_argument("table")
+    folders.set_defaults(command=_list_folders)
+
     unused = commands.add_parser("unused", help="list the folders of a stored table that may be expired")
     unused.add_argument("table")
     unused.set_defaults(command=_list_unused)
@@ -101,7 +105,9 @@ def _run_job(arguments: argparse.Namespace) -> None:
     spark = build_session(f"galebook {arguments.name}")
     result = job(spark, arguments.data, **({"out_dir": arguments.out} if arguments.out else {}))
     if arguments.save:
-        result = Table(spark, arguments.save).replace(result)
+        table = Table(spark, arguments.save)
+        table.replace(result)
+        result = table.read()
     result.show()
 
 
@@ -109,6 +115,11 @@ def _show(arguments: argparse.Namespace) -> None:
     Table(build_session(), arguments.table).read().show()
 
 
+def _list_folders(arguments: argparse.Namespace) -> None:
+    for folder in Table(build_session(), arguments.table).folders():
+        print(folder)
+
+
 def _list_unused(arguments: argparse.Namespace) -> None:
     for folder in Table(build_session(), arguments.table).unused_folders():
         print(folder)

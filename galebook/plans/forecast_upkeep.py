@@ -15,8 +15,8 @@ from galebook.operators.batches import BACKLOG_BATCHES, in_arrival_batches
 from galebook.operators.frames import with_rolling_medians
 from galebook.operators.latest import latest_per_key
 from galebook.schemas import SLOT
-from galebook.sinks.merging import FramesReaching, append_unseen, extend_groups
-from galebook.sinks.table import DatedTable, Table
+from galebook.sinks.merging import FramesReaching, append, extend_groups, stored_around, unseen, upsert
+from galebook.sinks.table import Table, by_day, by_id_range, by_month
 from galebook.sources.datasets import read_dataset
 from galebook.sources.feed import ISSUE_ORDER, MEASURES, ROW_ORDER, SITE_SLOT, greatest_by_slot, timed_feed
 from galebook.workspace import checkpoint, output_folder
@@ -26,18 +26,18 @@ class SiteSeries:
     """One current row per site and slot, the versions behind it, and the rows without a readable slot."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.current = DatedTable(spark, f"{folder}/site_series", SITE_SLOT, "slot")
-        self.versions = DatedTable(spark, f"{folder}/site_versions", ["row_id"], "slot")
-        self.rejected = Table(spark, f"{folder}/rows_without_slot", ["row_id"])
+        self.current = Table(spark, f"{folder}/site_series", SITE_SLOT, by_day("slot"))
+        self.versions = Table(spark, f"{folder}/site_versions", ["row_id"], by_day("slot"))
+        self.rejected = Table(spark, f"{folder}/rows_without_slot", ["row_id"], by_id_range("row_id"))
 
     def merge(self, raw: DataFrame) -> None:
         """Record a batch of feed rows, and pick the winner again for each slot that it concerns."""
-        append_unseen(self.rejected, raw.where(feed_time(SLOT).isNull()))
+        append(self.rejected, unseen(self.rejected, raw.where(feed_time(SLOT).isNull())))
         rivals = extend_groups(self.versions, timed_feed(raw, "site_id", *ROW_ORDER, *MEASURES), SITE_SLOT)
         slots = rivals.groupBy("slot", "site_id").agg(
             F.max(F.struct(*ROW_ORDER, *MEASURES)).alias("winner"), F.count("*").alias("version_count")
         )
-        self.current.upsert(slots.select(*SITE_SLOT, "winner.*", "version_count"))
+        upsert(self.current, slots.select(*SITE_SLOT, "winner.*", "version_count"))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -63,8 +63,8 @@ class NationalSeries:
     """The national series, in which each value comes from the newest issue that brought one."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.series = Table(spark, f"{folder}/national_series", ["slot"])
-        self.issues = DatedTable(spark, f"{folder}/national_issues", ["update_id"], "slot")
+        self.series = Table(spark, f"{folder}/national_series", ["slot"], by_month("slot"))
+        self.issues = Table(spark, f"{folder}/national_issues", ["update_id"], by_day("slot"))
 
     def start_from(self, raw: DataFrame) -> None:
         """Store the series of the raw forecast, unless there is one."""
@@ -82,9 +82,9 @@ class NationalSeries:
         issued = issues.groupBy("slot").agg(
             *newest, F.count("*").alias("update_count"), F.max("received_at").alias("last_update_at")
         )
-        merged = issued.join(self.series.read().select("slot", *MEASURES), "slot", "left")
+        merged = issued.join(stored_around(self.series, issues).select("slot", *MEASURES), "slot", "left")
         values = (F.coalesce(f"issued_{name}", name).alias(name) for name in MEASURES)
-        self.series.upsert(merged.select("slot", *values, "update_count", "last_update_at"))
+        upsert(self.series, merged.select("slot", *values, "update_count", "last_update_at"))
 
     def read(self) -> DataFrame:
         """One row per slot."""
@@ -107,7 +107,7 @@ class OutturnMedians:
     """The national outturn and its rolling six-hour median, as first published and as corrected."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, f"{folder}/outturn_medians", ["slot"])
+        self.table = Table(spark, f"{folder}/outturn_medians", ["slot"], by_month("slot"))
 
     def start_from(self, raw: DataFrame) -> None:
         """Store the medians before corrections, unless there are medians."""
@@ -122,7 +122,7 @@ class OutturnMedians:
             self.table.replace(self._with_medians(values))
 
     def correct(self, updates: DataFrame) -> None:
-        """Apply a batch of issues. Only frames that they reach are computed, and only changes are written."""
+        """Apply a batch of issues. Only frames that they reach are computed, and only changed rows are replaced."""
         issues = timed_feed(updates, *ISSUE_ORDER, "outturn")
         # An issue without an outturn makes its slot known, but ranks below every correction.
         ranks = {name: F.when(F.col("outturn").isNotNull(), F.col(name)) for name in ISSUE_ORDER}
@@ -139,7 +139,7 @@ class OutturnMedians:
         )
         restated = reached.affected(self._with_medians(values))
         changed = "stored IS NULL OR (update_id, new_median) != (stored.update_id, stored.new_median)"
-        self.table.upsert(restated.where(changed).drop("stored"))
+        upsert(self.table, restated.where(changed).drop("stored"))
 
     def restatements(self) -> DataFrame:
         """The slots whose median the corrections have changed."""

@@ -1,12 +1,13 @@
 """Keep stored order tables current as new pages arrive.
 
-Every merge compares a batch with what is stored and writes only the difference. So batches may be
+Every merge compares a batch with what is stored and applies only the difference. So batches may be
 cut anywhere, repeated or reordered, and after a stop the unfinished batch is simply merged again.
+Records are stored by ranges of their id, and a batch reads and writes only the ranges of its records.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,15 @@ from galebook.operators.joins import join_lookup
 from galebook.operators.latest import without_copies
 from galebook.operators.series import ChunkedSeries
 from galebook.schemas import ORDER_FIELDS, RAW_ORDER_TYPES
-from galebook.sinks.merging import extend_groups, newer_than_stored
-from galebook.sinks.table import Table
+from galebook.sinks.merging import extend_groups, newer_than_stored, stored_around, upsert
+from galebook.sinks.table import Layout, Table, by_id_range
 from galebook.sources.datasets import read_dataset
 from galebook.sources.orders import SIGHTING_ORDER, order_column, page_sightings, with_record_fields
 from galebook.workspace import checkpoint, output_folder
 
+BY_RECORD = by_id_range("record_id")
+BY_DELIVERY_DATE = Layout("delivery_date", "delivery_date")
+
 
 def _archived_sightings(records: DataFrame) -> DataFrame:
     """Archived records as sightings without a place in the pages, which sorts before any page."""
@@ -41,7 +45,7 @@ class CurrentOrders:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, f"{folder}/current_orders", key=["record_id"])
+        self.table = Table(spark, f"{folder}/current_orders", ["record_id"], BY_RECORD)
 
     def start_from(self, records: DataFrame) -> None:
         """Store the archive as the starting table, unless there is one."""
@@ -57,7 +61,7 @@ class CurrentOrders:
         newer = newer.withColumn("archived_digest", remembered.otherwise(F.col("stored.archived_digest")))
         archived = F.col("archived_digest")
         outcome = F.when(archived.isNull(), "inserted").when(archived == digest(RAW_ORDER_TYPES), "unchanged")
-        self.table.upsert(newer.withColumn("outcome", outcome.otherwise("updated")).drop("stored"))
+        upsert(self.table, newer.withColumn("outcome", outcome.otherwise("updated")).drop("stored"))
 
     def read(self) -> DataFrame:
         """One row per record."""
@@ -101,8 +105,8 @@ class OrderHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.sightings = Table(spark, f"{folder}/order_sightings", key=["record_id", "page_id", "list_position"])
-        self.versions = Table(spark, f"{folder}/order_versions", key=["record_id", "version_no"])
+        self.sightings = Table(spark, f"{folder}/order_sightings", ["record_id", "page_id", "list_position"], BY_RECORD)
+        self.versions = Table(spark, f"{folder}/order_versions", ["record_id", "version_no"], BY_RECORD)
 
     def extend(self, pages: DataFrame, archive: DataFrame | None = None) -> None:
         """Add ``pages``, and any ``archive``, and rewrite the history of just the records in them."""
@@ -113,7 +117,7 @@ class OrderHistory:
         arrivals = seen.select(*fields, digest(RAW_ORDER_TYPES).alias("digest"))
         concerned = extend_groups(self.sightings, arrivals, ["record_id"])
         # A further sighting never lowers the number of versions, so no stored version is left over.
-        self.versions.upsert(versions_of(concerned))
+        upsert(self.versions, versions_of(concerned))
 
     def read(self) -> DataFrame:
         """One row per record and version."""
@@ -133,38 +137,45 @@ def order_version_history(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 class DailyVolume:
-    """Orders and volume per delivery date, and a ledger of what each record adds to them."""
+    """Orders and volume per delivery date, and a ledger of what each record adds to them.
+
+    A day also keeps the ``shares`` that the ranges of the ledger have in it. So a refresh recounts only
+    the ranges that change, and unlike subtracting old volumes, that lets no rounding error build up.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.ledger = Table(spark, f"{folder}/volume_ledger", key=["record_id"])
+        self.ledger = Table(spark, f"{folder}/volume_ledger", ["record_id"], BY_RECORD)
         self.baseline = Table(spark, f"{folder}/archived_daily_volume")
-        self.totals = Table(spark, f"{folder}/daily_volume", key=["delivery_date"])
+        self.totals = Table(spark, f"{folder}/daily_volume", ["delivery_date"], BY_DELIVERY_DATE)
 
     def start_from(self, records: DataFrame) -> None:
         """Store the totals of the archive, unless there are totals."""
         if not self.totals.exists():
-            ledger = self.ledger.replace(without_copies(self._entries(_archived_sightings(records)), "record_id"))
-            self.totals.replace(self.baseline.replace(self._per_day(ledger)))
+            self.ledger.replace(without_copies(self._entries(_archived_sightings(records)), "record_id"))
+            self.baseline.replace(self._per_day(self._shares(self.ledger.read())))
+            self.totals.replace(self.baseline.read())
 
     def refresh(self, pages: DataFrame) -> None:
-        """Recount the days that records of ``pages`` enter or leave. No other day is written."""
+        """Recount the days that records of ``pages`` enter or leave. No other day is read or written."""
         sightings = page_sightings(with_record_fields(pages, "record_id", "DeliveryStart", "ExecutedVolume"))
-        entries = checkpoint(self._entries(sightings))
-        newer = checkpoint(newer_than_stored(self.ledger, entries, SIGHTING_ORDER))
-        days = checkpoint(
-            entries.select("delivery_date").union(newer.select("stored.delivery_date")).dropna().distinct()
+        newer = checkpoint(newer_than_stored(self.ledger, self._entries(sightings), SIGHTING_ORDER))
+        entered_or_left = newer.select("delivery_date").union(newer.select("stored.delivery_date")).dropna()
+        days, ranges = self.totals.partitions_of(entered_or_left), self.ledger.partitions_of(newer)
+
+        unamended = join_lookup(self.ledger.read(ranges), newer.select("record_id"), ["record_id"], "left_anti")
+        recounted = self._shares(unamended.unionByName(newer.drop("stored")))
+        stored = self.totals.read(days).select("delivery_date", F.inline("shares"))
+        shares = stored.where(~F.col("range").cast("string").isin(ranges)).unionByName(
+            recounted.where(F.col("delivery_date").cast("string").isin(days))
         )
-        stored = self.ledger.matching(days, ["delivery_date"])
-        unamended = join_lookup(stored, newer.select("record_id"), ["record_id"], "left_anti")
-        recounted = checkpoint(self._per_day(unamended.unionByName(newer.drop("stored"))))
+        self.totals.replace_partitions(self._per_day(shares), days)
         # The ledger goes last: until it changes, a repeated refresh still finds the days that were left.
-        self.totals.upsert(recounted, remove=days.join(recounted, "delivery_date", "left_anti"))
-        self.ledger.upsert(newer.drop("stored"))
+        upsert(self.ledger, newer.drop("stored"))
 
     def changes(self) -> DataFrame:
         """Each day's totals in the archive and now."""
         before, after = (
-            table.read().toDF("delivery_date", f"orders_{side}", f"volume_{side}")
+            table.read().selectExpr("delivery_date", f"order_count AS orders_{side}", f"volume AS volume_{side}")
             for side, table in (("before", self.baseline), ("after", self.totals))
         )
         days = before.join(after, "delivery_date", "full").fillna(0)
@@ -176,9 +187,16 @@ class DailyVolume:
         return sightings.select("record_id", *SIGHTING_ORDER, day, order_column("volume").alias("volume"))
 
     @staticmethod
-    def _per_day(entries: DataFrame) -> DataFrame:
-        days = entries.where("delivery_date IS NOT NULL").groupBy("delivery_date")
-        return days.agg(F.count("*").alias("order_count"), F.expr("coalesce(sum(volume), 0) AS volume"))
+    def _shares(entries: DataFrame) -> DataFrame:
+        dated = entries.where("delivery_date IS NOT NULL")
+        shares = dated.groupBy("delivery_date", F.expr(BY_RECORD.expression).alias("range"))
+        return shares.agg(F.count("*").alias("order_count"), F.expr("coalesce(sum(volume), 0) AS volume"))
+
+    @staticmethod
+    def _per_day(shares: DataFrame) -> DataFrame:
+        sums = ("order_count", "volume")
+        listed = F.collect_list(F.struct("range", *sums)).alias("shares")
+        return shares.groupBy("delivery_date").agg(*(F.sum(name).alias(name) for name in sums), listed)
 
 
 def refresh_daily_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -197,16 +215,19 @@ class OrderArchive:
     """The raw records in one folder per ``delivery_date``, so that a day can be read or rewritten alone."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, f"{folder}/orders_by_day", partition_by=["delivery_date"])
+        self.table = Table(spark, f"{folder}/orders_by_day", layout=BY_DELIVERY_DATE)
 
     def write(self, records: DataFrame) -> DataFrame:
         """Replace the whole archive, and return it as stored."""
-        return self.table.replace(self._by_day(records))
+        self.table.replace(self._by_day(records))
+        return self.read()
 
     def backfill(self, records: DataFrame, first_day: date, last_day: date) -> None:
         """Replace the days in this range, ends included, by what ``records`` hold for them, if anything."""
-        days = f"delivery_date BETWEEN DATE '{first_day.isoformat()}' AND DATE '{last_day.isoformat()}'"
-        self.table.replace_where(self._by_day(records), days)
+        days = {str(first_day + timedelta(offset)) for offset in range((last_day - first_day).days + 1)}
+        rows = self._by_day(records).where(F.col("delivery_date").between(first_day, last_day))
+        self.table.create(rows.schema)
+        self.table.replace_partitions(rows, days)
 
     def read(self) -> DataFrame:
         """All records. A filter on ``delivery_date`` reads only the folders that it selects."""
@@ -216,8 +237,7 @@ class OrderArchive:
     def _by_day(records: DataFrame) -> DataFrame:
         dated = records.withColumn("delivery_date", F.to_date(order_column("delivery_start")))
         # With the date in the identity, a backfill shuffles only its own days.
-        # Rebalancing gives a small day one file, and splits a crowded day over many tasks.
-        return without_copies(dated, "record_id", "delivery_date").hint("rebalance", "delivery_date")
+        return without_copies(dated, "record_id", "delivery_date")
 
 
 def archive_orders_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Merges whose result does not depend on how rows are batched, repeated or ordered."""
+"""Merges into stored tables. Each reads and rewrites only the partitions that its rows fall in.
+
+The partition of a key must never change. A merge that names a ``batch`` is skipped if the table has
+just taken that batch.
+"""
 
 from __future__ import annotations
 
@@ -9,30 +13,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galebook.functions.calendar import period_number, period_start
-from galebook.operators.joins import join_lookup, join_null_safe
+from galebook.operators.joins import broadcast_if_small, join_lookup, join_null_safe
 from galebook.operators.latest import latest_per_key, without_copies
 from galebook.sinks.table import Table
 from galebook.workspace import checkpoint
 
 
-def append_unseen(table: Table, rows: DataFrame, batch: int | None = None) -> DataFrame:
-    """Add, once each, the rows whose key is not stored yet. Rows with one key have to be copies."""
-    unseen = without_copies(rows, *table.key)
-    if table.exists():
-        unseen = checkpoint(unseen)
-        unseen = join_null_safe(unseen, table.matching(unseen), table.key, "left_anti")
-    return table.append(unseen, batch)
+def stored_around(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows of the partitions that ``rows`` fall in."""
+    return table.read(table.partitions_of(rows))
+
+
+def matching(table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """The stored rows that agree with one of ``rows`` in ``on``, by default in the key. ``rows`` is read twice."""
+    if on:
+        return join_lookup(stored_around(table, rows), rows.select(*on).distinct(), on, "left_semi")
+    keys = broadcast_if_small(rows.select(*table.key))
+    return join_null_safe(stored_around(table, rows), keys, table.key, "left_semi")
+
+
+def append(table: Table, rows: DataFrame, batch: str | None = None) -> None:
+    """Add ``rows``, which are read twice."""
+    if not table.exists():
+        table.replace(rows, batch)
+    elif not table.took(batch):
+        partitions = table.partitions_of(rows)
+        table.replace_partitions(table.read(partitions).unionByName(rows), partitions, batch)
+
+
+def upsert(table: Table, rows: DataFrame, batch: str | None = None, remove: DataFrame | None = None) -> None:
+    """Drop the keys of ``remove``, and then insert or replace ``rows`` by key."""
+    if not table.exists():
+        table.replace(rows, batch)
+    elif not table.took(batch):
+        rows = checkpoint(rows)
+        changed = rows if remove is None else rows.unionByName(remove, allowMissingColumns=True)
+        partitions, keys = table.partitions_of(changed), broadcast_if_small(changed.select(*table.key))
+        unchanged = join_null_safe(table.read(partitions), keys, table.key, "left_anti")
+        table.replace_partitions(unchanged.unionByName(rows), partitions, batch)
+
+
+def unseen(table: Table, rows: DataFrame) -> DataFrame:
+    """Once each, the rows whose key is not stored yet, as a checkpoint. Rows with one key have to be copies."""
+    arrivals = checkpoint(without_copies(rows, *table.key))
+    if not table.exists():
+        return arrivals
+    return checkpoint(join_null_safe(arrivals, matching(table, arrivals), table.key, "left_anti"))
 
 
 def extend_groups(table: Table, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Do :func:`append_unseen`, and return all that is now stored for each ``group`` among ``rows``."""
-    arrivals = without_copies(rows, *table.key)
+    """Append the :func:`unseen` rows, and return all that is now stored for each ``group`` among ``rows``."""
+    arrivals = checkpoint(without_copies(rows, *table.key))
     if not table.exists():
-        return table.append(arrivals)
-    arrivals = checkpoint(arrivals)
+        append(table, arrivals)
+        return arrivals
     # A copy belongs to the group of its original, so one look into the table finds both.
-    known = checkpoint(table.matching(arrivals, group))
-    return known.unionByName(table.append(join_null_safe(arrivals, known, table.key, "left_anti")))
+    known = checkpoint(matching(table, arrivals, group))
+    added = checkpoint(join_null_safe(arrivals, known, table.key, "left_anti"))
+    append(table, added)
+    return known.unionByName(added)
 
 
 def newer_than_stored(table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -44,22 +83,17 @@ def newer_than_stored(table: Table, rows: DataFrame, order: Sequence[str]) -> Da
     if not table.exists():
         return latest
     latest = checkpoint(latest)
-    stored = table.matching(latest).select(*table.key, F.struct("*").alias("stored"))
+    stored = matching(table, latest).select(*table.key, F.struct("*").alias("stored"))
     newer = F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
     return latest.join(stored, table.key, "left").where(newer).select(*rows.columns, "stored")
 
 
-def upsert_newer(table: Table, rows: DataFrame, order: Sequence[str], batch: int | None = None) -> DataFrame:
-    """Store the rows that are :func:`newer_than_stored`."""
-    return table.upsert(newer_than_stored(table, rows, order).drop("stored"), batch)
-
-
 def accumulate(
-    table: Table, amounts: DataFrame, combiners: Mapping[str, Callable[[str], Column]], batch: int
+    table: Table, amounts: DataFrame, combiners: Mapping[str, Callable[[str], Column]], batch: str | None = None
 ) -> None:
-    """Fold ``amounts`` into the stored row of their key, each column by its combiner, such as ``sum``.
+    """Fold ``amounts`` into the stored row of their key, each column by its combiner.
 
-    Adding twice would be wrong, so this merge needs the number of its batch.
+    With a combiner such as ``sum``, folding twice would be wrong, so the ``batch`` has to be named.
     """
 
     def combined(rows: DataFrame) -> DataFrame:
@@ -68,8 +102,8 @@ def accumulate(
     totals = combined(amounts)
     if table.exists():
         totals = checkpoint(totals)
-        totals = combined(totals.unionByName(table.matching(totals)))
-    table.upsert(totals, batch)
+        totals = combined(totals.unionByName(matching(table, totals)))
+    upsert(table, totals, batch)
 
 
 class FramesReaching:
@@ -86,7 +120,7 @@ class FramesReaching:
     def inputs(self, table: Table) -> DataFrame:
         """The stored rows that the frames draw on."""
         periods = self._periods(-1, 1)
-        nearby = table.read_around(periods.select(period_start("_period", self._span).alias(self._time)))
+        nearby = stored_around(table, periods.select(period_start("_period", self._span).alias(self._time)))
         return self._within(nearby, periods)
 
     def affected(self, rows: DataFrame) -> DataFrame:

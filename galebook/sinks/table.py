@@ -1,215 +1,176 @@
-"""Parquet tables that a stopped job cannot leave half written.
+"""Parquet tables whose partitions are replaced all at once.
 
-Spark's ``overwrite`` mode deletes the old rows before the new ones exist, and cannot write to a path
-that the same query reads. So each change is written, by Spark's own writer, to a new folder, and
-takes effect when a small marker file for it appears. A stopped job leaves at most a folder that nobody
-reads. Nothing is ever deleted. A table has one writer at a time.
+Spark's ``overwrite`` mode deletes the old rows before the new ones exist. So Spark's writer puts the
+changed partitions in a new folder, and they take effect when a numbered marker file appears. The newest
+marker alone names the folders that make up the table, and these are plain Parquet. A stopped job leaves
+at most a folder that nobody reads. Nothing is ever deleted, and a table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galebook.filesystem import FileSystem
 from galebook.operators.conform import without_rows
-from galebook.operators.joins import Lookup, broadcast_if_small, join_lookup, join_null_safe
-from galebook.operators.latest import latest_per_key
 
 log = logging.getLogger(__name__)
 
-CHANGES_BEFORE_REWRITE = 16
-LAYOUT_COLUMNS = ("_month", "_day")
+IDS_PER_RANGE = 1 << 20
+MAX_ID_RANGES = 4096
+# How Spark names the folder of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class Commit:
-    """The content of a marker: how the rows in one folder change the table."""
+class Layout:
+    """One folder ``column=value`` for each value of the SQL ``expression``, which is a date or a number."""
+
+    column: str
+    expression: str
+
+
+def by_day(time: str) -> Layout:
+    """For tables that grow with the number of sites or orders. The calendar bounds the partitions."""
+    return Layout("_day", f"to_date({time})")
+
+
+def by_month(time: str) -> Layout:
+    """For tables with at most one row per minute."""
+    return Layout("_month", f"trunc({time}, 'month')")
+
+
+def by_id_range(number: str, width: int = IDS_PER_RANGE) -> Layout:
+    """Neighbouring ids lie together. The ranges wrap around, so that scattered ids cannot make endless folders."""
+    return Layout("_range", f"pmod({number} div {width}, {MAX_ID_RANGES})")
+
+
+@dataclass(frozen=True)
+class Marker:
+    """All there is to know of a table: its columns, the folder of each partition, and the last batch it took."""
 
-    folder: str
-    action: str
     schema: dict
-    key: list[str]
-    size: int
-    batch: int | None
-    condition: str | None
+    layout: dict | None
+    folders: dict[str, str]
+    batch: str | None
 
 
 class Table:
-    """The table stored under ``path``, in which ``key`` identifies a row. A reader needs only the path.
-
-    Every write returns the rows that it stored, read back. A write that names a ``batch`` happens
-    once: repeated, it only returns the rows of the first time.
-    """
+    """The table under ``path``, in which ``key`` identifies a row. A reader needs only the path."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Layout | None = None) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._partition_by = list(partition_by)
+        self.layout = layout
         self._files = FileSystem(spark, path)
-        # The underscore makes a plain Parquet read of the table's path fail, rather than mix old and new rows.
+        # The underscore keeps a Parquet read of the table's whole path from mixing old and new rows.
         self._data = f"{path}/_data"
-        self._known_commits: list[Commit] = []
+        self._version = 0
+        self._marker: Marker | None = None
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._commits())
+        """Whether anything has been written."""
+        return self._newest() is not None
+
+    def took(self, batch: str | None) -> bool:
+        """Whether the last write was that of ``batch``."""
+        return batch is not None and self.exists() and self._current().batch == batch
+
+    def partitions(self) -> set[str]:
+        """The values of the stored partitions, as text."""
+        return set(self._current().folders)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` fall in. The layout bounds their number, however many rows there are."""
+        values = rows.selectExpr(f"coalesce(string({self.layout.expression}), '{NULL_PARTITION}')")
+        return {value for (value,) in values.distinct().collect()}
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that hold the table now, or just these ``partitions`` of it."""
+        stored = self._current().folders.items()
+        return [f"{self._data}/{folder}" for value, folder in stored if partitions is None or value in partitions]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some ``partitions``, as one scan."""
+        schema, folders = StructType.fromJson(self._current().schema), self.folders(partitions)
+        if not folders:
+            return without_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*folders)
+        return rows.selectExpr(*("`{}`".format(name.replace("`", "``")) for name in schema.names))
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
         if not self.exists():
-            self.replace(without_rows(self.spark, schema))
+            self._publish(schema, {}, None)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        return self._commit("replace", rows, batch)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add ``rows``."""
-        return self._commit("append", rows, batch)
-
-    def upsert(self, rows: DataFrame, batch: int | None = None, remove: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows`` by key, and drop the keys in ``remove``. Only these are written."""
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to match rows by")
-        changes = rows.withColumn("_removed", F.lit(False))
-        if remove is not None:
-            removals = remove.select(*self.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        return _kept(self._commit("upsert", changes, batch))
-
-    def replace_where(self, rows: DataFrame, condition: str) -> DataFrame:
-        """Replace the stored rows that fit the SQL ``condition`` by those of ``rows`` that fit it."""
-        return self._commit("replace_where", rows.where(condition), condition=condition)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(F.lit(True))
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least those current rows that could match one of ``rows``."""
-        return self.read()
-
-    def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The current rows that agree with one of ``rows`` in ``on``, by default in the key."""
-        if on:
-            return join_lookup(self.read_around(rows), rows.select(*on).distinct(), on, "left_semi")
-        return Lookup(rows.select(*self.key), self.key, rows_per_shard=None).join(self.read_around(rows), "left_semi")
-
-    def compact(self) -> None:
-        """Fold all changes into one folder, which makes reading cheaper."""
-        self.replace(self.read())
+        self._publish(rows.schema, self._write(rows), batch)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch: str | None = None) -> None:
+        """Make ``rows``, which have to lie in ``partitions``, all that those hold. No other folder is touched."""
+        marker = self._current()
+        if marker.layout != asdict(self.layout):
+            raise ValueError(f"{self.path} is laid out as {marker.layout}; replace it whole to change that")
+        written = self._write(rows) if partitions else {}
+        if strays := written.keys() - set(partitions):
+            raise ValueError(f"Rows for {self.path} lie outside the replaced partitions, such as in {min(strays)}")
+        kept = {value: folder for value, folder in marker.folders.items() if value not in partitions}
+        self._publish(rows.schema, kept | written, batch)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and unfinished commits. They may be expired after a job has ended well."""
-        live = {commit.folder for commit in self._live_commits()}
-        folders = [
-            f"{commit}/{attempt}"
-            for commit in self._files.names_in(self._data)
-            for attempt in self._files.names_in(f"{self._data}/{commit}")
-        ]
-        return [f"{self._data}/{folder}" for folder in sorted(folders) if folder not in live]
-
-    def _read(self, wanted: Column) -> DataFrame:
-        """Apply the commits in order, reading neighbours of one kind in a single scan."""
-        commits = self._live_commits()
-        if not commits:
+        """The folders of replaced partitions and unfinished writes. They may be expired after a job has ended well."""
+        live = set(self._current().folders.values())
+        partly_live = {folder.partition("/")[0] for folder in live}
+        unused = []
+        for write in set(self._files.names_in(self._data)) - live:
+            unused += set(self._partitions_in(write).values()) - live if write in partly_live else [write]
+        return [f"{self._data}/{folder}" for folder in sorted(unused)]
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        write = f"write={uuid.uuid4()}"
+        if self.layout is None:
+            rows.write.parquet(f"{self._data}/{write}")
+            return {"": write}
+        # Rebalancing gives a small partition one file, and splits a crowded one over many tasks.
+        placed = rows.withColumn(self.layout.column, F.expr(self.layout.expression))
+        placed.hint("rebalance", self.layout.column).write.parquet(f"{self._data}/{write}", None, self.layout.column)
+        return self._partitions_in(write)
+
+    def _partitions_in(self, write: str) -> dict[str, str]:
+        names = self._files.names_in(f"{self._data}/{write}")
+        return {name.partition("=")[2]: f"{write}/{name}" for name in names if "=" in name}
+
+    def _publish(self, schema: StructType, folders: dict[str, str], batch: str | None) -> None:
+        self._newest()
+        marker = Marker(schema.jsonValue(), self.layout and asdict(self.layout), folders, batch)
+        self._files.publish_text(self._marker_path(self._version + 1), json.dumps(asdict(marker), sort_keys=True))
+        self._version, self._marker = self._version + 1, marker
+        log.info("%s: version %d has %d folders", self.path, self._version, len(folders))
+
+    def _current(self) -> Marker:
+        if (marker := self._newest()) is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        current = None
-        for (action, condition), neighbours in itertools.groupby(commits, lambda c: (c.action, c.condition)):
-            run = list(neighbours)
-            rows, key = self._scan(run[-1:] if condition else run, wanted), run[-1].key
-            if current is not None and action == "upsert":
-                current = join_null_safe(current, broadcast_if_small(rows.select(*key)), key, "left_anti")
-            elif current is not None and condition:
-                current = current.where(f"({condition}) IS NOT TRUE")
-            if action == "upsert":
-                rows = _kept(latest_per_key(rows, key, ["commit"]) if len(run) > 1 else rows)
-            current = rows.drop("commit") if current is None else current.unionByName(rows.drop("commit"))
-        return current
-
-    def _scan(self, commits: Sequence[Commit], wanted: Column) -> DataFrame:
-        schema = StructType.fromJson(commits[-1].schema).add("commit", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        rows = reader.parquet(*(f"{self._data}/{commit.folder}" for commit in commits)).where(wanted)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names if name not in LAYOUT_COLUMNS))
-
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """The rows as they go to disk."""
-        return rows
-
-    def _commit(
-        self, action: str, rows: DataFrame, batch: int | None = None, condition: str | None = None
-    ) -> DataFrame:
-        earlier = self._commits()
-        commit = next((done for done in earlier if batch is not None and done.batch == batch), None)
-        if commit is None:
-            number = len(earlier) + 1
-            rows, folder = self._lay_out(rows), f"commit={number}/attempt={uuid.uuid4()}"
-            rows.write.parquet(f"{self._data}/{folder}", partitionBy=self._partition_by)
-            size = self._files.size_of(f"{self._data}/{folder}")
-            commit = Commit(folder, action, rows.schema.jsonValue(), self.key, size, batch, condition)
-            self._files.publish_text(self._marker(number), json.dumps(asdict(commit)))
-            log.info("%s: commit %d (%s, %d bytes)", self.path, number, action, size)
-            self._compact_if_scattered()
-        return self._scan([commit], F.lit(True)).drop("commit")
-
-    def _compact_if_scattered(self) -> None:
-        """Waiting until the changes outweigh the rest keeps the cost per written row constant."""
-        base, *changes = self._live_commits()
-        if len(changes) >= CHANGES_BEFORE_REWRITE and sum(change.size for change in changes) >= base.size:
-            self.compact()
-
-    def _commits(self) -> list[Commit]:
-        while self._files.exists(marker := self._marker(len(self._known_commits) + 1)):
-            self._known_commits.append(Commit(**json.loads(self._files.read_text(marker))))
-        return self._known_commits
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
-        return commits[max((index for index, c in enumerate(commits) if c.action == "replace"), default=0) :]
-
-    def _marker(self, number: int) -> str:
-        return f"{self.path}/_markers/{number}.json"
-
-
-class DatedTable(Table):
-    """A table laid out by the column ``time``, so that a batch reads only the days it concerns.
-
-    Rows lie in one folder per month and are sorted by day, where Parquet's statistics find them.
-    The time of a key must never change.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], time: str) -> None:
-        super().__init__(spark, path, key, partition_by=["_month"])
-        # Days are numbers such as 20210131, and 0 for rows without a time.
-        self._day = F.expr(f"coalesce(year({time}) * 10000 + month({time}) * 100 + day({time}), 0)")
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the days on which ``rows`` lie."""
-        # The calendar bounds this list, however many rows there are.
-        days = {day for (day,) in rows.select(self._day).distinct().collect()}
-        return self._read(_among("_month", {day // 100 for day in days}) & _among("_day", days))
-
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("_day", self._day).withColumn("_month", F.expr("int(_day div 100)"))
-        return dated.sortWithinPartitions("_month", "_day")
-
-
-def _among(column: str, numbers: set[int]) -> Column:
-    return F.expr(f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
-
-
-def _kept(changes: DataFrame) -> DataFrame:
-    return changes.where("NOT _removed").drop("_removed")
+        return marker
+
+    def _newest(self) -> Marker | None:
+        """Find the highest number by doubling and halving steps, and read that one marker."""
+        version, step = self._version, 1
+        while self._files.exists(self._marker_path(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._files.exists(self._marker_path(version + step))
+        if version > self._version:
+            self._version, self._marker = version, Marker(**json.loads(self._files.read_text(self._marker_path(version))))
+        return self._marker
+
+    def _marker_path(self, version: int) -> str:
+        return f"{self.path}/_markers/{version}.json"

@@ -49,5 +49,6 @@ class FolderTarget:
 
 def store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Replace the table ``name`` under ``out_dir`` with ``rows``, and return them as stored."""
-    spark = rows.sparkSession
-    return Table(spark, f"{output_folder(spark, out_dir)}/{name}").replace(rows)
+    target = FolderTarget(rows.sparkSession, out_dir)
+    target.replace(name, rows)
+    return target.read(name)

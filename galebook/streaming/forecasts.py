@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from galebook.functions.calendar import SIX_HOURS, trading_block
 from galebook.functions.values import digest
 from galebook.operators.frames import with_rolling_medians
+from galebook.operators.latest import latest_per_key
 from galebook.schemas import RAW_FEED_TYPES
-from galebook.sinks.merging import FramesReaching, append_unseen, upsert_newer
-from galebook.sinks.table import DatedTable
+from galebook.sinks.merging import FramesReaching, append, newer_than_stored, unseen, upsert
+from galebook.sinks.table import Table, by_day
 from galebook.sources.datasets import stream_dataset
 from galebook.sources.feed import MEASURES, ROW_ORDER, SITE_SLOT, timed_feed, typed_feed, with_slot_text
 from galebook.streaming.job import StreamJob
+from galebook.workspace import checkpoint
 
 
 class CleanForecasts(StreamJob):
@@ -20,11 +22,12 @@ class CleanForecasts(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.table = DatedTable(spark, f"{self.folder}/clean_forecasts", ["site_id", "digest"], "slot")
+        self.table = Table(spark, f"{self.folder}/clean_forecasts", ["site_id", "digest"], by_day("slot"))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: str) -> None:
         raw_text = digest(RAW_FEED_TYPES).alias("digest")
-        append_unseen(self.table, typed_feed(with_slot_text(rows), "site_id", "slot", *MEASURES, raw_text), batch)
+        arrivals = typed_feed(with_slot_text(rows), "site_id", "slot", *MEASURES, raw_text)
+        append(self.table, unseen(self.table, arrivals))
 
     def read(self) -> DataFrame:
         return self.table.read().select("site_id", "slot", trading_block("slot").alias("EFA"), *MEASURES)
@@ -44,18 +47,21 @@ class RollingMedians(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.series = DatedTable(spark, f"{self.folder}/median_inputs", SITE_SLOT, "slot")
-        self.medians = DatedTable(spark, f"{self.folder}/site_medians", SITE_SLOT, "slot")
+        self.series = Table(spark, f"{self.folder}/median_inputs", SITE_SLOT, by_day("slot"))
+        self.medians = Table(spark, f"{self.folder}/site_medians", SITE_SLOT, by_day("slot"))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: str) -> None:
         arrivals = timed_feed(rows, "site_id", *ROW_ORDER, "initial", "outturn")
-        changed = upsert_newer(self.series, arrivals, ROW_ORDER, batch)
-        if self.medians.exists():
+        changed = checkpoint(newer_than_stored(self.series, arrivals, ROW_ORDER).drop("stored"))
+        if self.series.exists():
             frames = FramesReaching(changed, ["site_id"], "slot", SIX_HOURS)
-            medians = frames.affected(self._medians(frames.inputs(self.series)))
+            inputs = latest_per_key(frames.inputs(self.series).unionByName(changed), SITE_SLOT, ROW_ORDER)
+            medians = frames.affected(self._medians(inputs))
         else:
             medians = self._medians(changed)
-        self.medians.upsert(medians, batch)
+        upsert(self.medians, medians)
+        # The series goes last: until it changes, a repeated batch still finds the same changes.
+        upsert(self.series, changed)
 
     def read(self) -> DataFrame:
         return self.medians.read()

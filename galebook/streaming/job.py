@@ -2,32 +2,35 @@
 
 No row is ever too late for these jobs, so a watermark could never release any state. Their state
 therefore lives in Parquet tables and not in Spark's state store: it can grow without limit, a batch
-reads only the days that it concerns, and copies of a row are combined before they are shuffled.
+touches only the days that it concerns, and copies of a row are combined before they are shuffled.
 """
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from galebook.filesystem import FileSystem
 from galebook.workspace import output_folder
 
 
 class StreamJob(ABC):
     """Tables that follow a stream. They share one folder with the stream's progress.
 
-    After a stop Spark delivers the unfinished batch again under the same number. Every write names
-    that number, so the tables that already took the batch skip it, and no row is lost or doubled.
+    After a stop Spark delivers the unfinished batch again under the same name. Writes that would count
+    its rows twice carry that name, so the tables that already took the batch skip it. The name includes
+    the id of the stream: if the progress is lost, the input is delivered anew and none of it is skipped.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         self.folder = output_folder(spark, out_dir)
 
     @abstractmethod
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: str) -> None:
         """Bring the tables up to date with one batch."""
 
     @abstractmethod
@@ -36,8 +39,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow ``stream`` from where the last run stopped. ``trigger`` is passed on to Spark."""
-        writer = stream.writeStream.foreachBatch(self.apply).trigger(**(trigger or {"processingTime": "0 seconds"}))
-        return writer.option("checkpointLocation", f"{self.folder}/_progress/{type(self).__name__}").start()
+        progress = f"{self.folder}/_progress/{type(self).__name__}"
+        files = FileSystem(stream.sparkSession, progress)
+
+        def apply_named(rows: DataFrame, number: int) -> None:
+            stream_id = json.loads(files.read_text(f"{progress}/metadata"))["id"]
+            self.apply(rows, f"{stream_id}/{number}")
+
+        writer = stream.writeStream.foreachBatch(apply_named).trigger(**(trigger or {"processingTime": "0 seconds"}))
+        return writer.option("checkpointLocation", progress).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off all that has arrived, stop, and return the result."""

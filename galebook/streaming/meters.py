@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galebook.functions.calendar import HALF_HOUR, HOUR, half_hour_start, interval, period_number
+from galebook.functions.calendar import HALF_HOUR, HOUR, half_hour_start, interval
 from galebook.operators.interpolate import between_neighbours
-from galebook.operators.joins import join_lookup
 from galebook.operators.series import ChunkedSeries
-from galebook.sinks.merging import accumulate, append_unseen
-from galebook.sinks.table import DatedTable, Table
+from galebook.sinks.merging import accumulate, append, unseen, upsert
+from galebook.sinks.table import Table, by_day
 from galebook.sources.datasets import stream_dataset
 from galebook.sources.feed import SITE_SLOT
 from galebook.sources.meters import READING_ORDER, timed_readings
 from galebook.streaming.job import StreamJob
+from galebook.streaming.known_days import KnownDays
 from galebook.workspace import checkpoint
 
 ALLOWED_DELAY = 2 * HOUR
@@ -24,47 +24,25 @@ LONGEST_PAUSE = HALF_HOUR
 class GapFills(StreamJob):
     """Interpolated values for the missing readings that have a known one on either side.
 
-    A gap stays open in the table of readings for as long as it takes. A small index of each site's
-    days tells how far around a batch the readings have to be looked at again.
+    A gap stays open in the table of readings for as long as it takes. The sites' known days tell
+    how far around a batch the readings have to be looked at again.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.readings = DatedTable(spark, f"{self.folder}/gap_readings", ["reading_id"], "read_at")
-        self.days = Table(spark, f"{self.folder}/gap_days", ["site_id", "day"])
-        self.fills = DatedTable(spark, f"{self.folder}/gap_fills", ["reading_id"], "read_at")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        added = append_unseen(self.readings, timed_readings(rows), batch)
-        marks = added.selectExpr(
-            "site_id", "to_date(read_at) AS day", "power_mw IS NOT NULL AS has_value", f"{batch}L AS last_batch"
-        )
-        accumulate(self.days, marks, {"has_value": F.max, "last_batch": F.max}, batch)
-        readings = self._readings_around(batch) if self.fills.exists() else added.withColumn("stretch", F.lit(0))
-        self.fills.upsert(self._closed_gaps(readings), batch)
+        self.readings = Table(spark, f"{self.folder}/gap_readings", ["reading_id"], by_day("read_at"))
+        self.days = KnownDays(spark, f"{self.folder}/gap_days")
+        self.fills = Table(spark, f"{self.folder}/gap_fills", ["reading_id"], by_day("read_at"))
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        arrivals = timed_readings(rows)
+        append(self.readings, unseen(self.readings, arrivals))
+        nearby = self.days.around(arrivals, self.readings, "read_at")
+        upsert(self.fills, self._closed_gaps(nearby))
 
     def read(self) -> DataFrame:
         return self.fills.read()
 
-    def _readings_around(self, batch: int) -> DataFrame:
-        """The readings of the batch's days, widened to the nearest day with a known value on either side.
-
-        ``stretch`` numbers a site's unbroken runs of such days, so that no gap is closed across days
-        that were left out. The windows here see one row per day.
-        """
-        by_day = Window.partitionBy("site_id").orderBy("day")
-        reached = []
-        for order in (by_day, Window.partitionBy("site_id").orderBy(F.desc("day"))):
-            # A touched day passes the need on to its neighbours; an untouched day with a value ends it.
-            signal = F.when(F.col("last_batch") == batch, True).when(F.col("has_value"), False)
-            reached.append(F.last(signal, True).over(order.rowsBetween(Window.unboundedPreceding, -1)))
-        needed = F.coalesce((F.col("last_batch") == batch) | reached[0] | reached[1], F.lit(False))
-        days = self.days.read().withColumn("needed", needed)
-        days = days.withColumn("stretch", F.count_if(~F.col("needed")).over(by_day)).where("needed")
-        days = checkpoint(days.select("site_id", "day", "stretch"))
-        nearby = self.readings.read_around(days.selectExpr("day AS read_at"))
-        return join_lookup(nearby.withColumn("day", F.to_date("read_at")), days, ["site_id", "day"])
-
     @staticmethod
     def _closed_gaps(readings: DataFrame) -> DataFrame:
         marked = readings.withColumn("known_id", F.expr("if(power_mw IS NULL, NULL, reading_id)"))
@@ -94,14 +72,14 @@ class HalfHourPower(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.readings = DatedTable(spark, f"{self.folder}/counted_readings", ["reading_id"], "read_at")
-        self.late_readings = Table(spark, f"{self.folder}/late_readings")
-        self.half_hours = DatedTable(spark, f"{self.folder}/half_hour_power", SITE_SLOT, "slot")
+        self.readings = Table(spark, f"{self.folder}/counted_readings", ["reading_id"], by_day("read_at"))
+        self.late_readings = Table(spark, f"{self.folder}/late_readings", layout=by_day("received_at"))
+        self.half_hours = Table(spark, f"{self.folder}/half_hour_power", SITE_SLOT, by_day("slot"))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        added = append_unseen(self.readings, timed_readings(rows, "received_at"), batch)
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        added = unseen(self.readings, timed_readings(rows, "received_at"))
         late = F.col("received_at") - F.col("read_at") > interval(ALLOWED_DELAY)
-        self.late_readings.append(added.where(late), batch)
+        append(self.late_readings, added.where(late), batch)
         power = F.when(~late, F.col("power_mw"))
         amounts = added.select(
             "site_id",
@@ -113,6 +91,8 @@ class HalfHourPower(StreamJob):
         )
         combiners = {"late_count": F.sum, "value_count": F.sum, "sum_mw": F.sum, "max_mw": F.max}
         accumulate(self.half_hours, amounts, combiners, batch)
+        # The readings go last: until they are stored, a repeated batch still finds them unseen.
+        append(self.readings, added.select("reading_id", "read_at"))
 
     def read(self) -> DataFrame:
         return self.half_hours.read().selectExpr(
@@ -133,62 +113,28 @@ def stream_half_hour_power(spark: SparkSession, data_dir: str, out_dir: str | No
 class MeterSilences(StreamJob):
     """The periods in which a site's meter gave no usable value for more than half an hour.
 
-    No readings are kept, only the spans in which a meter was heard without such a pause, each with
-    the time at which it was heard next. New readings can only add, widen or join spans.
+    No readings are kept, only when a meter was first and last heard in each half hour. A silence lies
+    between two such half hours, and is looked for again only around a batch.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.spans = Table(spark, f"{self.folder}/meter_silences", ["site_id", "heard_to"])
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        heard = (
-            timed_readings(rows)
-            .where("power_mw IS NOT NULL")
-            .groupBy("site_id", period_number("read_at", LONGEST_PAUSE).alias("period"))
-            .agg(F.min("read_at").alias("heard_from"), F.max("read_at").alias("heard_to"))
-            .drop("period")
-        )
-        if not self.spans.exists():
-            self.spans.upsert(self._joined(heard), batch)
-            return
-        heard = checkpoint(heard)
-        before = checkpoint(self.spans.matching(heard, ["site_id"]))
-        after = checkpoint(self._joined(heard.unionByName(before.drop("heard_next"))))
-        gone = before.join(after, self.spans.key, "left_anti")
-        self.spans.upsert(after.subtract(before.select(*after.columns)), batch, remove=gone)
+        self.heard = Table(spark, f"{self.folder}/heard_half_hours", SITE_SLOT, by_day("slot"))
+        self.days = KnownDays(spark, f"{self.folder}/heard_days")
+        self.silences = Table(spark, f"{self.folder}/meter_silences", SITE_SLOT, by_day("slot"))
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        arrivals = timed_readings(rows).where("power_mw IS NOT NULL")
+        times = arrivals.withColumns({"slot": half_hour_start("read_at"), "first": F.col("read_at"), "last": F.col("read_at")})
+        accumulate(self.heard, times, {"first": F.min, "last": F.max})
+        nearby = self.days.around(arrivals, self.heard, "slot")
+        scanned = ChunkedSeries.by_calendar(nearby, ["site_id", "stretch"], "slot").scan(neighbours=["first"])
+        pauses = checkpoint(scanned.selectExpr(*SITE_SLOT, "last AS silent_from", "next_first AS silent_to").dropna())
+        too_long = F.col("silent_to") - F.col("silent_from") > interval(LONGEST_PAUSE)
+        upsert(self.silences, pauses.where(too_long), remove=pauses)
 
     def read(self) -> DataFrame:
-        return self.spans.read().dropna().selectExpr(
-            "site_id",
-            "heard_to AS silent_from",
-            "heard_next AS silent_to",
-            "bigint(heard_next - heard_to) AS seconds",
-        )
-
-    @staticmethod
-    def _joined(spans: DataFrame) -> DataFrame:
-        """Join spans that overlap or lie no more than the longest pause apart.
-
-        Each span counts as open until that pause has passed. The borders of the joined spans are the
-        times at which the number of open spans leaves zero or returns to it.
-        """
-        pause = interval(LONGEST_PAUSE)
-        steps = (
-            spans.withColumn("closes", F.col("heard_to") + pause)
-            .selectExpr("site_id", "stack(2, heard_from, 1, closes, -1) AS (at, step)")
-            .groupBy("site_id", "at")
-            .agg(F.sum("step").alias("step"))
-        )
-        counted = ChunkedSeries.by_calendar(steps, ["site_id"], "at").scan(sums=["step"])
-        borders = counted.where("running_step IN (0, step)").select("site_id", "at", "step")
-        ends = ChunkedSeries.by_calendar(checkpoint(borders), ["site_id"], "at").scan(neighbours=["at"])
-        return ends.where("step < 0").select(
-            "site_id",
-            F.col("previous_at").alias("heard_from"),
-            (F.col("at") - pause).alias("heard_to"),
-            F.col("next_at").alias("heard_next"),
-        )
+        return self.silences.read().drop("slot").withColumn("seconds", F.expr("bigint(silent_to - silent_from)"))
 
 
 def stream_meter_silences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

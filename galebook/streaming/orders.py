@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galebook.functions.calendar import day_key
-from galebook.plans.forecast_orders import delivered_orders, read_forecast
+from galebook.plans.forecast_orders import delivered_orders, forecast_lookup, read_forecast
 from galebook.schemas import FORECAST_SUM, INITIAL, SLOT, VOLUME_SUM
-from galebook.sinks.merging import accumulate, append_unseen
-from galebook.sinks.table import DatedTable, Table
+from galebook.sinks.merging import accumulate, append, unseen
+from galebook.sinks.table import Table, by_day, by_month
 from galebook.sources.datasets import stream_dataset
 from galebook.sources.feed import ISSUE_ORDER, forecast_issues
 from galebook.sources.orders import order_column, page_records, typed_orders
@@ -22,12 +22,13 @@ class DailyTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, forecast: DataFrame, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.forecast = checkpoint(forecast)
-        self.delivered = Table(spark, f"{self.folder}/streamed_delivered_orders")
-        self.totals = Table(spark, f"{self.folder}/streamed_daily_agg", ["day"])
+        self.forecast = forecast_lookup(forecast)
+        self.delivered = Table(spark, f"{self.folder}/streamed_delivered_orders", layout=by_day(SLOT))
+        self.totals = Table(spark, f"{self.folder}/streamed_daily_agg", ["day"], by_month("day"))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        pairs = self.delivered.append(delivered_orders(self.forecast, page_records(rows)), batch)
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        pairs = checkpoint(delivered_orders(self.forecast, page_records(rows)))
+        append(self.delivered, pairs, batch)
         amounts = pairs.select(
             day_key(SLOT).alias("day"),
             F.lit(1).alias("pair_count"),
@@ -62,17 +63,19 @@ class SlotPositions(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.orders = DatedTable(spark, f"{self.folder}/counted_orders", ["record_id"], "slot")
-        self.positions = Table(spark, f"{self.folder}/slot_positions", ["slot"])
+        self.orders = Table(spark, f"{self.folder}/counted_orders", ["record_id"], by_day("slot"))
+        self.positions = Table(spark, f"{self.folder}/slot_positions", ["slot"], by_month("slot"))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        orders = append_unseen(self.orders, rows.where("issue IS NULL").drop("issue"), batch)
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        orders = unseen(self.orders, rows.where("issue IS NULL").drop("issue"))
         issues = rows.where("issue IS NOT NULL").selectExpr("slot", "0 AS order_count", "0D AS volume_sum", "issue")
         amounts = orders.groupBy("slot").agg(
             F.count("*").alias("order_count"), F.zeroifnull(F.sum("volume")).alias("volume_sum")
         )
         both = amounts.unionByName(issues, allowMissingColumns=True)
         accumulate(self.positions, both, {"order_count": F.sum, "volume_sum": F.sum, "issue": F.max}, batch)
+        # The orders go last: until they are stored, a repeated batch still finds them unseen.
+        append(self.orders, orders)
 
     def read(self) -> DataFrame:
         return self.positions.read().selectExpr(

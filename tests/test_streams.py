@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -46,7 +47,7 @@ def stop_and_resume(new_job, source, commit):
         (CleanForecasts, "site_forecast_raw", forecasts_sql.CLEAN_FORECASTS_SQL, 2),
         (RollingMedians, "site_forecast_raw", forecasts_sql.SITE_MEDIANS_SQL, 4),
         (GapFills, "meter_readings", meters_sql.GAP_FILLS_SQL, 6),
-        (MeterSilences, "meter_readings", meters_sql.METER_SILENCES_SQL, 2),
+        (MeterSilences, "meter_readings", meters_sql.METER_SILENCES_SQL, 6),
     ],
     ids=["clean_forecasts", "rolling_medians", "gap_fills", "meter_silences"],
 )
@@ -85,7 +86,7 @@ def test_a_job_continues_with_the_files_that_have_arrived_since(spark, tmp_path,
 def test_a_gap_waits_for_its_end_and_is_revised_by_a_late_reading(spark, out_dir, readings):
     def fills_after(batch, *rows):
         job = GapFills(spark, out_dir)
-        job.apply(readings(*rows), batch)
+        job.apply(readings(*rows), str(batch))
         return job.read().select("reading_id", "before_id", "after_id", "power_mw")
 
     assert_same_rows(fills_after(0, (1, 0, 0.0), (2, 100, None)), [])
@@ -95,7 +96,34 @@ def test_a_gap_waits_for_its_end_and_is_revised_by_a_late_reading(spark, out_dir
 
 def test_late_readings_split_and_remove_silences(spark, out_dir, readings):
     job = MeterSilences(spark, out_dir)
-    job.apply(readings((1, 0, 1.0), (2, 1, 1.0), (3, 5, 1.0), (4, 2, None)), 0)
+    job.apply(readings((1, 0, 1.0), (2, 1, 1.0), (3, 5, 1.0), (4, 2, None)), "0")
     assert_same_rows(job.read(), [(1, at(0), at(1), 3600), (1, at(1), at(5), timedelta(hours=4).seconds)])
-    job.apply(readings((5, 0.5, 1.0), (6, 3, 1.0)), 1)
+    job.apply(readings((5, 0.5, 1.0), (6, 3, 1.0)), "1")
     assert_same_rows(job.read(), [(1, at(1), at(3), 7200), (1, at(3), at(5), 7200)])
+
+
+def test_a_stream_that_lost_its_progress_skips_no_rows(spark, tmp_path, out_dir, readings):
+    class WithNewProgress(HalfHourPower):
+        """The same tables, followed by a stream whose batches are numbered from 0 again."""
+
+    for number, job in enumerate((HalfHourPower, WithNewProgress)):
+        readings((number, 0, 2.0 + number)).write.parquet(f"{tmp_path}/meter_readings.parquet", mode="append")
+        result = job(spark, out_dir).catch_up(stream_dataset(spark, str(tmp_path), "meter_readings"))
+    assert_same_rows(result, [(1, at(0), 0, 2, 2.5, 3.0)])
+
+
+def test_a_batch_of_readings_leaves_earlier_history_unread(spark, out_dir, readings):
+    fills, silences = GapFills(spark, out_dir), MeterSilences(spark, out_dir)
+    for job in (fills, silences):
+        job.apply(readings(*((day, 24 * day, 1.0) for day in range(10))), "0")
+    assert fills.days.runs.read().count() == 1
+
+    history = {str(at(24 * day).date()) for day in range(9)}
+    for table in (fills.readings, silences.heard, silences.silences):
+        for file in (file for folder in table.folders(history) for file in Path(folder).glob("*.parquet")):
+            file.write_text("Corrupted for the test, so that reading it fails.")
+    for job in (fills, silences):
+        job.apply(readings((10, 24 * 12, None), (11, 24 * 12 + 1, 3.0)), "1")
+    assert_same_rows(fills.read().select("reading_id", "power_mw"), [(10, 2.0)])
+    newest = silences.silences.read({str(at(24 * 9).date())})
+    assert_same_rows(newest.select("silent_from", "silent_to"), [(at(24 * 9), at(24 * 12 + 1))])

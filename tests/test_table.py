@@ -1,23 +1,27 @@
-"""Parquet tables with atomic changes."""
+"""Parquet tables whose partitions are replaced all at once, and merges into them."""
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pytest
 
-from galebook.sinks import table as table_module
-from galebook.sinks.table import DatedTable, Table
+from galebook.filesystem import FileSystem
+from galebook.sinks.merging import append, matching, stored_around, upsert
+from galebook.sinks.table import Table, by_day, by_id_range, by_month
 from tests.compare import assert_same_rows, plan_of
 from tests.stops import stopped_at_commit
 
 SCHEMA = "key int, text string"
+IN_PAIRS = by_id_range("key", width=2)
 
 
 @pytest.fixture
 def table(spark, out_dir, make):
-    table = Table(spark, out_dir, ["key"])
+    table = Table(spark, out_dir, ["key"], IN_PAIRS)
     table.replace(make(SCHEMA, [(1, "a"), (2, "b"), (None, "c")]))
     return table
 
@@ -32,12 +36,33 @@ def test_create_leaves_an_existing_table_alone(table):
     assert table.read().count() == 3
 
 
-def test_changes_apply_in_order_for_any_reader(spark, table, make):
-    table.upsert(make(SCHEMA, [(1, "x"), (None, "y")]), remove=make("key int", [(2,)]))
-    table.upsert(make(SCHEMA, [(1, None), (3, "z")]))
-    table.append(make(SCHEMA, [(2, "back")]))
-    table.replace_where(make(SCHEMA, [(4, "new"), (0, "outside")]), "key >= 3")
-    assert_same_rows(Table(spark, table.path).read(), [(None, "y"), (1, None), (2, "back"), (4, "new")])
+def test_after_any_changes_a_read_is_one_scan(spark, table, make):
+    upsert(table, make(SCHEMA, [(1, "x"), (None, "y")]), remove=make("key int", [(2,)]))
+    upsert(table, make(SCHEMA, [(1, None), (5, "z")]))
+    append(table, make(SCHEMA, [(2, "back")]))
+    table.replace_partitions(make(SCHEMA, [(6, "new")]), {"2", "3"})
+    rows = Table(spark, table.path).read()
+    assert_same_rows(rows, [(None, "y"), (1, None), (2, "back"), (6, "new")])
+    assert [plan_of(rows).count(step) for step in ("FileScan", "Join", "Exchange", "Union")] == [1, 0, 0, 0]
+
+
+def test_another_tool_needs_only_the_newest_marker(table, make):
+    upsert(table, make(SCHEMA, [(2, "new")]))
+    newest = max(Path(table.path, "_markers").glob("*.json"), key=lambda marker: int(marker.stem))
+    files = [f"{table.path}/_data/{folder}/*.parquet" for folder in json.loads(newest.read_text())["folders"].values()]
+    rows = duckdb.connect().read_parquet(files).select("key, text").to_arrow_table()
+    assert_same_rows(rows, [(1, "a"), (2, "new"), (None, "c")])
+
+
+def test_opening_a_table_reads_one_marker_after_a_thousand_writes(spark, table, make, monkeypatch):
+    first = Path(table.path, "_markers", "1.json")
+    for version in range(2, 1000):
+        first.with_stem(str(version)).write_text(first.read_text())
+    append(table, make(SCHEMA, [(9, "last")]))
+    read_text, opened = FileSystem.read_text, []
+    monkeypatch.setattr(FileSystem, "read_text", lambda files, path: opened.append(path) or read_text(files, path))
+    assert Table(spark, table.path).read().count() == 4
+    assert opened == [str(first.with_stem("1000"))]
 
 
 def test_a_table_can_be_replaced_by_a_query_of_itself(table):
@@ -47,45 +72,43 @@ def test_a_table_can_be_replaced_by_a_query_of_itself(table):
 
 def test_a_stopped_write_leaves_the_old_rows(table, make):
     with stopped_at_commit(1):
-        table.replace(make(SCHEMA, [(9, "unfinished")]))
-    assert table.read().count() == 3
-    table.replace(make(SCHEMA, [(9, "finished")]))
-    assert_same_rows(table.read(), [(9, "finished")])
+        upsert(table, make(SCHEMA, [(1, "unfinished")]))
+    assert_same_rows(table.read(), [(1, "a"), (2, "b"), (None, "c")])
+    replaced = table.folders({"0"})
+    upsert(table, make(SCHEMA, [(1, "finished")]))
+    assert_same_rows(table.read(), [(1, "finished"), (2, "b"), (None, "c")])
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
+    assert set(replaced) < set(table.unused_folders())
 
 
-def test_a_numbered_batch_is_written_once(spark, table, make):
-    table.append(make(SCHEMA, [(5, "first")]), batch=0)
-    again = Table(spark, table.path).append(make(SCHEMA, [(5, "second")]), batch=0)
-    assert_same_rows(again, [(5, "first")])
-    assert table.read().count() == 4
+def test_a_named_batch_is_written_once(spark, table, make):
+    append(table, make(SCHEMA, [(5, "first")]), batch="stream/0")
+    append(Table(spark, table.path, ["key"], IN_PAIRS), make(SCHEMA, [(5, "second")]), batch="stream/0")
+    assert_same_rows(table.read().where("key = 5"), [(5, "first")])
 
 
-def test_changes_that_pile_up_are_folded(table, make, monkeypatch):
-    monkeypatch.setattr(table_module, "CHANGES_BEFORE_REWRITE", 3)
-    for text in "xyz":
-        table.upsert(make(SCHEMA, [(1, text)]))
-    assert "Join" not in plan_of(table.read())
-    assert_same_rows(table.read(), [(1, "z"), (2, "b"), (None, "c")])
+def test_rows_outside_their_partitions_and_another_layout_are_refused(spark, table, make):
+    with pytest.raises(ValueError, match="outside"):
+        table.replace_partitions(make(SCHEMA, [(1, "stray")]), {"1"})
+    with pytest.raises(ValueError, match="laid out"):
+        upsert(Table(spark, table.path, ["key"], by_id_range("key", width=3)), make(SCHEMA, [(2, "twice")]))
+    assert_same_rows(table.read(), [(1, "a"), (2, "b"), (None, "c")])
 
 
-def test_a_folded_dated_table_keeps_its_rows_and_remembers_its_batches(spark, out_dir, make):
-    rows = make("key int, time timestamp_ntz", [(1, datetime(2021, 1, 5)), (2, datetime(2021, 2, 5)), (3, None)])
-    table = DatedTable(spark, out_dir, ["key"], "time")
-    table.upsert(rows, batch=0)
-    table.upsert(rows.limit(0), batch=1, remove=rows.where("key = 2"))
-    table.compact()
-    table.upsert(rows, batch=0)
-    assert_same_rows(table.matching(rows), rows.where("key != 2"))
-
-
-def test_a_dated_table_reads_only_the_days_concerned(spark, out_dir, make):
+def test_a_batch_reads_only_the_days_concerned(spark, out_dir, make):
     times = [datetime(2021, 1, 5, 1), datetime(2021, 1, 5, 23), datetime(2021, 1, 6), datetime(2021, 2, 5), None]
     rows = make("key int, time timestamp_ntz", enumerate(times))
-    table = DatedTable(spark, out_dir, ["key"], "time")
-    table.append(rows)
-    nearby = table.read_around(rows.where("key IN (0, 4)"))
-    assert "In(_day, [0,20210105])" in plan_of(nearby, "formatted")
+    table = Table(spark, out_dir, ["key"], by_day("time"))
+    append(table, rows)
+    nearby = stored_around(table, rows.where("key IN (0, 4)"))
+    assert len(nearby.inputFiles()) == 2
     assert_same_rows(nearby, [(0, times[0]), (1, times[1]), (4, None)])
-    assert_same_rows(table.matching(rows.where("key IN (0, 4)")), [(0, times[0]), (4, None)])
+    assert_same_rows(matching(table, rows.where("key IN (0, 4)")), [(0, times[0]), (4, None)])
     assert_same_rows(Table(spark, out_dir).read(), rows)
+
+
+def test_the_files_do_not_grow_with_the_number_of_tasks(spark, out_dir, make):
+    rows = make("key int, time timestamp_ntz", [(n, datetime(2021, 1 + n % 5, 1 + n % 28)) for n in range(2000)])
+    table = Table(spark, out_dir, ["key"], by_month("time"))
+    table.replace(rows.repartition(32, "key"))
+    assert len(table.read().inputFiles()) == 5

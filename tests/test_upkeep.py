@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from galebook.plans import forecast_upkeep_sql, order_upkeep_sql
 from galebook.plans.forecast_upkeep import NationalSeries, OutturnMedians, SiteSeries
 from galebook.plans.order_upkeep import CurrentOrders, DailyVolume, OrderArchive, OrderHistory
 from galebook.schemas import DATASETS
+from galebook.sinks.table import IDS_PER_RANGE
 from galebook.sources.datasets import read_dataset
 from galebook.sources.views_sql import typed_feed
 from tests.awkward import SLOTS
@@ -65,12 +67,33 @@ def test_daily_volume_writes_only_the_days_that_an_order_leaves_and_enters(spark
     moved = archived[0] | {"DeliveryStart": "2021-01-02"}
     daily = DailyVolume(spark, out_dir)
     daily.start_from(make(DATASETS["order_records"], archived))
-    before = set(daily.totals.read().inputFiles())
+    before = set(daily.totals.folders())
     page = {"page_id": 1, "fetched_at": SLOTS[0], "result": {"records": [moved]}}
     daily.refresh(make(DATASETS["order_pages"], [page]))
-    assert_same_rows(daily.totals.read(), [(date(2021, 1, 2), 2, 2.0), (date(2021, 1, 3), 1, 1.0)])
-    written = spark.read.parquet(*set(daily.totals.read().inputFiles()) - before)
-    assert_same_rows(written.select("delivery_date"), [(date(2021, 1, 1),), (date(2021, 1, 2),)])
+    assert_same_rows(daily.totals.read().drop("shares"), [(date(2021, 1, 2), 2, 2.0), (date(2021, 1, 3), 1, 1.0)])
+    assert set(daily.totals.folders()) & before == set(daily.totals.folders({"2021-01-03"}))
+
+
+def test_a_page_neither_reads_nor_writes_the_ranges_of_other_records(spark, out_dir, make):
+    archived = [{"record_id": n * IDS_PER_RANGE, "DeliveryStart": "2021-01-01", "ExecutedVolume": "1"} for n in range(9)]
+    records, no_pages = make(DATASETS["order_records"], archived), make(DATASETS["order_pages"], [])
+    orders, history, daily = CurrentOrders(spark, out_dir), OrderHistory(spark, out_dir), DailyVolume(spark, out_dir)
+    orders.start_from(records)
+    history.extend(no_pages, records)
+    daily.start_from(records)
+
+    tables, others = (orders.table, history.sightings, history.versions, daily.ledger), set("01235678")
+    before = [folder for table in tables for folder in table.folders(others)]
+    for file in (file for folder in before for file in Path(folder).glob("*.parquet")):
+        file.write_text("Corrupted for the test, so that reading it fails.")
+    page = {"page_id": 1, "fetched_at": SLOTS[0], "result": {"records": [archived[4] | {"ExecutedVolume": "5"}]}}
+    for merge in (orders.merge, history.extend, daily.refresh):
+        merge(make(DATASETS["order_pages"], [page]))
+
+    assert sorted(folder for table in tables for folder in table.folders(others)) == sorted(before)
+    assert_same_rows(orders.table.read({"4"}).select("ExecutedVolume", "outcome"), [("5", "updated")])
+    assert_same_rows(history.versions.read({"4"}).select("version_no", "ExecutedVolume"), [(1, "1"), (2, "5")])
+    assert_same_rows(daily.changes(), [(date(2021, 1, 1), 9, 9, 9.0, 13.0)])
 
 
 def test_site_series(spark, out_dir, awkward_dir, deliver):
