@@ -3,7 +3,10 @@
 A region is cut into tiles of bounded size. If its residents fit in a tile, every tile gets them all
 and finishes the recursion by itself. Otherwise every tile gets the region's pivots, and the Voronoi
 cells that the tiles form with them are the regions of the next round. No task ever holds more than
-a tile, and the residents shrink with every round.
+a tile.
+
+Pivots cannot separate residents that are all about equally far apart. A cell that has kept most of its
+region's residents is therefore cut by hash instead, so the rounds are logarithmically few.
 """
 
 from __future__ import annotations
@@ -32,15 +35,16 @@ _ROWS_PER_BATCH = 50_000
 # A row without a cell is a link between its node and its group.
 _OUTCOME = pa.schema(
     {"region": pa.int64(), "cell": pa.int64(), "node": pa.int64(), "group": pa.int64(), "resident": pa.bool_()}
-    | {"size": pa.int64()}
+    | {"size": pa.int64(), "parent_load": pa.int64()}
 )
 
 
 class _Member(NamedTuple):
     region: int
     tile: int
+    load: int
     whole: bool
-    everywhere: bool
+    in_row: bool
     node: int
     group: int
     resident: bool
@@ -56,35 +60,54 @@ def join_regions(
     ``node`` once, with its ``shingles`` as packed ascending 64-bit hashes.
     """
     step = partial(_join_tiles, similarity=similarity)
-    schema = "region long, cell long, node long, group long, resident boolean, size long"
-    members = settle(members).withColumn("group", F.col("node"))
-    links = [members.limit(0).select("node", "group")]
-    while not members.isEmpty():
-        tiles = _tiles(members, shingles_per_tile).join(sets.select("node", "shingles").hint("merge"), "node")
+    schema = "region long, cell long, node long, group long, resident boolean, size long, parent_load long"
+    members = settle(members).withColumns({"group": F.col("node"), "parent_load": F.lit(None).cast("long")})
+    sets = sets.select("node", "shingles")
+    links = []
+    while True:
+        tiles = _tiles(members, shingles_per_tile).join(sets.hint("merge"), "node")
         in_order = tiles.repartition("region", "tile").sortWithinPartitions("region", "tile", "node")
         outcome = settle(in_order.select(*_Member._fields).mapInArrow(step, schema))
         links.append(outcome.where("cell IS NULL").select("node", "group"))
         members = outcome.where("cell IS NOT NULL").withColumn("region", F.xxhash64("region", "cell")).drop("cell")
-    return reduce(DataFrame.union, links).toDF("a", "b")
+        if members.isEmpty():
+            return reduce(DataFrame.union, links).toDF("a", "b")
+        sets = settle(Lookup(members.select("node").distinct(), ["node"], rows_per_shard=None).join(sets, "left_semi"))
 
 
 def _tiles(members: DataFrame, shingles_per_tile: int) -> DataFrame:
-    """Deal the members of each unsettled region to tiles. Some go ``everywhere``: the ``whole`` residents, or pivots."""
+    """Deal the members of each unsettled region to a grid of tiles.
+
+    Either all residents are ``whole`` in one row of the grid each, or the grid is one row with the
+    pivots. Every member also lies in one column, where it meets each row.
+    """
     weight = f"size + {_SHINGLES_PER_MEMBER}"
     regions = members.groupBy("region").agg(
-        F.expr("bool_or(resident) AND min(group) < max(group) AS open"),
-        F.expr(f"sum(if(resident, {weight}, 0)) <= {shingles_per_tile} OR count_if(resident) <= {PIVOTS} AS whole"),
-        F.expr(f"ceil(sum({weight}) / {shingles_per_tile}) AS tiles"),
+        F.expr("min(group) < max(group) AS mixed"),
+        F.expr("count_if(resident) AS residents"),
+        F.expr(f"sum(if(resident, {weight}, 0)) AS load"),
+        F.expr(f"ceil(sum({weight}) / {shingles_per_tile}) AS columns"),
+        F.max("parent_load").alias("parent_load"),
+    )
+    grids = regions.where("mixed AND residents > 0").selectExpr(
+        "region",
+        "load",
+        "columns",
+        f"load <= {shingles_per_tile} OR residents <= {PIVOTS} OR (2 * load > parent_load) IS TRUE AS whole",
+        f"if(whole, ceil(load / {shingles_per_tile}), 1) AS rows",
     )
-    open_regions = Lookup(regions.where("open").drop("open"), ["region"])
-    placed = open_regions.join(members).withColumn("everywhere", F.expr("whole AND resident"))
-    if not open_regions.table.where("NOT whole").isEmpty():
+    lookup = Lookup(grids, ["region"])
+    placed = lookup.join(members).withColumn("in_row", F.expr("whole AND resident"))
+    if not lookup.table.where("NOT whole").isEmpty():
         draw = F.expr("row_number() OVER (PARTITION BY region ORDER BY xxhash64(region, node))")
         pivots = placed.where("resident AND NOT whole").withColumn("draw", draw).where(f"draw <= {PIVOTS}")
         drawn = Lookup(pivots.select("region", "node", "draw"), ["region", "node"], rows_per_shard=None)
-        placed = drawn.join(placed, "left").withColumn("everywhere", F.expr("everywhere OR draw IS NOT NULL"))
-    tiles = "if(everywhere, sequence(0, tiles - 1), array(pmod(xxhash64(node), tiles)))"
-    return placed.withColumn("tile", F.explode(F.expr(tiles)))
+        placed = drawn.join(placed, "left").withColumn("in_row", F.expr("in_row OR draw IS NOT NULL"))
+    own_row = "pmod(hash(node), rows)"
+    row = f"sequence({own_row} * columns, ({own_row} + 1) * columns - 1)"
+    column = "sequence(pmod(xxhash64(node), columns), rows * columns - 1, columns)"
+    tiles = placed.withColumn("tile", F.expr(f"explode(if(in_row, array_union({row}, {column}), {column}))"))
+    return tiles.withColumn("resident", F.expr(f"resident AND tile div columns = {own_row}"))
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
@@ -110,10 +133,10 @@ def _join_tile(tile: list[_Member], similarity: Fraction) -> Iterator[tuple]:
     if tile[0].whole:
         found, cells = join_region(region, similarity), []
     else:
-        split = split_region(region, np.flatnonzero(columns.everywhere), similarity)
+        split = split_region(region, np.flatnonzero(columns.in_row), similarity)
         found, cells = [split.links], split.cells
     for links in found:
-        yield from ((None, None, a, b, None, None) for a, b in links.tolist())
+        yield from ((None, None, a, b, None, None, None) for a, b in links.tolist())
     for number, cell in enumerate(cells):
         for member in zip(cell.nodes.tolist(), cell.groups.tolist(), cell.resident.tolist(), map(len, cell.sets)):
-            yield tile[0].region, number, *member
+            yield tile[0].region, number, *member, tile[0].load

@@ -19,7 +19,7 @@ from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galebook.llm.arrays import BLOCK_BYTES, Ragged
@@ -35,11 +35,11 @@ SIMILARITY = 0.8
 
 _PROFILE = (
     "doc_id long, n_shingles long,"
-    " candidate struct<text_md5: string, digest: binary, shingles: binary, rarest: binary, residences: long>"
+    " candidate struct<text_md5: string, digest: binary, shingles: binary, rarest: binary, shared: long>"
 )
 _CANDIDATE = pa.struct(
     {"text_md5": pa.string(), "digest": pa.binary(), "shingles": pa.binary(), "rarest": pa.binary()}
-    | {"residences": pa.int64()}
+    | {"shared": pa.int64()}
 )
 
 
@@ -73,7 +73,7 @@ def near_copies(
     rows = settle(profiles.select("doc_id", "n_shingles", "candidate.*", F.monotonically_increasing_id().alias("row")))
 
     sets = settle(_distinct_sets(rows))
-    links = join_regions(_first_regions(sets), sets, threshold, shingles_per_tile)
+    links = join_regions(_first_regions(sets, threshold), sets, threshold, shingles_per_tile)
     grouped = Lookup(_groups(sets, links), ["digest"]).join(rows.drop("shingles", "rarest"), "left")
     return grouped.selectExpr(
         "doc_id",
@@ -89,7 +89,6 @@ def _profiles(block: Block, words: int, similarity: Fraction) -> dict[str, objec
     """Each document's size and, unless too many of its shingles are its alone, its set and rarest shared shingles."""
     sets = shingle_sets(block.texts, words)
     frequency = Ragged(frequencies(sets.values, block.replies[0]), sets.offsets)
-    share_of_smaller = 2 * similarity / (1 + similarity)
     candidates = []
     for text, shingles, classes, shared in zip(block.texts, sets, frequency, sets.sums(frequency.values > 0).tolist()):
         spare = shared - math.ceil(similarity * len(shingles))
@@ -97,9 +96,8 @@ def _profiles(block: Block, words: int, similarity: Fraction) -> dict[str, objec
             candidates.append(None)
             continue
         rarest = shingles[classes.argsort(kind="stable")[-shared:][: spare + 1]]
-        residences = shared - math.ceil(share_of_smaller * len(shingles)) + 1
         digests = hashlib.md5(text).hexdigest(), xxhash.xxh3_128_digest(shingles)
-        candidates.append((*digests, shingles.tobytes(), rarest.tobytes(), residences))
+        candidates.append((*digests, shingles.tobytes(), rarest.tobytes(), shared))
     return {"doc_id": block.ids, "n_shingles": sets.lengths, "candidate": pa.array(candidates, _CANDIDATE)}
 
 
@@ -109,20 +107,31 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
         F.expr("min(struct(doc_id IS NULL AS nameless, doc_id, text_md5, row)) AS best"),
         F.count("*").alias("copies"),
         F.first("n_shingles").alias("size"),
-        *(F.first(name).alias(name) for name in ("shingles", "rarest", "residences")),
+        *(F.first(name).alias(name) for name in ("shingles", "rarest", "shared")),
     )
     return sets.withColumn("node", F.col("best.row"))
 
 
-def _first_regions(sets: DataFrame) -> DataFrame:
+def _first_regions(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The members of the regions of all rare shingles. Shingles with the same first resident share a region."""
+
+    def could_link(other_size: str) -> Column:
+        """Whether this shingle and all that follow it would be enough to link with a set of ``other_size``."""
+        needed = similarity / (1 + similarity)
+        return F.expr(f"remaining * {needed.denominator} >= (size + {other_size}) * {needed.numerator}")
+
     places = sets.withColumn("place", F.expr("explode(sequence(0, octet_length(rarest) div 8 - 1))"))
     visits = places.selectExpr(
-        "node", "size", "place < residences AS resident", "xxhash64(substring(rarest, int(8 * place + 1), 8)) AS shingle"
+        "node", "size", "shared - place AS remaining", "xxhash64(substring(rarest, int(8 * place + 1), 8)) AS shingle"
+    ).withColumn("resident", could_link("size"))
+    hosts = visits.groupBy("shingle").agg(
+        F.expr("min(if(resident, node, NULL)) AS region"),
+        F.expr("min(if(resident, size, NULL)) AS smallest"),
+        F.count("*").alias("sets"),
     )
-    hosts = visits.groupBy("shingle").agg(F.expr("min(if(resident, node, NULL)) AS region"), F.count("*").alias("sets"))
     regions = Lookup(hosts.where("sets > 1 AND region IS NOT NULL").drop("sets"), ["shingle"])
-    return regions.join(visits).groupBy("region", "node", "size").agg(F.bool_or("resident").alias("resident"))
+    members = regions.join(visits).where(could_link("smallest"))
+    return members.groupBy("region", "node", "size").agg(F.bool_or("resident").alias("resident"))
 
 
 def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
