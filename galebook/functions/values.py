@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,16 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once even where ``body`` uses it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark's SQL spells it, whatever dots or other characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def median_of_sorted(values: Column | str) -> Column:
     """The median of a sorted array without nulls; null if it is empty."""
     size = F.size(values)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
 
 from galebook.functions.parsing import decimal_number
+from galebook.functions.values import computed_once
 from galebook.operators.joins import join_lookup
-from galebook.schemas import DATASETS, ORDER_FIELDS, RAW_ORDER_TYPES, TEXT, document_of, struct_of
+from galebook.schemas import DATASETS, ORDER_FIELDS, RAW_ORDER_TYPES, TEXT, struct_of
 from galebook.sinks.targets import store
 from galebook.sources.datasets import read_dataset
-from galebook.sources.landing import csv_fields, csv_records, is_json_object, json_records
+from galebook.sources.landing import (
+    csv_fields,
+    csv_records,
+    is_json_object,
+    json_member_types,
+    json_record_count,
+    json_records,
+)
 from galebook.workspace import checkpoint, output_folder
 
 
@@ -22,13 +29,20 @@ def forecast_rows(files: DataFrame) -> DataFrame:
     return records.select("file_id", F.inline(F.array(csv_fields(F.col("record"), DATASETS["forecast_raw"]))))
 
 
-def order_rows(files: DataFrame) -> DataFrame:
-    """Every record of every well-formed JSON document, numbered from 1 within its file.
+def parsed_documents(files: DataFrame) -> DataFrame:
+    """The JSON files. Those that are ``well_formed`` have their ``records``, as text, instead of a body."""
+    checked = _checked_documents(files)
+    records = json_records(F.col("body"), struct_of(dict.fromkeys(ORDER_FIELDS, TEXT)))
+    sound = F.col("well_formed")
+    return checked.withColumns({"records": F.when(sound, records), "body": F.when(~sound, F.col("body"))})
 
-    Fields are read as text and converted afterwards, so a mistyped one costs only its own value.
+
+def order_rows(documents: DataFrame) -> DataFrame:
+    """Every record of the :func:`parsed_documents`, numbered from 1 within its file.
+
+    Fields are converted from text, so a mistyped one costs only its own value.
     """
-    as_text = json_records(F.col("body"), struct_of(dict.fromkeys(ORDER_FIELDS, TEXT)))
-    records = _documents(files).select("file_id", F.posexplode(as_text).alias("index", "record"))
+    records = documents.select("file_id", F.posexplode("records").alias("index", "record"))
     typed = [f"try_cast(record.{name} AS {kind.simpleString()}) AS {name}" for name, kind in RAW_ORDER_TYPES.items()]
     rows = records.selectExpr("file_id", "index + 1 AS record_no", *typed)
     return rows.withColumn("ExecutedVolume", decimal_number("ExecutedVolume"))
@@ -44,8 +58,7 @@ def audited_files(files: DataFrame) -> DataFrame:
         .when(is_json & ~is_json_object(body), "malformed")
         .otherwise("ok")
     )
-    json_count = F.array_size(F.from_json(body, document_of(TEXT))["result"]["records"])
-    count = F.when(is_json, json_count).otherwise(F.array_size(csv_records(body)) - 1)
+    count = F.when(is_json, json_record_count(body)).otherwise(F.array_size(csv_records(body)) - 1)
     ok = F.col("status") == "ok"
     findings = {"record_count": F.greatest(count, F.lit(0)).cast("long"), "digest": F.unhex(F.sha2(body, 256))}
     checked = files.withColumn("status", status).withColumns({k: F.when(ok, v) for k, v in findings.items()})
@@ -58,14 +71,10 @@ def audited_files(files: DataFrame) -> DataFrame:
 
 def field_census(files: DataFrame) -> DataFrame:
     """How often, and since when, each field of the order records occurs with each JSON type."""
-    members = F.posexplode(json_records(F.col("body"), MapType(TEXT, VariantType()))).alias("index", "members")
-    records = _documents(files).select("file_id", "received_at", members)
-    pairs = F.transform(
-        F.map_entries("members"),
-        lambda member: F.struct(member["key"].alias("field_name"), _json_type(member["value"]).alias("json_type")),
-    )
+    members = F.explode(json_member_types(F.col("body"))).alias("members")
+    records = _checked_documents(files).where("well_formed").select("file_id", "received_at", members)
     per_file = (
-        records.select("file_id", "received_at", F.inline(F.array_distinct(pairs)))
+        records.select("file_id", "received_at", F.inline(F.array_distinct("members")))
         .groupBy("field_name", "json_type", "file_id", "received_at")
         .count()
     )
@@ -95,9 +104,9 @@ def ingest_order_json(spark: SparkSession, data_dir: str, out_dir: str | None =
     fetched again.
     """
     files, out_dir = read_dataset(spark, data_dir, "landing_files"), output_folder(spark, out_dir)
-    malformed = files.where("file_format = 'json'").where(~is_json_object(F.col("body")))
-    store(malformed, out_dir, "malformed_documents")
-    return store(order_rows(files), out_dir, "raw_orders")
+    documents = checkpoint(parsed_documents(files))
+    store(documents.where("NOT well_formed").select(*files.columns), out_dir, "malformed_documents")
+    return store(order_rows(documents), out_dir, "raw_orders")
 
 
 def audit_landing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,11 +130,5 @@ def order_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_census(read_dataset(spark, data_dir, "landing_files"))
 
 
-def _documents(files: DataFrame) -> DataFrame:
-    return files.where("file_format = 'json'").where(is_json_object(F.col("body")))
-
-
-def _json_type(value: Column) -> Column:
-    """The JSON type of a variant, from the start of its SQL type's name."""
-    names = F.expr("map('STRI', 'string', 'BOOL', 'boolean', 'VOID', 'null', 'ARRA', 'array', 'OBJE', 'object')")
-    return F.coalesce(F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 4)), F.lit("number"))
+def _checked_documents(files: DataFrame) -> DataFrame:
+    return files.where("file_format = 'json'").withColumn("well_formed", computed_once(is_json_object(F.col("body"))))

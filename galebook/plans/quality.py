@@ -16,7 +16,7 @@ from galebook.sinks.targets import store
 from galebook.sources.datasets import read_dataset
 from galebook.sources.feed import MEASURES, read_site_series, timed_feed
 from galebook.sources.orders import order_column, read_orders, typed_orders
-from galebook.workspace import output_folder
+from galebook.workspace import checkpoint, output_folder
 
 # A sign, a decimal point or an exponent: stripping it changes the number.
 DISTORTING_MARK = r"[.-][0-9]|[0-9][eE][0-9]"
@@ -47,10 +47,10 @@ def quarantine_bad_orders(spark: SparkSession, data_dir: str, out_dir: str | Non
     start, it was entered after its start, or its volume is unreadable or negative. Such orders would
     drop out of the join or skew its sums unnoticed. The result has one row per order and reason.
     """
-    judged = with_reasons(read_dataset(spark, data_dir, "order_records"))
+    judged = checkpoint(with_reasons(without_copies(read_dataset(spark, data_dir, "order_records"), "record_id")))
     out_dir = output_folder(spark, out_dir)
-    store(without_copies(judged.where("size(reasons) = 0"), "record_id").drop("reasons"), out_dir, "accepted_orders")
-    quarantined = store(without_copies(judged.where("size(reasons) > 0"), "record_id"), out_dir, "quarantined_orders")
+    store(judged.where("size(reasons) = 0").drop("reasons"), out_dir, "accepted_orders")
+    quarantined = store(judged.where("size(reasons) > 0"), out_dir, "quarantined_orders")
     return quarantined.select("record_id", F.explode("reasons").alias("reason"))
 
 

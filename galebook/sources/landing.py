@@ -4,18 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from galebook.schemas import document_of
-from galebook.sources.files import CSV_DIALECT
+from galebook.functions.values import let
+from galebook.schemas import TEXT, document_of, struct_of
 
-# A CSV record: quoted stretches and other text, up to a line end outside quotes. The quantifiers are
-# possessive, so a long record needs neither backtracking nor stack.
+# In a quoted CSV value two quotes stand for one, and a backslash is ordinary text.
+CSV_DIALECT = {"escape": '"'}
+
+# A CSV record: quoted stretches and other text, up to a line end outside quotes. A JSON string, with its
+# content as a group. The quantifiers are possessive, so long ones need neither backtracking nor stack.
 CSV_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # Spark's JSON reader accepts these departures from the standard unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# An object's own members as text. Nested values stay unread, as their JSON.
+MEMBERS = MapType(TEXT, TEXT)
+
+# The JSON type by the first character of a value in which every string starts with an added "s".
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
 
 def csv_records(body: Column) -> Column:
     """The texts of the records of a CSV file, header included and empty lines skipped."""
@@ -27,28 +37,67 @@ def csv_fields(record: Column, schema: StructType) -> Column:
     return F.from_csv(record, schema.simpleString(), CSV_DIALECT)
 
 
-def is_json_object(body: Column) -> Column:
-    """Whether ``body`` is exactly one well-formed JSON object; never null.
+def json_objects(listed: Column) -> Column:
+    """The members of each of a comma-separated run of well-formed JSON objects; null for any other text.
 
-    Spark's parser stops at the first complete value and overlooks whatever follows. So the body is
-    parsed as the first element of a list, and has to be followed directly by a known second one.
+    Spark's parser stops at the first complete value and overlooks whatever follows. So the text is
+    parsed as the start of a list, which has to end with a known last element.
     """
-    seal = F.xxhash64(body)
-    sealed = F.concat(F.lit("["), body, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, "array<struct<_seal: bigint>>", STRICT_JSON)
-    expected = F.array(F.struct(F.lit(None).cast("long").alias("_seal")), F.struct(seal.alias("_seal")))
-    return parsed.eqNullSafe(expected)
+    seal = F.xxhash64(listed).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), listed, F.lit(',{"":"'), seal, F.lit('"}]')), ArrayType(MEMBERS), STRICT_JSON)
+
+    def unsealed(objects: Column) -> Column:
+        whole = (F.try_element_at(objects, F.lit(-1))[""] == seal) & F.forall(objects, lambda one: one.isNotNull())
+        return F.when(whole, F.slice(objects, 1, F.size(objects) - 1))
+
+    return let(parsed, unsealed)
+
+
+def is_json_object(body: Column) -> Column:
+    """Whether ``body`` is exactly one well-formed JSON object; never null."""
+    return F.array_size(json_objects(body)).eqNullSafe(1)
 
 
 def json_records(body: Column, record: DataType) -> Column:
-    """``result.records`` of a well-formed document, each element read as ``record``.
+    """``result.records`` of a well-formed document, each element read as ``record``, or null if it is no object.
 
-    One element that is no object makes Spark give up the whole list. Only then are the elements read
-    a second time, one by one.
+    One such element makes Spark give up the whole list. Only then are the elements read again, one by one.
     """
+    return _objects_as(_records_as(body, record), _records_as(body, TEXT), body, record)
+
+
+def json_record_count(body: Column) -> Column:
+    """The length of ``result.records`` in a well-formed document, or null if there is no such list."""
+    return F.array_size(_records_as(body, TEXT))
+
+
+def json_member_types(body: Column) -> Column:
+    """For each object in ``result.records``, its members' ``field_name`` and ``json_type``."""
+    types = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
+
+    def described(member: Column) -> Column:
+        kind = F.coalesce(F.try_element_at(types, F.left(member["value"], F.lit(1))), F.lit("number"))
+        return F.struct(
+            F.substr(member["key"], F.lit(2)).alias("field_name"),
+            F.when(member["value"].isNull(), "null").otherwise(kind).alias("json_type"),
+        )
+
+    records = _objects_as(_marked_records_as(body, MEMBERS), _marked_records_as(body, TEXT), body, MEMBERS)
+    return F.transform(records, lambda members: F.transform(F.map_entries(members), described))
+
+
+def _records_as(body: Column, kind: DataType) -> Column:
+    return F.from_json(body, document_of(kind), STRICT_JSON)["result"]["records"]
+
+
+def _marked_records_as(body: Column, kind: DataType) -> Column:
+    """The records with an ``s`` before every string and name, which tells a string from other values read as text."""
+    document = struct_of({"sresult": struct_of({"srecords": ArrayType(kind)})})
+    return F.from_json(F.regexp_replace(body, JSON_STRING, '"s$1"'), document, STRICT_JSON)["sresult"]["srecords"]
+
 
-    def records_as(kind: DataType) -> Column:
-        return F.from_json(body, document_of(kind), STRICT_JSON)["result"]["records"]
+def _objects_as(at_once: Column, texts: Column, body: Column, record: DataType) -> Column:
+    def if_object(text: Column, marked: Column) -> Column:
+        return F.when(marked.startswith("{"), F.from_json(text, record))
 
-    one_by_one = F.transform(records_as(VariantType()), lambda element: F.from_json(F.to_json(element), record))
-    return F.coalesce(records_as(record), one_by_one)
+    return F.coalesce(at_once, F.zip_with(texts, _marked_records_as(body, TEXT), if_object))

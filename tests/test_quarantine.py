@@ -5,7 +5,15 @@ from __future__ import annotations
 import csv
 import io
 
-from galebook.plans.ingest import audit_landing_files, forecast_rows, ingest_order_json, order_rows
+from galebook.plans.ingest import (
+    audit_landing_files,
+    audited_files,
+    field_census,
+    forecast_rows,
+    ingest_order_json,
+    order_rows,
+    parsed_documents,
+)
 from galebook.plans.quality import quarantine_bad_orders
 from galebook.schemas import DATASETS, FEED_COLUMNS
 from galebook.sinks.targets import FolderTarget
@@ -50,6 +58,25 @@ def test_broken_quoting_affects_no_other_file(make):
 
 def test_a_mistyped_field_or_element_costs_no_other_value(make):
     body = '{"result": {"records": [{"record_id": 1, "P1": "high", "V1": 2}, 7, {"record_id": 3}]}}'
-    rows = order_rows(make("file_id long, file_format string, body string", [(1, "json", body)]))
+    rows = order_rows(parsed_documents(make("file_id long, file_format string, body string", [(1, "json", body)])))
     expected = [(1, 1, None, 2.0), (2, None, None, None), (3, 3, None, None)]
     assert_same_rows(rows.select("record_no", "record_id", "P1", "V1"), expected)
+
+
+def test_the_three_json_jobs_agree_on_which_files_hold_records(make):
+    bodies = [
+        '{"result": {"records": [{"record_id": 2, "x": {"a": 1, "a": 2}}, {"record_id": 3}]}}',
+        '{"result": {"records": [{"big": 1e999, "y": {"a": 1, "a": 2}}, "{\\"record_id\\": 9}", null]}}',
+        '{"_seal": 1, "": "x", "result": {"records": [{"record_id": "4", "x": null, "z": [true], "t": "true"}]}}',
+        '{"result": "{\\"records\\": [{}]}"}',
+        '{"result": {"records": [{"record_id": 5}]}}, {}',
+        '{"result": {"records": [{"record_id": 6}]}}]',
+    ]
+    files = make(DATASETS["landing_files"], [(n, "", "json", None, body) for n, body in enumerate(bodies)])
+    statuses = [(0, "ok", 2), (1, "ok", 3), (2, "ok", 1), (3, "ok", 0), (4, "malformed", None), (5, "malformed", None)]
+    assert_same_rows(audited_files(files).select("file_id", "status", "record_count"), statuses)
+    records = order_rows(parsed_documents(files)).select("file_id", "record_no", "record_id")
+    assert_same_rows(records, [(0, 1, 2), (0, 2, 3), (1, 1, None), (1, 2, None), (1, 3, None), (2, 1, 4)])
+    once = "record_id:string x:object x:null big:number y:object z:array t:string".split()
+    census = field_census(files).select("field_name", "json_type", "record_count")
+    assert_same_rows(census, [("record_id", "number", 2), *((*pair.split(":"), 1) for pair in once)])
