@@ -38,6 +38,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--forecast-format", default="csv", metavar="FORMAT", help="csv (the default) or json")
     run.add_argument("--orders", required=True, metavar="PATH", help="file, folder or glob of the orders")
     run.add_argument("--orders-format", default="json", metavar="FORMAT", help="json (the default) or csv")
+    for source in ("forecast", "orders"):
+        explanation = f"an option of the reader of the {source}, such as header=false; may be repeated"
+        run.add_argument(f"--{source}-option", action="append", default=[], metavar="NAME=VALUE", help=explanation)
     target = run.add_mutually_exclusive_group(required=True)
     target.add_argument("--out", metavar="FOLDER", help="store Parquet tables in this folder")
     target.add_argument("--database", metavar="FILE", help="store the tables in the database that this JSON file names")
@@ -70,9 +73,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _options(assignments: Sequence[str]) -> dict[str, str]:
+    for assignment in assignments:
+        if "=" not in assignment:
+            raise ValueError(f"A reader option is NAME=VALUE, not {assignment!r}")
+    return dict(assignment.split("=", 1) for assignment in assignments)
+
+
 def _run(arguments: argparse.Namespace) -> None:
-    forecast = RawInput(arguments.forecast, arguments.forecast_format)
-    orders = RawInput(arguments.orders, arguments.orders_format)
+    forecast = RawInput(arguments.forecast, arguments.forecast_format, _options(arguments.forecast_option))
+    orders = RawInput(arguments.orders, arguments.orders_format, _options(arguments.orders_option))
     settings = DatabaseSettings.from_file(arguments.database) if arguments.database else None
     spark = build_session()
     target = DatabaseTarget(spark, settings) if settings else FolderTarget(spark, arguments.out)

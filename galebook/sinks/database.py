@@ -5,18 +5,16 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from galebook.operators.conform import without_rows
-from galebook.workspace import checkpoint, output_folder, runs_in_one_process
+from galebook.workspace import checkpoint
 
 SESSION_PREFIX = "spark.galebook.jdbc."
 LOAD_ATTEMPTS = 3
@@ -58,19 +56,13 @@ class DatabaseSettings:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> DatabaseSettings:
-        """Settings from the session's ``spark.galebook.jdbc.*`` entries.
-
-        A local session without any gets a new embedded Derby database, which needs no server but can
-        only be seen from this process. On a cluster, missing settings are refused.
-        """
+        """Settings from the session's ``spark.galebook.jdbc.*`` entries. Missing ones are refused."""
         values = {
             name.removeprefix(SESSION_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SESSION_PREFIX)
         }
-        if values or not runs_in_one_process(spark):
-            return cls.from_mapping(values)
-        return cls(f"jdbc:derby:{urlparse(output_folder(spark)).path};create=true")
+        return cls.from_mapping(values)
 
 
 class DatabaseTarget:
@@ -93,22 +85,29 @@ class DatabaseTarget:
         self._write(without_rows(self.spark, schema), name, "ignore")
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace all rows of an existing table at once, keeping its types, indexes and grants.
+        """Replace all rows of an existing table at once, keeping its types, indexes and grants."""
+        stored = self.read(name).columns
+        if sorted(stored) != sorted(rows.columns):
+            raise ValueError(f"The table {name} has other columns: {', '.join(stored)}")
+        columns = ", ".join(map(_quoted, rows.columns))
+
+        def move_rows(staging: str) -> list[str]:
+            insert = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}"
+            return [f"DELETE FROM {name}", insert, f"DROP TABLE {staging}"]
+
+        self._through_staging(name, rows, move_rows)
 
-        Tasks commit one by one, so they load a staging table that is made for this call. A single
-        transaction then moves its rows over, and readers never see a part of them.
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Make each table hold just these columns and rows, whatever it held. Absent tables are made first.
+
+        All tables are looked at before the first is changed. One with other columns or types gives way to
+        a new table, which does not inherit its indexes and grants.
         """
-        staging = f"{_checked(name)}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(map(_quoted, rows.columns))
-        self._write(without_rows(self.spark, rows.schema), staging, "errorifexists")
-        try:
-            self._load(checkpoint(rows), staging)
-            with self._transaction() as statement:
-                statement.execute(f"DELETE FROM {name}")
-                statement.execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
-        finally:
-            with self._transaction() as statement:
-                statement.execute(f"DROP TABLE {staging}")
+        for name, rows in tables.items():
+            self.create(name, rows.schema)
+        fitting = {name for name, rows in tables.items() if self.read(name).dtypes == rows.dtypes}
+        for name, rows in tables.items():
+            (self.replace if name in fitting else self._reshape)(name, rows)
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """The rows of a table, fetched in parallel if ``split_by`` names a whole-number column."""
@@ -119,6 +118,26 @@ class DatabaseTarget:
             reader = reader.options(partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0)
         return reader.load()
 
+    def _reshape(self, name: str, rows: DataFrame) -> None:
+        derby = self._settings.url.startswith("jdbc:derby:")
+        bare_name = name.rpartition(".")[2]
+        rename = "RENAME TABLE {} TO {}" if derby else "ALTER TABLE {} RENAME TO {}"
+        self._through_staging(name, rows, lambda staging: [f"DROP TABLE {name}", rename.format(staging, bare_name)])
+
+    def _through_staging(self, name: str, rows: DataFrame, statements: Callable[[str], list[str]]) -> None:
+        """Load a new staging table, and run the ``statements`` for its name, so that readers never see a part.
+
+        Tasks commit one by one, whereas these statements are one transaction.
+        """
+        staging = f"{_checked(name)}_{uuid.uuid4().hex[:12]}"
+        self._write(without_rows(self.spark, rows.schema), staging, "errorifexists")
+        try:
+            self._load(checkpoint(rows), staging)
+            self._execute(*statements(staging))
+        except Exception:
+            self._execute(f"DROP TABLE {staging}")
+            raise
+
     def _load(self, rows: DataFrame, staging: str) -> None:
         """Fill the staging table. A task that is lost just after its commit runs twice, so count."""
         expected = rows.count()
@@ -138,9 +157,8 @@ class DatabaseTarget:
     def _ask(self, query: str) -> Row:
         return self._reader().option("query", query).load().first()
 
-    @contextmanager
-    def _transaction(self) -> Iterator[Any]:
-        """A JDBC statement whose work is committed together, or not at all."""
+    def _execute(self, *statements: str) -> None:
+        """Commit the work of all ``statements`` together, or none of it."""
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self._settings.options.items():
@@ -148,7 +166,8 @@ class DatabaseTarget:
         connection = jvm.java.sql.DriverManager.getConnection(self._settings.url, properties)
         try:
             connection.setAutoCommit(False)
-            yield connection.createStatement()
+            for statement in statements:
+                connection.createStatement().execute(statement)
             connection.commit()
         finally:
             connection.rollback()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galebook.filesystem import FileSystem
+from galebook.functions.values import quoted
 from galebook.operators.conform import without_rows
 
 log = logging.getLogger(__name__)
@@ -104,7 +105,7 @@ class Table:
         if not folders:
             return without_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*folders)
-        return rows.selectExpr(*("`{}`".format(name.replace("`", "``")) for name in schema.names))
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
@@ -136,7 +137,7 @@ class Table:
         return [f"{self._data}/{folder}" for folder in sorted(unused)]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = f"write={uuid.uuid4()}"
+        write = f"_write={uuid.uuid4()}"
         if self.layout is None:
             rows.write.parquet(f"{self._data}/{write}")
             return {"": write}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,8 @@ from galebook.workspace import output_folder
 class Target(Protocol):
     """A set of named tables: a folder or a database."""
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Make an empty table, unless it exists."""
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace all rows of a table at once."""
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Make each table hold just these columns and rows, whatever it held. Absent tables are made first."""
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
@@ -39,6 +37,13 @@ class FolderTarget:
         """Replace all rows of a table at once."""
         self._table(name).replace(rows)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Make each table hold just these columns and rows, whatever it held. Absent tables are made first."""
+        for name, rows in tables.items():
+            self.create(name, rows.schema)
+        for name, rows in tables.items():
+            self.replace(name, rows)
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
         return self._table(name).read()

@@ -1,47 +1,41 @@
-"""Read the raw inputs of the batch job: forecast CSV files and order JSON documents."""
+"""Read the raw inputs of the batch job. A file is either read whole or refused."""
 
 from __future__ import annotations
 
+import logging
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from galebook.filesystem import FileSystem
-from galebook.schemas import (
-    EXCHANGE_SPELLINGS,
-    FEED_COLUMNS,
-    INITIAL,
-    LATEST,
-    ORDER_FIELDS,
-    OUTTURN,
-    RAW_ORDER_TYPES,
-    SLOT,
-    TEXT,
-    document_of,
-    struct_of,
-)
-from galebook.sources.orders import page_records
+from galebook.functions.values import quoted
+from galebook.operators.conform import without_rows
+from galebook.schemas import FEED_COLUMNS, INITIAL, LATEST, ORDER_FIELDS, OUTTURN, SLOT, TEXT, struct_of
+from galebook.sources.landing import CSV_DIALECT, MEMBERS, json_objects
+from galebook.sources.order_fields import known_and_further, with_further_columns
+from galebook.workspace import checkpoint
 
-FORMATS = ("csv", "json")
+log = logging.getLogger(__name__)
 
-# In a quoted CSV value two quotes stand for one, and a backslash is ordinary text.
-CSV_DIALECT = {"escape": '"'}
+FORMATS = ("csv", "json")
+MAX_HEADERS = 100
 
-_READER_OPTIONS = {
-    "csv": {"multiLine": "true", "header": "true", **CSV_DIALECT},
-    # A cut-off document stops the job instead of losing its records unnoticed. Unless the encoding is
-    # named, Spark opens the file again for every number that it reads as text.
-    "json": {"multiLine": "true", "mode": "FAILFAST", "encoding": "UTF-8"},
-}
+# No string of a JSON text holds a line break, so this can only lie between two documents.
+_BETWEEN_DOCUMENTS = r"\}[ \t\r]*+\n\s*+\{"
+_LIST_OF_DOCUMENTS = r"(?s)\A\s*+\[(.*)\]\s*+\z"
 
 
 @dataclass(frozen=True)
 class RawInput:
-    """A file, folder or glob, its format, and any further options for Spark's reader.
+    """A file, folder or glob, its format, and options: any of Spark's CSV reader, or the ``encoding`` of JSON.
 
-    An unknown format is refused here, before any path is looked at.
+    An unknown format or header flag is refused here, before any path is looked at.
     """
 
     path: str
@@ -51,51 +45,108 @@ class RawInput:
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
             raise ValueError(f"The format must be {' or '.join(FORMATS)}, not {self.file_format!r}")
+        header_flag(self.options.get("header", True))
 
 
-def read_raw(spark: SparkSession, source: RawInput, schema: StructType | None = None) -> DataFrame:
-    """Read CSV files with a header, or JSON files that each hold one document.
-
-    Values may span lines, so a file cannot be split and parallelism comes from having many files.
-    Without a ``schema``, CSV columns are text and JSON types are inferred in an extra pass.
-    """
-    if not FileSystem(spark, source.path).matches(source.path):
-        raise FileNotFoundError(f"There is no input at {source.path}")
-    options = {**_READER_OPTIONS[source.file_format], **source.options}
-    return spark.read.load(source.path, source.file_format, schema, **options)
+def header_flag(value: bool | str) -> bool:
+    """Whether CSV files start with a header, from ``true`` or ``false`` in any case."""
+    if str(value).lower() not in ("true", "false"):
+        raise ValueError(f"The header flag must be true or false, not {value!r}")
+    return str(value).lower() == "true"
 
 
 def read_forecast_files(spark: SparkSession, source: RawInput) -> DataFrame:
-    """The twelve feed columns as text. Only the slot and the three measures have to be present."""
-    if source.file_format == "csv":
-        return _read_csv_columns(spark, source, FEED_COLUMNS, required=(SLOT, INITIAL, LATEST, OUTTURN))
-    return read_raw(spark, source, _all_text(FEED_COLUMNS))
-
-
-def read_order_files(spark: SparkSession, source: RawInput) -> DataFrame:
-    """One row of the 24 order fields per record, under either their own or the exchange's names.
+    """The twelve feed columns as text. Only the slot and the three measures have to be present.
 
-    Fields are read as text and converted afterwards, so that a number in quotes costs no record.
+    Any other column is refused: without it, different rows could be taken for repeats.
     """
-    names = (*ORDER_FIELDS, *EXCHANGE_SPELLINGS.values())
     if source.file_format == "csv":
-        records = _read_csv_columns(spark, source, names, required=("DeliveryStart", "ExecutedVolume"))
+        rows = read_csv(spark, source, FEED_COLUMNS, required=(SLOT, INITIAL, LATEST, OUTTURN))
+        unknown = set(rows.columns) - set(FEED_COLUMNS)
     else:
-        records = page_records(read_raw(spark, source, document_of(_all_text(names))))
-    merged = records.withColumns({name: F.coalesce(name, other) for name, other in EXCHANGE_SPELLINGS.items()})
-    return merged.select(*(F.col(name).try_cast(kind) for name, kind in RAW_ORDER_TYPES.items()))
-
+        documents = read_json(spark, source)
+        names = documents.select(F.explode(F.map_keys("members")).alias("name"))
+        unknown = {name for (name,) in names.where(~F.col("name").isin(*FEED_COLUMNS)).head(1)}
+        rows = documents.select(*(F.col("members")[name].alias(name) for name in FEED_COLUMNS))
+    if unknown:
+        raise ValueError(f"{source.path} has columns that are not those of the feed: {', '.join(sorted(unknown))}")
+    return rows.select(*FEED_COLUMNS)
 
-def _read_csv_columns(
-    spark: SparkSession, source: RawInput, columns: tuple[str, ...], required: tuple[str, ...]
-) -> DataFrame:
-    """Find ``columns`` by their names in the header. Those that it lacks are null."""
-    header = read_raw(spark, source).columns
-    absent = [name for name in required if name not in header]
-    if absent:
-        raise ValueError(f"{source.path} lacks the columns {', '.join(absent)}")
-    return read_raw(spark, source, _all_text((*header, *columns))).select(*columns)
 
+def read_order_files(spark: SparkSession, source: RawInput) -> DataFrame:
+    """One row per record: the 24 order fields, under their own or the exchange's names, and all others as text.
 
-def _all_text(names: tuple[str, ...]) -> StructType:
-    return struct_of(dict.fromkeys(names, TEXT))
+    The files are parsed once, into a checkpoint. Documents without ``result.records`` are counted in a
+    warning, and refused if there are no others, because the job would replace its tables with empty ones.
+    """
+    if source.file_format == "csv":
+        rows = read_csv(spark, source, ORDER_FIELDS, required=("DeliveryStart", "ExecutedVolume"))
+        members = F.create_map(*(part for name in rows.columns for part in (F.lit(name), F.col(quoted(name)))))
+        return with_further_columns(checkpoint(known_and_further(rows.select(members.alias("members")))))
+
+    texts = F.from_json(F.col("members")["result"], "records array<string>")["records"]
+    documents = read_json(spark, source).select(F.explode(F.array(texts)).alias("records"))
+    listed = documents.select(F.col("records").isNull().alias("lacking"), F.posexplode_outer("records"))
+    parsed = checkpoint(known_and_further(listed.withColumn("members", F.from_json("col", MEMBERS)).drop("col")))
+    lacking, others = parsed.agg(F.count_if("lacking"), F.count_if(~F.col("lacking"))).first()
+    if lacking and not others:
+        raise ValueError(f"None of the {lacking} documents at {source.path} has result.records")
+    if lacking:
+        log.warning("%d documents at %s have no result.records", lacking, source.path)
+    return with_further_columns(parsed.where("pos IS NOT NULL").drop("lacking", "pos"))
+
+
+def read_csv(spark: SparkSession, source: RawInput, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    """All columns of CSV files as text, by each file's own header. Those of ``columns`` that it lacks are null.
+
+    Without a header, the fields are ``columns`` by position. Values may span lines, so a file cannot be
+    split and parallelism comes from having many files.
+    """
+    options = {"multiLine": "true", "header": "true", **CSV_DIALECT, **source.options}
+    has_header = header_flag(options["header"])
+    parts = [without_rows(spark, struct_of(dict.fromkeys(columns, TEXT)))]
+    for first_line, paths in _files_by_first_line(spark, source, has_header).items():
+        # Unless the line end is named, Spark also rewrites those inside quoted values.
+        own = {"lineSep": "\r\n" if first_line.endswith("\r") else "\n", **options}
+        if "\r" in first_line[:-1] and "lineSep" not in options:
+            raise ValueError(f"The lines of {paths[0]} end in neither LF nor CRLF; name their end as lineSep")
+        header = spark.read.options(**own).csv(paths[0], multiLine=False).columns if has_header else columns
+        if absent := [name for name in required if name not in header]:
+            raise ValueError(f"{paths[0]} lacks the columns {', '.join(absent)}")
+        parts.append(spark.read.options(**own).csv(paths, struct_of(dict.fromkeys(header, TEXT)), enforceSchema=False))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def read_json(spark: SparkSession, source: RawInput) -> DataFrame:
+    """The ``members`` of every JSON document. A file holds one, a list of them, or several that start new lines.
+
+    Anything else, such as a cut-off document, stops the query with the file's name. A file is parsed by one task.
+    """
+    files = spark.read.text(_existing(spark, source.path), wholetext=True)
+    text = F.ltrim(F.decode(F.col("value").cast("binary"), source.options.get("encoding", "UTF-8")), F.lit("\ufeff"))
+    listed = F.regexp_replace(F.regexp_replace(text, _LIST_OF_DOCUMENTS, "$1"), _BETWEEN_DOCUMENTS, "},{")
+    texts = files.select(F.explode(F.array(listed)).alias("listed"), "_metadata.file_path")
+    refusal = F.raise_error(F.concat("file_path", F.lit(" does not consist of well-formed JSON objects")))
+    documents = F.coalesce(json_objects(F.col("listed")), refusal)
+    return texts.where(F.col("listed").rlike(r"\S")).select(F.explode_outer(documents).alias("members"))
+
+
+def _files_by_first_line(spark: SparkSession, source: RawInput, has_header: bool) -> dict[str, list[str]]:
+    """The paths of the files that are not empty, by their header, or else just by how their first line ends."""
+    lines = spark.read.text(_existing(spark, source.path), lineSep="\n").where("_metadata.file_block_start = 0")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    first = F.min_by("value", "line")
+    # One row per file, as in the listing that Spark makes anyway.
+    firsts = numbered.groupBy("file_path").agg(first if has_header else F.regexp_extract(first, r"\r\z", 0)).collect()
+    files = defaultdict(list)
+    for path, line in sorted(firsts):
+        files[line].append(re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", unquote(path)))
+    if len(files) > MAX_HEADERS:
+        raise ValueError(f"The files at {source.path} start in {len(files)} different ways; have they no header?")
+    return files
+
+
+def _existing(spark: SparkSession, path: str) -> str:
+    if not FileSystem(spark, path).matches(path):
+        raise FileNotFoundError(f"There is no input at {path}")
+    return path

@@ -6,6 +6,7 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from galebook.catalog import all_jobs
 from galebook.cli import main
@@ -14,7 +15,7 @@ from galebook.plans.forecast_orders import preview_delivered_orders
 from galebook.schemas import DECLARED_TABLES, INITIAL, LATEST, OUTTURN, SLOT
 from galebook.sinks.database import DatabaseSettings, DatabaseTarget
 from galebook.sinks.targets import FolderTarget
-from galebook.sources.files import RawInput, read_forecast_files, read_order_files, read_raw
+from galebook.sources.files import RawInput, read_forecast_files, read_order_files
 from tests.compare import assert_same_rows
 from tests.stops import stopped_at_commit
 
@@ -61,13 +62,69 @@ def test_the_format_is_checked_before_the_path(spark):
     with pytest.raises(ValueError, match="csv or json"):
         RawInput("nowhere", "xml")
     with pytest.raises(FileNotFoundError):
-        read_raw(spark, RawInput("nowhere", "csv"))
+        read_forecast_files(spark, RawInput("nowhere", "csv"))
 
 
-def test_without_a_schema_csv_is_text_and_json_is_inferred(spark, forecast, orders):
-    assert {kind for _, kind in read_raw(spark, forecast).dtypes} == {"string"}
-    assert "_id:bigint" in read_raw(spark, orders).schema.simpleString()
-    assert read_raw(spark, RawInput(forecast.path, "csv", {"header": "false"})).count() == 8
+def files(folder, file_format, *bodies, **options):
+    for number, body in enumerate(bodies):
+        (folder / f"file [{number}].{file_format}").write_bytes(body.encode())
+    return RawInput(str(folder), file_format, options)
+
+
+def test_each_csv_file_is_read_by_its_own_header_and_line_end(spark, tmp_path):
+    one = f'{SLOT},{INITIAL},{LATEST},{OUTTURN}\n"a\nb",1,2,3\n'
+    other = f'{OUTTURN},{LATEST},{INITIAL},{SLOT}\r\n3,2,1,"a\r\nb"\r\n3,2,1,c\r\n'
+    rows = read_forecast_files(spark, files(tmp_path, "csv", one, other, "")).select(SLOT, INITIAL, OUTTURN)
+    assert_same_rows(rows, [("a\nb", "1", "3"), ("a\r\nb", "1", "3"), ("c", "1", "3")])
+
+
+def test_without_a_header_fields_are_taken_by_position(spark, tmp_path):
+    rows = read_forecast_files(spark, files(tmp_path, "csv", "1;a\n2;b\n", "3;c\r\n", header="FALSE", sep=";"))
+    assert_same_rows(rows.select("Column1", "recordType", SLOT), [("1", "a", None), ("2", "b", None), ("3", "c", None)])
+
+
+def test_unknown_forecast_columns_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="region"):
+        read_forecast_files(spark, files(tmp_path, "csv", f"{SLOT},{INITIAL},{LATEST},{OUTTURN},region\n"))
+
+
+def test_every_document_of_a_file_is_read(spark, tmp_path):
+    a, b, c, d, e, f = (json.dumps({"result": {"records": [{"_id": n, "OrderID": "}\n{"}]}}) for n in range(6))
+    source = files(tmp_path, "json", f"{a}\n{b}\r\n\n{c}\n", f"\ufeff [{d},\n{e}]\n", f, "[]", "")
+    assert_same_rows(read_order_files(spark, source).select("record_id", "OrderID"), [(n, "}\n{") for n in range(6)])
+
+
+def test_a_forecast_may_come_as_json_lines(spark, tmp_path):
+    rows = read_forecast_files(spark, files(tmp_path, "json", f'{{"{INITIAL}": 1.5}}\n{{"{INITIAL}": "2 MW"}}'))
+    assert_same_rows(rows.select(INITIAL), [("1.5",), ("2 MW",)])
+
+
+def test_text_after_a_document_is_refused(spark, tmp_path):
+    with pytest.raises(Exception, match="well-formed"):
+        read_order_files(spark, files(tmp_path, "json", '{"result": {"records": []}} {"result": {"records": []}}'))
+
+
+def test_further_fields_are_stored_and_keep_records_apart(spark, forecast, tmp_path, out_dir):
+    records = [ORDER | {"Desk.Note": note, "efa": {"a": [1]}} for note in ("x", "y", "y")]
+    (tmp_path / "orders").mkdir()
+    target = FolderTarget(spark, out_dir)
+    run_batch_job(spark, forecast, files(tmp_path / "orders", "json", json.dumps({"result": {"records": records}})), target)
+    stored = target.read("linear_orders").select("EFA", "`Desk.Note`", F.replace("efa_", F.lit(" ")))
+    assert_same_rows(stored, [(6.0, "x", '{"a":[1]}'), (6.0, "y", '{"a":[1]}')])
+    assert_same_rows(target.read("delivered_orders").select("`Desk.Note`"), [("x",), ("y",), ("y",)])
+
+
+def test_orders_may_come_as_csv(spark, tmp_path):
+    records = read_order_files(spark, files(tmp_path, "csv", "_id,DeliveryStart,ExecutedVolume,Flag\n7,2021-01-01,2.50,y"))
+    assert_same_rows(records.select("record_id", "ExecutedVolume", "P1", "Flag"), [(7, "2.50", None, "y")])
+
+
+def test_documents_without_records_are_reported_and_alone_are_refused(spark, orders, tmp_path, caplog):
+    read_order_files(spark, orders)
+    assert "1 documents" in caplog.text
+    (tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="None of the 2 documents"):
+        read_order_files(spark, files(tmp_path / "other", "json", json.dumps({"records": [ORDER]}), '{"result": 5}'))
 
 
 def test_csv_values_may_hold_line_breaks_and_quotes(spark, forecast):
@@ -107,10 +164,11 @@ def test_a_restart_and_a_second_run_leave_the_same_tables(spark, forecast, order
     )
 
 
-def test_the_command_fills_a_database_with_declared_types(spark, forecast, orders, tmp_path):
+def test_the_command_fills_a_database_and_changes_it_to_declared_types(spark, forecast, orders, tmp_path):
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": "jdbc:derby:memory:batch_job;create=true"}))
     inputs = ["--forecast", forecast.path, "--orders", orders.path]
+    assert main(["run", *inputs, "--database", str(settings)]) == 0
     assert main(["run", *inputs, "--database", str(settings), "--declared-types", "--dedupe-orders"]) == 0
     database = DatabaseTarget(spark, DatabaseSettings.from_file(str(settings)))
     for name, declared in DECLARED_TABLES.items():
@@ -131,6 +189,8 @@ def test_the_command_previews_the_join_under_the_names_of_the_exchange(spark, fo
     [
         ("run --forecast nowhere --orders nowhere --orders-format xml --out unused", "csv or json"),
         ("run --forecast nowhere --orders nowhere --out unused", "no input at nowhere"),
+        ("run --forecast nowhere --forecast-option header=maybe --orders nowhere --out unused", "true or false"),
+        ("run --forecast nowhere --orders nowhere --orders-option header --out unused", "NAME=VALUE"),
         ("job unknown --data nowhere", "no job"),
         ("job load_daily_agg --data nowhere", "--out"),
         ("job low_wind_spells --data nowhere --out unused", "--save"),

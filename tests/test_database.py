@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from galebook.sinks import database as database_module
+from galebook.plans.publishing import publish_orders_to_database
 from galebook.sinks.database import DatabaseSettings, DatabaseTarget
 from tests.compare import assert_same_rows
 
@@ -40,11 +40,10 @@ def test_missing_empty_and_incomplete_settings_are_refused(tmp_path):
         DatabaseSettings.from_mapping({"url": None})
 
 
-def test_a_cluster_has_to_name_its_database(spark, monkeypatch):
-    monkeypatch.setattr(database_module, "runs_in_one_process", lambda _: False)
+def test_every_session_has_to_name_its_database(spark, empty_dir):
     session = spark.newSession()
     with pytest.raises(ValueError, match="lack a url"):
-        DatabaseSettings.from_session(session)
+        publish_orders_to_database(session, empty_dir)
     session.conf.set("spark.galebook.jdbc.url", "jdbc:postgresql://db.example/wind")
     session.conf.set("spark.galebook.jdbc.password", "made-up")
     expected = DatabaseSettings("jdbc:postgresql://db.example/wind", {"password": "made-up"})
@@ -63,6 +62,16 @@ def test_replace_keeps_the_declared_types_and_names(database, make):
         assert_same_rows(stored, rows)
 
 
+def test_a_table_of_another_shape_is_refused_or_gives_way(database, make):
+    database.replace_all({"numbers": make("id int", [(1,)])})
+    wider = make("name string, id long", [("a", 2**40)])
+    with pytest.raises(ValueError, match="other columns"):
+        database.replace("numbers", wider)
+    assert_same_rows(database.read("numbers"), [(1,)])
+    database.replace_all({"numbers": wider})
+    assert_same_rows(database.read("numbers"), wider)
+
+
 def test_a_failed_replace_leaves_the_old_rows(database, make):
     old = make("id int", [(1,)])
     database.create("numbers", old.schema)

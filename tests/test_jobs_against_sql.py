@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -24,6 +26,7 @@ from galebook.plans import (
     totals_sql,
     wind_and_orders_sql,
 )
+from galebook.sinks.database import DatabaseSettings
 from galebook.streaming import forecasts_sql, meters_sql, orders_sql
 from tests.compare import assert_matches_sql
 
@@ -97,7 +100,9 @@ SQL_OF_JOB = {
 
 
 def check(spark: SparkSession, job: str, data_dir: str) -> None:
-    result = JOBS[job](spark, data_dir)
+    database = DatabaseSettings(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    settings = {"settings": database} if "settings" in inspect.signature(JOBS[job]).parameters else {}
+    result = JOBS[job](spark, data_dir, **settings)
     if job in SQL_OF_JOB:
         assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
     else:
