@@ -18,6 +18,9 @@ FEED_TIME = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d\z"
 ISO_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?)? *\z"
 DECIMAL_TEXT = r"\A *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
+# Any number of so many digits fits even a 32-bit float.
+FLOAT_DIGITS = 38
+
 # The spellings of a flag, in lower case.
 TRUE_WORDS = ("t", "true", "y", "yes", "1")
 FALSE_WORDS = ("f", "false", "n", "no", "0")
@@ -36,10 +39,12 @@ def finite(number: Column | str) -> Column:
 def digits_only(text: Column | str, precision: str = "double") -> Column:
     """The ASCII digits of ``text`` as one number, rounded to ``precision`` (``double`` or ``float``).
 
-    This repairs ``1,250 MW`` but also turns ``12.5`` into 125 and ``-7`` into 7.
+    This repairs ``1,250 MW`` but also turns ``12.5`` into 125 and ``-7`` into 7. So many digits that
+    the number overflows give null.
     """
     digits = F.regexp_replace(text, "[^0-9]+", "")
-    return F.when(as_column(text).rlike("[0-9]"), digits.try_cast(precision).cast("double"))
+    number = F.when(as_column(text).rlike("[0-9]"), digits.try_cast(precision).cast("double"))
+    return F.when(F.octet_length(text) <= FLOAT_DIGITS, number).otherwise(finite(number))
 
 
 def decimal_number(text: Column | str) -> Column:
@@ -66,7 +71,9 @@ def truncated(number: Column | str) -> Column:
 def whole_number(text: Column | str) -> Column:
     """Decimal text cut toward zero; null if that does not fit 32 bits."""
     text = as_column(text)
-    return F.when(text.rlike(DECIMAL_TEXT), truncated(text.try_cast("double")))
+    # A double would round a long fraction such as .99999999999999999999 up to the next number.
+    shortened = F.when(F.octet_length(text) > 15, F.regexp_replace(text, r"\.\d++ *+\z", ".0")).otherwise(text)
+    return F.when(text.rlike(DECIMAL_TEXT), truncated(shortened.try_cast("double")))
 
 
 def flag(text: Column | str) -> Column:

@@ -79,24 +79,29 @@ def walk_forward_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit each site's least-squares correction every day on the week before, and score it on that day.
 
     ``model_mae`` beside ``raw_mae`` shows whether recalibrating would have paid off. A day needs 48
-    training points with two different forecasts. A line needs only sums, which are taken once per day
-    and then added up for each of the days after.
+    training points with two different forecasts. A line needs only means and centred moments, which are
+    taken once per day and then merged for each of the days after.
     """
     columns = ("site_id", "to_date(slot) AS test_date", "latest AS x", "outturn AS y")
     points = checkpoint(_read_points(spark, data_dir).selectExpr(*columns))
-    terms = {"n": "1", "sx": "x", "sy": "y", "sxx": "x * x", "sxy": "x * y"}
+    moments = ("count(*) AS n", "avg(x) AS mx", "avg(y) AS my", "regr_sxx(y, x) AS sxx", "regr_sxy(y, x) AS sxy")
     days = points.groupBy("site_id", F.col("test_date").alias("day")).agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()),
-        F.min("x").alias("least"),
-        F.max("x").alias("greatest"),
+        *map(F.expr, moments), F.min("x").alias("least"), F.max("x").alias("greatest")
     )
+    week = Window.partitionBy("site_id", "test_date")
+    means = {f"mean_{axis}": F.sum(F.expr(f"n * m{axis}")).over(week) / F.sum("n").over(week) for axis in "xy"}
+    covariance, spread = "sum(sxy + n * (mx - mean_x) * (my - mean_y))", "sum(sxx + n * pow(mx - mean_x, 2))"
     lines = (
         days.withColumn("test_date", F.expr(f"explode(sequence(day + 1, day + {TRAINING_DAYS}))"))
-        .groupBy("site_id", "test_date")
-        .agg(*(F.sum(name).alias(name) for name in terms), F.expr("min(least) < max(greatest) AS varied"))
-        .where(f"n >= {MIN_POINTS} AND varied")
-        .withColumn("slope", F.expr("try_divide(n * sxy - sx * sy, n * sxx - sx * sx)"))
-        .selectExpr("site_id", "test_date", "n AS train_count", "slope", "(sy - slope * sx) / n AS intercept")
+        .withColumns(means)
+        .groupBy("site_id", "test_date", *means)
+        .agg(
+            F.sum("n").alias("train_count"),
+            F.expr(f"try_divide({covariance}, {spread}) AS slope"),
+            F.expr("min(least) < max(greatest) AS varied"),
+        )
+        .where(f"train_count >= {MIN_POINTS} AND varied")
+        .selectExpr("site_id", "test_date", "train_count", "slope", "mean_y - slope * mean_x AS intercept")
     )
     scores = (
         points.join(lines, ["site_id", "test_date"])

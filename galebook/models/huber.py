@@ -1,27 +1,33 @@
 """One Huber regression line for each of many groups, of any size.
 
-MLlib fits one model at a time, which does not suit thousands of groups. Here each group's points are
-dealt into shards of bounded size and every shard is fitted in its own task. A group of one shard is
-then done. A larger one starts from the mean of its shards' lines, which is already close, and is
-finished by reweighted least squares over all its points, as Spark aggregations.
+MLlib fits one model at a time, which does not suit thousands of groups. Here all groups are fitted
+together, by one method and to one tolerance. A pass over the points measures several candidate lines
+per group and keeps the best. From it, Newton's method and reweighted least squares each give a
+direction, and steps of several lengths along both are the next candidates.
+
+The first candidate is the median of lines that tasks fit to shards of bounded size. It is so close
+that few passes follow, and a group that is finished drops out of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from galebook.operators.joins import join_lookup
+from galebook.operators.joins import Lookup, join_lookup
 from galebook.workspace import checkpoint
 
 POINTS_PER_SHARD = 500_000
+# A fit ends when its loss falls, or is predicted to fall, by less than this share.
+TOLERANCE = 1e-9
 
-# A fit ends when a step lowers the loss by less than this share of it.
-SHARD_TOLERANCE = 1e-11
-GROUP_TOLERANCE = 1e-6
+# Newton's step may overshoot, and the reweighted step is safe but short.
+STEP_LENGTHS = {"newton": (1, 1 / 4, 1 / 16), "reweighted": (1, 4, 16, 64, 512)}
 
 
 def huber_lines(
@@ -34,73 +40,90 @@ def huber_lines(
     min_points: int = 2,
     points_per_shard: int = POINTS_PER_SHARD,
 ) -> DataFrame:
-    """``point_count``, ``intercept``, ``slope`` and ``mean_loss`` per ``key`` with two different ``x``.
+    """``point_count``, ``intercept``, ``slope``, ``mean_loss`` and ``passes`` per ``key`` with two different ``x``.
 
     The loss is quadratic for residuals up to ``threshold`` and linear beyond.
     """
     points = checkpoint(rows.groupBy(key, F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count("*").alias("n")))
-    groups = (
-        points.groupBy(key)
-        .agg(
-            F.expr(f"ceil(count(*) / {points_per_shard}) AS shards"),
-            F.expr(f"sum(n) >= {min_points} AND min(x) < max(x) AS fit"),
-        )
-        .where("fit")
+    pending = Lookup(_first_lines(points, key, threshold, min_points, points_per_shard), [key])
+    finished = []
+    while True:
+        measured = checkpoint(_with_next_candidates(_best_lines(pending.join(points), key, threshold)))
+        line = ("point_count", "intercept", "slope", F.expr("loss / point_count AS mean_loss"))
+        finished.append(measured.where("done").select(key, *line, F.lit(len(finished) + 1).alias("passes")))
+        unfinished = measured.where("NOT done").selectExpr(key, "candidates", "centre", "scale", "loss AS last_loss")
+        if unfinished.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        pending = Lookup(unfinished, [key])
+        if not finished[-1].isEmpty():
+            points = checkpoint(pending.join(points, "left_semi"))
+
+
+def _first_lines(points: DataFrame, key: str, threshold: float, min_points: int, points_per_shard: int) -> DataFrame:
+    """Each group's first candidate, and the ``centre`` and ``scale`` by which its moments of ``x`` stay accurate."""
+    groups = points.groupBy(key).agg(
+        F.expr(f"ceil(count(*) / {points_per_shard}) AS shards"),
+        F.expr("max(x) - min(x) AS scale"),
+        F.expr(f"sum(n) >= {min_points} AS enough"),
     )
-    dealt = join_lookup(points, groups, [key]).withColumn("shard", F.expr("pmod(xxhash64(x, y), shards)"))
+    fitted = join_lookup(points, groups.where("enough AND scale > 0"), [key])
+    dealt = fitted.withColumn("shard", F.expr("pmod(xxhash64(x, y), shards)"))
+    results = ("scale", "intercept", "slope", "centre")
 
     def fit_shard(shard: pd.DataFrame) -> pd.DataFrame:
-        intercept, slope, loss = _fit(shard["x"].to_numpy(), shard["y"].to_numpy(), shard["n"].to_numpy(), threshold)
-        line = {"point_count": shard["n"].sum(), "intercept": intercept, "slope": slope, "mean_loss": loss}
-        return shard[[key]].head(1).assign(**line)
-
-    schema = StructType([rows.schema[key]]).add("point_count", "long")
-    schema = schema.add("intercept", "double").add("slope", "double").add("mean_loss", "double")
-    lines = checkpoint(
-        dealt.groupBy(key, "shard")
-        .applyInPandas(fit_shard, schema)
-        .groupBy(key)
-        .agg(
-            F.sum("point_count").alias("point_count"),
-            *(F.avg(name).alias(name) for name in ("intercept", "slope", "mean_loss")),
-            F.expr("count(*) = 1 AS done"),
-        )
-        .withColumn("mean_loss", F.expr("if(done, mean_loss, double('inf'))"))
+        centre, scale = shard["x"].median(), shard["scale"].iloc[0]
+        level, rise = _fit((shard["x"].to_numpy() - centre) / scale, shard["y"].to_numpy(), shard["n"].to_numpy(), threshold)
+        line = {"intercept": level - rise / scale * centre, "slope": rise / scale, "centre": centre}
+        return shard[[key, "scale"]].head(1).assign(**line)
+
+    schema = StructType([points.schema[key], *StructType.fromDDL(", ".join(f"{name} double" for name in results))])
+    shards = dealt.groupBy(key, "shard").applyInPandas(fit_shard, schema)
+    lines = shards.groupBy(key).agg(F.expr("collect_list(struct(slope, intercept, centre, scale)) AS lines"))
+    middle = lines.selectExpr(key, "inline(slice(sort_array(lines), size(lines) div 2 + 1, 1))")
+    candidates = "array(struct(intercept, slope)) AS candidates"
+    return middle.selectExpr(key, candidates, "centre", "scale", "double('inf') AS last_loss")
+
+
+def _best_lines(points: DataFrame, key: str, threshold: float) -> DataFrame:
+    """Each group's candidate of least ``loss``, with its gradient and the moments of both kinds of weights."""
+    residuals = points.selectExpr("*", "inline(candidates)").selectExpr(
+        "*", "(x - centre) / scale AS u", "y - intercept - slope * x AS r", f"least(abs(r), {threshold}) AS inner"
     )
-    while not lines.where("NOT done").isEmpty():
-        improved = _reweighted(points, lines.where("NOT done"), key, threshold)
-        lines = checkpoint(lines.where("done").unionByName(improved))
-    return lines.drop("done")
-
-
-def _reweighted(points: DataFrame, lines: DataFrame, key: str, threshold: float) -> DataFrame:
-    """Measure each line. Keep it if it is hardly better than the one before, else take the next step."""
-    residuals = join_lookup(points, lines, [key]).withColumn("r", F.expr("abs(y - intercept - slope * x)"))
-    weighted = residuals.selectExpr(
-        "*",
-        f"n * {threshold} / greatest(r, {threshold}) AS w",
-        f"n * least(r, {threshold}) * (r - least(r, {threshold}) / 2) / point_count AS loss",
+    terms = {"point_count": "1", "loss": "inner * (abs(r) - inner / 2)"}
+    terms |= {"pull": "sign(r) * inner", "turn": "sign(r) * inner * u"}
+    weights = {"newton": f"int(abs(r) <= {threshold})", "reweighted": f"{threshold} / greatest(abs(r), {threshold})"}
+    for kind, weight in weights.items():
+        terms |= {f"{kind}_0": weight, f"{kind}_1": f"{weight} * u", f"{kind}_2": f"{weight} * u * u"}
+    sums = residuals.groupBy(key, "centre", "scale", "last_loss", "intercept", "slope").agg(
+        *(F.expr(f"sum(n * {term}) AS {name}") for name, term in terms.items())
     )
-    terms = {"loss": "loss", "sw": "w", "sx": "w * x", "sy": "w * y", "sxx": "w * x * x", "sxy": "w * x * y"}
-    sums = weighted.groupBy(*lines.columns).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
-    stepped = sums.withColumns(
+    return sums.groupBy(key).agg(F.min_by(F.struct("*"), "loss").alias("best")).select("best.*")
+
+
+def _with_next_candidates(best: DataFrame) -> DataFrame:
+    """Solve both weighted normal equations for a step, and say whether the group is ``done`` instead."""
+    candidates = ["struct(intercept, slope)"]
+    for kind, lengths in STEP_LENGTHS.items():
+        determinant = f"({kind}_0 * {kind}_2 - {kind}_1 * {kind}_1)"
+        best = best.selectExpr(
+            "*",
+            f"try_divide({kind}_2 * pull - {kind}_1 * turn, {determinant}) AS {kind}_lift",
+            f"try_divide({kind}_0 * turn - {kind}_1 * pull, {determinant}) AS {kind}_rise",
+        )
+        for length in lengths:
+            intercept = f"intercept + {length}D * ({kind}_lift - {kind}_rise / scale * centre)"
+            candidates.append(f"struct({intercept} AS intercept, slope + {length}D * {kind}_rise / scale AS slope)")
+    gains = [f"abs({kind}_lift * pull + {kind}_rise * turn) <= {TOLERANCE} * loss" for kind in STEP_LENGTHS]
+    return best.withColumns(
         {
-            "done": F.expr(f"loss >= mean_loss * (1 - {GROUP_TOLERANCE})"),
-            "next_slope": F.expr("coalesce(try_divide(sw * sxy - sx * sy, sw * sxx - sx * sx), slope)"),
+            "candidates": F.expr(f"array_distinct(filter(array({', '.join(candidates)}), c -> c.slope IS NOT NULL))"),
+            "done": F.expr(f"loss >= last_loss * (1 - {TOLERANCE}) OR ({' AND '.join(gains)}) IS TRUE"),
         }
     )
-    return stepped.selectExpr(
-        key,
-        "point_count",
-        "if(done, intercept, (sy - next_slope * sx) / sw) AS intercept",
-        "if(done, slope, next_slope) AS slope",
-        "loss AS mean_loss",
-        "done",
-    )
 
 
-def _fit(x: np.ndarray, y: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[float, float, float]:
-    """Intercept, slope and mean loss by reweighted least squares, doubling each step while that helps."""
+def _fit(x: np.ndarray, y: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
+    """Intercept and slope of one shard by reweighted least squares, doubling each step while that helps."""
 
     def loss_of(line: np.ndarray) -> float:
         size = np.abs(y - line[0] - line[1] * x)
@@ -115,9 +138,9 @@ def _fit(x: np.ndarray, y: np.ndarray, counts: np.ndarray, threshold: float) ->
 
     line = least_squares(counts)
     loss, previous = loss_of(line), np.inf
-    while loss < previous * (1 - SHARD_TOLERANCE):
+    while loss < previous:
         previous = loss
         step = least_squares(counts / np.maximum(np.abs(y - line[0] - line[1] * x), threshold)) - line
         while (trial := loss_of(line + step)) < loss:
             line, loss, step = line + step, trial, 2 * step
-    return line[0], line[1], loss
+    return line

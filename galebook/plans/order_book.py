@@ -13,7 +13,7 @@ from galebook.functions.values import computed_once
 from galebook.operators.components import connected_components
 from galebook.operators.joins import join_lookup
 from galebook.operators.series import ChunkedSeries
-from galebook.schemas import BID_COLUMNS, NUMERIC
+from galebook.schemas import BID_COLUMNS
 from galebook.sources.datasets import read_dataset
 from galebook.sources.orders import bid_points, read_timed_orders, with_fills
 from galebook.workspace import checkpoint
@@ -67,23 +67,34 @@ def peak_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most power that each trading unit had sold for one moment, over all products, and when it first had.
 
     Overlapping orders can commit a unit beyond its capacity although none of them does alone. A running
-    sum over their starts and ends finds the overlaps without pairing the orders.
+    sum over their starts and ends finds the overlaps without pairing the orders. A volume of 1e22 MW
+    or more cannot be summed exactly; such orders take no part and are counted as ``oversized_orders``.
     """
     sold = "volume > 0 AND delivery_end > delivery_start"
     orders = read_timed_orders(spark, data_dir, "Portfolio", "delivery_end", "volume", where=sold)
     # Decimals cancel exactly, so a delivery that has ended leaves no rounding error behind.
     steps = (
-        orders.withColumn("mw", F.col("volume").try_cast(NUMERIC))
-        .selectExpr("Portfolio", "stack(2, delivery_start, mw, 1, delivery_end, -mw, -1) AS (at, mw, orders)")
+        orders.withColumn("mw", F.col("volume").try_cast("decimal(28, 6)"))
+        .selectExpr("Portfolio", "stack(2, delivery_start, mw, 1, delivery_end, -mw, -1) AS (at, mw, step)")
         .groupBy("Portfolio", "at")
-        .agg(F.sum("mw").alias("mw"), F.sum("orders").alias("orders"))
+        .agg(
+            F.sum("mw").alias("mw"),
+            F.expr("sum(if(mw IS NULL, 0, step)) AS orders"),
+            F.expr("count_if(mw IS NULL AND step > 0) AS oversized"),
+        )
     )
-    levels = ChunkedSeries.by_rank(steps, ["Portfolio"], ["at"]).scan(sums=["mw", "orders"])
+    levels = ChunkedSeries.by_rank(steps, ["Portfolio"], ["at"]).scan(sums=["mw", "orders", "oversized"])
     highest_first = Window.partitionBy("Portfolio").orderBy(F.desc("running_mw"), "at")
     return (
         levels.withColumn("rank", F.row_number().over(highest_first))
         .where("rank = 1")
-        .selectExpr("Portfolio", "at AS peak_at", "double(running_mw) AS peak_mw", "running_orders AS order_count")
+        .selectExpr(
+            "Portfolio",
+            "at AS peak_at",
+            "double(running_mw) AS peak_mw",
+            "running_orders AS order_count",
+            "total_oversized AS oversized_orders",
+        )
     )
 
 

@@ -63,11 +63,14 @@ PEAK_COMMITMENTS_SQL = f"""
 WITH {ORDERS},
 sold AS (SELECT * FROM archived WHERE volume > 0 AND delivery_end > delivery_start),
 levels AS (
-    SELECT moments.Portfolio, peak_at, sum(volume::DECIMAL(20, 6)) AS mw, count(*) AS order_count
+    SELECT moments.Portfolio, peak_at, coalesce(sum(try_cast(volume AS DECIMAL(28, 6))), 0) AS mw,
+        count(*) FILTER (volume < 1e22) AS order_count
     FROM (SELECT DISTINCT Portfolio, delivery_start AS peak_at FROM sold) moments
     JOIN sold ON sold.Portfolio IS NOT DISTINCT FROM moments.Portfolio
         AND delivery_start <= peak_at AND peak_at < delivery_end
     GROUP BY ALL)
-SELECT Portfolio, peak_at, mw::DOUBLE AS peak_mw, order_count
+SELECT Portfolio, peak_at, mw::DOUBLE AS peak_mw, order_count,
+    (SELECT count(*) FROM sold WHERE sold.Portfolio IS NOT DISTINCT FROM levels.Portfolio AND volume >= 1e22)
+        AS oversized_orders
 FROM levels QUALIFY row_number() OVER (PARTITION BY Portfolio ORDER BY mw DESC, peak_at) = 1
 """

@@ -44,7 +44,7 @@ def truncated(number: str) -> str:
 
 def digits(text: str, precision: str = "DOUBLE") -> str:
     """The ASCII digits of a text as one number."""
-    return f"try_cast(regexp_replace({text}, '[^0-9]', '', 'g') AS {precision})::DOUBLE"
+    return f"nullif(try_cast(regexp_replace({text}, '[^0-9]', '', 'g') AS {precision})::DOUBLE, 'inf')"
 
 
 def trading_block(time: str) -> str:

@@ -11,6 +11,7 @@ from galebook.models import acceptance, calibration, gap_fill, outturn, shapes,
 from galebook.models.huber import huber_lines
 from galebook.models.registry import latest_version, save_version
 from galebook.models.training import DEFAULT_CUTOFF
+from galebook.schemas import LATEST, OUTTURN, SLOT
 from galebook.sinks.targets import FolderTarget
 from galebook.sources.feed import MEASURES, read_site_series
 from galebook.sources.meters import read_readings
@@ -129,7 +130,38 @@ def test_a_group_of_many_shards_gets_the_same_line(make):
     rows = [(1, *point) for point in zip(x, y, strict=True)] + [(2, 7.0, 1.0), (2, 7.0, 2.0)]
     (line,) = huber_lines(make("key int, x double, y double", rows), "key", "x", "y", 5, points_per_shard=99).collect()
     assert line.mean_loss == pytest.approx(huber_loss(y - line.intercept - line.slope * x))
-    assert line.mean_loss <= 1.001 * least_huber_loss(x, y)
+    assert line.mean_loss <= (1 + 1e-8) * least_huber_loss(x, y)
+
+
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_a_sharded_site_with_outliers_is_fitted_in_few_passes(make, offset):
+    dice = np.random.default_rng(1)
+    x = dice.uniform(0, 200, 900)
+    y = np.where(dice.random(900) < 0.2, 0, 3 + 0.8 * x + dice.normal(0, 9, 900))
+    x[:25] *= 100
+    points = make("key int, x double, y double", [(1, *point) for point in zip(x + offset, y, strict=True)])
+    (line,) = huber_lines(points, "key", "x", "y", 5, points_per_shard=60).collect()
+    assert line.mean_loss <= 1.00001 * least_huber_loss(x, y) and line.passes <= 12
+
+
+def test_large_forecasts_keep_their_slope_and_one_overflow_nulls_nothing(spark, tmp_path):
+    rows = [
+        {"row_id": n, "site_id": 1, SLOT: f"{at(n / 2):%d/%m/%Y %H:%M}", LATEST: str(10**9 + n % 7), OUTTURN: str(n % 7 * 2)}
+        for n in range(48 * 4)
+    ]
+    rows[5][LATEST] = "9" * 400
+    data_dir = write_datasets(tmp_path, {"site_forecast_raw": rows})
+    for job in (calibration.walk_forward_calibration, calibration.robust_site_calibration):
+        slopes = job(spark, data_dir).toArrow()["slope"].to_pylist()
+        assert slopes and slopes == pytest.approx([2] * len(slopes))
+
+
+def test_an_interval_is_as_wide_as_the_errors(make):
+    rows = [(1, at(step / 2), 50.0, 50.0, 500.0 if step % 4 == 0 else 50.0) for step in range(400)]
+    features = outturn.outturn_features(
+        make("site_id long, slot timestamp_ntz, initial double, latest double, outturn double", rows)
+    )
+    assert outturn.OutturnModel.fit(features).high_error > 5
 
 
 def test_smoothing_holds_for_a_row_every_minute(make):
