@@ -11,15 +11,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from galebook.functions.arrays import count_below
 from galebook.functions.calendar import WEEK, period_number
+from galebook.functions.values import computed_once
 from galebook.workspace import checkpoint
 
-# monotonically_increasing_id() counts the rows of each task in its lower 33 bits.
-_IDS_PER_TASK = 1 << 33
+# With several chunks per task, the tasks are about even although chunks go to them by hash.
+CHUNKS_PER_TASK = 4
+SAMPLES_PER_CHUNK = 20
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -28,10 +33,10 @@ class ChunkedSeries:
     """Ordered series, cut into chunks by :meth:`by_rank` or :meth:`by_calendar`.
 
     Attributes:
-        rows: all rows, with their ``_series``, their ``_chunk`` and a ``_row`` that counts up inside it.
+        rows: all rows, with their ``_series``, their ``_chunk`` and a ``_row`` that counts from 1 inside both.
         order: the column that orders the rows of a chunk.
         crossing: at least the rows of every series that has several chunks; none if there is one chunk.
-        few_carries: whether there are at most two carries per task, so that they can be broadcast.
+        few_carries: whether there are at most two carries per chunk, so that they can be broadcast.
     """
 
     rows: DataFrame
@@ -41,24 +46,21 @@ class ChunkedSeries:
 
     @classmethod
     def by_rank(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> ChunkedSeries:
-        """Cut one chunk per task, of about equal size however the rows crowd on one key or one time."""
-        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        labels = {
-            "_series": _series_id(keys),
-            "_chunk": F.spark_partition_id(),
-            "_row": F.monotonically_increasing_id() % _IDS_PER_TASK,
-        }
-        # Range borders come from a sample. The checkpoint fixes them for the rows and their summaries.
-        chunked = checkpoint(ranged.withColumns(labels))
-        chunk_count = chunked.rdd.getNumPartitions()
-        if chunk_count <= 1:
-            return cls(chunked, "_row", chunked.limit(0), few_carries=True)
-        crossing = chunked
-        if keys:
-            # Only the series that opens a chunk can have begun in the one before: one row per task.
-            openers = chunked.where("_row = 0").select("_series")
-            crossing = chunked.join(F.broadcast(openers), "_series", "left_semi")
-        return cls(chunked.repartitionById(chunk_count, "_chunk"), "_row", crossing, few_carries=True)
+        """Cut chunks of about equal size, however the rows crowd on one key or one time.
+
+        The borders come from a sample. The rows are shuffled once, and their summaries read that same shuffle.
+        """
+        counted = Observation()
+        stored = checkpoint(rows.observe(counted, F.count("*").alias("rows"))).withColumn("_series", _series_id(keys))
+        place = F.struct("_series", *order)
+        borders = _sampled_borders(stored, counted.get["rows"], place)
+        dealt = stored.withColumn("_chunk", F.coalesce(count_below(borders, place), F.lit(0))).repartition("_chunk")
+
+        # A series in several chunks is the series of a border. The hash orders ties alike for rows and summaries.
+        at_border = [F.get(borders, F.col("_chunk") - side)["_series"].eqNullSafe(F.col("_series")) for side in (0, 1)]
+        placed = dealt.withColumn("_place", F.struct(*order, F.xxhash64(*rows.columns).alias("_tie")))
+        crossing = placed.withColumn("_crosses", computed_once(at_border[0] | at_border[1])).where("_crosses")
+        return cls(_numbered(placed, "_place"), "_place", _numbered(crossing.drop("_crosses"), "_place"), few_carries=True)
 
     @classmethod
     def by_calendar(cls, rows: DataFrame, keys: Sequence[str], time: str, span: timedelta = 4 * WEEK) -> ChunkedSeries:
@@ -89,10 +91,10 @@ class ChunkedSeries:
         positions. For a column ``x`` in ``sums``, ``running_x`` is its sum up to and including the
         row and ``total_x`` its sum over the series. Spark skips the work for unused columns.
         """
-        return self._scan(neighbours, sums).drop("_series", "_chunk", "_row")
+        return self._scan(neighbours, sums).drop("_series", "_chunk", "_row", "_place")
 
     def _scan(self, neighbours: Sequence[str], sums: Sequence[str]) -> DataFrame:
-        position = "_position + coalesce(_offset, 0)"
+        position = "_row + coalesce(_offset, 0)"
         results = [f"{position} AS position"]
         for name in neighbours:
             for side in (f"previous_{name}", f"next_{name}"):
@@ -115,14 +117,15 @@ class ChunkedSeries:
     def _inside_chunks(self, neighbours: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """What each row can tell from its own chunk. A ``step`` is a neighbour's distance in rows."""
         chunk = f"PARTITION BY _chunk, _series ORDER BY {self.order}"
-        columns = [f"row_number() OVER ({chunk}) AS _position"]
+        backwards = "PARTITION BY _chunk, _series ORDER BY _row DESC"
+        columns = []
         for name in sums:
             columns += [
                 f"sum({name}) OVER ({chunk} ROWS UNBOUNDED PRECEDING) AS _running_{name}",
                 f"sum({name}) OVER (PARTITION BY _chunk, _series) AS _total_{name}",
             ]
         # Looking back in descending order is linear; a frame to the end of the chunk is quadratic.
-        for side, frame in (("previous", f"{chunk} {_BEFORE}"), ("next", f"{chunk} DESC {_BEFORE}")):
+        for side, frame in (("previous", f"{chunk} {_BEFORE}"), ("next", f"{backwards} {_BEFORE}")):
             for name in neighbours:
                 columns += [
                     f"last({name}, true) OVER ({frame}) AS _{side}_{name}",
@@ -162,6 +165,17 @@ class ChunkedSeries:
         return placed.selectExpr("_chunk", "_series", "_offset", *columns)
 
 
+def _sampled_borders(rows: DataFrame, row_count: int, place: Column) -> Column:
+    """A constant array of ascending values of ``place`` that cut ``rows`` into chunks of about equal size."""
+    wanted = SAMPLES_PER_CHUNK * CHUNKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = rows.select(place.alias("place"))
+    sample = places.sample(wanted / max(row_count, wanted), seed=0).orderBy("place").limit(2 * wanted)
+    texts = [text for (text,) in sample.select(F.to_json("place", _EXACT_TIMES)).collect()]
+    step = max(1, SAMPLES_PER_CHUNK * len(texts) // wanted)
+    borders = ",".join(texts[step:-1:step])
+    return F.from_json(F.lit(f"[{borders}]"), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
+
+
 def _series_id(keys: Sequence[str]) -> Column:
     """One never-null value per series, also when a key is null or there are no keys."""
     return F.struct(*keys) if keys else F.lit(0)

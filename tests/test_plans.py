@@ -45,6 +45,14 @@ def test_every_ranking_is_cut_short_before_its_shuffle(spark, awkward_dir, job):
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == len(re.findall(r" AS \w*rank#", plan)) > 0
 
 
+def test_interpolation_shuffles_its_rows_once_and_their_summaries_reuse_that_shuffle(spark, awkward_dir):
+    filled = JOBS["interpolate_meter_readings"](spark, awkward_dir)
+    filled.collect()
+    plan = plan_of(filled).partition("Initial Plan")[0]
+    assert re.findall(r"- Exchange hashpartitioning\((\w+)", plan) == ["_chunk", "_series"]
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_one_day_of_the_archive_is_read_from_its_folder_alone(spark, awkward_dir, out_dir):
     archive = OrderArchive(spark, out_dir)
     archive.write(read_dataset(spark, awkward_dir, "order_records"))
