@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galebook.functions.parsing import decimal_number
@@ -29,39 +31,48 @@ def forecast_rows(files: DataFrame) -> DataFrame:
     return records.select("file_id", F.inline(F.array(csv_fields(F.col("record"), DATASETS["forecast_raw"]))))
 
 
-def parsed_documents(files: DataFrame) -> DataFrame:
-    """The JSON files. Those that are ``well_formed`` have their ``records``, as text, instead of a body."""
-    checked = _checked_documents(files)
-    records = json_records(F.col("body"), struct_of(dict.fromkeys(ORDER_FIELDS, TEXT)))
-    sound = F.col("well_formed")
-    return checked.withColumns({"records": F.when(sound, records), "body": F.when(~sound, F.col("body"))})
+def order_texts(body: Column) -> Column:
+    """The 24 order fields of each record of a well-formed document, as text."""
+    return json_records(body, struct_of(dict.fromkeys(ORDER_FIELDS, TEXT)))
+
+
+def parsed_documents(files: DataFrame, read_records: Callable[[Column], Column] = order_texts) -> DataFrame:
+    """The JSON files. Those that are ``well_formed`` have their ``records`` instead of a body."""
+    body, sound = F.col("body"), F.col("well_formed")
+    parts = {"records": F.when(sound, read_records(body)), "body": F.when(~sound, body)}
+    return _checked_documents(files).withColumns(parts)
 
 
-def order_rows(documents: DataFrame) -> DataFrame:
+def order_rows(documents: DataFrame, file_key: str = "file_id") -> DataFrame:
     """Every record of the :func:`parsed_documents`, numbered from 1 within its file.
 
     Fields are converted from text, so a mistyped one costs only its own value.
     """
-    records = documents.select("file_id", F.posexplode("records").alias("index", "record"))
-    typed = [f"try_cast(record.{name} AS {kind.simpleString()}) AS {name}" for name, kind in RAW_ORDER_TYPES.items()]
-    rows = records.selectExpr("file_id", "index + 1 AS record_no", *typed)
-    return rows.withColumn("ExecutedVolume", decimal_number("ExecutedVolume"))
+    records = documents.select(file_key, F.posexplode("records").alias("index", "record"))
+    typed = {name: F.col(name).try_cast(kind) for name, kind in RAW_ORDER_TYPES.items()}
+    rows = records.selectExpr(file_key, "index + 1 AS record_no", "record.*")
+    return rows.withColumns(typed | {"ExecutedVolume": decimal_number("ExecutedVolume")})
 
 
-def audited_files(files: DataFrame) -> DataFrame:
-    """Each file, without its body, with its ``status``, its ``record_count`` and whose ``copy_of`` it is."""
-    body, is_json = F.col("body"), F.col("file_format") == "json"
-    status = (
+def file_status() -> Column:
+    """The first that fits a landed file of ``bad_format``, ``missing``, ``empty``, ``malformed`` and ``ok``."""
+    body = F.col("body")
+    return (
         F.when(F.expr("(file_format IN ('csv', 'json')) IS NOT TRUE"), "bad_format")
         .when(body.isNull(), "missing")
         .when(body == "", "empty")
-        .when(is_json & ~is_json_object(body), "malformed")
+        .when((F.col("file_format") == "json") & ~is_json_object(body), "malformed")
         .otherwise("ok")
     )
+
+
+def audited_files(files: DataFrame) -> DataFrame:
+    """Each file, without its body, with its ``status``, its ``record_count`` and whose ``copy_of`` it is."""
+    body, is_json = F.col("body"), F.col("file_format") == "json"
     count = F.when(is_json, json_record_count(body)).otherwise(F.array_size(csv_records(body)) - 1)
     ok = F.col("status") == "ok"
     findings = {"record_count": F.greatest(count, F.lit(0)).cast("long"), "digest": F.unhex(F.sha2(body, 256))}
-    checked = files.withColumn("status", status).withColumns({k: F.when(ok, v) for k, v in findings.items()})
+    checked = files.withColumn("status", file_status()).withColumns({k: F.when(ok, v) for k, v in findings.items()})
     checked = checkpoint(checked.drop("body"))
 
     originals = checked.where(ok).groupBy("digest").agg(F.min("file_id").alias("first"), F.count("*").alias("n"))

@@ -21,23 +21,13 @@ from galebook.schemas import ORDER_FIELDS, RAW_ORDER_TYPES
 from galebook.sinks.merging import extend_groups, newer_than_stored, stored_around, upsert
 from galebook.sinks.table import Layout, Table, by_id_range
 from galebook.sources.datasets import read_dataset
-from galebook.sources.orders import SIGHTING_ORDER, order_column, page_sightings, with_record_fields
+from galebook.sources.orders import SIGHTING_ORDER, archived_sightings, order_column, page_sightings, with_record_fields
 from galebook.workspace import checkpoint, output_folder
 
 BY_RECORD = by_id_range("record_id")
 BY_DELIVERY_DATE = Layout("delivery_date", "delivery_date")
 
 
-def _archived_sightings(records: DataFrame) -> DataFrame:
-    """Archived records as sightings without a place in the pages, which sorts before any page."""
-    return records.selectExpr(
-        *ORDER_FIELDS,
-        "CAST(NULL AS timestamp_ntz) AS fetched_at",
-        "CAST(NULL AS bigint) AS page_id",
-        "CAST(NULL AS int) AS list_position",
-    )
-
-
 class CurrentOrders:
     """The latest version of every record, with the ``outcome`` of comparing it to the archived one.
 
@@ -51,7 +41,7 @@ class CurrentOrders:
         """Store the archive as the starting table, unless there is one."""
         if not self.table.exists():
             marks = {"archived_digest": F.lit(None).cast("binary"), "outcome": F.lit("unchanged")}
-            self.table.replace(_archived_sightings(without_copies(records, "record_id")).withColumns(marks))
+            self.table.replace(archived_sightings(without_copies(records, "record_id")).withColumns(marks))
 
     def merge(self, pages: DataFrame) -> None:
         """Insert the unknown records of ``pages`` and replace those of which they hold a later version."""
@@ -112,7 +102,7 @@ class OrderHistory:
         """Add ``pages``, and any ``archive``, and rewrite the history of just the records in them."""
         seen = page_sightings(pages)
         if archive is not None:
-            seen = seen.unionByName(_archived_sightings(archive))
+            seen = seen.unionByName(archived_sightings(archive))
         fields = ("record_id", *SIGHTING_ORDER, "ExecutedVolume", "TradeID")
         arrivals = seen.select(*fields, digest(RAW_ORDER_TYPES).alias("digest"))
         concerned = extend_groups(self.sightings, arrivals, ["record_id"])
@@ -151,7 +141,7 @@ class DailyVolume:
     def start_from(self, records: DataFrame) -> None:
         """Store the totals of the archive, unless there are totals."""
         if not self.totals.exists():
-            self.ledger.replace(without_copies(self._entries(_archived_sightings(records)), "record_id"))
+            self.ledger.replace(without_copies(self._entries(archived_sightings(records)), "record_id"))
             self.baseline.replace(self._per_day(self._shares(self.ledger.read())))
             self.totals.replace(self.baseline.read())
 

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from galebook.functions.parsing import finite
 from galebook.operators.conform import without_rows
 from galebook.workspace import checkpoint
 
@@ -71,6 +72,7 @@ class DatabaseTarget:
     def __init__(self, spark: SparkSession, settings: DatabaseSettings, connections: int = 8) -> None:
         self.spark = spark
         self._settings = settings
+        self._is_derby = settings.url.startswith("jdbc:derby:")
         self._options = {
             "url": settings.url,
             "numPartitions": str(connections),
@@ -119,9 +121,8 @@ class DatabaseTarget:
         return reader.load()
 
     def _reshape(self, name: str, rows: DataFrame) -> None:
-        derby = self._settings.url.startswith("jdbc:derby:")
         bare_name = name.rpartition(".")[2]
-        rename = "RENAME TABLE {} TO {}" if derby else "ALTER TABLE {} RENAME TO {}"
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
         self._through_staging(name, rows, lambda staging: [f"DROP TABLE {name}", rename.format(staging, bare_name)])
 
     def _through_staging(self, name: str, rows: DataFrame, statements: Callable[[str], list[str]]) -> None:
@@ -129,6 +130,9 @@ class DatabaseTarget:
 
         Tasks commit one by one, whereas these statements are one transaction.
         """
+        if self._is_derby:
+            # Derby has neither NaN nor infinities.
+            rows = rows.withColumns({column: finite(column) for column, kind in rows.dtypes if kind == "double"})
         staging = f"{_checked(name)}_{uuid.uuid4().hex[:12]}"
         self._write(without_rows(self.spark, rows.schema), staging, "errorifexists")
         try:

@@ -42,7 +42,7 @@ def append(table: Table, rows: DataFrame, batch: str | None = None) -> None:
 
 
 def upsert(table: Table, rows: DataFrame, batch: str | None = None, remove: DataFrame | None = None) -> None:
-    """Drop the keys of ``remove``, and then insert or replace ``rows`` by key."""
+    """Drop the keys of ``remove``, and then insert or replace ``rows`` by key. They may add columns."""
     if not table.exists():
         table.replace(rows, batch)
     elif not table.took(batch):
@@ -50,7 +50,7 @@ def upsert(table: Table, rows: DataFrame, batch: str | None = None, remove: Data
         changed = rows if remove is None else rows.unionByName(remove, allowMissingColumns=True)
         partitions, keys = table.partitions_of(changed), broadcast_if_small(changed.select(*table.key))
         unchanged = join_null_safe(table.read(partitions), keys, table.key, "left_anti")
-        table.replace_partitions(unchanged.unionByName(rows), partitions, batch)
+        table.replace_partitions(rows.unionByName(unchanged, allowMissingColumns=True), partitions, batch)
 
 
 def unseen(table: Table, rows: DataFrame) -> DataFrame:

@@ -85,9 +85,9 @@ class Table:
         """Whether the last write was that of ``batch``."""
         return batch is not None and self.exists() and self._current().batch == batch
 
-    def partitions(self) -> set[str]:
-        """The values of the stored partitions, as text."""
-        return set(self._current().folders)
+    def schema(self) -> StructType:
+        """The columns as last written. Partitions from before a column was added read it as null."""
+        return StructType.fromJson(self._current().schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in. The layout bounds their number, however many rows there are."""
@@ -101,7 +101,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some ``partitions``, as one scan."""
-        schema, folders = StructType.fromJson(self._current().schema), self.folders(partitions)
+        schema, folders = self.schema(), self.folders(partitions)
         if not folders:
             return without_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*folders)

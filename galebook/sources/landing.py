@@ -12,9 +12,10 @@ from galebook.schemas import TEXT, document_of, struct_of
 # In a quoted CSV value two quotes stand for one, and a backslash is ordinary text.
 CSV_DIALECT = {"escape": '"'}
 
-# A CSV record: quoted stretches and other text, up to a line end outside quotes. A JSON string, with its
-# content as a group. The quantifiers are possessive, so long ones need neither backtracking nor stack.
+# A CSV record: quoted stretches and other text, up to a line end outside quotes. A CSV field after its
+# comma, and a JSON string. The quantifiers are possessive, so long ones need neither backtracking nor stack.
 CSV_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
+CSV_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # Spark's JSON reader accepts these departures from the standard unless told otherwise.
@@ -37,6 +38,16 @@ def csv_fields(record: Column, schema: StructType) -> Column:
     return F.from_csv(record, schema.simpleString(), CSV_DIALECT)
 
 
+def csv_values(record: Column) -> Column:
+    """All fields of one record, however many, as an array. Empty ones are null."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD)), unquoted)
+
+
 def json_objects(listed: Column) -> Column:
     """The members of each of a comma-separated run of well-formed JSON objects; null for any other text.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galebook.functions.parsing import decimal_number, finite, iso_time
 from galebook.functions.values import computed_once
 from galebook.operators.latest import without_copies
-from galebook.schemas import BID_COLUMNS, BID_POINTS
+from galebook.schemas import BID_COLUMNS, BID_POINTS, ORDER_FIELDS
 from galebook.sources.datasets import read_dataset
 
 # Of several sightings of one record in the pages, the one that is greatest in these columns is newest.
@@ -47,6 +47,16 @@ def page_sightings(pages: DataFrame) -> DataFrame:
     return placed.select("record.*", *SIGHTING_ORDER).where("record_id IS NOT NULL")
 
 
+def archived_sightings(records: DataFrame) -> DataFrame:
+    """Archived records as sightings without a place in the pages, which sorts before any page."""
+    return records.selectExpr(
+        *ORDER_FIELDS,
+        "CAST(NULL AS timestamp_ntz) AS fetched_at",
+        "CAST(NULL AS bigint) AS page_id",
+        "CAST(NULL AS int) AS list_position",
+    )
+
+
 def order_column(name: str) -> Column:
     """The typed column ``name`` of a raw record, or the raw field if there is no such typed column."""
     read, raw_field = _READERS.get(name, (F.col, name))

@@ -59,6 +59,8 @@ def make(spark: SparkSession) -> Callable[[str | StructType, Iterable[tuple | di
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic datasets of about ten thousand rows each."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
