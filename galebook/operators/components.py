@@ -8,6 +8,7 @@ of passes (Bögeholz, Brand and Todor, "In-database connected component analysis
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galebook.operators.joins import Lookup
-from galebook.workspace import checkpoint
+from galebook.workspace import measured_checkpoint
 
 EDGES_PER_BLOCK = 1_000_000
 
@@ -26,14 +27,16 @@ EDGES_PER_BLOCK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """``node`` and ``component``, one of its members, for every node linked by the edges ``(a, b)``.
 
-    A task works on about ``edges_per_block`` edges at a time, however many links one node has.
+    A task works on about ``edges_per_block`` edges at a time, however many links one node has. As the
+    graph shrinks, so does the number of tasks, which keeps their blocks full and the passes few.
     """
-    edges = checkpoint(_simple(edges))
+    edges, count = _stored(edges)
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        merge = Lookup(_merge_targets(edges, len(merges), edges_per_block), ["node"])
+    while count:
+        blocks = edges.coalesce(math.ceil(count / edges_per_block))
+        merge = Lookup(_merge_targets(blocks, len(merges), edges_per_block), ["node"])
         merges.append(merge.table)
-        edges = checkpoint(_simple(_follow(_follow(edges, "a", merge), "b", merge)))
+        edges, count = _stored(_follow(_follow(edges, "a", merge), "b", merge))
 
     final = merges.pop() if merges else edges
     for earlier in reversed(merges):
@@ -42,9 +45,14 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     return final.toDF("node", "component")
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each link between two different nodes once."""
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each link between two different nodes once, as a checkpoint, and their number."""
+    simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    stored, count = measured_checkpoint(simple)
+    # A checkpoint inherits its query's size estimate, whose digits the joins triple in every pass until
+    # planning runs out of memory. The same rows as a new DataFrame have no estimate.
+    spark = stored.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.javaRDD(), stored._jdf.schema()), spark), count
 
 
 def _merge_targets(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:

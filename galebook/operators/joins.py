@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galebook.workspace import checkpoint
+from galebook.workspace import measured_checkpoint
 
 BROADCAST_BYTES = 64 << 20
 HASH_ENTRY_BYTES = 80
@@ -31,11 +31,12 @@ class Lookup:
         broadcast_bytes: int = BROADCAST_BYTES,
         rows_per_shard: int | None = ROWS_PER_SHARD,
     ) -> None:
-        self.table = checkpoint(table)
+        self.table, size = measured_checkpoint(table, _row_size(table))
+        self.is_empty = size == 0
         self._key = key
         self._broadcast_bytes = broadcast_bytes
         self._rows_per_shard = rows_per_shard
-        self._fits_in_memory = size_in_bytes(self.table) <= broadcast_bytes
+        self._fits_in_memory = size <= broadcast_bytes
 
     def join(self, rows: DataFrame, how: str = "inner", on: Sequence[str] = ()) -> DataFrame:
         """``rows`` with the lookup's other columns. ``on`` names their key, if it is spelled differently."""
@@ -79,7 +80,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def size_in_bytes(rows: DataFrame) -> int:
-    """The memory that a flat table takes when it is broadcast: its entries, a word per value and all its text."""
+    """The memory that a flat table takes when it is broadcast."""
+    return rows.agg(F.sum(_row_size(rows))).first()[0] or 0
+
+
+def _row_size(rows: DataFrame) -> Column:
+    """A row's entry in a hash table, a word per value and all its text."""
     lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_size = " + ".join([f"{HASH_ENTRY_BYTES + 8 * len(rows.columns)}L", *lengths])
-    return rows.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return F.expr(" + ".join([f"{HASH_ENTRY_BYTES + 8 * len(rows.columns)}L", *lengths]))

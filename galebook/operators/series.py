@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from galebook.functions.arrays import count_below
 from galebook.functions.calendar import WEEK, period_number
 from galebook.functions.values import computed_once
-from galebook.workspace import checkpoint
+from galebook.workspace import measured_checkpoint
 
 # With several chunks per task, the tasks are about even although chunks go to them by hash.
 CHUNKS_PER_TASK = 4
@@ -50,17 +50,17 @@ class ChunkedSeries:
 
         The borders come from a sample. The rows are shuffled once, and their summaries read that same shuffle.
         """
-        counted = Observation()
-        stored = checkpoint(rows.observe(counted, F.count("*").alias("rows"))).withColumn("_series", _series_id(keys))
-        place = F.struct("_series", *order)
-        borders = _sampled_borders(stored, counted.get["rows"], place)
+        stored, row_count = measured_checkpoint(rows)
+        stored, place = stored.withColumn("_series", _series_id(keys)), F.struct("_series", *order)
+        borders = _sampled_borders(stored, row_count, place)
         dealt = stored.withColumn("_chunk", F.coalesce(count_below(borders, place), F.lit(0))).repartition("_chunk")
 
         # A series in several chunks is the series of a border. The hash orders ties alike for rows and summaries.
         at_border = [F.get(borders, F.col("_chunk") - side)["_series"].eqNullSafe(F.col("_series")) for side in (0, 1)]
         placed = dealt.withColumn("_place", F.struct(*order, F.xxhash64(*rows.columns).alias("_tie")))
         crossing = placed.withColumn("_crosses", computed_once(at_border[0] | at_border[1])).where("_crosses")
-        return cls(_numbered(placed, "_place"), "_place", _numbered(crossing.drop("_crosses"), "_place"), few_carries=True)
+        everything, crossing = (_numbered(part, "_place") for part in (placed, crossing.drop("_crosses")))
+        return cls(everything, "_place", crossing, few_carries=True)
 
     @classmethod
     def by_calendar(cls, rows: DataFrame, keys: Sequence[str], time: str, span: timedelta = 4 * WEEK) -> ChunkedSeries:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,3 +42,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where losing an executor cannot lose them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured_checkpoint(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """A :func:`checkpoint` and, from the same pass, its number of rows or their total ``weight``."""
+    measured = Observation()
+    stored = checkpoint(rows.observe(measured, F.sum(F.lit(1) if weight is None else weight).alias("total")))
+    return stored, measured.get["total"] or 0
