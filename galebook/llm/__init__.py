@@ -1,4 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Nothing else in the library depends on this package.
+Those that work on one text at a time are column functions: they see no other column, treat every row
+alike whether it is repeated or not, and give no rows for no rows. The others take a table and read only
+the columns that they name. Nothing else in the library depends on this package.
 """

@@ -146,7 +146,7 @@ def _in_parts(rows: DataFrame, size: int, context: int) -> DataFrame:
     lengths = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / size).alias("parts"))
     long_ones = Lookup(lengths.where("parts > 1"), ["conv_id"])
     placed = long_ones.join(rows, "left_anti").selectExpr("*", "1L AS parts", "0L AS part")
-    if not long_ones.table.isEmpty():
+    if not long_ones.is_empty:
         ranked = ChunkedSeries.by_rank(long_ones.join(rows), ["conv_id"], order).scan()
         seen_in = f"sequence((position - 1) div {size}, least((position - 1 + {context}) div {size}, parts - 1))"
         placed = placed.unionByName(ranked.withColumn("part", F.explode(F.expr(seen_in))).drop("position"))
@@ -187,7 +187,7 @@ def _map_records(rows: DataFrame, transform: Callable[[Iterable[dict]], Iterator
     layout = to_arrow_schema(result)
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = (batch.slice(start, _ROWS_PER_BATCH) for batch in batches for start in range(0, len(batch), _ROWS_PER_BATCH))
+        steps = (step for batch in batches for step in pa.table(batch).to_batches(_ROWS_PER_BATCH))
         records = transform(record for step in steps for record in step.to_pylist())
         while some := list(islice(records, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, layout)

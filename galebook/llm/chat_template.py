@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 BEGIN = "<s>"
@@ -12,7 +13,7 @@ MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assist
 ROLE, SAYS, ROLE_END = "[ROLE]", "[SAYS]", "[/ROLE]"
 ENTITIES = {"&": "&amp;", "<": "&lt;", "[": "&lsqb;"}
 
-_CONTROL = "|".join(map(re.escape, [BEGIN, ROLE, SAYS, ROLE_END, *(mark for pair in MARKERS.values() for mark in pair)]))
+_CONTROL = "|".join(map(re.escape, [BEGIN, ROLE, SAYS, ROLE_END, *chain(*MARKERS.values())]))
 _ENTITY = "|".join(ENTITIES.values())
 _CONTROL_STRINGS = re.compile(f"({_CONTROL})")
 _ENTITIES = re.compile(_ENTITY)

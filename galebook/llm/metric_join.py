@@ -1,12 +1,12 @@
-"""Join regions of shingle sets recursively, in rounds of Spark jobs.
+"""Join regions of shingle sets recursively, with one level of the recursion per Spark job.
 
 A region is cut into tiles of bounded size. If its residents fit in a tile, every tile gets them all
 and finishes the recursion by itself. Otherwise every tile gets the region's pivots, and the Voronoi
-cells that the tiles form with them are the regions of the next round. No task ever holds more than
+cells that the tiles form with them are the regions of the next level. No task ever holds more than
 a tile.
 
 Pivots cannot separate residents that are all about equally far apart. A cell that has kept most of its
-region's residents is therefore cut by hash instead, so the rounds are logarithmically few.
+region's residents is therefore cut by hash instead, so the levels are logarithmically few.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from galebook.llm.arrays import Ragged
 from galebook.llm.corpus import settle
@@ -33,10 +34,8 @@ _SHINGLES_PER_MEMBER = 2000
 _ROWS_PER_BATCH = 50_000
 
 # A row without a cell is a link between its node and its group.
-_OUTCOME = pa.schema(
-    {"region": pa.int64(), "cell": pa.int64(), "node": pa.int64(), "group": pa.int64(), "resident": pa.bool_()}
-    | {"size": pa.int64(), "parent_load": pa.int64()}
-)
+_NUMBERS = ("region", "cell", "node", "group", "size", "parent_load")
+_OUTCOME = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"resident": pa.bool_()})
 
 
 class _Member(NamedTuple):
@@ -60,14 +59,13 @@ def join_regions(
     ``node`` once, with its ``shingles`` as packed ascending 64-bit hashes.
     """
     step = partial(_join_tiles, similarity=similarity)
-    schema = "region long, cell long, node long, group long, resident boolean, size long, parent_load long"
     members = settle(members).withColumns({"group": F.col("node"), "parent_load": F.lit(None).cast("long")})
     sets = sets.select("node", "shingles")
     links = []
     while True:
         tiles = _tiles(members, shingles_per_tile).join(sets.hint("merge"), "node")
         in_order = tiles.repartition("region", "tile").sortWithinPartitions("region", "tile", "node")
-        outcome = settle(in_order.select(*_Member._fields).mapInArrow(step, schema))
+        outcome = settle(in_order.select(*_Member._fields).mapInArrow(step, from_arrow_schema(_OUTCOME)))
         links.append(outcome.where("cell IS NULL").select("node", "group"))
         members = outcome.where("cell IS NOT NULL").withColumn("region", F.xxhash64("region", "cell")).drop("cell")
         if members.isEmpty():
@@ -138,5 +136,5 @@ def _join_tile(tile: list[_Member], similarity: Fraction) -> Iterator[tuple]:
     for links in found:
         yield from ((None, None, a, b, None, None, None) for a, b in links.tolist())
     for number, cell in enumerate(cells):
-        for member in zip(cell.nodes.tolist(), cell.groups.tolist(), cell.resident.tolist(), map(len, cell.sets)):
-            yield tile[0].region, number, *member, tile[0].load
+        for node, group, shingles, resident in zip(cell.nodes, cell.groups, cell.sets, cell.resident):
+            yield tile[0].region, number, node, group, len(shingles), tile[0].load, resident

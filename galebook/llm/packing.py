@@ -103,7 +103,8 @@ def _ranked_tails(stored: DataFrame, sizes: DataFrame, histogram: dict[int, int]
     shard = F.expr(f"pmod(xxhash64(doc_id, task), array({shards})[int(length)])")
 
     counts = sizes.where("length > 0").groupBy("length", shard.alias("shard")).count()
-    firsts = counts.selectExpr("length", "shard", "sum(count) OVER (PARTITION BY length ORDER BY shard) - count AS rank")
+    in_earlier_shards = "sum(count) OVER (PARTITION BY length ORDER BY shard) - count"
+    firsts = counts.selectExpr("length", "shard", f"{in_earlier_shards} AS rank")
     tails = stored.where("length > 0").select(
         "doc_id", "doc_tokens", "length", shard.alias("shard"), _ids_from("doc_tokens - length", "length").alias("ids")
     )

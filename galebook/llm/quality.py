@@ -15,7 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galebook.llm.arrays import BLOCK_BYTES, GOLDEN, Ragged, block_function, marked_runs, mix, ranges, slices, span_hashes
+from galebook.llm.arrays import (
+    BLOCK_BYTES,
+    GOLDEN,
+    Ragged,
+    block_function,
+    marked_runs,
+    mix,
+    ranges,
+    slices,
+    span_hashes,
+)
 from galebook.llm.corpus import WHITE_SPACE, read_documents, read_labels, settle
 from galebook.llm.labelled import score_report, sigmoid, training_examples, usable_examples
 

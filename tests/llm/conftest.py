@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from galebook.llm.bpe import DEFAULT_VOCABULARY, BytePairCodec
+from galebook.operators.joins import Lookup
 from tests.llm.samples import DOCS, with_clashing_columns
 
 
@@ -19,6 +20,13 @@ def documents(make) -> Callable[[Iterable[tuple]], DataFrame]:
     return lambda rows: with_clashing_columns(make(DOCS, rows).repartition(3))
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_join(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test also as on a corpus so large that no lookup is broadcast and every key is hot."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(Lookup.__init__, "__kwdefaults__", {"broadcast_bytes": 0, "rows_per_shard": 1})
+
+
 @pytest.fixture(scope="session")
 def codec() -> BytePairCodec:
     return BytePairCodec()

@@ -44,7 +44,7 @@ ODD_ROWS = [
     (6, prose(7, 80)),
     (None, prose(6, 80)),
     (None, None),
-    (-8, "Zürich 東京 😀 it's \u0000 fine"),
+    (-8, "Zürich 東京 😀 it's\u00a0\u0000 fine"),
     (9, LONG_TEXT),
     (10, LONG_TEXT + " and a different end"),
 ]

@@ -18,7 +18,8 @@ from galebook.llm.corpus import read_documents
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.samples import ODD_ROWS
 
-FRAGMENTS = [*" \n\t\r\x1c\x85  　'aA1²!é東😀́", "  ", "'s", "'re", "'ll", "'S", "e", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000'aA1²!é東😀\u0301"]
+FRAGMENTS += ["  ", "'s", "'re", "'ll", "'S", "e", "<|endoftext|>", "<|"]
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 
 
@@ -54,7 +55,7 @@ def test_odd_rows_make_the_round_trip(documents, codec, tokenizer):
 
 
 def test_broken_utf8_reads_as_the_replacement_character(spark, codec):
-    assert spark.range(1).select(codec.decode(codec.encode(F.lit(b"a\xffb").cast("string")))).first()[0] == "a�b"
+    assert spark.range(1).select(codec.decode(codec.encode(F.lit(b"a\xffb").cast("string")))).first()[0] == "a\ufffdb"
 
 
 def test_no_rows(documents, codec):
@@ -70,7 +71,8 @@ def test_the_report_encodes_once_and_without_a_shuffle(spark, sample_dir, tokeni
     expected = []
     for doc_id, text in read_documents(spark, sample_dir).select("doc_id", "text").collect():
         ids = tokenizer.encode(text).ids
-        expected.append((doc_id, len(ids), *(hashlib.sha256(part).hexdigest() for part in (packed(ids), text.encode()))))
+        digests = [hashlib.sha256(part).hexdigest() for part in (packed(ids), text.encode())]
+        expected.append((doc_id, len(ids), *digests))
     report = token_round_trip(spark, sample_dir)
     assert "Exchange" not in plan_of(report) and plan_of(report).count("ArrowEvalPython") == 2
     assert_same_rows(report, expected)

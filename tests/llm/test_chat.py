@@ -27,7 +27,8 @@ def turns(make):
 
 def audit_of(conv_id, spoken):
     trained = "".join(text for role, text in spoken if role == "assistant")
-    digests = [hashlib.sha256(text.encode()).hexdigest() for text in ("".join(f"{r}\n{t}\n" for r, t in spoken), trained)]
+    listed = "".join(f"{role}\n{text}\n" for role, text in spoken)
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, trained)]
     return conv_id, len(spoken), digests[0], len(trained), digests[1], len(render(spoken)), False
 
 
@@ -67,8 +68,9 @@ def test_control_strings_cannot_open_a_turn(turns):
     assert list(map(tuple, formatted.spans)) == [("user", 0, 34, 9, 27, False), ("assistant", 34, 48, 41, 44, True)]
 
 
-def test_the_parts_of_a_long_conversation_add_up(turns):
-    spoken = {size: [Turn(("user", "assistant")[n % 2], f"turn {n}") for n in range(size)] for size in (7, 8, 9, 16, 203)}
+def test_the_parts_of_a_long_conversation_add_up(turns, any_join):
+    endless = [Turn(("user", "assistant")[number % 2], f"turn {number}") for number in range(203)]
+    spoken = {size: endless[:size] for size in (7, 8, 9, 16, 203)}
     rows = [(size, 3 * number, *turn) for size, own in spoken.items() for number, turn in enumerate(own)]
     formatted = format_conversations(turns(rows), turns_per_part=8)
     assert "".join(row.text for row in formatted.where("conv_id = 203").sort("part").collect()) == render(spoken[203])

@@ -55,7 +55,9 @@ def scores_of(documents, model, texts):
     return [row.score for row in sorted(scored.collect())]
 
 
-@pytest.mark.parametrize(("job", "rating", "recall"), [(quality_scores, "quality", 0.95), (toxicity_scores, "toxic", 0.8)])
+@pytest.mark.parametrize(
+    ("job", "rating", "recall"), [(quality_scores, "quality", 0.95), (toxicity_scores, "toxic", 0.8)]
+)
 def test_held_out_documents_are_classified_well(spark, sample_dir, job, rating, recall):
     scores = job(spark, sample_dir)
     assert "Exchange" not in plan_of(scores)

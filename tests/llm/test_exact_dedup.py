@@ -16,7 +16,7 @@ def test_the_report_agrees_with_its_sql(spark, sample_dir):
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(documents):
-    rows = [(1, "ab"), (3, "a\tb"), (2, "a b"), (4, "a b"), (5, "AB")]
+    rows = [(1, "ab"), (3, "a\tb"), (2, "a b"), (4, "a\u00a0b"), (5, "AB")]
     expected = [(1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False), (4, 4, 1, True), (5, 5, 1, True)]
     assert_same_rows(exact_copies(documents(rows)).select(*VERDICT), expected)
 
@@ -39,9 +39,10 @@ def test_odd_rows(documents):
     assert_same_rows(exact_copies(documents(ODD_ROWS)).select(*VERDICT), empty + repeated + alone)
 
 
-def test_dropping_keeps_whole_rows(documents):
+def test_dropping_keeps_whole_rows(documents, any_join):
     kept = [ODD_ROWS[index] for index in (2, 3, 4, 6, 7, 10, 11, 12)]
-    assert_same_rows(drop_exact_copies(documents(ODD_ROWS)), documents(kept))
+    tagged = documents(ODD_ROWS).withColumn("meta.tags", F.create_map(F.lit("a"), F.lit(1)))
+    assert_same_rows(drop_exact_copies(tagged), [(*row, [("a", 1)]) for row in documents(kept).collect()])
 
 
 def test_no_rows(documents):

@@ -65,7 +65,7 @@ def test_likeness_falls_with_the_number_of_edits(near):
 
 def test_order_counts_where_the_kmers_are_the_same(near):
     words = [f"w{number}" for number in range(600)]
-    shuffled, backwards = near(" ".join(words), " ".join(random.Random(1).sample(words, 600)), " ".join(words[::-1]), k=1)
+    shuffled, backwards = near(*map(" ".join, (words, random.Random(1).sample(words, 600), words[::-1])), k=1)
     assert shuffled == pytest.approx(0.5, abs=0.1) and backwards == 0
 
 

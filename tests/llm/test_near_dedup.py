@@ -75,7 +75,7 @@ def test_a_mass_of_near_copies_is_joined_in_one_split():
     assert len(links) == 499
 
 
-def test_a_region_of_many_tiles_is_split_over_several_rounds(make):
+def test_a_region_of_many_tiles_is_split_over_several_levels(make):
     sets, threshold = sliding_sets(1, 200), Fraction("0.8")
     members = make("region long, node long, resident boolean, size long", [(0, n, True, 20) for n in range(200)])
     stored = make("node long, shingles binary", enumerate(one.tobytes() for one in region_of(sets, []).sets))
@@ -99,9 +99,8 @@ def test_families_of_variants_across_many_blocks(documents, words, similarity, s
     texts += [prose(3, 150)[: dice.randrange(300, 800)] for _ in range(40)]
     texts += [f"{boilerplate} {prose(seed, dice.randrange(12))}" for seed in range(10, 60)]
     rows = list(zip(dice.sample(range(1000), len(texts)), texts))
-    groups = near_copies(
-        documents(rows), words=words, similarity=float(similarity), shingles_per_tile=shingles_per_tile, block_bytes=8000
-    )
+    sizes = {"shingles_per_tile": shingles_per_tile, "block_bytes": 8000}
+    groups = near_copies(documents(rows), words=words, similarity=float(similarity), **sizes)
     assert_same_rows(groups.select(*RESULT), by_brute_force(rows, words, similarity))
 
 
@@ -109,7 +108,7 @@ def test_odd_rows(documents):
     assert_same_rows(near_copies(documents(ODD_ROWS)).select(*RESULT), by_brute_force(ODD_ROWS, 5, "0.8"))
 
 
-def test_dropping_keeps_one_whole_row_per_group(documents):
+def test_dropping_keeps_one_whole_row_per_group(documents, any_join):
     kept = [row for index, row in enumerate(ODD_ROWS) if index not in (5, 8, 12)]
     assert_same_rows(drop_near_copies(documents(ODD_ROWS)), documents(kept))
 
