@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Every stage takes the session, the documents that the stage before has kept, and the data folder. All
-but the last return the columns of their input.
+but the last return the columns of their input, whatever further ones it has. Texts of any length are
+taken whole, ids may be null or repeated, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from galebook.llm.near_dedup import drop_near_copies
 from galebook.llm.packing import pack_documents
 from galebook.llm.quality import drop_low_quality, train_quality_model
 from galebook.llm.secret_scan import redact_secrets
+from galebook.session import build_session
 from galebook.workspace import output_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -51,7 +54,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and recount ``n_chars``. Rows without one, null texts too, stay as they are."""
+    """Replace every secret by a placeholder and recount ``n_chars``.
+
+    No row goes, and those without a secret, null and empty texts too, stay as they are.
+    """
     scanned = docs.select(F.struct("*").alias("row"), redact_secrets("text").alias("redacted"))
     n_chars = F.when(F.col("redacted") != F.col("row.text"), F.length("redacted")).otherwise(F.col("row.n_chars"))
     changed = {"text": F.col("redacted"), "n_chars": n_chars}
@@ -85,3 +91,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, metavar="FOLDER", help="gets one new folder per stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data, arguments.out)
+
+
+if __name__ == "__main__":
+    main()
