@@ -72,7 +72,8 @@ def _first_lines(points: DataFrame, key: str, threshold: float, min_points: int,
 
     def fit_shard(shard: pd.DataFrame) -> pd.DataFrame:
         centre, scale = shard["x"].median(), shard["scale"].iloc[0]
-        level, rise = _fit((shard["x"].to_numpy() - centre) / scale, shard["y"].to_numpy(), shard["n"].to_numpy(), threshold)
+        x, y, counts = (shard[name].to_numpy() for name in ("x", "y", "n"))
+        level, rise = _fit((x - centre) / scale, y, counts, threshold)
         line = {"intercept": level - rise / scale * centre, "slope": rise / scale, "centre": centre}
         return shard[[key, "scale"]].head(1).assign(**line)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from galebook.functions.values import quoted
 from galebook.workspace import measured_checkpoint
 
 BROADCAST_BYTES = 64 << 20
@@ -55,8 +56,9 @@ class Lookup:
         counts = rows.groupBy(*on).agg(F.ceil(F.count("*") / self._rows_per_shard).alias("_shards"))
         hot = Lookup(counts.where("_shards > 1"), on, broadcast_bytes=self._broadcast_bytes, rows_per_shard=None)
         shards = F.coalesce("_shards", F.lit(1))
+        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
         # The partition number separates exact copies. Unlike a random salt, a retried task repeats it.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shards)
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), shards)
         salted = hot.join(rows, "left").withColumn("_shard", salt)
         repeated = hot.join(entries, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
         return join_null_safe(salted, repeated.hint("merge"), [*on, "_shard"], how).drop("_shard", "_shards")

@@ -72,25 +72,25 @@ class EvolvingOrders:
 
 
 def _whole_records(body: Column) -> Column:
-    """The order fields of each record, and a map from the name of each ``further`` one to its JSON, sorted."""
+    """The order fields of each record, and its ``further`` fields."""
 
-    def further(members: Column, types: Column) -> Column:
-        def entry(member: Column, described: Column) -> Column:
-            return F.struct(member["key"].alias("key"), _as_json(member["value"], described["json_type"]).alias("value"))
+    def joined(record: Column, further: Column) -> Column:
+        return F.struct(*(record[name].alias(name) for name in ORDER_FIELDS), further.alias("further"))
 
-        def is_further(member: Column, at: Column) -> Column:
-            is_first = F.array_position(F.map_keys(members), member["key"]) == at + 1
-            return ~member["key"].isin(*ORDER_FIELDS) & member["value"].isNotNull() & is_first
+    further_fields = F.zip_with(json_records(body, MEMBERS), json_member_types(body), _further_fields)
+    return F.zip_with(order_texts(body), further_fields, joined)
 
-        described = F.arrays_zip(F.map_entries(members).alias("member"), types.alias("described"))
-        chosen = F.filter(described, lambda pair, at: is_further(pair["member"], at))
-        entries = F.transform(chosen, lambda pair: entry(pair["member"], pair["described"]))
-        return F.coalesce(F.map_from_entries(F.sort_array(entries)), F.create_map().cast(MEMBERS))
 
-    def joined(record: Column, others: Column) -> Column:
-        return F.struct(*(record[name].alias(name) for name in ORDER_FIELDS), others.alias("further"))
+def _further_fields(members: Column, types: Column) -> Column:
+    """A map, sorted by name, from each non-null member that is no order field to its JSON."""
+    names = F.map_keys(members)
+    unknown = F.sort_array(F.array_except(names, F.lit(list(ORDER_FIELDS))))
+    present = F.filter(unknown, lambda name: members[name].isNotNull())
 
-    return F.zip_with(order_texts(body), F.zip_with(json_records(body, MEMBERS), json_member_types(body), further), joined)
+    def value_of(name: Column) -> Column:
+        return _as_json(members[name], types[F.array_position(names, name) - 1]["json_type"])
+
+    return F.coalesce(F.map_from_arrays(present, F.transform(present, value_of)), F.create_map().cast(MEMBERS))
 
 
 def _as_json(text: Column, json_type: Column) -> Column:

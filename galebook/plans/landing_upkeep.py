@@ -20,7 +20,6 @@ from galebook.schemas import (
     FEED_COLUMNS,
     FORECAST_MEDIAN,
     FORECAST_SUM,
-    INITIAL,
     ORDER_FIELDS,
     SLOT,
     VOLUME_MEDIAN,
@@ -70,12 +69,13 @@ class LandedTables:
         forecast = self._merge_forecast(checked.where("status = 'ok' AND file_format = 'csv'"))
         days = self._merge_orders(checked) | self._changed_days(forecast)
 
-        orders = self.records.read(days)
-        pairs = forecast_orders.delivered_orders(forecast_orders.forecast_lookup(forecast), orders.select(*ORDER_FIELDS))
+        orders, lookup = self.records.read(days), forecast_orders.forecast_lookup(forecast)
+        pairs = forecast_orders.delivered_orders(lookup, orders.select(*ORDER_FIELDS))
         self.delivered.create(pairs.schema)
         self.delivered.replace_partitions(pairs, days)
+        volumes = orders.withColumnRenamed("ExecutedVolume", "volume")
         # Neither slots nor orders ever go, so no stored total is left over.
-        upsert(self.totals, forecast_orders.delivery_totals(forecast, orders.withColumnRenamed("ExecutedVolume", "volume")))
+        upsert(self.totals, forecast_orders.delivery_totals(forecast, volumes))
         for derive in (forecast_orders.rolling_median, forecast_orders.daily_agg, forecast_orders.weekly_agg):
             self.tables.replace(derive.__name__, derive(self.totals.read()))
         # The forecast goes last: until it is stored, a repeated batch still finds the days that it changes.
@@ -85,7 +85,8 @@ class LandedTables:
         """What the stored tables say of each time of the forecast."""
 
         def figures(name: str, key: Column, **columns: str) -> DataFrame:
-            return self.tables.read(name).select(key, *(F.col(source).alias(alias) for alias, source in columns.items()))
+            renamed = (F.col(source).alias(alias) for alias, source in columns.items())
+            return self.tables.read(name).select(key, *renamed)
 
         slot = F.col(SLOT).alias("slot")
         slots = forecast_orders.forecast_by_slot(self.tables.read("wind_forecast"))

@@ -18,7 +18,7 @@ from galebook.operators.joins import join_lookup
 from galebook.operators.latest import without_copies
 from galebook.operators.series import ChunkedSeries
 from galebook.schemas import ORDER_FIELDS, RAW_ORDER_TYPES
-from galebook.sinks.merging import extend_groups, newer_than_stored, stored_around, upsert
+from galebook.sinks.merging import extend_groups, newer_than_stored, upsert
 from galebook.sinks.table import Layout, Table, by_id_range
 from galebook.sources.datasets import read_dataset
 from galebook.sources.orders import SIGHTING_ORDER, archived_sightings, order_column, page_sightings, with_record_fields

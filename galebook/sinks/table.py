@@ -170,7 +170,8 @@ class Table:
         while step := step // 2:
             version += step * self._files.exists(self._marker_path(version + step))
         if version > self._version:
-            self._version, self._marker = version, Marker(**json.loads(self._files.read_text(self._marker_path(version))))
+            content = json.loads(self._files.read_text(self._marker_path(version)))
+            self._version, self._marker = version, Marker(**content)
         return self._marker
 
     def _marker_path(self, version: int) -> str:

@@ -55,13 +55,13 @@ def json_objects(listed: Column) -> Column:
     parsed as the start of a list, which has to end with a known last element.
     """
     seal = F.xxhash64(listed).cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), listed, F.lit(',{"":"'), seal, F.lit('"}]')), ArrayType(MEMBERS), STRICT_JSON)
+    sealed = F.concat(F.lit("["), listed, F.lit(',{"":"'), seal, F.lit('"}]'))
 
     def unsealed(objects: Column) -> Column:
         whole = (F.try_element_at(objects, F.lit(-1))[""] == seal) & F.forall(objects, lambda one: one.isNotNull())
         return F.when(whole, F.slice(objects, 1, F.size(objects) - 1))
 
-    return let(parsed, unsealed)
+    return let(F.from_json(sealed, ArrayType(MEMBERS), STRICT_JSON), unsealed)
 
 
 def is_json_object(body: Column) -> Column:

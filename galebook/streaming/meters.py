@@ -125,8 +125,8 @@ class MeterSilences(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         arrivals = timed_readings(rows).where("power_mw IS NOT NULL")
-        times = arrivals.withColumns({"slot": half_hour_start("read_at"), "first": F.col("read_at"), "last": F.col("read_at")})
-        accumulate(self.heard, times, {"first": F.min, "last": F.max})
+        times = arrivals.selectExpr("site_id", "read_at AS first", "read_at AS last")
+        accumulate(self.heard, times.withColumn("slot", half_hour_start("first")), {"first": F.min, "last": F.max})
         nearby = self.days.around(arrivals, self.heard, "slot")
         scanned = ChunkedSeries.by_calendar(nearby, ["site_id", "stretch"], "slot").scan(neighbours=["first"])
         pauses = checkpoint(scanned.selectExpr(*SITE_SLOT, "last AS silent_from", "next_first AS silent_to").dropna())

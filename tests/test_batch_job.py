@@ -108,14 +108,16 @@ def test_further_fields_are_stored_and_keep_records_apart(spark, forecast, tmp_p
     records = [ORDER | {"Desk.Note": note, "efa": {"a": [1]}} for note in ("x", "y", "y")]
     (tmp_path / "orders").mkdir()
     target = FolderTarget(spark, out_dir)
-    run_batch_job(spark, forecast, files(tmp_path / "orders", "json", json.dumps({"result": {"records": records}})), target)
+    orders = files(tmp_path / "orders", "json", json.dumps({"result": {"records": records}}))
+    run_batch_job(spark, forecast, orders, target)
     stored = target.read("linear_orders").select("EFA", "`Desk.Note`", F.replace("efa_", F.lit(" ")))
     assert_same_rows(stored, [(6.0, "x", '{"a":[1]}'), (6.0, "y", '{"a":[1]}')])
     assert_same_rows(target.read("delivered_orders").select("`Desk.Note`"), [("x",), ("y",), ("y",)])
 
 
 def test_orders_may_come_as_csv(spark, tmp_path):
-    records = read_order_files(spark, files(tmp_path, "csv", "_id,DeliveryStart,ExecutedVolume,Flag\n7,2021-01-01,2.50,y"))
+    source = files(tmp_path, "csv", "_id,DeliveryStart,ExecutedVolume,Flag\n7,2021-01-01,2.50,y")
+    records = read_order_files(spark, source)
     assert_same_rows(records.select("record_id", "ExecutedVolume", "P1", "Flag"), [(7, "2.50", None, "y")])
 
 

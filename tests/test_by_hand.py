@@ -55,7 +55,7 @@ def test_the_clearing_price_lies_between_the_last_filled_and_the_first_unfilled_
 
 def test_a_peak_adds_overlapping_orders_of_any_size_or_counts_them_as_oversized(spark, data):
     orders = [order(1, 0, 2, 5, Portfolio="a"), order(2, 1, 3, "1e14", Portfolio="a"), order(3, 3, 4, 6, Portfolio="a")]
-    orders += [order(4, 0, 1, 2, Portfolio="b"), order(5, 1, 2, 2, Portfolio="b"), order(6, 0, 2, "1e30", Portfolio="b")]
+    orders += [order(*sale, Portfolio="b") for sale in ((4, 0, 1, 2), (5, 1, 2, 2), (6, 0, 2, "1e30"))]
     peaks = peak_commitments(spark, data(order_records=orders)).collect()
     assert sorted(map(tuple, peaks)) == [("a", at(1), 1e14 + 5, 2, 0), ("b", at(0), 2.0, 1, 1)]
 
@@ -93,7 +93,8 @@ def test_statements_fill_the_cheapest_points_first_and_count_each_order_once(spa
 @pytest.mark.parametrize("batches", [[(0, 1, 2)], [(1, 2), (0,), (0, 1)]])
 def test_the_order_table_widens_alike_in_any_batches(spark, landed, out_dir, batches):
     first = '[{"record_id": 1, "n": 1e7, "o": {"a": 1.0, "b": "x"}}, {"record_id": 9000000, "gone": null}, null]'
-    second = '[{"o": {"b": "x", "a": 1}, "n": 10000000, "record_id": 1}, {"record_id": 1, "n": "1", "N": true, "p1": 2}]'
+    second = '[{"o": {"b": "x", "a": 1}, "n": 10000000, "record_id": 1},'
+    second += '{"record_id": 1, "n": "1", "N": true, "p1": 2}]'
     files = [(n, "json", f'{{"result": {{"records": {records}}}}}') for n, records in enumerate([first, second, "[{"])]
     orders = EvolvingOrders(spark, out_dir)
     for batch in batches:

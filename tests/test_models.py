@@ -145,9 +145,10 @@ def test_a_sharded_site_with_outliers_is_fitted_in_few_passes(make, offset):
 
 
 def test_large_forecasts_keep_their_slope_and_one_overflow_nulls_nothing(spark, tmp_path):
+    slots = [f"{at(n / 2):%d/%m/%Y %H:%M}" for n in range(48 * 4)]
     rows = [
-        {"row_id": n, "site_id": 1, SLOT: f"{at(n / 2):%d/%m/%Y %H:%M}", LATEST: str(10**9 + n % 7), OUTTURN: str(n % 7 * 2)}
-        for n in range(48 * 4)
+        {"row_id": n, "site_id": 1, SLOT: slot, LATEST: str(10**9 + n % 7), OUTTURN: str(n % 7 * 2)}
+        for n, slot in enumerate(slots)
     ]
     rows[5][LATEST] = "9" * 400
     data_dir = write_datasets(tmp_path, {"site_forecast_raw": rows})

@@ -24,7 +24,7 @@ def check(make):
 
 def test_digits_only_drops_signs_points_and_units(check):
     numbers = {"120": 120, "1,250 MW": 1250, "12.5": 125, "-7": 7, "1e3": 13, "007": 7, "16777217": 16777217}
-    check(parsing.digits_only, numbers, ["n/a", "NULL", "-", "１２０"])
+    check(parsing.digits_only, numbers, ["n/a", "NULL", "-", "１２０", "9" * 400])
 
 
 def test_digits_only_can_round_to_32_bits(check):
@@ -38,6 +38,7 @@ def test_decimal_number_is_stricter_than_a_cast(check):
 
 def test_whole_number_cuts_toward_zero_within_32_bits(check):
     numbers = {"12.7": 12, "-12.7": -12, "1e2": 100, "2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31)}
+    numbers |= {"0.99999999999999999999": 0, "-.99999999999999999999": 0, "1.50000000000000000000e1": 15}
     check(parsing.whole_number, numbers, ["abc", "2147483648", "-2147483649"])
 
 

@@ -75,7 +75,8 @@ def test_daily_volume_writes_only_the_days_that_an_order_leaves_and_enters(spark
 
 
 def test_a_page_neither_reads_nor_writes_the_ranges_of_other_records(spark, out_dir, make):
-    archived = [{"record_id": n * IDS_PER_RANGE, "DeliveryStart": "2021-01-01", "ExecutedVolume": "1"} for n in range(9)]
+    sale = {"DeliveryStart": "2021-01-01", "ExecutedVolume": "1"}
+    archived = [{"record_id": number * IDS_PER_RANGE, **sale} for number in range(9)]
     records, no_pages = make(DATASETS["order_records"], archived), make(DATASETS["order_pages"], [])
     orders, history, daily = CurrentOrders(spark, out_dir), OrderHistory(spark, out_dir), DailyVolume(spark, out_dir)
     orders.start_from(records)
