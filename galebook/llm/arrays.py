@@ -135,6 +135,8 @@ def block_function(
         for column in columns:
             for block in slices(pc.binary_length(column).fill_null(0).to_numpy(), block_bytes):
                 yield compute(Ragged.from_arrow(column[block]))
+            # A worker serves many functions in turn, and would otherwise keep the peak memory of each.
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimiser from copying the call into every filter and column that uses its result.
     return F.arrow_udf(in_blocks, return_type).asNondeterministic()

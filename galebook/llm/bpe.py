@@ -52,7 +52,7 @@ class BytePairCodec:
 
         self._special = {token["content"].encode(): token["id"] for token in spec.get("added_tokens", [])}
         self._splitter = PreTokenizer(self._special)
-        self._byte_ids = np.array([vocabulary[letter] for letter in sorted(byte_of, key=byte_of.get)])
+        self._byte_ids = np.array([vocabulary[letter] for letter in sorted(byte_of, key=byte_of.get)], np.int32)
         self._merges = MergeTable([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
         spellings = {number: bytes(map(byte_of.get, token)) for token, number in vocabulary.items()}
         spellings |= {number: token for token, number in self._special.items()}

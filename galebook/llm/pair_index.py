@@ -14,7 +14,8 @@ import numpy as np
 
 from galebook.llm.arrays import Ragged, offsets_of, run_borders
 
-_NONE = -1
+_NONE = np.int32(-1)
+_POSITIONS_PER_STEP = 1 << 17
 
 
 class MergeTable:
@@ -25,11 +26,11 @@ class MergeTable:
         pairs = self.left << 32 | self.right
         order = np.argsort(pairs)
         self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
-        self._ranks = np.append(order, _NONE)
+        self._ranks = np.append(order.astype(np.int32), _NONE)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids, or -1 if it does not merge."""
-        pairs = left << 32 | right
+        pairs = left.astype(np.int64) << 32 | right
         places = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[places] == pairs, self._ranks[places], _NONE)
 
@@ -41,15 +42,16 @@ class PairIndex:
         size = len(pieces.values)
         self._merges = merges
         self._offsets = pieces.offsets
-        self._symbols = np.append(pieces.values.astype(np.int64), _NONE)
-        self._next = np.arange(1, size + 2)
+        self._symbols = np.append(pieces.values.astype(np.int32), _NONE)
+        self._next = np.arange(1, size + 2, dtype=np.int32)
         self._next[pieces.offsets - 1] = size
-        self._previous = np.arange(-1, size)
+        self._previous = np.arange(-1, size, dtype=np.int32)
         self._previous[pieces.offsets] = size
         self._rank_at = np.full(size + 1, _NONE)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        self._enter(np.arange(size))
+        for first in range(0, size, _POSITIONS_PER_STEP):
+            self._enter(np.arange(first, min(first + _POSITIONS_PER_STEP, size), dtype=np.int32))
 
     def merge_all(self) -> Ragged:
         """The token ids of each piece once no pair merges any more."""
