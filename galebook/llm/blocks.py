@@ -79,7 +79,7 @@ class BlockedCorpus:
         each hash; the upper half chose the bucket.
         """
         types = {"keys": np.uint32, **types}
-        schema = ", ".join(["block long", "bucket long", *(f"{name} binary" for name in types)])
+        schema = ", ".join(["block long", "bucket int", *(f"{name} binary" for name in types)])
         questions = self.rows.mapInArrow(partial(_by_bucket, question=question, buckets=self.buckets), schema)
 
         def answer_bucket(rows: pa.Table) -> pa.Table:
@@ -88,7 +88,8 @@ class BlockedCorpus:
             reply = Ragged(values, fields["keys"].offsets).to_arrow()
             return pa.table({"block": rows["block"], "bucket": rows["bucket"], "reply": reply})
 
-        answers = questions.groupBy("bucket").applyInArrow(answer_bucket, "block long, bucket long, reply binary")
+        one_per_task = questions.repartitionById(self.buckets, "bucket").groupBy("bucket")
+        answers = one_per_task.applyInArrow(answer_bucket, "block long, bucket int, reply binary")
         replies = settle(answers.groupBy("block").agg(F.expr("listagg(reply) WITHIN GROUP (ORDER BY bucket) AS reply")))
         joined = self.rows.join(replies.hint("merge"), "block", "left")
         rows = joined.withColumn("replies", F.expr("array_append(replies, coalesce(reply, X''))")).drop("reply")
@@ -153,7 +154,7 @@ def _by_bucket(
 ) -> Iterator[pa.RecordBatch]:
     for number, block in _decompress(batches):
         hashes, fields = question(block)
-        bucket_of = ((hashes >> 32) * buckets >> 32).astype(np.int64)
+        bucket_of = ((hashes >> 32) * buckets >> 32).astype(np.int32)
         borders = run_borders(bucket_of)
         columns = {"block": np.full(len(borders) - 1, number), "bucket": bucket_of[borders[:-1]]}
         for name, field in {"keys": hashes.astype(np.uint32), **fields}.items():
