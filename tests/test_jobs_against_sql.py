@@ -23,6 +23,7 @@ from galebook.plans import (
     publishing_sql,
     quality_sql,
     site_series_sql,
+    statements_sql,
     totals_sql,
     wind_and_orders_sql,
 )
@@ -40,6 +41,7 @@ SQL_OF_JOB = {
     "load_weekly_agg": forecast_orders_sql.WEEKLY_AGG_SQL,
     "conform_site_forecasts": publishing_sql.TYPED_SITE_FEED_SQL,
     "publish_orders_to_database": publishing_sql.PUBLISHED_ORDERS_SQL,
+    "monthly_member_statements": statements_sql.MEMBER_STATEMENTS_SQL,
     "ingest_forecast_csv": ingest_sql.FORECAST_ROWS_SQL,
     "ingest_order_json": ingest_sql.ORDER_ROWS_SQL,
     "audit_landing_files": ingest_sql.AUDITED_FILES_SQL,
