@@ -9,10 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
+ARROW_BATCH_BYTES = 8_000_000
+
+_ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -126,6 +129,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return Ragged(words, offsets_of(counts)).sums(mix(mix(words) + remaining * GOLDEN), np.uint64)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session names a size, hand Python only a few MB of text at a time, which both sides buffer."""
+    if spark.conf.get(_ARROW_BATCH_SIZE, None) is None:
+        spark.conf.set(_ARROW_BATCH_SIZE, ARROW_BATCH_BYTES)
+
+
 def block_function(
     compute: Callable[[Ragged], pa.Array], return_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -138,5 +147,6 @@ def block_function(
             # A worker serves many functions in turn, and would otherwise keep the peak memory of each.
             pa.default_memory_pool().release_unused()
 
+    limit_arrow_batches(SparkSession.active())
     # The mark keeps the optimiser from copying the call into every filter and column that uses its result.
     return F.arrow_udf(in_blocks, return_type).asNondeterministic()

@@ -20,7 +20,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galebook.llm.arrays import BLOCK_BYTES, Ragged, run_borders, slices
+from galebook.llm.arrays import BLOCK_BYTES, Ragged, limit_arrow_batches, run_borders, slices
 from galebook.llm.corpus import settle
 
 BLOCKS_PER_BUCKET = 3
@@ -50,6 +50,7 @@ class BlockedCorpus:
     @classmethod
     def store(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> BlockedCorpus:
         """Checkpoint an integer ``doc_id`` and a ``text`` as compressed blocks. A longer text is a block alone."""
+        limit_arrow_batches(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
         schema = "ids array<long>, offsets binary, data binary, size long"
         blocks = texts.mapInArrow(partial(_compress, block_bytes=block_bytes), schema)
