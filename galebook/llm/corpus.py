@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ CONVERSATIONS = "conv_id long, turn long, role string, text string"
 WHITE_SPACE = " \t\n\v\f\r"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +54,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, and have Spark free the shuffle files that led to them at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A query reads the setting when it is made.
-        return checkpoint(rows.select("*"))
-    finally:
+    # A query reads the setting when it is made, so it need not stay on while the query runs.
+    with _SETTING_LOCK:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        query = rows.select("*")
         settings.set(_SHUFFLE_CLEANUP, before)
+    return checkpoint(query)
 
 
 def keep_one_per_group(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
