@@ -34,7 +34,7 @@ CONTEXT_TURNS = 2
 _PROBES = ("A", "Z")
 _ROWS_PER_BATCH = 500
 _FORMATTED = (
-    "part long, parts long, text string, rewrites_history boolean,"
+    "text string, rewrites_history boolean,"
     " spans array<struct<role: string, start: long, end: long, text_start: long, text_end: long, loss: boolean>>"
 )
 _AUDIT = (
@@ -126,18 +126,24 @@ def format_conversations(
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     parts = _in_parts(rows.withColumn("unnumbered", F.col("turn").isNull()), turns_per_part, context_turns)
 
-    def format_parts(records: Iterable[dict]) -> Iterator[dict]:
-        for record in records:
-            own = [Turn(turn["role"], turn["text"]) for turn in record.pop("turns")]
-            context = context_turns if record["part"] else 0
-            text, spans, rewrites = render_incrementally(template, own, context)
-            marked = [
-                {"role": role, **span._asdict(), "loss": role in trained_roles and span.text_start is not None}
-                for (role, _), span in zip(own[context:], spans)
-            ]
-            yield record | {"text": text, "rewrites_history": rewrites, "spans": marked}
+    def format_part(number: int, listed: pa.ListScalar) -> dict:
+        own = [Turn(turn["role"], turn["text"]) for turn in listed.as_py()]
+        context = context_turns if number else 0
+        text, spans, rewrites = render_incrementally(template, own, context)
+        marked = [
+            {"role": role, **span._asdict(), "loss": role in trained_roles and span.text_start is not None}
+            for (role, _), span in zip(own[context:], spans)
+        ]
+        return {"text": text, "rewrites_history": rewrites, "spans": marked}
 
-    return _map_records(parts, format_parts, _FORMATTED)
+    layout = pa.struct(to_arrow_schema(StructType.fromDDL(_FORMATTED)))
+
+    @F.arrow_udf(_FORMATTED)
+    def format_parts(numbers: pa.Array, lists: pa.Array) -> pa.Array:
+        return pa.array(map(format_part, numbers.to_pylist(), lists), layout)
+
+    formatted = parts.withColumn("formatted", format_parts("part", "turns"))
+    return formatted.select("conv_id", "part", "parts", "formatted.*")
 
 
 def _in_parts(rows: DataFrame, size: int, context: int) -> DataFrame:
@@ -160,8 +166,16 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
     digest is sequential, so the parts of a long conversation stream through one task, one at a time.
     """
     in_order = formatted.where("parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    audit = partial(_map_records, transform=_audit_conversations, schema=_AUDIT)
-    return audit(formatted.where("parts = 1")).unionByName(audit(in_order))
+    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_AUDIT)]).toNullable()
+    audit = partial(_audit_batches, layout=to_arrow_schema(schema))
+    return formatted.where("parts = 1").mapInArrow(audit, schema).unionByName(in_order.mapInArrow(audit, schema))
+
+
+def _audit_batches(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    steps = (step for batch in batches for step in pa.table(batch).to_batches(_ROWS_PER_BATCH))
+    audits = _audit_conversations(part for step in steps for part in step.to_pylist())
+    while some := list(islice(audits, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, layout)
 
 
 def _audit_conversations(records: Iterable[dict]) -> Iterator[dict]:
@@ -179,17 +193,3 @@ def _audit_conversations(records: Iterable[dict]) -> Iterator[dict]:
             audit["formatted_chars"] += len(part["text"])
             audit["rewrites_history"] |= part["rewrites_history"]
         yield audit | {"turns_sha256": all_turns.hexdigest(), "loss_sha256": under_loss.hexdigest()}
-
-
-def _map_records(rows: DataFrame, transform: Callable[[Iterable[dict]], Iterator[dict]], schema: str) -> DataFrame:
-    """Stream each task's rows through ``transform``, which yields ``conv_id`` and the columns of ``schema``."""
-    result = StructType([rows.schema["conv_id"], *StructType.fromDDL(schema)]).toNullable()
-    layout = to_arrow_schema(result)
-
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = (step for batch in batches for step in pa.table(batch).to_batches(_ROWS_PER_BATCH))
-        records = transform(record for step in steps for record in step.to_pylist())
-        while some := list(islice(records, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, layout)
-
-    return rows.mapInArrow(in_batches, result)
