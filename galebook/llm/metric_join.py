@@ -12,7 +12,6 @@ region's residents is therefore cut by hash instead, so the levels are logarithm
 from __future__ import annotations
 
 from collections.abc import Iterator
-from fractions import Fraction
 from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple
@@ -25,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from galebook.llm.arrays import Ragged
 from galebook.llm.corpus import settle
-from galebook.llm.voronoi import PIVOTS, Region, join_region, split_region
+from galebook.llm.voronoi import PIVOTS, LinkRule, Region, join_region, split_region
 from galebook.operators.joins import Lookup
 
 SHINGLES_PER_TILE = 500_000
@@ -51,14 +50,14 @@ class _Member(NamedTuple):
 
 
 def join_regions(
-    members: DataFrame, sets: DataFrame, similarity: Fraction, shingles_per_tile: int = SHINGLES_PER_TILE
+    members: DataFrame, sets: DataFrame, rule: LinkRule, shingles_per_tile: int = SHINGLES_PER_TILE
 ) -> DataFrame:
     """Links ``(a, b)`` that connect every resident with each similar member of its region.
 
     ``members`` has ``region``, ``node``, ``resident`` and the ``size`` of the node's set. ``sets`` has each
     ``node`` once, with its ``shingles`` as packed ascending 64-bit hashes.
     """
-    step = partial(_join_tiles, similarity=similarity)
+    step = partial(_join_tiles, rule=rule)
     members = settle(members).withColumns({"group": F.col("node"), "parent_load": F.lit(None).cast("long")})
     sets = sets.select("node", "shingles")
     links = []
@@ -76,11 +75,15 @@ def join_regions(
 def _tiles(members: DataFrame, shingles_per_tile: int) -> DataFrame:
     """Deal the members of each unsettled region to a grid of tiles.
 
-    Either all residents are ``whole`` in one row of the grid each, or the grid is one row with the
-    pivots. Every member also lies in one column, where it meets each row.
+    Every member lies in all tiles of one column. If the region is joined ``whole`` at this level, every
+    resident also lies in all tiles of one row, and so meets every member. Otherwise the grid is a single
+    row, and only the pivots lie in all of it.
     """
     weight = f"size + {_SHINGLES_PER_MEMBER}"
+    draw = "xxhash64(region, node)"
+    pivots = (f"min_by(node, if(resident AND pmod({draw}, {PIVOTS}) = {slot}, {draw}, NULL))" for slot in range(PIVOTS))
     regions = members.groupBy("region").agg(
+        F.expr(f"array_compact(array({', '.join(pivots)})) AS pivots"),
         F.expr("min(group) < max(group) AS mixed"),
         F.expr("count_if(resident) AS residents"),
         F.expr(f"sum(if(resident, {weight}, 0)) AS load"),
@@ -93,14 +96,10 @@ def _tiles(members: DataFrame, shingles_per_tile: int) -> DataFrame:
         "columns",
         f"load <= {shingles_per_tile} OR residents <= {PIVOTS} OR (2 * load > parent_load) IS TRUE AS whole",
         f"if(whole, ceil(load / {shingles_per_tile}), 1) AS rows",
+        "if(whole, NULL, pivots) AS pivots",
     )
-    lookup = Lookup(grids, ["region"])
-    placed = lookup.join(members).withColumn("in_row", F.expr("whole AND resident"))
-    if not lookup.table.where("NOT whole").isEmpty():
-        draw = F.expr("row_number() OVER (PARTITION BY region ORDER BY xxhash64(region, node))")
-        pivots = placed.where("resident AND NOT whole").withColumn("draw", draw).where(f"draw <= {PIVOTS}")
-        drawn = Lookup(pivots.select("region", "node", "draw"), ["region", "node"], rows_per_shard=None)
-        placed = drawn.join(placed, "left").withColumn("in_row", F.expr("in_row OR draw IS NOT NULL"))
+    in_row = F.expr("if(whole, resident, array_contains(pivots, node))")
+    placed = Lookup(grids, ["region"]).join(members).withColumn("in_row", in_row)
     own_row = "pmod(hash(node), rows)"
     row = f"sequence({own_row} * columns, ({own_row} + 1) * columns - 1)"
     column = "sequence(pmod(xxhash64(node), columns), rows * columns - 1, columns)"
@@ -108,10 +107,10 @@ def _tiles(members: DataFrame, shingles_per_tile: int) -> DataFrame:
     return tiles.withColumn("resident", F.expr(f"resident AND tile div columns = {own_row}"))
 
 
-def _join_tiles(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+def _join_tiles(batches: Iterator[pa.RecordBatch], rule: LinkRule) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
     for _, tile in groupby(_members(batches), lambda member: (member.region, member.tile)):
-        rows += _join_tile(list(tile), similarity)
+        rows += _join_tile(list(tile), rule)
         if len(rows) >= _ROWS_PER_BATCH:
             yield pa.record_batch(list(zip(*rows)), _OUTCOME)
             rows = []
@@ -125,16 +124,15 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
         yield from map(_Member, *(column.to_pylist() for column in plain), Ragged.from_arrow(shingles, np.uint64))
 
 
-def _join_tile(tile: list[_Member], similarity: Fraction) -> Iterator[tuple]:
+def _join_tile(tile: list[_Member], rule: LinkRule) -> Iterator[tuple]:
     columns = _Member(*zip(*tile))
     region = Region(np.array(columns.node), list(columns.shingles), np.array(columns.resident), np.array(columns.group))
-    if tile[0].whole:
-        found, cells = join_region(region, similarity), []
-    else:
-        split = split_region(region, np.flatnonzero(columns.in_row), similarity)
-        found, cells = [split.links], split.cells
-    for links in found:
-        yield from ((None, None, a, b, None, None, None) for a, b in links.tolist())
+    links, cells = join_region(region, rule), []
+    if not tile[0].whole:
+        # The links inside the tile already draw most of a mass of near copies into the pivots' groups.
+        informed = region if rule.every_link else region.knowing(links)
+        cells = split_region(informed, np.flatnonzero(columns.in_row), rule).cells
+    yield from ((None, None, a, b, None, None, None) for a, b in links.tolist())
     for number, cell in enumerate(cells):
         for node, group, shingles, resident in zip(cell.nodes, cell.groups, cell.sets, cell.resident):
             yield tile[0].region, number, node, group, len(shingles), tile[0].load, resident

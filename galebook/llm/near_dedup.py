@@ -27,6 +27,7 @@ from galebook.llm.blocks import Block, BlockedCorpus, frequencies
 from galebook.llm.corpus import ids_and_texts, keep_one_per_group, read_documents, settle
 from galebook.llm.metric_join import SHINGLES_PER_TILE, join_regions
 from galebook.llm.shingles import shingle_sets
+from galebook.llm.voronoi import LinkRule
 from galebook.operators.components import connected_components
 from galebook.operators.joins import Lookup
 
@@ -64,16 +65,10 @@ def near_copies(
     after all others. Repeated rows link like any copies, but a shared id links nothing. Other columns
     are ignored, texts of any length are read whole, and no rows give no rows.
     """
-    threshold = Fraction(similarity).limit_denominator(1_000_000)
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle has at least one word, and a similarity lies above 0 and at most at 1")
-    corpus = BlockedCorpus.store(ids_and_texts(docs, id_column, text_column), block_bytes)
-    counted = corpus.count(lambda block: shingle_sets(block.texts, words).values)
-    profiles = counted.map(partial(_profiles, words=words, similarity=threshold), _PROFILE)
-    rows = settle(profiles.select("doc_id", "n_shingles", "candidate.*", F.monotonically_increasing_id().alias("row")))
-
+    rule = LinkRule(_threshold(similarity))
+    rows = _profiled(ids_and_texts(docs, id_column, text_column), words, rule.similarity, block_bytes)
     sets = settle(_distinct_sets(rows))
-    links = join_regions(_first_regions(sets, threshold), sets, threshold, shingles_per_tile)
+    links = join_regions(_first_regions(sets, rule.similarity), sets, rule, shingles_per_tile)
     grouped = Lookup(_groups(sets, links), ["digest"]).join(rows.drop("shingles", "rarest"), "left")
     return grouped.selectExpr(
         "doc_id",
@@ -85,6 +80,50 @@ def near_copies(
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int = SHINGLE_WORDS,
+    similarity: float = SIMILARITY,
+    shingles_per_tile: int = SHINGLES_PER_TILE,
+) -> DataFrame:
+    """The join behind :func:`near_copies` as rows ``(doc_a, doc_b, same_set)``, for the same odd inputs.
+
+    Rows with the same shingles are represented by their smallest id, and each other one is listed once
+    as that id's ``doc_b``. Between representatives, every link is listed, so ``n`` different texts that
+    are all alike give ``n (n - 1) / 2`` rows. Use :func:`near_copies` where groups are enough.
+    """
+    rule = LinkRule(_threshold(similarity), every_link=True)
+    rows = _profiled(ids_and_texts(docs, id_column, text_column), words, rule.similarity, BLOCK_BYTES)
+    sets = settle(_distinct_sets(rows))
+    found = join_regions(_first_regions(sets, rule.similarity), sets, rule, shingles_per_tile)
+    links = found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    representatives = sets.select("digest", "node", F.col("best.doc_id").alias("representative"))
+    names = Lookup(representatives.drop("digest"), ["node"])
+    named = names.join(names.join(links, on=["a"]).withColumnRenamed("representative", "other"), on=["b"])
+    copies = Lookup(representatives, ["digest"]).join(rows.select("digest", "doc_id", "row")).where("row != node")
+    return copies.selectExpr("representative AS doc_a", "doc_id AS doc_b", "true AS same_set").union(
+        named.selectExpr("array_sort(array(representative, other)) AS ids").selectExpr("ids[0]", "ids[1]", "false")
+    )
+
+
+def _threshold(similarity: float) -> Fraction:
+    if not 0 < similarity <= 1:
+        raise ValueError("A similarity lies above 0 and at most at 1")
+    return Fraction(similarity).limit_denominator(1_000_000)
+
+
+def _profiled(texts: DataFrame, words: int, similarity: Fraction, block_bytes: int) -> DataFrame:
+    """A numbered ``row`` per text, as :func:`_profiles` describes it."""
+    if words < 1:
+        raise ValueError("A shingle has at least one word")
+    counted = BlockedCorpus.store(texts, block_bytes).count(lambda block: shingle_sets(block.texts, words).values)
+    profiles = counted.map(partial(_profiles, words=words, similarity=similarity), _PROFILE)
+    return settle(profiles.select("doc_id", "n_shingles", "candidate.*", F.monotonically_increasing_id().alias("row")))
+
+
 def _profiles(block: Block, words: int, similarity: Fraction) -> dict[str, object]:
     """Each document's size and, unless too many of its shingles are its alone, its set and rarest shared shingles."""
     sets = shingle_sets(block.texts, words)

@@ -6,15 +6,14 @@ nearest pivot. By the triangle inequality, whatever links to it is at most ``2 *
 that pivot than from its own nearest one, so the members inside this window join the cell as guests
 (Jacox and Samet, 2008; Silva and Reed, 2012).
 
-Only connected groups are wanted, so links inside a group that is known to be connected are not
-looked for. The residents that link to their pivot form the *core* of its cell, which only strangers
-visit. A mass of near copies thus costs a few distances per member and not one per pair.
+Where only connected groups are wanted, links inside a group that is known to be connected are not
+looked for. The residents in their pivot's group are set apart from the others, and only strangers
+visit them. A mass of near copies thus costs a few distances per member and not one per pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -26,6 +25,14 @@ PIVOTS = 8
 _ROUNDING = 1e-9
 
 
+@dataclass(frozen=True)
+class LinkRule:
+    """Sets link from this ``similarity`` on. Unless ``every_link`` is wanted, enough to connect them will do."""
+
+    similarity: Fraction
+    every_link: bool = False
+
+
 @dataclass(frozen=True)
 class Region:
     """Members with their ``nodes`` and shingle ``sets``. Those with equal ``groups`` are known to be connected."""
@@ -39,6 +46,13 @@ class Region:
         """Whether no link that the region owes could connect anything new."""
         return not self.resident.any() or bool((self.groups == self.groups[0]).all())
 
+    def knowing(self, links: np.ndarray) -> Region:
+        """The region with the groups merged that ``links`` between its nodes connect."""
+        places, groups = {node: place for place, node in enumerate(self.nodes.tolist())}, self.groups.copy()
+        for a, b in links.tolist():
+            groups[groups == groups[places[b]]] = groups[places[a]]
+        return replace(self, groups=groups)
+
 
 @dataclass(frozen=True)
 class Split:
@@ -48,44 +62,50 @@ class Split:
     cells: list[Region]
 
 
-def join_region(region: Region, similarity: Fraction) -> Iterator[np.ndarray]:
-    """Links that connect all that the region owes, by splitting it until no resident is left."""
-    pending = [region]
+def join_region(region: Region, rule: LinkRule) -> np.ndarray:
+    """The links that the region owes, two nodes per row, by splitting it until no resident is left."""
+    pending, links = [region], [np.empty((0, 2), np.int64)]
     while pending:
         region = pending.pop()
         if not region.is_settled():
             residents = np.flatnonzero(region.resident)
             pivots = residents[mix(region.nodes[residents].astype(np.uint64)).argsort()[:PIVOTS]]
-            split = split_region(region, pivots, similarity)
+            split = split_region(region, pivots, rule)
             pending += split.cells
-            yield split.links
+            links.append(split.links)
+    return np.concatenate(links)
 
 
-def split_region(region: Region, pivots: np.ndarray, similarity: Fraction) -> Split:
+def split_region(region: Region, pivots: np.ndarray, rule: LinkRule) -> Split:
     """Measure all members against the members at ``pivots``, which are then done with.
 
-    There are two cells per pivot, in the order of the pivots: its core, and the rest.
+    There are three cells per pivot, in the order of the pivots: for the residents that link to it, for the
+    others of its group, and for the rest.
     """
     shared, union = _overlaps(region.sets, pivots)
-    linked = shared * similarity.denominator >= union * similarity.numerator
-    links, groups = _connect(region, pivots, linked)
+    linked = shared * rule.similarity.denominator >= union * rule.similarity.numerator
+    links, groups = (_list_links if rule.every_link else _connect)(region, pivots, linked)
     remaining = np.ones(len(groups), bool)
     remaining[pivots] = False
     if not remaining.any():
         return Split(links, [])
 
     distances = 1 - shared / union
-    window = 2 * float(1 - similarity) + _ROUNDING
+    window = 2 * float(1 - rule.similarity) + _ROUNDING
     nearest, least = distances.argmin(axis=0), distances.min(axis=0)
     cells = []
     for index, pivot in enumerate(pivots):
         at_home = region.resident & (nearest == index)
-        core = at_home & linked[index], (distances[index] <= window) & (groups != groups[pivot])
-        rest = at_home & ~linked[index], distances[index] <= least + window
-        for residents, guests in (core, rest):
+        in_window, strangers = distances[index] <= least + window, groups != groups[pivot]
+        labels = np.where(strangers, groups, region.nodes[pivot])
+        for residents, guests in (
+            (at_home & linked[index], strangers & (distances[index] <= window)),
+            (at_home & ~linked[index] & ~strangers, strangers & in_window),
+            (at_home & ~linked[index] & strangers, in_window),
+        ):
             members = np.flatnonzero(remaining & (residents | guests))
             sets = [region.sets[member] for member in members]
-            cells.append(Region(region.nodes[members], sets, residents[members], groups[members]))
+            cells.append(Region(region.nodes[members], sets, residents[members], labels[members]))
     return Split(links, cells)
 
 
@@ -99,6 +119,12 @@ def _overlaps(sets: list[np.ndarray], pivots: np.ndarray) -> tuple[np.ndarray, n
     return shared, everything.lengths + everything.lengths[pivots, None] - shared
 
 
+def _list_links(region: Region, pivots: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All links of the pivots. The groups stay apart, so that no later link is skipped."""
+    rows, members = np.nonzero(linked & (region.nodes[pivots, None] != region.nodes))
+    return np.stack([region.nodes[pivots[rows]], region.nodes[members]], axis=1), region.groups
+
+
 def _connect(region: Region, pivots: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One link from each pivot into every other group that it touches, and the groups after that."""
     groups, links = region.groups, []

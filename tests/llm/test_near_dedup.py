@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from galebook.llm import voronoi
 from galebook.llm.corpus import read_documents
 from galebook.llm.metric_join import join_regions
-from galebook.llm.near_dedup import drop_near_copies, near_copies, near_copy_report
+from galebook.llm.near_dedup import drop_near_copies, near_copies, near_copy_report, similar_pairs
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, edited, last_if_null, prose
 
@@ -65,22 +65,30 @@ def test_voronoi_cells_lose_no_link_of_a_resident(seed, count, similarity):
     sets, threshold = sliding_sets(seed, count), Fraction(similarity)
     resident = [(seed + index) % 4 > 0 for index in range(count)]
     owed = [(a, b) for a, b in all_links(sets, threshold) if resident[a] or resident[b]]
-    found = [link for links in voronoi.join_region(region_of(sets, resident), threshold) for link in links.tolist()]
-    assert components(count, found) == components(count, owed)
 
+    def found(every_link):
+        links = voronoi.join_region(region_of(sets, resident), voronoi.LinkRule(threshold, every_link))
+        return {tuple(sorted(link)) for link in links.tolist()}
 
-def test_a_mass_of_near_copies_is_joined_in_one_split():
+    assert found(every_link=True) == set(owed)
+    assert components(count, found(every_link=False)) == components(count, owed)
+
+
+def test_a_mass_of_near_copies_is_settled_by_one_split():
     sets = [{*range(100), 1000 + index} for index in range(500)]
-    (links,) = voronoi.join_region(region_of(sets, [True] * 500), Fraction("0.8"))
-    assert len(links) == 499
+    split = voronoi.split_region(region_of(sets, [True] * 500), np.arange(8), voronoi.LinkRule(Fraction("0.8")))
+    assert len(split.links) == 499 and all(cell.is_settled() for cell in split.cells)
 
 
-def test_a_region_of_many_tiles_is_split_over_several_levels(make):
-    sets, threshold = sliding_sets(1, 200), Fraction("0.8")
+@pytest.mark.parametrize(("similarity", "every_link"), [("0.8", False), ("0.6", False), ("0.8", True)])
+def test_a_region_of_many_tiles_is_split_over_several_levels(make, similarity, every_link):
+    sets, threshold = sliding_sets(1, 200), Fraction(similarity)
     members = make("region long, node long, resident boolean, size long", [(0, n, True, 20) for n in range(200)])
     stored = make("node long, shingles binary", enumerate(one.tobytes() for one in region_of(sets, []).sets))
-    links = join_regions(members, stored, threshold, shingles_per_tile=30_000).collect()
+    links = join_regions(members, stored, voronoi.LinkRule(threshold, every_link), shingles_per_tile=30_000).collect()
     assert components(200, links) == components(200, all_links(sets, threshold))
+    if every_link:
+        assert {tuple(sorted(link)) for link in links} == set(all_links(sets, threshold))
 
 
 def test_the_threshold_is_exact_and_links_chain(documents):
@@ -90,6 +98,8 @@ def test_the_threshold_is_exact_and_links_chain(documents):
     rows = [(1, words(0, 17)), (2, words(0, 20).upper()), (3, words(0, 23)), (4, words(100, 116)), (5, words(100, 119))]
     groups = near_copies(documents(rows), words=1, similarity=0.85).select(*RESULT)
     assert_same_rows(groups, [(1, 17, 1, 3), (2, 20, 1, 3), (3, 23, 1, 3), (4, 16, 4, 1), (5, 19, 5, 1)])
+    pairs = similar_pairs(documents([*rows, (0, words(0, 23)), (6, None)]), words=1, similarity=0.85)
+    assert_same_rows(pairs, [(0, 3, True), (1, 2, False), (0, 2, False)])
 
 
 @pytest.mark.parametrize(("words", "similarity", "shingles_per_tile"), [(4, "0.85", 500_000), (5, "0.8", 25_000)])
@@ -106,6 +116,7 @@ def test_families_of_variants_across_many_blocks(documents, words, similarity, s
 
 def test_odd_rows(documents):
     assert_same_rows(near_copies(documents(ODD_ROWS)).select(*RESULT), by_brute_force(ODD_ROWS, 5, "0.8"))
+    assert_same_rows(similar_pairs(documents(ODD_ROWS)), [(5, 5, True), (6, None, True), (9, 10, False)])
 
 
 def test_dropping_keeps_one_whole_row_per_group(documents, any_join):
