@@ -50,8 +50,8 @@ class ChunkedSeries:
 
         The borders come from a sample. The rows are shuffled once, and their summaries read that same shuffle.
         """
-        stored, row_count = measured_checkpoint(rows)
-        stored, place = stored.withColumn("_series", _series_id(keys)), F.struct("_series", *order)
+        stored, row_count = measured_checkpoint(rows.withColumn("_series", _series_id(keys)))
+        place = F.struct("_series", *order)
         borders = _sampled_borders(stored, row_count, place)
         dealt = stored.withColumn("_chunk", F.coalesce(count_below(borders, place), F.lit(0))).repartition("_chunk")
 
