@@ -26,7 +26,8 @@ def train_dictionary(windows: Sequence[bytes], size: int = DICTIONARY_BYTES) ->
     """A dictionary of at most ``size`` bytes, by Zstandard's own trainer. It is empty if there are no windows."""
     if not windows:
         return b""
-    samples = [b" " + window + b" " for window in windows] * (2 + _FEWEST_SAMPLES // len(windows))
+    # The trainer counts a substring only where eight bytes remain, so without padding it skips short words.
+    samples = [b" " + window + b"   " for window in windows] * (2 + _FEWEST_SAMPLES // len(windows))
     trained = zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=MIN_MATCH, split_point=1.0)
     # No match starts in the last bytes of a dictionary, which is where the trainer puts the best ones.
     return trained.as_bytes() + b"\xff" * 8

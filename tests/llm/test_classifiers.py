@@ -111,6 +111,12 @@ def test_a_dictionary_shortens_only_what_resembles_its_windows():
     assert min(saved[:2]) >= 4 and saved[2] == 0
 
 
+def test_a_dictionary_keeps_its_shortest_words():
+    short = [f"q{number:03}".encode() for number in range(60)]
+    dictionary = train_dictionary([*short, *(f"longer{number}word".encode() for number in range(100))])
+    assert (compressed_lengths(pa.array(short), dictionary) < compressed_lengths(pa.array(short), b"")).all()
+
+
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
 def test_odd_rows_and_no_rows(documents, models, name):
     scores = scores_of(documents, models[name], [text for _, text in ODD_ROWS])
