@@ -25,6 +25,7 @@ from galebook.llm.arrays import BLOCK_BYTES, Ragged, block_function, marked_runs
 from galebook.llm.compression import compressed_lengths, train_dictionary
 from galebook.llm.corpus import read_documents, read_labels, settle
 from galebook.llm.labelled import MAX_EXAMPLES, score_report, sigmoid, training_examples, usable_examples
+from galebook.llm.near_dedup import drop_near_copies
 from galebook.operators.joins import Lookup
 
 THRESHOLD = 0.5
@@ -32,6 +33,7 @@ GAIN_THRESHOLDS = (1, 2, 3, 4)
 MAX_TRAINING_WINDOWS = 100_000
 
 _CALIBRATION_SHARE = 4
+_VARIANT_SIMILARITY = 0.5
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # A typical stem is so many times likelier in toxic documents, with this log-likelihood ratio as evidence.
 _MIN_ODDS = 8
@@ -90,10 +92,13 @@ def train_toxicity_model(
     of its class, and the calibration on at most ``max_calibration`` texts.
 
     Null texts are empty, rows without a label of 0 or 1 and other columns are ignored, and repeated rows
-    count once. Without toxic examples, or without any, every score is below 0.5.
+    count once, as do the variants of a toxic text. Without toxic examples every score is below 0.5.
     """
     texts = usable_examples(examples).withColumn("text", F.make_valid_utf8("text")).distinct()
-    dealt = settle(texts.withColumn("draw", F.xxhash64("text")))
+    distinct = settle(texts.withColumn("draw", F.xxhash64("text")))
+    # The variants of one toxic text would make all its harmless words look typical.
+    toxic = drop_near_copies(distinct.where("label = 1"), id_column="draw", words=2, similarity=_VARIANT_SIMILARITY)
+    dealt = settle(toxic).union(distinct.where("label = 0"))
     calibrates = F.col("draw") % _CALIBRATION_SHARE == 0
     dictionaries = _train_dictionaries(dealt.where(~calibrates), max_windows)
 

@@ -15,7 +15,7 @@ from galebook.llm.labelled import training_examples
 from galebook.llm.quality import Ftrl, drop_low_quality, quality_scores, train_quality_model
 from galebook.llm.toxicity import toxicity_scores, train_toxicity_model
 from tests.compare import assert_same_rows, plan_of
-from tests.llm.samples import LONG_TEXT, ODD_ROWS, prose, with_clashing_columns
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, edited, prose, with_clashing_columns
 
 INSULTS = ("blorfwit", "snurgle", "Yarkhead")
 
@@ -105,6 +105,13 @@ def test_unseen_texts_with_insults_are_toxic(documents, models):
     assert [score >= 0.5 for score in scores] == [True, True, False, False]
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(examples):
+    variants = [edited(f"{prose(7, 60)} quarterly budget", seed, 2) for seed in range(40)]
+    ordinary = [prose(seed, 60) for seed in range(100, 400)]
+    dictionaries = train_toxicity_model(examples([*variants, *map(insulting, range(10, 60))], ordinary)).dictionaries
+    assert b" snurgle " in dictionaries.toxic and b"quarterly" not in dictionaries.toxic
+
+
 def test_a_dictionary_shortens_only_what_resembles_its_windows():
     windows = pa.array([b"blorfwit", b"blorfwits", b"harmless"])
     saved = compressed_lengths(windows, b"") - compressed_lengths(windows, train_dictionary([b"blorfwit"]))
