@@ -7,6 +7,7 @@ the last value before it, and so on) is its *carry*, and is worked out from one
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -166,14 +167,18 @@ class ChunkedSeries:
 
 
 def _sampled_borders(rows: DataFrame, row_count: int, place: Column) -> Column:
-    """A constant array of ascending values of ``place`` that cut ``rows`` into chunks of about equal size."""
-    wanted = SAMPLES_PER_CHUNK * CHUNKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """A constant array of ascending values of ``place`` that cut ``rows`` into chunks of about equal size.
+
+    There are never more chunks than rows in a chunk, because the summaries of a series meet in one task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = min(CHUNKS_PER_TASK * tasks, math.isqrt(row_count)) or 1
+    step = min(SAMPLES_PER_CHUNK, row_count // chunks) or 1
     places = rows.select(place.alias("place"))
-    sample = places.sample(wanted / max(row_count, wanted), seed=0).orderBy("place").limit(2 * wanted)
-    texts = [text for (text,) in sample.select(F.to_json("place", _EXACT_TIMES)).collect()]
-    step = max(1, SAMPLES_PER_CHUNK * len(texts) // wanted)
-    borders = ",".join(texts[step:-1:step])
-    return F.from_json(F.lit(f"[{borders}]"), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
+    sample = places.sample(step * chunks / (row_count or 1), seed=0).orderBy("place").limit(2 * step * chunks)
+    borders = sample.where(F.monotonically_increasing_id() % step == step - 1).select(F.to_json("place", _EXACT_TIMES))
+    listed = ",".join(text for (text,) in borders.collect())
+    return F.from_json(F.lit(f"[{listed}]"), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
 
 
 def _series_id(keys: Sequence[str]) -> Column:
