@@ -90,3 +90,9 @@ def test_components_of_a_chain_a_star_and_a_cycle(make, edges_per_block):
     components = connected_components(make("a long, b long", chain + star + cycle), edges_per_block)
     groups = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert_same_rows(groups, [(0, 300, 301), (1000, 1099, 100), (2000, 2002, 3)])
+
+
+def test_planning_survives_the_many_passes_of_tiny_blocks(spark):
+    chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    components = connected_components(chain, edges_per_block=2)
+    assert_same_rows(components.groupBy("component").count().select("count"), [(301,)])
