@@ -12,6 +12,8 @@ from numpy.typing import DTypeLike
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from galebook.functions.parsing import as_column
+
 BLOCK_BYTES = 4 << 20
 ARROW_BATCH_BYTES = 8_000_000
 
@@ -147,6 +149,12 @@ def block_function(
             # A worker serves many functions in turn, and would otherwise keep the peak memory of each.
             pa.default_memory_pool().release_unused()
 
-    limit_arrow_batches(SparkSession.active())
-    # The mark keeps the optimiser from copying the call into every filter and column that uses its result.
-    return F.arrow_udf(in_blocks, return_type).asNondeterministic()
+    def call(column: Column | str) -> Column:
+        limit_arrow_batches(SparkSession.active())
+        # Spark fails on a Python function whose argument holds nested lambdas, as a redacted text does.
+        # It does not copy the expression behind a column into the argument if the column is named twice.
+        argument = F.when(F.isnotnull(column), as_column(column))
+        # The mark keeps it from copying the call into every filter and column that uses the result.
+        return F.arrow_udf(in_blocks, return_type).asNondeterministic()(argument)
+
+    return call

@@ -161,7 +161,8 @@ def drop_low_quality(
     docs: DataFrame, model: QualityModel, *, text_column: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows whose score reaches ``threshold``, with all their columns."""
-    return docs.where(model.score(text_column) >= threshold)
+    scored = docs.select(F.struct("*").alias("row"), model.score(text_column).alias("score"))
+    return scored.where(F.col("score") >= threshold).select("row.*")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

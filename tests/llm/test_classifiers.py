@@ -12,7 +12,9 @@ import pytest
 from galebook.llm.compression import compressed_lengths, train_dictionary
 from galebook.llm.corpus import LABELS, read_labels
 from galebook.llm.labelled import training_examples
+from galebook.llm.packing import pack_documents
 from galebook.llm.quality import Ftrl, drop_low_quality, quality_scores, train_quality_model
+from galebook.llm.secret_scan import redact_secrets
 from galebook.llm.toxicity import toxicity_scores, train_toxicity_model
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, edited, prose, with_clashing_columns
@@ -137,6 +139,12 @@ def test_dropping_keeps_whole_rows(documents, models):
     assert_same_rows(drop_low_quality(documents([*good, (2, stutter(500))]), models["quality"]), documents(good))
 
 
+def test_redacted_texts_can_be_filtered_and_packed_in_one_query(documents, models, codec):
+    redacted = documents([(1, f"{prose(1, 50)} token=made-up")]).withColumn("text", redact_secrets("text"))
+    assert drop_low_quality(redacted, models["quality"]).first().text.endswith("token=[REDACTED]")
+    assert pack_documents(redacted, codec).select(codec.decode("ids")).first()[0].endswith("token=[REDACTED]!")
+
+
 def test_models_of_no_examples_or_one_class(documents, examples):
     texts = [None, prose(1, 50)]
     assert scores_of(documents, train_quality_model(examples([], [])), texts) == [0.5, 0.5]
