@@ -76,14 +76,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure flat rows that are cheap to read twice, and mark them to be either broadcast or shuffled."""
-    return F.broadcast(stored) if size_in_bytes(stored) <= BROADCAST_BYTES else stored.hint("merge")
-
-
-def size_in_bytes(rows: DataFrame) -> int:
-    """The memory that a flat table takes when it is broadcast."""
-    return rows.agg(F.sum(_row_size(rows))).first()[0] or 0
+def count_and_size(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows of a flat table, and the bytes of memory that it takes when it is broadcast."""
+    count, size = rows.agg(F.count("*"), F.sum(_row_size(rows))).first()
+    return count, size or 0
 
 
 def _row_size(rows: DataFrame) -> Column:

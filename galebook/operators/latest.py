@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from galebook.operators.key_set import KeySet
+from galebook.workspace import checkpoint
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` of each ``key``, where null counts as least.
@@ -18,9 +21,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def without_copies(rows: DataFrame, *identity: str) -> DataFrame:
+def without_copies(rows: DataFrame, *identity: str, wide: bool = False) -> DataFrame:
     """Each row once, given that rows with the same ``identity`` are copies.
 
-    Sorting by an id is cheaper than ``distinct``, which hashes and compares every column.
+    Sorting by an id is cheaper than ``distinct``, which hashes and compares every column. For ``wide``
+    rows that are cheap to read again, the ids are counted first, so that rows without a copy need not move.
     """
-    return latest_per_key(rows, identity, identity)
+    if not wide:
+        return latest_per_key(rows, identity, identity)
+    repeated = rows.groupBy(*identity).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    single, candidates = KeySet(checkpoint(repeated.select(*identity))).split(rows)
+    return single.unionByName(latest_per_key(candidates, identity, identity))

@@ -122,8 +122,8 @@ class LandedTables:
         """Keep for each slot text the rows of the newest file that holds it, and clean the whole forecast."""
         rows = forecast_rows_by_name(files, self.header).where(F.col(SLOT).isNotNull())
         per_file = rows.groupBy(SLOT, *FILE_ORDER).agg(F.collect_set(F.struct(*FEED_COLUMNS)).alias("rows"))
-        arrivals = per_file.withColumn("slot", feed_time(SLOT))
-        upsert(self.slots, newer_than_stored(self.slots, arrivals, FILE_ORDER).drop("stored"))
+        arrivals = checkpoint(per_file.withColumn("slot", feed_time(SLOT)))
+        upsert(self.slots, newer_than_stored(self.slots, arrivals, FILE_ORDER, placed_by=["slot"]).drop("stored"))
         return checkpoint(forecast_orders.clean_forecast(self.slots.read().select(F.inline("rows"))))
 
     def _merge_orders(self, documents: DataFrame) -> set[str]:

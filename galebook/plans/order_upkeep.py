@@ -41,7 +41,7 @@ class CurrentOrders:
         """Store the archive as the starting table, unless there is one."""
         if not self.table.exists():
             marks = {"archived_digest": F.lit(None).cast("binary"), "outcome": F.lit("unchanged")}
-            self.table.replace(archived_sightings(without_copies(records, "record_id")).withColumns(marks))
+            self.table.replace(archived_sightings(without_copies(records, "record_id", wide=True)).withColumns(marks))
 
     def merge(self, pages: DataFrame) -> None:
         """Insert the unknown records of ``pages`` and replace those of which they hold a later version."""

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galebook.functions.calendar import period_number, period_start
-from galebook.operators.joins import broadcast_if_small, join_lookup, join_null_safe
+from galebook.operators.joins import join_lookup, join_null_safe
+from galebook.operators.key_set import KeySet
 from galebook.operators.latest import latest_per_key, without_copies
 from galebook.sinks.table import Table
 from galebook.workspace import checkpoint
@@ -25,11 +26,10 @@ def stored_around(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def matching(table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """The stored rows that agree with one of ``rows`` in ``on``, by default in the key. ``rows`` is read twice."""
+    """The stored rows that agree with one of ``rows`` in ``on``, by default in the key. ``rows`` is read again."""
     if on:
         return join_lookup(stored_around(table, rows), rows.select(*on).distinct(), on, "left_semi")
-    keys = broadcast_if_small(rows.select(*table.key))
-    return join_null_safe(stored_around(table, rows), keys, table.key, "left_semi")
+    return KeySet(rows.select(*table.key)).members(stored_around(table, rows))
 
 
 def append(table: Table, rows: DataFrame, batch: str | None = None) -> None:
@@ -46,11 +46,7 @@ def upsert(table: Table, rows: DataFrame, batch: str | None = None, remove: Data
     if not table.exists():
         table.replace(rows, batch)
     elif not table.took(batch):
-        rows = checkpoint(rows)
-        changed = rows if remove is None else rows.unionByName(remove, allowMissingColumns=True)
-        partitions, keys = table.partitions_of(changed), broadcast_if_small(changed.select(*table.key))
-        unchanged = join_null_safe(table.read(partitions), keys, table.key, "left_anti")
-        table.replace_partitions(rows.unionByName(unchanged, allowMissingColumns=True), partitions, batch)
+        table.replace_keys(rows, batch, remove)
 
 
 def unseen(table: Table, rows: DataFrame) -> DataFrame:
@@ -74,18 +70,20 @@ def extend_groups(table: Table, rows: DataFrame, group: Sequence[str]) -> DataFr
     return known.unionByName(added)
 
 
-def newer_than_stored(table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def newer_than_stored(table: Table, rows: DataFrame, order: Sequence[str], placed_by: Sequence[str] = ()) -> DataFrame:
     """The latest of ``rows`` for each key, where it beats the stored row in ``order``.
 
-    If the table exists, the beaten row comes along as the struct ``stored``, null for a new key.
+    If the table exists, the beaten row comes along as the struct ``stored``, null for a new key. It is
+    found in a first pass over ``rows`` that reads only the key, and any further columns that the table's
+    layout needs, which are named in ``placed_by``.
     """
     latest = latest_per_key(rows, table.key, order)
     if not table.exists():
         return latest
-    latest = checkpoint(latest)
-    stored = matching(table, latest).select(*table.key, F.struct("*").alias("stored"))
+    keys = checkpoint(rows.select(*table.key, *placed_by).distinct())
+    stored = matching(table, keys).select(*table.key, F.struct("*").alias("stored"))
     newer = F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
-    return latest.join(stored, table.key, "left").where(newer).select(*rows.columns, "stored")
+    return latest.join(stored.hint("merge"), table.key, "left").where(newer).select(*rows.columns, "stored")
 
 
 def accumulate(

@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,15 @@ from pyspark.sql.types import StructType
 from galebook.filesystem import FileSystem
 from galebook.functions.values import quoted
 from galebook.operators.conform import without_rows
+from galebook.operators.key_set import KeySet
 
 log = logging.getLogger(__name__)
 
 IDS_PER_RANGE = 1 << 20
 MAX_ID_RANGES = 4096
+# Smaller files are joined when their partition is rewritten.
+SMALL_FILE_BYTES = 4 << 20
+OPEN_FILES_PER_TASK = 8
 # How Spark names the folder of a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -101,11 +106,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some ``partitions``, as one scan."""
-        schema, folders = self.schema(), self.folders(partitions)
-        if not folders:
-            return without_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*folders)
-        return rows.selectExpr(*map(quoted, schema.names))
+        return self._scan(self.schema(), self.folders(partitions)).drop("_file_size")
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
@@ -118,14 +119,33 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch: str | None = None) -> None:
         """Make ``rows``, which have to lie in ``partitions``, all that those hold. No other folder is touched."""
-        marker = self._current()
-        if marker.layout != asdict(self.layout):
-            raise ValueError(f"{self.path} is laid out as {marker.layout}; replace it whole to change that")
-        written = self._write(rows) if partitions else {}
-        if strays := written.keys() - set(partitions):
-            raise ValueError(f"Rows for {self.path} lie outside the replaced partitions, such as in {min(strays)}")
-        kept = {value: folder for value, folder in marker.folders.items() if value not in partitions}
-        self._publish(rows.schema, kept | written, batch)
+        self._check_layout()
+        self._publish_partitions(rows.schema, self._write(rows) if partitions else {}, partitions, batch)
+
+    def replace_keys(self, rows: DataFrame, batch: str | None = None, remove: DataFrame | None = None) -> None:
+        """Put ``rows`` in the place of the stored rows that have their keys or those of ``remove``.
+
+        ``rows`` is computed once, straight into the new folder, and its keys are read from there. The other
+        rows of its partitions are then copied beside it. Those in large files already lie by partition, so
+        they need no shuffle.
+        """
+        self._check_layout()
+        rows = rows.unionByName(self.read(()), allowMissingColumns=True)
+        write = _new_write()
+        written = self._write(rows, write)
+        changed = self._scan(rows.schema, [f"{self._data}/{write}"] if written else []).select(*self.key)
+        partitions = set(written)
+        if remove is not None:
+            changed = changed.unionByName(remove.select(*self.key))
+            partitions |= self.partitions_of(remove)
+        if folders := self.folders(partitions):
+            stored = self._scan(self.schema(), folders)
+            stored = without_rows(self.spark, rows.schema).unionByName(stored, allowMissingColumns=True)
+            unmoved, moved = KeySet(changed).others(stored)
+            small = F.col("_file_size") < SMALL_FILE_BYTES
+            loose, in_place = unmoved.where(small).unionByName(moved), unmoved.where(~small)
+            written = self._write(loose.drop("_file_size"), write, in_place.drop("_file_size"))
+        self._publish_partitions(rows.schema, written, partitions, batch)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced partitions and unfinished writes. They may be expired after a job has ended well."""
@@ -136,20 +156,45 @@ class Table:
             unused += set(self._partitions_in(write).values()) - live if write in partly_live else [write]
         return [f"{self._data}/{folder}" for folder in sorted(unused)]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = f"_write={uuid.uuid4()}"
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        """The rows in ``folders``, each with the ``_file_size`` of its file."""
+        if not folders:
+            return without_rows(self.spark, schema).withColumn("_file_size", F.lit(0).cast("long"))
+        rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*folders)
+        size = rows.metadataColumn("_metadata")["file_size"].alias("_file_size")
+        return rows.select(*map(quoted, schema.names), size)
+
+    def _write(self, rows: DataFrame, write: str | None = None, in_place: DataFrame | None = None) -> dict[str, str]:
+        """Add ``rows`` to the unpublished folder ``write``, by default a new one. Rows ``in_place`` do not move."""
+        write = write or _new_write()
         if self.layout is None:
             rows.write.parquet(f"{self._data}/{write}")
             return {"": write}
         # Rebalancing gives a small partition one file, and splits a crowded one over many tasks.
-        placed = rows.withColumn(self.layout.column, F.expr(self.layout.expression))
-        placed.hint("rebalance", self.layout.column).write.parquet(f"{self._data}/{write}", None, self.layout.column)
+        column, value = self.layout.column, F.expr(self.layout.expression)
+        placed = rows.withColumn(column, value).hint("rebalance", column)
+        if in_place is not None:
+            placed = in_place.withColumn(column, value).unionByName(placed)
+        with nullcontext() if in_place is None else _writing_unsorted(placed.sparkSession):
+            placed.write.parquet(f"{self._data}/{write}", "append", column)
         return self._partitions_in(write)
 
     def _partitions_in(self, write: str) -> dict[str, str]:
         names = self._files.names_in(f"{self._data}/{write}")
         return {name.partition("=")[2]: f"{write}/{name}" for name in names if "=" in name}
 
+    def _check_layout(self) -> None:
+        if (layout := self._current().layout) != asdict(self.layout):
+            raise ValueError(f"{self.path} is laid out as {layout}; replace it whole to change that")
+
+    def _publish_partitions(
+        self, schema: StructType, written: dict[str, str], partitions: Collection[str], batch: str | None
+    ) -> None:
+        if strays := written.keys() - set(partitions):
+            raise ValueError(f"Rows for {self.path} lie outside the replaced partitions, such as in {min(strays)}")
+        kept = {value: folder for value, folder in self._current().folders.items() if value not in partitions}
+        self._publish(schema, kept | written, batch)
+
     def _publish(self, schema: StructType, folders: dict[str, str], batch: str | None) -> None:
         self._newest()
         marker = Marker(schema.jsonValue(), self.layout and asdict(self.layout), folders, batch)
@@ -176,3 +221,19 @@ class Table:
 
     def _marker_path(self, version: int) -> str:
         return f"{self.path}/_markers/{version}.json"
+
+
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to a few partitions at once, where Spark would sort, and so spill, all of its rows."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), OPEN_FILES_PER_TASK))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _new_write() -> str:
+    return f"_write={uuid.uuid4()}"

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from galebook.operators.as_of import join_as_of
 from galebook.operators.components import connected_components
 from galebook.operators.joins import Lookup
-from galebook.operators.latest import latest_per_key
+from galebook.operators.key_set import KeySet
+from galebook.operators.latest import latest_per_key, without_copies
 from galebook.operators.ranges import PIECE_SIZE, enclosing_blocks, points_of_blocks, split_into_blocks
 from tests.compare import assert_same_rows, plan_of
 from tests.series import seeds
@@ -96,3 +97,22 @@ def test_planning_survives_the_many_passes_of_tiny_blocks(spark):
     chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
     components = connected_components(chain, edges_per_block=2)
     assert_same_rows(components.groupBy("component").count().select("count"), [(301,)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 4096, 1 << 20])
+def test_a_key_set_is_exact_with_an_overfull_filter_a_roomy_one_and_none(make, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(KeySet, "broadcast_bytes", broadcast_bytes)
+    rows = [(number, name, "text") for number in (*range(-600, 600), None) for name in ("a", None)]
+    sought = [(number, None) for number in (*range(-600, 600, 2), None, 0, 1 << 40)]
+    keys, table = KeySet(make("number long, name string", sought)), make("number int, name string, text string", rows)
+    unmoved, moved = keys.others(table)
+    assert_same_rows(keys.members(table), [row for row in rows if row[:2] in sought])
+    assert_same_rows(unmoved.union(moved), [row for row in rows if row[:2] not in sought])
+    assert (moved.count() < 20) == (broadcast_bytes > 0)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_wide_rows_lose_their_copies(make, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(KeySet, "broadcast_bytes", broadcast_bytes)
+    rows = [(number, f"row {number}") for number in (None, *range(500))]
+    assert_same_rows(without_copies(make("id long, text string", rows + rows[::3] * 2), "id", wide=True), rows)

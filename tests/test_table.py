@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from galebook.filesystem import FileSystem
+from galebook.operators.key_set import KeySet
 from galebook.sinks.merging import append, matching, stored_around, upsert
 from galebook.sinks.table import Table, by_day, by_id_range, by_month
 from tests.compare import assert_same_rows, plan_of
@@ -112,3 +113,21 @@ def test_the_files_do_not_grow_with_the_number_of_tasks(spark, out_dir, make):
     table = Table(spark, out_dir, ["key"], by_month("time"))
     table.replace(rows.repartition(32, "key"))
     assert len(table.read().inputFiles()) == 5
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_an_upsert_keeps_the_other_rows_of_large_and_small_files(spark, out_dir, make, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(KeySet, "broadcast_bytes", broadcast_bytes)
+    monkeypatch.setattr("galebook.sinks.table.SMALL_FILE_BYTES", 2000)
+    table = Table(spark, out_dir, ["key"], by_id_range("key", width=1000))
+    table.replace(make(SCHEMA, [(key, "old") for key in (*range(1010), 2000, None)]))
+    changed = [(key, "new", True) for key in (*range(0, 1020, 5), None)]
+    upsert(table, make("key long, text string, added boolean", changed), remove=make("key int", [(1,), (2000,)]))
+    assert_same_rows(table.read(), changed + [(key, "old", None) for key in range(2, 1010) if key % 5])
+
+
+def test_the_files_do_not_grow_with_the_number_of_upserts(spark, out_dir, make):
+    table = Table(spark, out_dir, ["key"], by_id_range("key"))
+    for key in range(5):
+        upsert(table, make(SCHEMA, [(key, "new")]))
+    assert (table.read().count(), len(table.read().inputFiles())) == (5, 2)
