Build a new order history with one large shuffle

Symptom: order_version_history shuffled five times the size of its input, and read back twice as much again.
Evidence: On 1.5 million sightings (0.05 GB), each moved with its digest three times: to drop copies (81 MB), to be stored (82 MB) and to find versions (91 MB, read four times).
Fix: One range shuffle drops copies, places rows for storage and marks records seen once, whose version is written in place. Very large records still lose their copies before moving and stay spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 727 s, shuffle 2.82 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 3916 -> 2508 s, shuffle 17.42 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 883 -> 704 s, shuffle 2.82 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -77,7 +77,16 @@ def upsert_linear_orders(
 def versions_of(sightings: DataFrame) -> DataFrame:
     """One row for each sighting that differs from the one before, with the time for which it held."""
     openings = ChunkedSeries.by_rank(sightings, ["record_id"], SIGHTING_ORDER).changes_in("digest")
-    return openings.scan(neighbours=["fetched_at"]).selectExpr(
+    return _as_versions(openings.scan(neighbours=["fetched_at"]))
+
+
+def _only_versions(sightings: DataFrame) -> DataFrame:
+    """:func:`versions_of` for records that were seen once, which leaves nothing to compare or to shuffle."""
+    return _as_versions(sightings.selectExpr("*", "1 AS position", "CAST(NULL AS timestamp_ntz) AS next_fetched_at"))
+
+
+def _as_versions(openings: DataFrame) -> DataFrame:
+    return openings.selectExpr(
         "record_id",
         "int(position) AS version_no",
         "fetched_at AS valid_from",
@@ -105,9 +114,10 @@ class OrderHistory:
             seen = seen.unionByName(archived_sightings(archive))
         fields = ("record_id", *SIGHTING_ORDER, "ExecutedVolume", "TradeID")
         arrivals = seen.select(*fields, digest(RAW_ORDER_TYPES).alias("digest"))
-        concerned = extend_groups(self.sightings, arrivals, ["record_id"])
+        concerned = extend_groups(self.sightings, arrivals, ["record_id"], mark_alone=True)
+        seen_once, others = (concerned.where(condition).drop("alone") for condition in ("alone", "NOT alone"))
         # A further sighting never lowers the number of versions, so no stored version is left over.
-        upsert(self.versions, versions_of(concerned))
+        upsert(self.versions, versions_of(others), in_place=_only_versions(seen_once))
 
     def read(self) -> DataFrame:
         """One row per record and version."""

@@ -1,7 +1,7 @@
 """Merges into stored tables. Each reads and rewrites only the partitions that its rows fall in.
 
 The partition of a key must never change. A merge that names a ``batch`` is skipped if the table has
-just taken that batch.
+just taken that batch. Rows given ``in_place`` already lie by partition, so a new table does not shuffle them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galebook.functions.calendar import period_number, period_start
+from galebook.operators.groups import gather_groups
 from galebook.operators.joins import join_lookup, join_null_safe
 from galebook.operators.key_set import KeySet
 from galebook.operators.latest import latest_per_key, without_copies
@@ -32,21 +33,28 @@ def matching(table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame
     return KeySet(rows.select(*table.key)).members(stored_around(table, rows))
 
 
-def append(table: Table, rows: DataFrame, batch: str | None = None) -> None:
-    """Add ``rows``, which are read twice."""
+def append(table: Table, rows: DataFrame, batch: str | None = None, in_place: DataFrame | None = None) -> None:
+    """Add ``rows`` and any rows ``in_place``, which are read twice."""
     if not table.exists():
-        table.replace(rows, batch)
+        table.replace(rows, batch, in_place)
     elif not table.took(batch):
+        rows = rows if in_place is None else rows.unionByName(in_place)
         partitions = table.partitions_of(rows)
         table.replace_partitions(table.read(partitions).unionByName(rows), partitions, batch)
 
 
-def upsert(table: Table, rows: DataFrame, batch: str | None = None, remove: DataFrame | None = None) -> None:
-    """Drop the keys of ``remove``, and then insert or replace ``rows`` by key. They may add columns."""
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    batch: str | None = None,
+    remove: DataFrame | None = None,
+    in_place: DataFrame | None = None,
+) -> None:
+    """Drop the keys of ``remove``, and then insert or replace ``rows`` and ``in_place``. They may add columns."""
     if not table.exists():
-        table.replace(rows, batch)
+        table.replace(rows, batch, in_place)
     elif not table.took(batch):
-        table.replace_keys(rows, batch, remove)
+        table.replace_keys(rows if in_place is None else rows.unionByName(in_place), batch, remove)
 
 
 def unseen(table: Table, rows: DataFrame) -> DataFrame:
@@ -57,8 +65,16 @@ def unseen(table: Table, rows: DataFrame) -> DataFrame:
     return checkpoint(join_null_safe(arrivals, matching(table, arrivals), table.key, "left_anti"))
 
 
-def extend_groups(table: Table, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Append the :func:`unseen` rows, and return all that is now stored for each ``group`` among ``rows``."""
+def extend_groups(table: Table, rows: DataFrame, group: Sequence[str], mark_alone: bool = False) -> DataFrame:
+    """Append the :func:`unseen` rows, and return all that is now stored for each ``group`` among ``rows``.
+
+    For a ``group`` that is part of the key, ``mark_alone`` adds the column ``alone``. It is true where a row
+    is known to be all of its group, which the shuffle that fills a new table tells at no further cost.
+    """
+    if mark_alone and not table.exists():
+        gathered = checkpoint(gather_groups(rows, table.key, group, F.expr(table.layout.expression)))
+        append(table, rows.limit(0), in_place=gathered.drop("alone"))
+        return gathered
     arrivals = checkpoint(without_copies(rows, *table.key))
     if not table.exists():
         append(table, arrivals)
@@ -67,7 +83,8 @@ def extend_groups(table: Table, rows: DataFrame, group: Sequence[str]) -> DataFr
     known = checkpoint(matching(table, arrivals, group))
     added = checkpoint(join_null_safe(arrivals, known, table.key, "left_anti"))
     append(table, added)
-    return known.unionByName(added)
+    stored = known.unionByName(added)
+    return stored.withColumn("alone", F.lit(False)) if mark_alone else stored
 
 
 def newer_than_stored(table: Table, rows: DataFrame, order: Sequence[str], placed_by: Sequence[str] = ()) -> DataFrame:

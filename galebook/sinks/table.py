@@ -113,9 +113,9 @@ class Table:
         if not self.exists():
             self._publish(schema, {}, None)
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._publish(rows.schema, self._write(rows), batch)
+    def replace(self, rows: DataFrame, batch: str | None = None, in_place: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole table, with any rows ``in_place``, which already lie by partition and do not move."""
+        self._publish(rows.schema, self._write(rows, in_place=in_place), batch)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch: str | None = None) -> None:
         """Make ``rows``, which have to lie in ``partitions``, all that those hold. No other folder is touched."""
@@ -168,7 +168,7 @@ class Table:
         """Add ``rows`` to the unpublished folder ``write``, by default a new one. Rows ``in_place`` do not move."""
         write = write or _new_write()
         if self.layout is None:
-            rows.write.parquet(f"{self._data}/{write}")
+            (rows if in_place is None else rows.unionByName(in_place)).write.parquet(f"{self._data}/{write}")
             return {"": write}
         # Rebalancing gives a small partition one file, and splits a crowded one over many tasks.
         column, value = self.layout.column, F.expr(self.layout.expression)

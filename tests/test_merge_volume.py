@@ -9,12 +9,12 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from galebook.plans.order_upkeep import CurrentOrders
+from galebook.plans.order_upkeep import CurrentOrders, OrderHistory
 from galebook.schemas import DATASETS
 from tests.awkward import SLOTS
 from tests.compare import assert_same_rows
 
-RECORDS, TEXT_BYTES = 20_000, 512
+RECORDS, TEXT_BYTES, DIGEST_BYTES = 20_000, 512, 32
 
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], None]) -> int:
@@ -47,3 +47,15 @@ def test_the_archive_is_shuffled_once_and_not_again_by_a_page(spark, out_dir, ma
     assert in_merge < 0.01 * archive_bytes
     outcomes = orders.read().groupBy("outcome").count()
     assert_same_rows(outcomes, [("unchanged", RECORDS - 1), ("updated", 1), ("inserted", 1)])
+
+
+def test_a_new_history_shuffles_records_that_were_seen_once_only_once(spark, out_dir, make):
+    ids = spark.range(RECORDS).toDF("record_id")
+    records = make(DATASETS["order_records"], []).unionByName(ids, allowMissingColumns=True)
+    page = {"page_id": 1, "fetched_at": SLOTS[0], "result": {"records": [{"record_id": 7, "TradeID": "T1"}]}}
+    history = OrderHistory(spark, out_dir)
+
+    shuffled = shuffled_bytes(spark, lambda: history.extend(make(DATASETS["order_pages"], [page]), records))
+
+    assert shuffled < 2 * RECORDS * DIGEST_BYTES
+    assert_same_rows(history.read().groupBy("version_no").count(), [(1, RECORDS), (2, 1)])

@@ -71,6 +71,14 @@ def test_a_table_can_be_replaced_by_a_query_of_itself(table):
     assert_same_rows(table.read(), [(1, "a")])
 
 
+@pytest.mark.parametrize("merge", [append, upsert])
+def test_rows_in_place_reach_new_and_existing_tables(spark, out_dir, make, merge):
+    table = Table(spark, out_dir, ["key"], IN_PAIRS)
+    merge(table, make(SCHEMA, [(1, "a")]), in_place=make(SCHEMA, [(None, "b")]))
+    merge(table, make(SCHEMA, [(2, "c")]), in_place=make(SCHEMA, [(0, "d")]))
+    assert_same_rows(table.read(), [(1, "a"), (None, "b"), (2, "c"), (0, "d")])
+
+
 def test_a_stopped_write_leaves_the_old_rows(table, make):
     with stopped_at_commit(1):
         upsert(table, make(SCHEMA, [(1, "unfinished")]))

@@ -55,6 +55,38 @@ def test_order_history(spark, out_dir, awkward_dir, dataset, deliver):
     assert_matches_sql(history.read(), order_upkeep_sql.ORDER_VERSIONS_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_new_history_of_copies_nulls_and_a_record_on_every_page(spark, out_dir, make, stopped):
+    def page(number, time, *records):
+        return {"page_id": number, "fetched_at": time, "result": {"records": records}}
+
+    archived = [{"record_id": number} for number in (None, None, 1, 2, *[3] * 200)]
+    pages = [page(n, SLOTS[0], {"record_id": 9, "TradeID": "AB"[n // 50 % 2]}) for n in range(150)]
+    pages += [page(200, SLOTS[1], {"record_id": 1}, {"record_id": 2, "TradeID": ""}, {"record_id": 4}, {})] * 2
+    pages += [page(201, None, {"record_id": 5}), page(202, SLOTS[1])]
+    history = OrderHistory(spark, out_dir)
+    arrivals = make(DATASETS["order_pages"], pages), make(DATASETS["order_records"], archived)
+    if stopped:
+        with stopped_at_commit(2):
+            history.extend(*arrivals)
+    history.extend(*arrivals)
+
+    assert_same_rows(
+        history.read().drop("ExecutedVolume"),
+        [
+            *((number, 1, None, None, True, None) for number in (None, 1, 3, 5)),
+            (2, 1, None, SLOTS[1], False, None),
+            (2, 2, SLOTS[1], None, True, ""),
+            (4, 1, SLOTS[1], None, True, None),
+            (9, 1, SLOTS[0], SLOTS[0], False, "A"),
+            (9, 2, SLOTS[0], SLOTS[0], False, "B"),
+            (9, 3, SLOTS[0], None, True, "A"),
+        ],
+    )
+    assert history.sightings.read().count() == 4 + 150 + 3 + 1
+    assert "alone" not in history.sightings.schema().names
+
+
 def test_daily_volume(spark, out_dir, awkward_dir, dataset, deliver):
     daily = DailyVolume(spark, out_dir)
     daily.start_from(dataset("order_records"))
