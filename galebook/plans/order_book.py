Stack the supply curves of ordinary auctions in one shuffle

Symptom: merit_order_curve shuffled about three times the size of its input.
Evidence: On 1 million orders (0.03 GB), dropping copies took 31 MB. All bids then moved three more times: to be summed per price (25 MB), to be cut into chunks (37 MB) and for the chunks' totals (18 MB).
Fix: An auction that fits in a task is shuffled and sorted once, and windows give its steps and running sum. Only auctions with a large share of the bids are still summed first and spread over chunks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 665 -> 370 s, shuffle 0.99 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 1986 -> 1088 s, shuffle 4.90 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 607 -> 395 s, shuffle 0.90 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from galebook.functions.calendar import week_start
 from galebook.functions.values import computed_once
 from galebook.operators.components import connected_components
+from galebook.operators.groups import split_crowded
 from galebook.operators.joins import join_lookup
 from galebook.operators.series import ChunkedSeries
 from galebook.schemas import BID_COLUMNS
@@ -30,11 +31,35 @@ def merit_order_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per distinct bid price, with the volume offered at it and, as ``cumulative_mw``,
     the volume offered at that price or less.
     """
-    steps = (
+    points = (
         bid_points(read_timed_orders(spark, data_dir, "product", *BID_COLUMNS))
         .where("price IS NOT NULL AND offered_mw > 0")
-        .groupBy(*AUCTION, "price")
-        .agg(F.count("*").alias("point_count"), F.sum("offered_mw").alias("offered_mw"))
+        .select(*AUCTION, "price", "offered_mw")
+    )
+    ordinary, crowded = split_crowded(points, AUCTION)
+    return _whole_curves(ordinary).unionByName(_chunked_curves(crowded))
+
+
+def _whole_curves(points: DataFrame) -> DataFrame:
+    """The curves of auctions that fit in a task. One shuffle and one sort give both the steps and their running sum."""
+    by_price = Window.partitionBy(*AUCTION).orderBy("price")
+    same_price = by_price.rangeBetween(Window.currentRow, Window.currentRow)
+    # Adding zero turns a price of -0.0 into 0.0.
+    summed = points.withColumn("price", F.col("price") + 0.0).select(
+        *AUCTION,
+        "price",
+        F.count("*").over(same_price).alias("point_count"),
+        F.sum("offered_mw").over(same_price).alias("offered_mw"),
+        F.sum("offered_mw").over(by_price).alias("cumulative_mw"),
+        F.lag("price").over(by_price).alias("price_before"),
+    )
+    return summed.where("price IS DISTINCT FROM price_before").drop("price_before")
+
+
+def _chunked_curves(points: DataFrame) -> DataFrame:
+    """The curves of auctions of any size. Equal prices are summed before they move, and the steps span many tasks."""
+    steps = points.groupBy(*AUCTION, "price").agg(
+        F.count("*").alias("point_count"), F.sum("offered_mw").alias("offered_mw")
     )
     curves = ChunkedSeries.by_rank(steps, ["delivery_start", "product"], ["price"]).scan(sums=["offered_mw"])
     return curves.select(*steps.columns, F.col("running_offered_mw").alias("cumulative_mw"))
