@@ -28,6 +28,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def file_position() -> Column:
+    """A number that tells the rows of a Parquet scan apart, and is the same however the files are split into tasks.
+
+    Each file counts its rows from a 63-bit hash of its path.
+    """
+    return F.shiftright(F.xxhash64("_metadata.file_path"), 1) + F.col("_metadata.row_index")
+
+
 def median_of_sorted(values: Column | str) -> Column:
     """The median of a sorted array without nulls; null if it is empty."""
     size = F.size(values)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galebook.operators.joins import count_and_size, join_null_safe
 from galebook.operators.key_set import KeySet
 from galebook.workspace import checkpoint
 
@@ -21,14 +22,21 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def without_copies(rows: DataFrame, *identity: str, wide: bool = False) -> DataFrame:
+def without_copies(rows: DataFrame, *identity: str, wide: bool = False, position: Column | None = None) -> DataFrame:
     """Each row once, given that rows with the same ``identity`` are copies.
 
     Sorting by an id is cheaper than ``distinct``, which hashes and compares every column. For ``wide``
     rows that are cheap to read again, the ids are counted first, so that rows without a copy need not move.
+    Given a ``position`` that differs from row to row and is the same in every read, the count also finds each
+    id's first copy. While those can be broadcast, the wide rows are read once instead of twice and none moves.
     """
     if not wide:
         return latest_per_key(rows, identity, identity)
-    repeated = rows.groupBy(*identity).agg(F.count("*").alias("_copies")).where("_copies > 1")
-    single, candidates = KeySet(checkpoint(repeated.select(*identity))).split(rows)
+    first = [] if position is None else [F.min(position).alias("_first")]
+    counted = rows.groupBy(*identity).agg(F.count("*").alias("_copies"), *first)
+    repeated = checkpoint(counted.where("_copies > 1").drop("_copies"))
+    if position is not None and count_and_size(repeated)[1] <= KeySet.broadcast_bytes:
+        marked = join_null_safe(rows, F.broadcast(repeated), identity, "left")
+        return marked.where(F.col("_first").isNull() | (F.col("_first") == position)).drop("_first")
+    single, candidates = KeySet(repeated.select(*identity)).split(rows)
     return single.unionByName(latest_per_key(candidates, identity, identity))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galebook.functions.values import digest
+from galebook.functions.values import digest, file_position
 from galebook.operators.batches import BACKLOG_BATCHES, in_arrival_batches
 from galebook.operators.joins import join_lookup
 from galebook.operators.latest import without_copies
@@ -37,15 +37,17 @@ class CurrentOrders:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = Table(spark, f"{folder}/current_orders", ["record_id"], BY_RECORD)
 
-    def start_from(self, records: DataFrame) -> None:
-        """Store the archive as the starting table, unless there is one."""
+    def start_from(self, records: DataFrame, position: Column | None = None) -> None:
+        """Store the archive as the starting table, unless there is one. Each row's ``position`` in it saves a scan."""
         if not self.table.exists():
             marks = {"archived_digest": F.lit(None).cast("binary"), "outcome": F.lit("unchanged")}
-            self.table.replace(archived_sightings(without_copies(records, "record_id", wide=True)).withColumns(marks))
+            distinct = without_copies(records, "record_id", wide=True, position=position)
+            self.table.replace(archived_sightings(distinct).withColumns(marks))
 
     def merge(self, pages: DataFrame) -> None:
         """Insert the unknown records of ``pages`` and replace those of which they hold a later version."""
-        newer = newer_than_stored(self.table, page_sightings(pages), SIGHTING_ORDER)
+        ids = page_sightings(with_record_fields(pages, "record_id"))
+        newer = newer_than_stored(self.table, page_sightings(pages), SIGHTING_ORDER, keys=ids)
         replaces_archived = F.expr("stored IS NOT NULL AND stored.page_id IS NULL")
         remembered = F.when(replaces_archived, digest(RAW_ORDER_TYPES, within="stored"))
         newer = newer.withColumn("archived_digest", remembered.otherwise(F.col("stored.archived_digest")))
@@ -68,7 +70,7 @@ def upsert_linear_orders(
     archive.
     """
     orders = CurrentOrders(spark, output_folder(spark, out_dir))
-    orders.start_from(read_dataset(spark, data_dir, "order_records"))
+    orders.start_from(read_dataset(spark, data_dir, "order_records"), file_position())
     for pages in in_arrival_batches(read_dataset(spark, data_dir, "order_pages"), "fetched_at", batches):
         orders.merge(pages)
     return orders.read()

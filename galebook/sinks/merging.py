@@ -87,17 +87,20 @@ def extend_groups(table: Table, rows: DataFrame, group: Sequence[str], mark_alon
     return stored.withColumn("alone", F.lit(False)) if mark_alone else stored
 
 
-def newer_than_stored(table: Table, rows: DataFrame, order: Sequence[str], placed_by: Sequence[str] = ()) -> DataFrame:
+def newer_than_stored(
+    table: Table, rows: DataFrame, order: Sequence[str], placed_by: Sequence[str] = (), keys: DataFrame | None = None
+) -> DataFrame:
     """The latest of ``rows`` for each key, where it beats the stored row in ``order``.
 
     If the table exists, the beaten row comes along as the struct ``stored``, null for a new key. It is
     found in a first pass over ``rows`` that reads only the key, and any further columns that the table's
-    layout needs, which are named in ``placed_by``.
+    layout needs, which are named in ``placed_by``. Where Spark cannot narrow that pass, as with nested
+    lists, ``keys`` gives it the same rows with fewer columns.
     """
     latest = latest_per_key(rows, table.key, order)
     if not table.exists():
         return latest
-    keys = checkpoint(rows.select(*table.key, *placed_by).distinct())
+    keys = checkpoint((rows if keys is None else keys).select(*table.key, *placed_by).distinct())
     stored = matching(table, keys).select(*table.key, F.struct("*").alias("stored"))
     newer = F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
     return latest.join(stored.hint("merge"), table.key, "left").where(newer).select(*rows.columns, "stored")

@@ -133,7 +133,9 @@ class Table:
         rows = rows.unionByName(self.read(()), allowMissingColumns=True)
         write = _new_write()
         written = self._write(rows, write)
-        changed = self._scan(rows.schema, [f"{self._data}/{write}"] if written else []).select(*self.key)
+        # Rows in a partition that held nothing before replace nothing.
+        replacing = [f"{self._data}/{written[value]}" for value in self._current().folders if value in written]
+        changed = self._scan(rows.schema, replacing).select(*self.key)
         partitions = set(written)
         if remove is not None:
             changed = changed.unionByName(remove.select(*self.key))
