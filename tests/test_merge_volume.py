@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from galebook.operators.series import ChunkedSeries
 from galebook.plans.order_upkeep import CurrentOrders, OrderHistory
 from galebook.schemas import DATASETS
 from tests.awkward import SLOTS
@@ -49,13 +50,16 @@ def test_the_archive_is_shuffled_once_and_not_again_by_a_page(spark, out_dir, ma
     assert_same_rows(outcomes, [("unchanged", RECORDS - 1), ("updated", 1), ("inserted", 1)])
 
 
-def test_a_new_history_shuffles_records_that_were_seen_once_only_once(spark, out_dir, make):
+def test_a_new_history_shuffles_records_that_were_seen_once_only_once(spark, out_dir, make, monkeypatch):
     ids = spark.range(RECORDS).toDF("record_id")
     records = make(DATASETS["order_records"], []).unionByName(ids, allowMissingColumns=True)
     page = {"page_id": 1, "fetched_at": SLOTS[0], "result": {"records": [{"record_id": 7, "TradeID": "T1"}]}}
     history = OrderHistory(spark, out_dir)
+    by_rank, chunked = ChunkedSeries.by_rank, []
+    monkeypatch.setattr(ChunkedSeries, "by_rank", lambda rows, *by: chunked.append(rows) or by_rank(rows, *by))
 
     shuffled = shuffled_bytes(spark, lambda: history.extend(make(DATASETS["order_pages"], [page]), records))
 
     assert shuffled < 2 * RECORDS * DIGEST_BYTES
+    assert_same_rows(chunked[0].select("record_id"), [(7,), (7,)])
     assert_same_rows(history.read().groupBy("version_no").count(), [(1, RECORDS), (2, 1)])
